@@ -47,6 +47,11 @@ def stat_cells(cells: Column) -> Column:
     return F.filter(cells, lambda cell: (cell["tag"] == "td") & cell["stat"].isNotNull())
 
 
+def all_stat_cells(table: Column) -> Column:
+    """The named cells of all rows."""
+    return stat_cells(F.flatten(all_rows(table)["cells"]))
+
+
 def footer_cells(table: Column) -> Column:
     """The named cells of a table's first footer; null without a footer."""
     return stat_cells(F.flatten(F.get(table["footers"], 0)["cells"]))

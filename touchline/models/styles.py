@@ -90,7 +90,11 @@ def neighbours(profiles: DataFrame, count: int = NEIGHBOURS, leaf_size: int = LE
         medians = projected.groupBy("tree", "leaf").agg(F.percentile_approx("height", 0.5, 1000).alias("median"))
         half = F.col("leaf") * 2 + (F.col("height") > F.col("median")).cast("int")
         placed = materialize(projected.join(medians, ["tree", "leaf"]).withColumn("leaf", half).select(*placed.columns))
-    search = partial(_search_leaf, _stand_ins(points, count), count)
+    stand_ins = _stand_ins(points, count)
+
+    def search(leaf: pd.DataFrame) -> pd.DataFrame:
+        return _search_leaf(leaf, stand_ins, count)
+
     by_distance = Window.partitionBy(*TEAM_SEASON_KEY).orderBy("distance", *OTHER_KEY)
     return (
         placed.groupBy("tree", "leaf")
@@ -121,7 +125,7 @@ def _stand_ins(points: DataFrame, count: int) -> pd.DataFrame:
     return pd.DataFrame(few.take(2 * count), columns=points.columns)
 
 
-def _search_leaf(stand_ins: pd.DataFrame, count: int, leaf: pd.DataFrame) -> pd.DataFrame:
+def _search_leaf(leaf: pd.DataFrame, stand_ins: pd.DataFrame, count: int) -> pd.DataFrame:
     others = pd.concat([leaf[stand_ins.columns], stand_ins]).drop_duplicates(TEAM_SEASON_KEY)
     vectors, teams = others[FIGURES].to_numpy(), pd.factorize(others["team_id"])[0]
     remoteness = (vectors**2).sum(axis=1) - 2 * vectors[: len(leaf)] @ vectors.T

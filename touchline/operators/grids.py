@@ -15,9 +15,14 @@ def explode_numbered(rows: DataFrame, array: Column, number: str, item: str) ->
     return exploded.withColumn(number, F.col(number).cast("bigint"))
 
 
+def is_filled(row: Column) -> Column:
+    """Whether a row holds data: it is not blank, and not a repeated header."""
+    return tables.has_data_cell(row) & tables.has_value(row)
+
+
 def filled_rows(table: Column) -> Column:
-    """The body rows that hold data: not blank, and not a repeated header."""
-    return F.filter(table["body"], lambda row: tables.has_data_cell(row) & tables.has_value(row))
+    """The body rows that hold data."""
+    return F.filter(table["body"], is_filled)
 
 
 def data_rows(table: Column) -> Column:

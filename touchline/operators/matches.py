@@ -104,9 +104,8 @@ def footer_totals(captured: DataFrame) -> DataFrame:
 
 def keeper_sum(table: Column, stat: Stat) -> Column:
     """A figure summed over a keeper table. Blank and absent cells are 0; an unreadable one gives null."""
-    cells = tables.stat_cells(F.flatten(tables.all_rows(table)["cells"]))
     return F.aggregate(
-        F.filter(cells, lambda cell: cell["stat"] == stat.cell),
+        F.filter(tables.all_stat_cells(table), lambda cell: cell["stat"] == stat.cell),
         F.lit(0).cast(stat.type),
         lambda total, cell: F.try_add(total, blank_as_zero(cell["text"], stat.type)),
     )

@@ -159,24 +159,24 @@ def team_sides(attempts: DataFrame) -> DataFrame:
     return attempts.select("*", F.inline(F.array(side("home", "away", share), side("away", "home", 1 - share))))
 
 
-def team_reports(chosen: DataFrame) -> DataFrame:
-    """The two reports of each usable attempt, with the columns of the ``game_reports`` table."""
+def own_tables() -> dict[str, Column]:
+    """For a row of ``team_sides``: its footer texts by section, and its ``keepers`` sums."""
     team = F.col("team_id")
-    own_tables = {f"_{name}": F.col("footers")[addresses.stats_table_id(team, name)] for name in FOOTER_STATS}
-    sides = team_sides(chosen).withColumns(
-        {
-            "id": addresses.report_id(F.col("game_id"), team),
-            "_keepers": F.col("keepers")[addresses.keeper_table_id(team)],
-            **own_tables,
-        }
-    )
+    footers = {section: F.col("footers")[addresses.stats_table_id(team, section)] for section in FOOTER_STATS}
+    return {**footers, "keepers": F.col("keepers")[addresses.keeper_table_id(team)]}
+
+
+def team_reports(chosen: DataFrame, *kept: str) -> DataFrame:
+    """The two reports of each usable attempt: the ``kept`` columns and those of ``game_reports``."""
+    report_id = addresses.report_id(F.col("game_id"), F.col("team_id"))
+    sides = team_sides(chosen).withColumns({"id": report_id, **{f"_{name}": own for name, own in own_tables().items()}})
     totals = [
         f"CAST(_{section}[{position}] AS {stat.type.simpleString()}) AS {stat.column}"
         for section, stats in FOOTER_STATS.items()
         for position, stat in enumerate(stats)
     ]
     leading = [name for name in schemas.GAME_REPORTS.names if name not in schemas.STATS]
-    return sides.selectExpr(*leading, *totals, "_keepers.*")
+    return sides.selectExpr(*kept, *leading, *totals, "_keepers.*")
 
 
 def attempt_counts(attempts: DataFrame) -> DataFrame:

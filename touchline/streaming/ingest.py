@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators import calendars, matches, reports, schedules
+from touchline.operators.requests import Scope
 from touchline.plans import loading
 from touchline.runtime import concurrently, materialize
 from touchline.schemas import INTEGER, TEXT, struct
@@ -24,10 +25,11 @@ SOURCES = struct(id=TEXT, schedule_page_id=INTEGER, match_page_id=INTEGER, repor
 
 @dataclass(frozen=True)
 class PageIngest:
-    """Loads ``store`` from two streams of pages. ``folder`` keeps the progress and whatever waits."""
+    """Loads ``scope`` into ``store`` from two streams of pages. ``folder`` keeps the progress and whatever waits."""
 
     store: Store
     folder: str
+    scope: Scope = Scope()
 
     @property
     def sources(self) -> AppendOnlyTable:
@@ -36,7 +38,8 @@ class PageIngest:
 
     def start(self, schedule_pages: DataFrame, match_pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start loading, or go on from the saved progress."""
-        return sinks.for_each_batch(parse(schedule_pages, match_pages), self.load, f"{self.folder}/progress", every)
+        parsed = parse(schedule_pages, match_pages, self.scope)
+        return sinks.for_each_batch(parsed, self.load, f"{self.folder}/progress", every)
 
     def load(self, parsed: DataFrame) -> None:
         """Load one batch of ``parse``. Doing so again, in whole or after a failure, adds nothing twice."""
@@ -44,7 +47,7 @@ class PageIngest:
         parsed = materialize(parsed)
         checked = parsed.where("schedule IS NOT NULL").select("schedule.*")
         sheets = parsed.where("sheet IS NOT NULL").select("sheet.*")
-        calendar = schedules.calendar(checked)
+        calendar = schedules.calendar(checked, self.scope.max_gameweek)
         waiting_games = AppendOnlyTable(spark, f"{self.folder}/waiting_games", calendar.schema)
         waiting_sheets = AppendOnlyTable(spark, f"{self.folder}/waiting_sheets", sheets.schema, key=("page_id",))
 
@@ -84,8 +87,8 @@ class PageIngest:
         )
 
 
-def parse(schedule_pages: DataFrame, match_pages: DataFrame) -> DataFrame:
+def parse(schedule_pages: DataFrame, match_pages: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """One row per page: a checked ``schedule`` or a match ``sheet``, the other being null."""
-    checked = schedules.check(schedules.captures(schedule_pages)).select(F.struct("*").alias("schedule"))
+    checked = schedules.check(schedules.captures(schedule_pages, scope)).select(F.struct("*").alias("schedule"))
     sheets = reports.read_sheets(matches.captures(match_pages)).select(F.struct("*").alias("sheet"))
     return checked.unionByName(sheets, allowMissingColumns=True)

@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.operators.requests import Scope
+from touchline.plans.weekly import WEEKLY_SCOPE
 from touchline.runtime import scratch_folder
 from touchline.schemas import TEAM_SEASON_KEY
 from touchline.sources.store import Store
@@ -49,13 +51,18 @@ def _maintained(spark: SparkSession, view: View, replays: Sequence[Replay], key:
     return table.read()
 
 
-def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_ingest(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Load a copy of the store from both page streams, and return each appended game with its captures."""
-    ingest = PageIngest(Store.copy_of(spark, data_dir), scratch_folder(spark, "ingest"))
+    ingest = PageIngest(Store.copy_of(spark, data_dir), scratch_folder(spark, "ingest"), scope)
     run_replays(ingest.start, _replays(spark, data_dir, "schedule_pages", "match_pages"))
     return ingest.store.games.appended().join(ingest.sources.read(), "id")
 
 
+def stream_weekly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly job as a stream: its games are loaded when their pages arrive, not on a set day."""
+    return stream_page_ingest(spark, data_dir, WEEKLY_SCOPE)
+
+
 def stream_new_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game that is not stored, once, as the calendar stream first showed it."""
     games = read_table(spark, data_dir, "games")
