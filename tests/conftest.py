@@ -68,5 +68,5 @@ def folder(request, open_folder, configure) -> Folder:
     """Each data folder in turn. The awkward one runs under limits so low that it counts as huge and skewed."""
     if request.param == "awkward":
         configure(settings.MAX_GROUP_ROWS, 7)
-        configure(settings.MAX_BROADCAST_KEYS, 2)
+        configure(settings.KEY_FILTER_WORDS, 1)
     return open_folder(request.param)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchline import settings
 from touchline.operators.buckets import solve_in_buckets
 from touchline.operators.components import connected_components
+from touchline.operators.keys import look_up
 from touchline.runtime import materialize, scratch_folder
 
 START_RATING = 1500.0
@@ -27,7 +28,7 @@ def pools(game_reports: DataFrame) -> DataFrame:
     """Every reported team with the smallest id and the size of the group that chains of games link it to."""
     sides = materialize(game_reports.select("game_id", "team_id").distinct())
     anchors = sides.groupBy("game_id").agg(F.min("team_id").alias("anchor"))
-    components = connected_components(sides.join(anchors, "game_id").select("team_id", "anchor"))
+    components = connected_components(look_up(sides, anchors, ["game_id"]).select("team_id", "anchor"))
     members = (
         sides.select("team_id")
         .distinct()
@@ -35,7 +36,7 @@ def pools(game_reports: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "team_id"))
     )
     named = members.groupBy("component").agg(F.min("team_id").alias("pool_id"), F.count("*").alias("pool_size"))
-    return members.join(named, "component").drop("component")
+    return look_up(members, named, ["component"]).drop("component")
 
 
 def ratings(played: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def _in_steps(played: DataFrame) -> DataFrame:
             "CASE WHEN home.goals > away.goals THEN 1D WHEN home.goals = away.goals THEN 0.5D ELSE 0D END AS outcome",
         )
     )
-    pooled = games.join(connected_components(games.select("home_id", "away_id")).toDF("home_id", "pool"), "home_id")
+    pool_of_team = connected_components(games.select("home_id", "away_id")).toDF("home_id", "pool")
+    pooled = look_up(games, pool_of_team, ["home_id"])
     pool = Window.partitionBy("pool")
     days = (
         pooled.groupBy("pool", "day")
@@ -91,7 +93,7 @@ def _in_steps(played: DataFrame) -> DataFrame:
         .withColumn("shares", F.ceil(F.col("count") / limit))
         .withColumn("step", F.dense_rank().over(pool.orderBy("stretch", "shares")))
     )
-    stepped = pooled.join(days, ["pool", "day"]).select(
+    stepped = look_up(pooled, days, ["pool", "day"]).select(
         "pool", F.pmod("lot", "shares").alias("share"), "day", "home_id", "away_id", "outcome", "step"
     )
     folder = scratch_folder(spark, "elo")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
+from touchline.operators.keys import look_up
 from touchline.schemas import SEASON_KEY
 
 WIN_POINTS, DRAW_POINTS = 3, 1
@@ -96,7 +97,7 @@ def named_results(played: DataFrame, teams: DataFrame) -> DataFrame:
     rows = played.withColumns({**figures, "result": result()})
     for side, _ in SIDES:
         names = team_names(teams, f"{side}_id", f"{side}_team")
-        rows = rows.withColumn(f"{side}_id", F.col(f"{side}.team_id")).join(names, f"{side}_id", "left")
+        rows = look_up(rows.withColumn(f"{side}_id", F.col(f"{side}.team_id")), names, [f"{side}_id"], "left")
     return rows.select(*schemas.GAMES.names, "home_id", "home_team", "away_id", "away_team", *figures, "result")
 
 

@@ -7,6 +7,7 @@ from touchline.analytics import results
 from touchline.analytics.results import DRAW_POINTS, SIDES, WIN_POINTS
 from touchline.functions.poisson import outcome_chances
 from touchline.functions.values import finite
+from touchline.operators.keys import look_up
 from touchline.operators.ordering import ranked
 from touchline.runtime import materialize
 from touchline.schemas import SEASON_KEY, TEAM_SEASON_KEY
@@ -31,7 +32,8 @@ def final_tables(played: DataFrame, teams: DataFrame) -> DataFrame:
     )
     table = ranked(records, SEASON_KEY, MERITS).drop("goal_difference")
     figures = table.drop(*TEAM_SEASON_KEY).columns
-    return table.join(results.team_names(teams), "team_id", "left").select(*TEAM_SEASON_KEY, "team_name", *figures)
+    named = look_up(table, results.team_names(teams), ["team_id"], "left")
+    return named.select(*TEAM_SEASON_KEY, "team_name", *figures)
 
 
 def weekly_tables(played: DataFrame) -> DataFrame:

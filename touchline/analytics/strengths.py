@@ -20,7 +20,8 @@ from touchline import settings
 from touchline.analytics import results
 from touchline.operators.buckets import solve_in_buckets
 from touchline.operators.components import connected_components
-from touchline.runtime import materialize
+from touchline.operators.keys import look_up, seen, unseen
+from touchline.runtime import materialize, materialize_counted
 from touchline.schemas import SEASON_KEY, TEAM_SEASON_KEY
 
 PRIOR = 5.0
@@ -36,8 +37,7 @@ def strengths(played: DataFrame) -> DataFrame:
     A season is solved within one task. One too large for that is split into the groups of teams that
     never meet, and a group that is still too large is solved by joins across the cluster.
     """
-    pairings = materialize(_pairings(played).withColumn("part", F.lit("")))
-    total = pairings.count()
+    pairings, total = materialize_counted(_pairings(played).withColumn("part", F.lit("")))
     small, large = _by_size(pairings)
     if large is not None:
         parts, large = _by_size(materialize(_in_parts(large)))
@@ -56,7 +56,7 @@ def _pairings(played: DataFrame) -> DataFrame:
     bases = met.groupBy(*SEASON_KEY, "location").agg(
         (F.sum("scored") / F.sum("games")).alias("own_base"), (F.sum("conceded") / F.sum("games")).alias("other_base")
     )
-    return met.join(bases, [*SEASON_KEY, "location"]).withColumns(
+    return look_up(met, bases, [*SEASON_KEY, "location"]).withColumns(
         {name: F.col(name) * F.col("games") for name in ("own_base", "other_base")}
     )
 
@@ -67,7 +67,7 @@ def _by_size(pairings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     oversized = pairings.groupBy(*PROBLEM).count().where(F.col("count") > limit)
     if oversized.isEmpty():
         return pairings, None
-    return pairings.join(oversized, PROBLEM, "left_anti"), pairings.join(oversized, PROBLEM, "left_semi")
+    return unseen(pairings, oversized, PROBLEM), seen(pairings, oversized, PROBLEM)
 
 
 def _in_parts(pairings: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def _in_parts(pairings: DataFrame) -> DataFrame:
         return F.to_json(F.struct(*SEASON_KEY, F.col(team).alias("team")))
 
     parts = connected_components(pairings.select(node("team_id"), node("opponent_id"))).toDF("node", "part")
-    return pairings.drop("part").withColumn("node", node("team_id")).join(parts, "node").drop("node")
+    return look_up(pairings.drop("part").withColumn("node", node("team_id")), parts, ["node"]).drop("node")
 
 
 def _solve_in_task(pairings: pd.DataFrame) -> pd.DataFrame:
@@ -102,7 +102,7 @@ def _solve_by_joins(pairings: DataFrame) -> DataFrame:
     def update(name: str, goals: str, base: str, opponents: DataFrame, strength: str) -> DataFrame:
         faced = opponents.select(*PROBLEM, F.col("team_id").alias("opponent_id"), strength)
         value = (PRIOR + F.sum(goals)) / (PRIOR + F.sum(F.col(base) * F.col(strength)))
-        return pairings.join(faced, [*PROBLEM, "opponent_id"]).groupBy(*team).agg(value.alias(name))
+        return look_up(pairings, faced, [*PROBLEM, "opponent_id"]).groupBy(*team).agg(value.alias(name))
 
     state = pairings.groupBy(*team).agg(F.sum("games").alias("games"), F.lit(1.0).alias("defence"))
     moved = np.inf
@@ -111,7 +111,7 @@ def _solve_by_joins(pairings: DataFrame) -> DataFrame:
         swept = materialize(update("updated", "conceded", "other_base", attacks, "attack").join(attacks, team))
         balances = swept.groupBy(*PROBLEM).agg(F.sqrt(F.sum("updated") / F.sum("attack")).alias("balance"))
         state = materialize(
-            swept.join(balances, PROBLEM)
+            look_up(swept, balances, PROBLEM)
             .join(state.select(*team, "games", F.col("defence").alias("previous")), team)
             .selectExpr(*team, "games", "attack * balance AS attack", "updated / balance AS defence", "previous")
         )

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from touchline.functions.values import INTEGER
+from touchline.schemas import FOOTER_STATS
 
 # The site's paths, and the form of its game, team and player ids.
 SCHEDULES = "/en/comps/"
@@ -44,14 +45,10 @@ def schedule_table_id(competition: Column, season: Column) -> Column:
     return _join("sched_", season, "_", competition, "_1")
 
 
-def stats_table_id(team_id: Column, section: Column | str) -> Column:
-    """The id of a team's table for one section of a match page."""
-    return _join("stats_", team_id, "_", section)
-
-
-def keeper_table_id(team_id: Column) -> Column:
-    """The id of a team's goalkeeper table."""
-    return _join("keeper_stats_", team_id)
+def team_table_ids(team_id: Column) -> Column:
+    """The ids of a team's tables on a match page: one for each reported section, then its goalkeepers'."""
+    templates = [*(f"stats_*_{section}" for section in FOOTER_STATS), "keeper_stats_*"]
+    return F.transform(F.lit(templates), lambda template: F.replace(template, F.lit("*"), team_id))
 
 
 def linked_id(href: Column, kind: str) -> Column:

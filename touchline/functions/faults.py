@@ -7,3 +7,11 @@ from pyspark.sql import functions as F
 def faults_that_apply(**conditions: Column) -> Column:
     """The array of the names whose condition is true. A null condition is no fault."""
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+
+
+def once(verdict: Column) -> Column:
+    """The same value, as a column that Spark computes once per row.
+
+    Spark copies a column's whole expression into every filter on it, but never past a generator.
+    """
+    return F.explode(F.array(verdict))

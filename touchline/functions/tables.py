@@ -1,4 +1,6 @@
-"""Expressions over the tables, rows and cells that ``touchline.sources.html`` extracts."""
+"""Expressions over the table rows that ``touchline.sources.html`` extracts."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,60 +8,22 @@ from pyspark.sql import functions as F
 from touchline.functions.values import to_value
 
 
-def headers(table: Column) -> Column:
-    """The texts of the last header row, by column position."""
-    return F.try_element_at(table["head"], F.lit(-1))["texts"]
-
-
-def all_rows(table: Column) -> Column:
-    """The header, body and footer rows."""
-    return F.concat(table["head"], table["body"], F.flatten(table["footers"]))
-
-
-def lookup(names: Column, texts: Column, name: Column | str) -> Column:
-    """The text at the first position where ``names`` has ``name``, or null."""
-    return F.get(texts, F.array_position(names, name).cast("int") - 1)
-
-
-def value_under(row: Column, header_texts: Column, header: str) -> Column:
-    """A row's value in the first column with this header, or null."""
-    return to_value(lookup(header_texts, row["texts"], header))
-
-
-def has_class(element: Column, name: str) -> Column:
-    """Whether ``name`` is a whole word of a row's or cell's class attribute."""
-    classes = element["classes"]
-    return classes.isNotNull() & ((classes == name) | classes.rlike(rf"(?<!\S){name}(?!\S)"))
-
-
-def has_data_cell(row: Column) -> Column:
-    """Whether a row has a ``td``, unlike a header repeated in the body."""
-    return F.array_contains(row["cells"]["tag"], "td")
-
-
-def has_value(row: Column) -> Column:
-    """Whether any column of a row holds a value."""
-    return F.exists(row["texts"], lambda text: to_value(text).isNotNull())
-
-
-def stat_cells(cells: Column) -> Column:
-    """The ``td`` cells that a ``data-stat`` attribute names."""
-    return F.filter(cells, lambda cell: (cell["tag"] == "td") & cell["stat"].isNotNull())
+def header_positions(headers: Iterable[str]) -> Column:
+    """Where each of these first stands in a table's ``headers``. Kept as ``positions``, it serves ``value_under``."""
+    return F.struct(*((F.array_position("headers", header) - 1).cast("int").alias(header) for header in headers))
 
 
-def all_stat_cells(table: Column) -> Column:
-    """The named cells of all rows."""
-    return stat_cells(F.flatten(all_rows(table)["cells"]))
+def value_under(row: Column, header: str) -> Column:
+    """A row's value under one of the headers in ``positions``, or null."""
+    return to_value(F.get(row["texts"], F.col("positions")[header]))
 
 
-def footer_cells(table: Column) -> Column:
-    """The named cells of a table's first footer; null without a footer."""
-    return stat_cells(F.flatten(F.get(table["footers"], 0)["cells"]))
+def has_classes(row: Column, *names: str) -> Column:
+    """Whether each of ``names`` is a whole word of a row's class attribute."""
+    words = "".join(rf"(?=.*(?<!\S){name}(?!\S))" for name in names)
+    return row["classes"].rlike(rf"(?s)\A{words}").eqNullSafe(True)
 
 
-def first_cell(row: Column, stat: str, class_name: str) -> Column:
-    """A row's first ``td`` with this ``data-stat`` and class, or null."""
-    found = F.filter(
-        row["cells"], lambda cell: (cell["stat"] == stat) & (cell["tag"] == "td") & has_class(cell, class_name)
-    )
-    return F.get(found, 0)
+def is_filled(row: Column) -> Column:
+    """Whether a row holds data: it is not blank, and not a header repeated in the body."""
+    return row["has_td"] & F.exists(row["texts"], lambda text: to_value(text).isNotNull())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchline.analytics.correlation import pair_moments
 from touchline.functions.values import finite
 from touchline.models.fitting import settled
-from touchline.operators.keys import first_per_key, last_per_key
+from touchline.operators.keys import first_per_key, last_per_key, look_up
 from touchline.operators.ordering import numbered
 from touchline.quality.reconciliation import rule_violations
 from touchline.runtime import materialize
@@ -63,7 +63,7 @@ def rank_reports(games: DataFrame, game_reports: DataFrame) -> DataFrame:
         last_per_key(surprises, ["id"], ["surprise", "stat", "value"])
         .join(broken, "id", "left")
         .fillna(0, "rules_broken")
-        .join(seasons, "game_id", "left")
+        .transform(look_up, seasons, ["game_id"], "left")
         .withColumn("score", F.col("surprise") + RULE_WEIGHT * F.col("rules_broken"))
     )
     ordered = numbered(scored.withColumn("soundness", -F.col("score")), [], ["soundness", "id"])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.keys import look_up
 from touchline.operators.ordering import numbered
 
 BATCH_SIZE = 10
@@ -33,7 +34,7 @@ def assign(games: DataFrame, group: Sequence[str], order: Sequence[str], size: i
     placed = numbered(games, group, order)
     totals = placed.groupBy(*group).agg(F.count("*").alias("games"))
     batched = placed.withColumn("batch_no", batch_number("pos", size))
-    return batched.join(totals, list(group)).withColumns(_bounds(size)).select(*batched.columns, *_bounds(size))
+    return look_up(batched, totals, group).withColumns(_bounds(size)).select(*batched.columns, *_bounds(size))
 
 
 def bounds(games: DataFrame, group: Sequence[str], size: int = BATCH_SIZE) -> DataFrame:

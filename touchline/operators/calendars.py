@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.operators import teams as team_steps
 from touchline.operators.batches import batch_count
-from touchline.operators.keys import first_per_key, last_per_key, unseen
+from touchline.operators.keys import first_per_key, last_per_key, seen, unseen
+from touchline.runtime import materialize
 
 ID_COLUMNS = ("id", "home_id", "away_id")
 FIXTURE_COLUMNS = ("gameweek", "date", "home_team", "score", "away_team", *ID_COLUMNS)
 
-# An id stored under more competitions than this is looked up from the run's side instead.
-FEW_COMPETITIONS = 8
+# An id stored in more places than this is looked up from the run's side instead.
+FEW_PLACES = 8
 
 
 def _checks() -> list[tuple[str, str, str]]:
@@ -39,8 +40,8 @@ def row_faults(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def delivered_once(staged: DataFrame) -> DataFrame:
-    """The staged feed without its repeated deliveries."""
-    return staged.dropDuplicates(["row_id"])
+    """The staged feed without its repeated deliveries, which are exact copies."""
+    return staged.distinct()
 
 
 def first_listed(rows: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -56,26 +57,19 @@ def last_listed(staged: DataFrame) -> DataFrame:
 def new_for_run(staged: DataFrame, games: DataFrame) -> DataFrame:
     """The staged rows whose id is not stored under one of their run's competitions and one of its seasons.
 
-    A run's scope is never multiplied out. An id is followed to the few competitions it is stored
-    under; one that is stored all over is instead tried in the competitions of the runs that list it.
+    Most rows are stored just where they are listed. For the rest, a run's scope is never multiplied out.
+    An id is followed to the few places it is stored in; one that is stored all over is instead tried in
+    the competitions of the runs that list it.
     """
-    listed = staged.select("run_id", "id").distinct()
-    run_competitions = staged.select("run_id", "competition_id").distinct()
-    run_seasons = staged.select("run_id", "season").distinct()
     stored = games.select("id", *schemas.SEASON_KEY).distinct()
-    scattered = (
-        stored.groupBy("id")
-        .agg(F.count_distinct("competition_id").alias("competitions"))
-        .where(F.col("competitions") > FEW_COMPETITIONS)
-        .select("id")
-    )
-    by_id = listed.join(stored.join(scattered, "id", "left_anti"), "id").join(
-        run_competitions, ["run_id", "competition_id"], "left_semi"
-    )
-    by_run = listed.join(scattered, "id").join(run_competitions, "run_id").join(stored, ["id", "competition_id"])
-    known = by_id.unionByName(by_run).join(run_seasons, ["run_id", "season"], "left_semi")
-    new = staged.join(known, ["run_id", "id"], "left_anti")
-    return delivered_once(new).select("row_id", "run_id", *schemas.CALENDAR.names)
+    rows = staged.select("row_id", "run_id", *schemas.CALENDAR.names)
+    doubtful = materialize(delivered_once(unseen(rows, stored, stored.columns)))
+    listed, scopes = doubtful.select("run_id", "id").distinct(), staged.select("run_id", *schemas.SEASON_KEY)
+    scattered = stored.groupBy("id").count().where(F.col("count") > FEW_PLACES)
+    by_id = seen(listed.join(unseen(stored, scattered), "id"), scopes, ["run_id", "competition_id"])
+    tried = seen(listed, scattered).join(scopes.drop("season").distinct(), "run_id")
+    known = seen(by_id.unionByName(tried.join(stored, ["id", "competition_id"])), scopes, ["run_id", "season"])
+    return unseen(doubtful, known, ["run_id", "id"])
 
 
 def run_counts(staged: DataFrame, new: DataFrame, teams: DataFrame) -> DataFrame:

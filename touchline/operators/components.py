@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.keys import look_up
 from touchline.runtime import materialize
 
 PROPOSALS = "node string, leader string, rank bigint"
@@ -25,15 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         proposals = materialize(_ranked(links, seed=len(passes)).mapInPandas(_propose_leaders, PROPOSALS))
         leaders = proposals.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("component"))
         passes.append(leaders)
-        links = materialize(
-            proposals.join(leaders.toDF("node", "a"), "node")
-            .join(leaders.toDF("leader", "b"), "leader")
-            .where("a != b")
-            .select("a", "b")
-        )
+        halves = proposals.join(leaders.toDF("node", "a"), "node")
+        links = materialize(look_up(halves, leaders.toDF("leader", "b"), ["leader"]).where("a != b").select("a", "b"))
     components = passes.pop()
     for leaders in reversed(passes):
-        merged = leaders.join(components.toDF("component", "merged_into"), "component", "left")
+        merged = look_up(leaders, components.toDF("component", "merged_into"), ["component"], "left")
         components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
     return components
 

@@ -1,4 +1,4 @@
-"""Any extracted HTML table as rows or cells. Inputs have ``page_id`` and ``table``; nothing is shuffled."""
+"""Any table that ``touchline.sources.html`` has extracted, as rows or cells. Nothing is shuffled."""
 
 from collections.abc import Callable, Mapping
 
@@ -15,40 +15,24 @@ def explode_numbered(rows: DataFrame, array: Column, number: str, item: str) ->
     return exploded.withColumn(number, F.col(number).cast("bigint"))
 
 
-def is_filled(row: Column) -> Column:
-    """Whether a row holds data: it is not blank, and not a repeated header."""
-    return tables.has_data_cell(row) & tables.has_value(row)
+def data_rows() -> Column:
+    """All body rows of ``html.table_rows``, followed by the footer rows."""
+    return F.concat("body", "foot")
 
 
-def filled_rows(table: Column) -> Column:
-    """The body rows that hold data."""
-    return F.filter(table["body"], is_filled)
+def rows_by_header(extracted: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The body rows that hold data, with the values under the headers that ``columns`` map to."""
+    values = (tables.value_under(F.col("row"), header).alias(name) for name, header in columns.items())
+    headed = extracted.withColumn("positions", tables.header_positions(columns.values()))
+    rows = explode_numbered(headed, F.filter("body", tables.is_filled), "row_no", "row")
+    return rows.select("page_id", "row_no", *values)
 
 
-def data_rows(table: Column) -> Column:
-    """All body rows, followed by the footer rows."""
-    return F.concat(table["body"], F.flatten(table["footers"]))
-
-
-def _with_headers(extracted: DataFrame, rows: Callable[[Column], Column]) -> DataFrame:
-    table = F.col("table")
-    headed = extracted.withColumn("headers", tables.headers(table))
-    return explode_numbered(headed, rows(table), "row_no", "row")
-
-
-def rows_by_header(
-    extracted: DataFrame, columns: Mapping[str, str], rows: Callable[[Column], Column] = filled_rows
-) -> DataFrame:
-    """The chosen ``rows`` of each table, with the values under the headers that ``columns`` map to."""
-    row, headers = F.col("row"), F.col("headers")
-    values = [tables.value_under(row, headers, header).alias(name) for name, header in columns.items()]
-    return _with_headers(extracted, rows).select("page_id", "row_no", *values)
-
-
-def positions(extracted: DataFrame, rows: Callable[[Column], Column] = data_rows) -> DataFrame:
-    """The chosen ``rows`` in long form: one row per column position that a cell fills."""
+def positions(extracted: DataFrame) -> DataFrame:
+    """The ``data_rows`` in long form: one row per column position that a cell fills."""
+    rows = explode_numbered(extracted, data_rows(), "row_no", "row")
     return (
-        explode_numbered(_with_headers(extracted, rows), F.col("row.texts"), "col_no", "text")
+        explode_numbered(rows, F.col("row.texts"), "col_no", "text")
         .where(F.col("text").isNotNull())
         .select(
             "page_id",
@@ -62,12 +46,12 @@ def positions(extracted: DataFrame, rows: Callable[[Column], Column] = data_rows
 
 def body_rows(extracted: DataFrame, skip: Callable[[Column], Column]) -> DataFrame:
     """Each body ``row`` that is not skipped. ``row_no`` counts the skipped ones too."""
-    rows = explode_numbered(extracted, F.col("table.body"), "row_no", "row")
+    rows = explode_numbered(extracted, F.col("body"), "row_no", "row")
     return rows.where(~skip(F.col("row"))).select("page_id", "row_no", "row")
 
 
 def cells(rows: DataFrame) -> DataFrame:
-    """The cells of ``body_rows`` as they are written, with attributes, text and first link."""
+    """The cells of the ``body_rows`` of ``html.table_cells``, with attributes, text and first link."""
     return explode_numbered(rows, F.col("row.cells"), "cell_no", "cell").select(
         "page_id",
         "row_no",

@@ -1,49 +1,63 @@
 """Choosing and comparing rows by key, however many rows share one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import settings
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The lowest row of each key by ``order``. Each task sends one candidate per key."""
-    return _one_per_key(rows, key, order, F.min_by)
+    """The lowest row of each key by ``order``."""
+    return _top_per_key(rows, key, map(F.asc, order))
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The highest row of each key by ``order``."""
-    return _one_per_key(rows, key, order, F.max_by)
+    return _top_per_key(rows, key, map(F.desc, order))
 
 
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
-    picked = rows.groupBy(*key).agg(pick(F.struct(*others), F.struct(*order)).alias("_picked"))
-    return picked.select(*(name if name in key else f"_picked.{name}" for name in rows.columns))
+def _top_per_key(rows: DataFrame, key: Sequence[str], order: Iterable[Column]) -> DataFrame:
+    """Spark applies the limit before the shuffle too, so each task sends one candidate per key."""
+    nth = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_nth", nth).where("_nth = 1").drop("_nth")
 
 
-def unseen(rows: DataFrame, known: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
-    """The ``rows`` whose key is not in ``known``. Repeats stay, and null equals null."""
-    known = known.select(*(F.col(name).alias(f"_known_{name}") for name in key))
-    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"_known_{name}")) for name in key], "left_anti")
+def look_up(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which very many may share a key, to ``entries``, of which few do. Null equals null.
 
+    Spark splits a hot key across tasks only where both sides of a join come straight from a shuffle, and
+    a side just aggregated by that key does not. Comparing null-safely gives each side a shuffle of its own.
+    """
+    renamed = {name: f"_entry_{name}" for name in key}
+    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    return rows.join(entries.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop unwanted ``rows`` where they are scanned, ahead of a parse or shuffle and an exact join.
 
-    ``wanted`` is counted first. If its key hashes are too many to broadcast, all rows stay.
-    """
-    hashes = wanted.select(F.xxhash64(*key).alias("_wanted")).distinct()
-    if hashes.count() > settings.max_broadcast_keys(rows.sparkSession):
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+def unseen(rows: DataFrame, known: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """The ``rows`` whose key is not in ``known``. Repeats stay."""
+    return look_up(rows, known.select(*key).distinct(), key, "left_anti")
+
+
+def seen(rows: DataFrame, known: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """The ``rows`` whose key is in ``known``."""
+    return look_up(rows, known.select(*key).distinct(), key, "left_semi")
 
 
 def with_presence(rows: DataFrame, other: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether some row of ``other`` agrees with the row in all of ``other``'s columns."""
     present = other.distinct().withColumn(flag, F.lit(True))
-    return rows.join(present, other.columns, "left").withColumn(flag, F.col(flag).isNotNull())
+    return look_up(rows, present, other.columns, "left").withColumn(flag, F.isnotnull(flag))
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop nearly all ``rows`` whose key is not ``wanted`` where they are scanned, ahead of an exact join.
+
+    Each wanted key sets one bit of a filter. The filter has at most ``settings.key_filter_words`` rows
+    however many keys there are, so it can always be broadcast; a fuller one only lets more rows pass.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word, bit = f"pmod({hashed} >> 6, {settings.key_filter_words(rows.sparkSession)})", f"int({hashed} & 63)"
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(1L << {bit}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), "left_semi")

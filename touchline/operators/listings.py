@@ -16,20 +16,20 @@ SHORTLIST = 50
 
 def flagged_hosts(pages: DataFrame, limit: int | None = None) -> DataFrame:
     """Host and port of each listing's flagged rows, numbered as ``pos``; at most ``limit`` per page."""
-    table, headers = F.col("table"), F.col("headers")
     hosts = F.transform(
-        grids.data_rows(table),
+        grids.data_rows(),
         lambda row, row_no: F.struct(
             row_no.cast("bigint").alias("row_no"),
-            tables.value_under(row, headers, HOST).alias("host"),
-            to_integer(tables.value_under(row, headers, PORT)).alias("port"),
-            tables.value_under(row, headers, FLAG).alias("flag"),
+            tables.value_under(row, HOST).alias("host"),
+            to_integer(tables.value_under(row, PORT)).alias("port"),
+            tables.value_under(row, FLAG).alias("flag"),
         ),
     )
     flagged = F.filter(hosts, lambda host: host["flag"] == FLAGGED)
     if limit is not None:
         flagged = F.slice(flagged, 1, limit)
-    listings = html.first_table(pages.select("page_id", "html")).withColumn("headers", tables.headers(table))
+    extracted = html.table_rows(pages.select("page_id", "html"))
+    listings = extracted.withColumn("positions", tables.header_positions([HOST, PORT, FLAG]))
     return grids.explode_numbered(listings, flagged, "pos", "relay").select(
         "page_id", "pos", "relay.row_no", "relay.host", "relay.port"
     )

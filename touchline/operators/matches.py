@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import settings
-from touchline.functions import addresses, tables
+from touchline.functions import addresses
 from touchline.functions.addresses import HEX_ID
 from touchline.functions.values import (
     blank_as_zero,
@@ -24,7 +24,7 @@ HEADER_PATHS = {
     "scores": ("div.scorebox", "div.score"),
     "possession": ("#team_stats", "td", "div", "div"),
 }
-STATS_TABLE = f"stats_({HEX_ID})_(.+)"
+STATS_TABLE = f"(?s)stats_({HEX_ID})_(.+)"
 SUMMARY_TABLE = f"stats_({HEX_ID})_summary"
 KEEPER_TABLE = f"keeper_stats_({HEX_ID})"
 
@@ -52,7 +52,7 @@ def header_columns() -> dict[str, Column]:
 
 def header_texts(captured: DataFrame) -> DataFrame:
     """Each capture's texts at ``HEADER_PATHS``."""
-    return html.page_parts(captured.select("page_id", "game_id", "html"), texts=HEADER_PATHS).drop("tables")
+    return html.page_parts(captured.select("page_id", "game_id", "html"), texts=HEADER_PATHS)
 
 
 def headers(captured: DataFrame) -> DataFrame:
@@ -66,86 +66,70 @@ def headers(captured: DataFrame) -> DataFrame:
     )
 
 
-def team_tables(captured: DataFrame, id_pattern: str, with_body: bool = True) -> DataFrame:
-    """One row per capture and ``table`` whose id fits ``id_pattern``; its first group is the team."""
+def team_tables(captured: DataFrame, id_pattern: str, part: str, *more_parts: str) -> DataFrame:
+    """One row per capture and table whose id fits the pattern, with these of its ``html.page_parts``.
+
+    The first group of the pattern is the team.
+    """
     pages = captured.select("page_id", "game_id", "html")
-    parts = html.page_parts(pages, id_pattern) if with_body else html.page_parts(pages, footers_of=id_pattern)
-    found = parts.select("page_id", "game_id", F.explode("tables").alias("table"))
-    return found.withColumn("team_id", F.regexp_extract("table.id", id_pattern, 1))
+    parts = html.page_parts(pages, **dict.fromkeys([part, *more_parts], id_pattern))
+    found = parts.select("page_id", "game_id", *more_parts, F.explode(part).alias("table_id", part))
+    others = {name: F.col(name)[F.col("table_id")] for name in more_parts}
+    return found.withColumns({"team_id": F.regexp_extract("table_id", id_pattern, 1), **others})
 
 
-def stats_tables(captured: DataFrame, with_body: bool) -> DataFrame:
-    """``team_tables`` for all sections, with the first footer cell of each name as ``totals``."""
-    is_first = F.filter("cells", lambda cell, at: F.array_position("names", cell["stat"]) == at + 1)
-    return (
-        team_tables(captured, STATS_TABLE, with_body)
-        .withColumn("section", F.regexp_extract("table.id", f"(?s){STATS_TABLE}", 2))
-        .withColumn("cells", tables.footer_cells(F.col("table")))
-        .withColumn("names", F.col("cells.stat"))
-        .withColumn("totals", is_first)
-        .drop("cells", "names")
-    )
+def stats_tables(captured: DataFrame, *more_parts: str) -> DataFrame:
+    """``team_tables`` for every ``section``, with its ``footers``."""
+    found = team_tables(captured, STATS_TABLE, "footers", *more_parts)
+    return found.withColumn("section", F.regexp_extract("table_id", STATS_TABLE, 2))
 
 
-def footer_totals(captured: DataFrame) -> DataFrame:
-    """Every footer total of every team table in long form, also those that reports leave out."""
-    totals = F.transform(
-        "totals",
-        lambda cell: F.struct(
-            cell["stat"].alias("stat"),
-            unless_blank(cell["text"]).alias("cell_text"),
-            to_decimal(cell["text"]).alias("amount"),
-        ),
-    )
-    return stats_tables(captured, with_body=False).select(
-        "page_id", "game_id", "team_id", "section", F.inline(totals)
-    )
+def footer_totals(tables: DataFrame) -> DataFrame:
+    """Every total in the footers of ``stats_tables`` in long form, also those that reports leave out."""
+    text = F.col("cell_text")
+    totals = tables.select("page_id", "game_id", "team_id", "section", F.explode("footers").alias("stat", "cell_text"))
+    return totals.withColumns({"cell_text": unless_blank(text), "amount": to_decimal(text)})
 
 
-def keeper_sum(table: Column, stat: Stat) -> Column:
+def keeper_sum(cells: Column, stat: Stat) -> Column:
     """A figure summed over a keeper table. Blank and absent cells are 0; an unreadable one gives null."""
     return F.aggregate(
-        F.filter(tables.all_stat_cells(table), lambda cell: cell["stat"] == stat.cell),
+        F.filter(F.flatten(cells), lambda cell: cell["stat"] == stat.cell),
         F.lit(0).cast(stat.type),
         lambda total, cell: F.try_add(total, blank_as_zero(cell["text"], stat.type)),
     )
 
 
+def is_keeper_cell(cell: Column) -> Column:
+    """Whether a cell holds one of the figures that are summed over goalkeepers."""
+    return cell["stat"].isin([stat.cell for stat in KEEPER_STATS])
+
+
 def keeper_totals(captured: DataFrame) -> DataFrame:
     """The number of goalkeepers and their summed figures, per capture and keeper table."""
-    table, names = F.col("table"), F.lit([stat.cell for stat in KEEPER_STATS])
-    keepers = F.filter(
-        tables.all_rows(table), lambda row: F.arrays_overlap(tables.stat_cells(row["cells"])["stat"], names)
-    )
-    return team_tables(captured, KEEPER_TABLE).select(
+    keepers = F.filter("cells", lambda row: F.exists(row, is_keeper_cell))
+    return team_tables(captured, KEEPER_TABLE, "cells").select(
         "page_id",
         "game_id",
         "team_id",
         F.size(keepers).cast("bigint").alias("keepers"),
-        *(keeper_sum(table, stat).alias(stat.column) for stat in KEEPER_STATS),
-    )
-
-
-def _player_line(row: Column) -> Column:
-    def figure(stat: Stat) -> Column:
-        cells = F.filter(row["cells"], lambda cell: (cell["stat"] == stat.cell) & (cell["tag"] == "td"))
-        return F.coalesce(to_number(F.get(cells, 0)["text"], stat.type), F.lit(0).cast(stat.type))
-
-    name_cell = F.get(row["cells"], 0)
-    return F.struct(
-        addresses.linked_id(name_cell["href"], "players").alias("player_id"),
-        name_cell["link_text"].alias("player_name"),
-        *(figure(STATS[column]).alias(column) for column in PLAYER_STATS),
+        *(keeper_sum(F.col("cells"), stat).alias(stat.column) for stat in KEEPER_STATS),
     )
 
 
 def player_lines(captured: DataFrame) -> DataFrame:
     """The player rows of each game and team, from the last capture that has the team's summary table."""
-    squads = team_tables(captured, SUMMARY_TABLE).select(
-        "game_id", "team_id", "page_id", F.transform("table.body", _player_line).alias("lines")
-    )
+
+    def player(line: Column) -> Column:
+        return F.struct(
+            addresses.linked_id(line["href"], "players").alias("player_id"),
+            line["link_text"].alias("player_name"),
+            *(to_number(line["texts"][STATS[name].cell], STATS[name].type).alias(name) for name in PLAYER_STATS),
+        )
+
+    squads = team_tables(captured, SUMMARY_TABLE, "lines").withColumn("lines", F.transform("lines", player))
     latest = last_per_key(squads, ["game_id", "team_id"], ["page_id"])
-    return latest.select("game_id", "team_id", F.inline("lines")).where(F.col("player_id") != "")
+    return latest.select("game_id", "team_id", F.inline("lines")).where("player_id != ''").fillna(0, PLAYER_STATS)
 
 
 def player_totals(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.operators.keys import unseen
+from touchline.operators.keys import look_up, unseen
 
 TOLERANCE = 1e-9
 
@@ -52,5 +52,5 @@ def mark_survivors(distinct_rows: DataFrame, prefer_smallest: str | None = None)
         rule, survives = F.min(prefer_smallest), F.col(prefer_smallest) == F.col("_rule")
     else:
         rule, survives = F.count("*"), F.col("_rule") == 1
-    ruled = distinct_rows.join(distinct_rows.groupBy("id").agg(rule.alias("_rule")), "id")
+    ruled = look_up(distinct_rows, distinct_rows.groupBy("id").agg(rule.alias("_rule")), ["id"])
     return ruled.select(*distinct_rows.columns, survives.alias("survives"))

@@ -11,15 +11,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline import settings
-from touchline.runtime import materialize
+from touchline.operators.keys import look_up
+from touchline.runtime import materialize, materialize_counted
 
 
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], addends: Mapping[str, Column]
 ) -> DataFrame:
     """Add the sum of each addend over the group's rows up to this one. Addends must not be null."""
-    rows = materialize(rows)
-    if not group or _has_large_group(rows, group):
+    rows, has_large_group = _measured(rows, group)
+    if has_large_group:
         return _split_totals(rows, group, order, addends)
     so_far = _up_to_row(group, order)
     return rows.withColumns({name: F.sum(addend).over(so_far) for name, addend in addends.items()})
@@ -38,8 +39,8 @@ def with_neighbours(
     reach: int = 1,
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``reach`` rows back or ahead within a group."""
-    rows = materialize(rows)
-    if not _has_large_group(rows, group):
+    rows, has_large_group = _measured(rows, group)
+    if not has_large_group:
         return rows.withColumns(columns(Window.partitionBy(*group).orderBy(*order)))
 
     def stretch(offset: int) -> Column:
@@ -57,20 +58,24 @@ def with_neighbours(
 
 def ranked(rows: DataFrame, group: Sequence[str], merits: Sequence[str], name: str = "place") -> DataFrame:
     """Add 1 plus the number of the group's rows with higher ``merits``, which must not be null."""
-    rows = materialize(rows)
-    best_first = Window.partitionBy(*group).orderBy(*map(F.desc, merits))
-    if not _has_large_group(rows, group):
+    rows, has_large_group = _measured(rows, group)
+    if not has_large_group:
+        best_first = Window.partitionBy(*group).orderBy(*map(F.desc, merits))
         return rows.withColumn(name, F.rank().over(best_first).cast("bigint"))
     tiers = rows.groupBy(*group, *merits).agg(F.count("*").alias("_level"))
     tiers = tiers.withColumn("_demerits", F.struct(*(-F.col(merit) for merit in merits)))
     tiers = running_totals(tiers, group, ["_demerits"], {"_reached": F.col("_level")})
     places = tiers.select(*group, *merits, (F.col("_reached") - F.col("_level") + 1).alias(name))
-    return rows.join(places, [*group, *merits]).select(*rows.columns, name)
+    return look_up(rows, places, [*group, *merits])
 
 
-def _has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    largest = rows.groupBy(*group).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0]
-    return (largest or 0) > settings.max_group_rows(rows.sparkSession)
+def _measured(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The rows, computed once, and whether a group is too large for one task. A whole table always is."""
+    rows, count = materialize_counted(rows)
+    limit = settings.max_group_rows(rows.sparkSession)
+    if not group or count <= limit:
+        return rows, not group
+    return rows, rows.groupBy(*group).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] > limit
 
 
 def _up_to_row(group: Sequence[str], order: Sequence[str], last: int = 0) -> WindowSpec:

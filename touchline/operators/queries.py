@@ -31,8 +31,7 @@ def read_match_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_staged_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked captures of all games in a folder's staged calendar."""
-    staged, pages = read_tables(spark, data_dir, "calendar_rows", "match_pages")
-    return reports.read_attempts(materialize(calendars.first_listed(staged).select(*calendars.ID_COLUMNS)), pages)
+    return reports.staged_attempts(*read_tables(spark, data_dir, "calendar_rows", "match_pages"))
 
 
 def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,18 +51,18 @@ def stored_scope_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every schedule table as text, by header, whether or not the page is valid."""
-    return grids.rows_by_header(schedules.schedule_tables(read_schedule_captures(spark, data_dir)), SCHEDULE_COLUMNS)
+    return grids.rows_by_header(schedules.schedule_rows(read_schedule_captures(spark, data_dir)), SCHEDULE_COLUMNS)
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every schedule table outside its spacer rows, with attributes, text and link."""
-    extracted = schedules.schedule_tables(read_schedule_captures(spark, data_dir))
+    extracted = schedules.schedule_cells(read_schedule_captures(spark, data_dir))
     return grids.cells(grids.body_rows(extracted, skip=schedules.is_spacer))
 
 
 def html_first_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first table of every listing page in long form, whatever its columns."""
-    return grids.positions(html.first_table(read_table(spark, data_dir, "listing_pages").select("page_id", "html")))
+    return grids.positions(html.table_rows(read_table(spark, data_dir, "listing_pages").select("page_id", "html")))
 
 
 def listing_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +83,7 @@ def match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def footer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every footer total of every team table on every match capture."""
-    return matches.footer_totals(read_match_captures(spark, data_dir))
+    return matches.footer_totals(matches.stats_tables(read_match_captures(spark, data_dir)))
 
 
 def keeper_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +119,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of team id and name in the staged calendar, and whether the store knows it."""
-    staged, stored_teams = read_tables(spark, data_dir, "calendar_rows", "teams")
-    return teams.name_variants(calendars.delivered_once(staged), stored_teams)
+    return teams.name_variants(*read_tables(spark, data_dir, "calendar_rows", "teams"))
 
 
 def team_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

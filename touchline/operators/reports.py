@@ -5,75 +5,58 @@ Sheets, not pages, are joined to the games, so HTML is never shuffled by game. A
 its game is an *attempt*, which is usable if nothing that the game's two teams need is wrong.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.functions import addresses, tables, values
-from touchline.operators import matches
-from touchline.operators.keys import first_per_key, last_per_key, narrow_to
+from touchline.functions import addresses, values
+from touchline.functions.faults import once
+from touchline.operators import calendars, matches
+from touchline.operators.keys import first_per_key, last_per_key, look_up, narrow_to
 from touchline.runtime import materialize
 from touchline.schemas import FOOTER_STATS, KEEPER_STATS, Stat
 from touchline.sources import html
 
-KEEPER_PREFIX = "keeper_stats_"
+# The ids of the tables that reports draw on. A team's id may be any text here.
 REPORTED_TABLE = f"stats_.+_({'|'.join(FOOTER_STATS)})"
+KEEPER_TABLE = "keeper_stats_(.+)"
 
 
-def _wanted_cells() -> Column:
-    """Map each section to the names of its reported cells and whether they may have a fraction."""
+def _footer_figures(table_id: Column, totals: Column) -> Column:
+    """A footer's reported texts in column order, null where absent or not of their type; null without it."""
 
     def cell(stat: Stat) -> str:
         return f"named_struct('name', '{stat.cell}', 'decimal', {stat.type == schemas.DECIMAL})"
 
-    sections = (f"'{section}', array({', '.join(map(cell, stats))})" for section, stats in FOOTER_STATS.items())
-    return F.expr(f"map({', '.join(sections)})")
-
-
-def _footer_entry(footer: Column) -> Column:
-    """A table's id and its reported texts in column order, null where absent or not of their type."""
-
     def checked_text(wanted: Column) -> Column:
-        text = tables.lookup(footer["names"], footer["texts"], wanted["name"])
+        text = totals[wanted["name"]]
         fits = F.when(wanted["decimal"], values.matches(text, values.DECIMAL))
         return F.when(fits.otherwise(values.matches(text, values.INTEGER)), text)
 
-    section = F.regexp_extract(footer["id"], rf"(?s){REPORTED_TABLE}\z", 1)
-    return F.struct(footer["id"], F.transform(_wanted_cells()[section], checked_text))
-
+    sections = ", ".join(f"'{section}', array({', '.join(map(cell, stats))})" for section, stats in FOOTER_STATS.items())
+    section = F.regexp_extract(table_id, rf"(?s){REPORTED_TABLE}\z", 1)
+    return F.when(totals.isNotNull(), F.transform(F.expr(f"map({sections})")[section], checked_text))
 
-def _footers() -> Column:
-    def named_texts(table: Column) -> Column:
-        cells = tables.footer_cells(table)
-        return F.struct(table["id"].alias("id"), cells["stat"].alias("names"), cells["text"].alias("texts"))
 
-    footed = F.filter("tables", lambda table: ~_is_keeper_table(table) & (F.size(table["footers"]) > 0))
-    return F.map_from_entries(F.transform(F.transform(footed, named_texts), _footer_entry))
+def _keeper_figures(_: Column, cells: Column) -> Column:
+    return F.array(*(matches.keeper_sum(cells, stat).cast("string") for stat in KEEPER_STATS))
 
 
-def _is_keeper_table(table: Column) -> Column:
-    return table["id"].startswith(KEEPER_PREFIX)
-
-
-def _keepers() -> Column:
-    def entry(table: Column) -> Column:
-        sums = (matches.keeper_sum(table, stat).alias(stat.column) for stat in KEEPER_STATS)
-        return F.struct(table["id"], F.struct(*sums))
-
-    return F.map_from_entries(F.transform(F.filter("tables", _is_keeper_table), entry))
+@cache
+def _sheet_columns() -> tuple[Column, ...]:
+    figures = F.map_concat(F.transform_values("footers", _footer_figures), F.transform_values("cells", _keeper_figures))
+    return *(column.alias(name) for name, column in matches.header_columns().items()), figures.alias("figures")
 
 
 def read_sheets(captured: DataFrame) -> DataFrame:
-    """One sheet per row of ``matches.captures``. ``footers`` and ``keepers`` are keyed by table id."""
+    """One sheet per row of ``matches.captures``. ``figures`` maps each table's id to its figures, as text."""
     identity = ["page_id", "game_id", "fetched_at"]
     parts = html.page_parts(
-        captured.select(*identity, "html"),
-        whole_tables=f"{KEEPER_PREFIX}.+",
-        footers_of=REPORTED_TABLE,
-        texts=matches.HEADER_PATHS,
+        captured.select(*identity, "html"), matches.HEADER_PATHS, footers=REPORTED_TABLE, cells=KEEPER_TABLE
     )
-    columns = {**matches.header_columns(), "footers": _footers(), "keepers": _keepers()}
-    return parts.select(*identity, *(column.alias(name) for name, column in columns.items()))
+    return parts.select(*identity, *_sheet_columns())
 
 
 def _faults(teams: Column) -> Column:
@@ -83,39 +66,33 @@ def _faults(teams: Column) -> Column:
         fault = F.when(missing, "missing").when(bad, "bad_value")
         return F.struct(element.alias("element"), fault.alias("fault"))
 
-    def footer_verdict(table_id: Column) -> Column:
-        texts = F.col("footers")[table_id]
+    def table_verdict(table_id: Column) -> Column:
+        texts = F.col("figures")[table_id]
         return verdict(table_id, texts.isNull(), F.exists(texts, lambda text: text.isNull()))
 
-    def keeper_verdict(table_id: Column) -> Column:
-        sums = F.col("keepers")[table_id]
-        unreadable = F.greatest(*(sums[stat.column].isNull() for stat in KEEPER_STATS))
-        return verdict(table_id, sums.isNull(), unreadable)
-
-    def team_verdicts(team: Column) -> Column:
-        table_ids = F.transform(F.lit(list(FOOTER_STATS)), lambda section: addresses.stats_table_id(team, section))
-        return F.concat(
-            F.transform(table_ids, footer_verdict), F.array(keeper_verdict(addresses.keeper_table_id(team)))
-        )
-
     header_verdicts = F.array(
         verdict(F.lit("possession"), F.isnull("possession_text"), F.isnull("home_possession")),
         verdict(F.lit("scorebox"), F.col("score_count") < 2, F.isnull("home_goals") | F.isnull("away_goals")),
     )
-    verdicts = F.concat(header_verdicts, F.flatten(F.transform(teams, team_verdicts)))
-    return F.filter(verdicts, lambda found: found["fault"].isNotNull())
+    table_verdicts = F.transform(F.flatten(F.transform(teams, addresses.team_table_ids)), table_verdict)
+    return F.filter(F.concat(header_verdicts, table_verdicts), lambda found: found["fault"].isNotNull())
+
+
+@cache
+def _game_faults() -> Column:
+    return _faults(F.array("home_id", "away_id"))
 
 
 def sheets_of(games: DataFrame, pages: DataFrame) -> DataFrame:
-    """The sheets of at least these ``games``. While they are few, no other page is parsed."""
+    """The sheets of at least these ``games``. Hardly any other page is parsed."""
     wanted = games.select(F.col("id").alias("game_id"))
     return read_sheets(narrow_to(matches.captures(pages), wanted, ["game_id"]))
 
 
 def pair_attempts(games: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Pair ``games``, one row per id, with their sheets, and list each pair's ``faults``."""
-    fixtures = games.select(F.col("id").alias("game_id"), "home_id", "away_id")
-    return sheets.join(fixtures, "game_id").withColumn("faults", _faults(F.array("home_id", "away_id")))
+    """Pair ``games``, one row per id, with their sheets. Adds that row as ``game``, and the pair's ``faults``."""
+    fixtures = games.selectExpr("id AS game_id", "home_id", "away_id", "struct(*) AS game")
+    return look_up(sheets, fixtures, ["game_id"]).withColumn("faults", once(_game_faults()))
 
 
 def read_attempts(games: DataFrame, pages: DataFrame) -> DataFrame:
@@ -123,6 +100,17 @@ def read_attempts(games: DataFrame, pages: DataFrame) -> DataFrame:
     return pair_attempts(games, sheets_of(games, pages))
 
 
+def captured_only(calendar: DataFrame, pages: DataFrame) -> DataFrame:
+    """Drop nearly all calendar rows whose game has no capture, reading nothing of the pages but their url."""
+    return narrow_to(calendar, matches.captures(pages).selectExpr("game_id AS id"), ["id"])
+
+
+def staged_attempts(staged: DataFrame, pages: DataFrame) -> DataFrame:
+    """``read_attempts`` for every game in the staged calendar, with the teams it was first listed with."""
+    games = calendars.first_listed(captured_only(staged, pages)).select(*calendars.ID_COLUMNS)
+    return read_attempts(materialize(games), pages)
+
+
 def is_usable() -> Column:
     """Whether an attempt has no fault."""
     return F.size("faults") == 0
@@ -159,24 +147,21 @@ def team_sides(attempts: DataFrame) -> DataFrame:
     return attempts.select("*", F.inline(F.array(side("home", "away", share), side("away", "home", 1 - share))))
 
 
-def own_tables() -> dict[str, Column]:
-    """For a row of ``team_sides``: its footer texts by section, and its ``keepers`` sums."""
-    team = F.col("team_id")
-    footers = {section: F.col("footers")[addresses.stats_table_id(team, section)] for section in FOOTER_STATS}
-    return {**footers, "keepers": F.col("keepers")[addresses.keeper_table_id(team)]}
+def own_figures() -> Column:
+    """For a row of ``team_sides``, the figures of each of the team's tables; null for one that is missing."""
+    return F.transform(addresses.team_table_ids(F.col("team_id")), lambda table_id: F.col("figures")[table_id])
 
 
 def team_reports(chosen: DataFrame, *kept: str) -> DataFrame:
     """The two reports of each usable attempt: the ``kept`` columns and those of ``game_reports``."""
     report_id = addresses.report_id(F.col("game_id"), F.col("team_id"))
-    sides = team_sides(chosen).withColumns({"id": report_id, **{f"_{name}": own for name, own in own_tables().items()}})
-    totals = [
-        f"CAST(_{section}[{position}] AS {stat.type.simpleString()}) AS {stat.column}"
-        for section, stats in FOOTER_STATS.items()
-        for position, stat in enumerate(stats)
-    ]
+    sides = team_sides(chosen).withColumns({"id": report_id, "texts": F.flatten(own_figures())})
     leading = [name for name in schemas.GAME_REPORTS.names if name not in schemas.STATS]
-    return sides.selectExpr(*kept, *leading, *totals, "_keepers.*")
+    figures = (
+        f"CAST(texts[{position}] AS {stat.type.simpleString()}) AS {stat.column}"
+        for position, stat in enumerate(schemas.STATS.values())
+    )
+    return sides.selectExpr(*kept, *leading, *figures)
 
 
 def attempt_counts(attempts: DataFrame) -> DataFrame:
@@ -186,7 +171,7 @@ def attempt_counts(attempts: DataFrame) -> DataFrame:
     is_first = F.col("page_id") == F.col("first_page_id")
     failed_before = F.isnull("first_page_id") | (F.col("page_id") < F.col("first_page_id"))
     return (
-        tried.join(first, "game_id", "left")
+        look_up(tried, first, ["game_id"], "left")
         .groupBy("game_id")
         .agg(
             F.count("*").alias("captures"),
@@ -210,8 +195,8 @@ def waiting(games: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def without_usable_sheet(games: DataFrame, sheets: DataFrame) -> DataFrame:
     """The ``games`` that no sheet serves. Here an id may come often, and with different teams."""
-    candidates = F.transform(F.map_keys("keepers"), lambda name: F.substr(name, F.lit(len(KEEPER_PREFIX) + 1)))
-    sound = F.filter(candidates, lambda team: F.size(_faults(F.array(team))) == 0)
+    candidates = F.transform(F.map_keys("figures"), lambda name: F.regexp_extract(name, rf"(?s)\A{KEEPER_TABLE}", 1))
+    sound = F.filter(candidates, lambda team: (team != "") & (F.size(_faults(F.array(team))) == 0))
     served = (
         sheets.select("game_id", F.explode(F.array(sound)).alias("teams"))
         .select("game_id", "teams", F.explode("teams").alias("team"))

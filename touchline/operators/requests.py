@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline import settings
 from touchline.functions import addresses
 from touchline.functions.values import INTEGER, matches
+from touchline.operators.keys import look_up
 from touchline.schemas import SEASON_KEY
 
 DEFAULT_MAX_GAMEWEEK = 100
@@ -156,9 +157,7 @@ def stored_counts(grid: DataFrame, games: DataFrame) -> DataFrame:
         )
     )
     return (
-        grid.select("request_id", *capped)
-        .distinct()
-        .join(counts, capped, "left")
+        look_up(grid.select("request_id", *capped).distinct(), counts, capped, "left")
         .fillna(0, ["stored_games", "within_cap"])
         .select("request_id", *SEASON_KEY, "stored_games", "within_cap", "last_gameweek", "last_date")
     )

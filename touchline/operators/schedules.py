@@ -4,7 +4,7 @@ A capture stays one row until it has passed its checks, so reading, checking and
 shuffle, however often one address was captured.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas, settings
 from touchline.functions import addresses, tables
-from touchline.functions.faults import faults_that_apply
+from touchline.functions.faults import faults_that_apply, once
 from touchline.functions.values import to_date, to_gameweek
 from touchline.operators.grids import explode_numbered
 from touchline.operators.keys import last_per_key
@@ -23,8 +23,11 @@ from touchline.sources import html
 # The headers that a schedule table needs, the label of a played game and the classes of a spacer row.
 FIXTURE_HEADERS = {"gameweek": "Wk", "date": "Date", "home_team": "Home", "score": "Score", "away_team": "Away"}
 REPORT_HEADER, NOTES_HEADER = "Match Report", "Notes"
+NEEDED_HEADERS = [*FIXTURE_HEADERS.values(), REPORT_HEADER, NOTES_HEADER]
 PLAYED = "Match Report"
 SPACER_CLASSES = ("spacer", "partial_table", "result_all")
+# The cells whose markup is read, by their data-stat, and the class that each must have.
+MARKED_CELLS = {"home_team": "right", "away_team": "left", "match_report": "left", "notes": "left"}
 
 MAX_PUSHED_PREFIXES = 64
 
@@ -48,48 +51,56 @@ def _may_be_in_scope(site: str, scope: Scope) -> Column:
     return reduce(or_, (F.col("url").startswith(site + addresses.SCHEDULES + start) for start in starts))
 
 
-def schedule_tables(captured: DataFrame) -> DataFrame:
-    """Replace the ``html`` of ``captures`` by the ``table`` of fixtures, null if the page has none."""
-    competition, season = addresses.schedule_of(settings.site(captured.sparkSession), F.col("url"))
-    return html.table_by_id(captured, addresses.schedule_table_id(competition, season))
+def _table_id(captured: DataFrame) -> Column:
+    return addresses.schedule_table_id(*addresses.schedule_of(settings.site(captured.sparkSession), F.col("url")))
+
+
+def schedule_rows(captured: DataFrame) -> DataFrame:
+    """``html.table_rows`` of the table of fixtures on each of ``captures``."""
+    return html.table_rows(captured, _table_id(captured))
+
+
+def schedule_cells(captured: DataFrame) -> DataFrame:
+    """``html.table_cells`` of the table of fixtures on each of ``captures``."""
+    return html.table_cells(captured, _table_id(captured))
 
 
 def is_spacer(row: Column) -> Column:
     """Whether a row only separates gameweeks."""
-    return reduce(Column.__and__, (tables.has_class(row, name) for name in SPACER_CLASSES))
+    return tables.has_classes(row, *SPACER_CLASSES)
 
 
 def _fixture(row: Column) -> Column:
     """A row's texts and links, and whether each of the two says that the game is completed."""
-
-    def under(header: str) -> Column:
-        return tables.value_under(row, F.col("headers"), header)
-
-    report = tables.first_cell(row, "match_report", "left")
-    notes = tables.first_cell(row, "notes", "left")
+    by_text = tables.value_under(row, REPORT_HEADER).eqNullSafe(PLAYED) & tables.value_under(row, NOTES_HEADER).isNull()
+    by_markup = (row["match_report"]["link_text"] == PLAYED) & ~row["notes"]["sole_text"]
     return F.struct(
-        *(under(header).alias(name) for name, header in FIXTURE_HEADERS.items()),
-        addresses.linked_id(report["href"], "matches").alias("id"),
-        tables.first_cell(row, "home_team", "right").alias("home_cell"),
-        tables.first_cell(row, "away_team", "left").alias("away_cell"),
-        (under(REPORT_HEADER).eqNullSafe(PLAYED) & under(NOTES_HEADER).isNull()).alias("by_text"),
-        ((report["link_text"] == PLAYED) & ~notes["sole_text"]).eqNullSafe(True).alias("by_markup"),
+        *(tables.value_under(row, header).alias(name) for name, header in FIXTURE_HEADERS.items()),
+        addresses.linked_id(row["match_report"]["href"], "matches").alias("id"),
+        row["home_team"].alias("home_cell"),
+        row["away_team"].alias("away_cell"),
+        by_text.alias("by_text"),
+        by_markup.eqNullSafe(True).alias("by_markup"),
     )
 
 
+@cache
+def _fixtures() -> Column:
+    is_headed = F.array_size(F.array_except(F.lit(NEEDED_HEADERS), "headers")) == 0
+    rows = F.filter("body", lambda row: row["has_td"] & ~is_spacer(row))
+    return F.when(is_headed, F.transform(rows, _fixture))
+
+
 def read_fixtures(captured: DataFrame) -> DataFrame:
     """Replace ``html`` by the array of untyped ``fixtures``; null without the table or one of its headers.
 
     A game with a note (called off, awarded) does not count as completed, even if it was played.
     """
-    needed = F.lit([*FIXTURE_HEADERS.values(), REPORT_HEADER, NOTES_HEADER])
-    rows = F.filter("table.body", lambda row: tables.has_data_cell(row) & ~is_spacer(row))
-    fixtures = F.when(F.array_size(F.array_except(needed, "headers")) == 0, F.transform(rows, _fixture))
     return (
-        schedule_tables(captured)
-        .withColumn("headers", tables.headers(F.col("table")))
-        .withColumn("fixtures", fixtures)
-        .drop("table", "headers")
+        html.table_rows(captured, _table_id(captured), MARKED_CELLS)
+        .withColumn("positions", tables.header_positions(NEEDED_HEADERS))
+        .withColumn("fixtures", _fixtures())
+        .drop("headers", "positions", "body", "foot")
     )
 
 
@@ -116,21 +127,25 @@ def has_bad_value(fixture: Column) -> Column:
     return (week.isNotNull() & to_gameweek(week).isNull()) | (date.isNotNull() & to_date(date).isNull())
 
 
-def check(captured: DataFrame) -> DataFrame:
-    """Replace ``html`` by the page's ``faults`` and, if there are none, its completed ``games``.
-
-    The whole page is checked, so a bad row beyond a load's gameweek cap still rejects it.
-    """
-    faults = faults_that_apply(
+@cache
+def _faults() -> Column:
+    return faults_that_apply(
         missing_table=F.col("fixtures").isNull(),
         row_mismatch=F.exists("fixtures", lambda fixture: fixture["by_text"] != fixture["by_markup"]),
         null_value=F.exists("completed", lacks_value),
         bad_value=F.exists("completed", has_bad_value),
     )
+
+
+def check(captured: DataFrame) -> DataFrame:
+    """Replace ``html`` by the page's ``faults`` and, if there are none, its completed ``games``.
+
+    The whole page is checked, so a bad row beyond a load's gameweek cap still rejects it.
+    """
     return (
         read_fixtures(captured)
-        .withColumn("completed", F.filter("fixtures", lambda fixture: fixture["by_text"]))
-        .withColumn("faults", faults)
+        .withColumn("completed", F.expr("filter(fixtures, fixture -> fixture.by_text)"))
+        .withColumn("faults", once(_faults()))
         .withColumn("games", F.when(is_clean(), F.transform("completed", typed_game)))
         .drop("fixtures", "completed")
     )

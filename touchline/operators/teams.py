@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.keys import with_presence
+from touchline.operators.keys import look_up, with_presence
 from touchline.operators.ordering import numbered, with_neighbours
+from touchline.runtime import materialize
 
 
 def mentions(calendar: DataFrame, *kept: str) -> DataFrame:
@@ -35,8 +36,9 @@ def _sightings(staged: DataFrame) -> DataFrame:
 
 def name_variants(staged: DataFrame, teams: DataFrame) -> DataFrame:
     """Every spelling of every team among the ``staged`` rows, and whether ``teams`` knows it."""
-    variants = (
-        _sightings(staged)
+    delivered_once = staged.select("row_id", "staged_at", "home_id", "home_team", "away_id", "away_team").distinct()
+    variants = materialize(
+        _sightings(delivered_once)
         .groupBy("team_id", "name")
         .agg(
             F.count("*").alias("mentions"),
@@ -44,7 +46,7 @@ def name_variants(staged: DataFrame, teams: DataFrame) -> DataFrame:
             F.max("staged_at").alias("last_seen"),
         )
     )
-    counted = variants.join(variants.groupBy("team_id").agg(F.count("*").alias("names_for_id")), "team_id")
+    counted = look_up(variants, variants.groupBy("team_id").agg(F.count("*").alias("names_for_id")), ["team_id"])
     stored = teams.withColumnRenamed("id", "team_id")
     status = F.when(F.col("pair_known"), "stored").when(F.col("id_known"), "other_name").otherwise("unknown_team")
     return (

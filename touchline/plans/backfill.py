@@ -18,7 +18,7 @@ from touchline.operators import batches, reports, schedules
 from touchline.operators.ordering import numbered
 from touchline.operators.requests import DEFAULT_MAX_GAMEWEEK, Scope
 from touchline.plans import loading
-from touchline.runtime import concurrently
+from touchline.runtime import concurrently, materialize
 from touchline.schemas import INTEGER, SEASON_KEY, TEXT, struct
 from touchline.sources.store import Store
 from touchline.sources.tables import AppendOnlyTable, VersionedTable
@@ -86,39 +86,50 @@ class Backfill:
         total = plan.agg(F.max("batch_no")).first()[0] or 0
         first_open = self.progress.unseen(plan.select("batch_no")).agg(F.min("batch_no")).first()[0]
         committed = total if first_open is None else first_open - 1
-        if first_open == 1:
-            # Names are chosen over the whole plan, so that they don't depend on where commits fall.
-            loading.append_teams(self.store, plan)
         per_commit = max(math.ceil(total / commits), 1)
         for start in range(committed, total, per_commit)[:stop_after]:
             committed = min(start + per_commit, total)
-            self._commit(plan.where(F.col("batch_no").between(start + 1, committed)))
+            self._commit(plan, start + 1, committed)
             log.info("Committed batches %d to %d of %d", start + 1, committed, total)
         return Progress(committed, total)
 
     def _write_plan(self, schedule_pages: DataFrame, match_pages: DataFrame, scope: Scope) -> None:
-        checked = loading.check_schedules(self.store, schedules.captures(schedule_pages, scope))
-        new_games = loading.find_new_games(self.store, schedules.calendar(checked, scope.max_gameweek))
+        checked = schedules.check(schedules.captures(schedule_pages, scope))
+        new_games = loading.new_on_schedules(self.store, checked, scope.max_gameweek)
         attempts, placed = concurrently(
             self.store.spark,
-            lambda: loading.check_attempts(self.store, reports.read_attempts(new_games, match_pages)),
+            lambda: materialize(reports.read_attempts(new_games, match_pages)),
             lambda: numbered(new_games, [], [*SEASON_KEY, *loading.PAGE_ORDER], "place"),
         )
-        sides = (
+        both_sides = (
             reports.team_reports(reports.first_usable(attempts))
-            .select(F.col("game_id").alias("id"), "location", F.struct("*").alias("report"))
+            .selectExpr("game_id AS id", "struct(*) AS report")
             .groupBy("id")
-            .agg(*(F.expr(f"first(report) FILTER (WHERE location = '{at}') AS {at}") for at in ("home", "away")))
+            .agg(*(F.expr(f"first(report) FILTER (WHERE report.location = '{at}') AS {at}") for at in ("home", "away")))
         )
+        status = F.when(F.isnotnull("home"), "loaded").when(F.col("captured"), "rejected").otherwise("pending")
         plan = (
-            placed.join(sides, "id", "left")
-            .join(reports.waiting(new_games, attempts), "id", "left")
-            .withColumns({"batch_no": batches.batch_number("place"), "status": F.coalesce("reason", F.lit("loaded"))})
+            placed.join(both_sides, "id", "left")
+            .join(attempts.selectExpr("game_id AS id", "true AS captured").distinct(), "id", "left")
+            .withColumns({"batch_no": batches.batch_number("place"), "status": status})
+        )
+        concurrently(
+            self.store.spark,
+            lambda: self.plan.replace(plan.sortWithinPartitions("batch_no")),
+            lambda: loading.quarantine_attempts(self.store, attempts),
         )
-        self.plan.replace(plan.sortWithinPartitions("batch_no"))
 
-    def _commit(self, planned: DataFrame) -> None:
-        game_reports = planned.where("status = 'loaded'").select(F.inline(F.array("home", "away")))
-        loading.append_games(self.store, planned, game_reports)
+    def _commit(self, plan: DataFrame, first_batch: int, last_batch: int) -> None:
+        planned = plan.where(F.col("batch_no").between(first_batch, last_batch))
+        games = planned.where("status = 'loaded'")
+        rows = {"game_reports": games.select(F.inline(F.array("home", "away"))), "games": games}
+        if first_batch == 1:
+            # Names are chosen over the whole plan, so that they don't depend on where commits fall.
+            rows["teams"] = loading.teams_of(plan)
         counts = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
-        self.progress.append_new(planned.groupBy("batch_no").agg(*counts))
+        _, record_progress = concurrently(
+            self.store.spark,
+            lambda: loading.append_in_order(self.store, rows),
+            lambda: self.progress.prepare(planned.groupBy("batch_no").agg(*counts)),
+        )
+        record_progress()

@@ -5,10 +5,11 @@ skips what its own table holds already. A load that stops anywhere is therefore
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import calendars, reports, schedules, teams
@@ -43,47 +44,67 @@ class LoadCounts:
         return self.new_games - self.games
 
 
-def check_schedules(store: Store, captured: DataFrame) -> DataFrame:
-    """Parse and check schedule captures once, and quarantine the faulty ones."""
-    checked = materialize(schedules.check(captured))
+def quarantine_schedules(store: Store, checked: DataFrame) -> None:
+    """Set the faulty ones among ``schedules.check``'s captures aside."""
     store.quarantine("schedule_pages").append_new(schedules.rejects(checked))
-    return checked
 
 
-def find_new_games(store: Store, calendar: DataFrame) -> DataFrame:
+def quarantine_rows(store: Store, calendar: DataFrame) -> None:
+    """Set the unloadable rows of ``schedules.calendar`` aside."""
+    store.quarantine("schedule_rows").append_new(calendars.row_faults(calendar, PAGE_ORDER))
+
+
+def quarantine_attempts(store: Store, attempts: DataFrame) -> None:
+    """Set the unusable match captures aside."""
+    store.quarantine("match_pages").append_new(reports.rejects(attempts))
+
+
+def new_in_calendar(store: Store, calendar: DataFrame) -> DataFrame:
     """The first loadable row of each game that is not stored. Unloadable rows are quarantined."""
     new_games, _ = concurrently(
         store.spark,
         lambda: materialize(store.games.unseen(calendars.first_listed(calendar, PAGE_ORDER))),
-        lambda: store.quarantine("schedule_rows").append_new(calendars.row_faults(calendar, PAGE_ORDER)),
+        lambda: quarantine_rows(store, calendar),
     )
     return new_games
 
 
-def check_attempts(store: Store, attempts: DataFrame) -> DataFrame:
-    """Compute ``attempts`` once, and quarantine the unusable ones."""
-    attempts = materialize(attempts)
-    store.quarantine("match_pages").append_new(reports.rejects(attempts))
-    return attempts
+def new_on_schedules(store: Store, checked: DataFrame, max_gameweek: int | Column) -> DataFrame:
+    """``new_in_calendar`` for checked captures, which are parsed once. Faulty ones are quarantined."""
+    checked = materialize(checked)
+    new_games, _ = concurrently(
+        store.spark,
+        lambda: new_in_calendar(store, schedules.calendar(checked, max_gameweek)),
+        lambda: quarantine_schedules(store, checked),
+    )
+    return new_games
+
+
+def teams_of(games: DataFrame) -> DataFrame:
+    """The teams of ``games`` as the store holds them."""
+    return teams.one_name_each(teams.mentions(games))
+
 
+def reported_games(attempts: DataFrame) -> dict[str, DataFrame]:
+    """By table, the rows of the games that have a usable attempt, and of their reports."""
+    chosen = reports.first_usable(attempts)
+    return {"game_reports": reports.team_reports(chosen), "games": chosen.select("game.*")}
 
-def append_teams(store: Store, new_games: DataFrame, listener: AppendListener = log_append) -> int:
-    """Append the unknown teams of ``new_games``. A known team is never renamed."""
-    count = store.teams.append_new(teams.one_name_each(teams.mentions(new_games)))
-    listener("teams", count)
-    return count
 
+def append_in_order(
+    store: Store, rows: Mapping[str, DataFrame], *first: Callable[[], object], listener: AppendListener = log_append
+) -> dict[str, int]:
+    """Append the unseen ``rows`` to the named tables, in the store's order, and count them.
 
-def append_games(
-    store: Store, games: DataFrame, game_reports: DataFrame, listener: AppendListener = log_append
-) -> tuple[int, int]:
-    """Append the reports, then those of ``games`` that have reports. Returns both counts."""
-    report_count = store.game_reports.append_new(game_reports)
-    listener("game_reports", report_count)
-    reported = game_reports.select(F.col("game_id").alias("id"))
-    game_count = store.games.append_new(games.join(reported, "id", "left_semi"))
-    listener("games", game_count)
-    return report_count, game_count
+    What each table lacks is worked out side by side with the actions that must come ``first``.
+    """
+    tables = {name: table for name, table in store.tables().items() if name in rows}
+    prepared = concurrently(store.spark, *(partial(table.prepare, rows[name]) for name, table in tables.items()), *first)
+    counts = {}
+    for name, append in zip(tables, prepared):
+        counts[name] = append()
+        listener(name, counts[name])
+    return counts
 
 
 def load_games(
@@ -98,13 +119,21 @@ def load_games(
     if not found:
         log.info("No new games")
         return LoadCounts()
-    attempts = check_attempts(store, reports.read_attempts(new_games, match_pages))
-    team_count, _ = concurrently(
-        store.spark,
-        lambda: append_teams(store, new_games, listener) if with_teams else 0,
+    attempts = materialize(reports.read_attempts(new_games, match_pages))
+    appended = append_in_order(
+        store,
+        reported_games(attempts) | ({"teams": teams_of(new_games)} if with_teams else {}),
+        lambda: quarantine_attempts(store, attempts),
         lambda: store.quarantine("waiting_games").append_new(reports.waiting(new_games, attempts)),
+        listener=listener,
     )
-    game_reports = reports.team_reports(reports.first_usable(attempts))
-    counts = LoadCounts(found, team_count, *append_games(store, new_games, game_reports, listener))
-    log.info("%d new games: %d stored, %d waiting; %d new teams", found, counts.games, counts.waiting, team_count)
+    counts = LoadCounts(found, **appended)
+    log.info("%d new games: %d stored, %d waiting; %d new teams", found, counts.games, counts.waiting, counts.teams)
     return counts
+
+
+def waiting_games(store: Store) -> DataFrame:
+    """The games that loads had to leave out and that are still not stored, each with its latest ``reason``."""
+    listed = store.quarantine("waiting_games").read()
+    # A game goes from pending to rejected and never back.
+    return store.games.unseen(listed.groupBy("id").agg(F.max("reason").alias("reason")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.functions import addresses
 from touchline.operators import calendars, merging, reports
-from touchline.operators.keys import unseen
+from touchline.operators.keys import seen, unseen
 from touchline.plans import loading
 from touchline.runtime import concurrently, materialize
 from touchline.schemas import TEXT, struct
@@ -31,17 +31,19 @@ def repair_reports(store: Store, staged: DataFrame, match_pages: DataFrame) -> i
     Updates only look for unknown games, so they never notice these. Only the pages of games with a
     gap are read.
     """
-    stored = calendars.first_listed(staged).join(store.games.read(), "id", "left_semi")
+    listed = calendars.first_listed(reports.captured_only(staged, match_pages))
     report_ids = F.array(*(addresses.report_id(F.col("id"), F.col(team)) for team in ("home_id", "away_id")))
-    due = stored.select(F.struct("id", "home_id", "away_id").alias("game"), F.explode(report_ids).alias("id"))
-    with_gaps = materialize(store.game_reports.unseen(due).select("game.*").distinct())
-    attempts = loading.check_attempts(store, reports.read_attempts(with_gaps, match_pages))
-    count = store.game_reports.append_new(reports.team_reports(reports.first_usable(attempts)))
-    loading.log_append("game_reports", count)
-
+    due = listed.select(F.struct(*calendars.ID_COLUMNS).alias("game"), F.explode(report_ids).alias("id"))
+    with_gaps = materialize(seen(store.game_reports.unseen(due).select("game.*").distinct(), store.games.read()))
+    attempts = materialize(reports.read_attempts(with_gaps, match_pages))
+    appended = loading.append_in_order(
+        store,
+        {"game_reports": reports.team_reports(reports.first_usable(attempts))},
+        lambda: loading.quarantine_attempts(store, attempts),
+    )
     sides = store.games.read().selectExpr("id AS game_id", "explode(array('home', 'away')) AS location")
     missing_reports(store).replace(unseen(sides, store.game_reports.read(), sides.columns).distinct())
-    return count
+    return appended["game_reports"]
 
 
 @dataclass(frozen=True)
@@ -87,8 +89,7 @@ def publish_current_games(store: Store, staged: DataFrame) -> VersionedTable:
 
 def publish_current_reports(store: Store, staged: DataFrame, match_pages: DataFrame) -> VersionedTable:
     """Publish the stored reports with the figures of each game's latest usable capture merged in."""
-    games = materialize(calendars.first_listed(staged))
-    revised = reports.team_reports(reports.last_usable(reports.read_attempts(games, match_pages)))
+    revised = reports.team_reports(reports.last_usable(reports.staged_attempts(staged, match_pages)))
     return _publish(store, "current_game_reports", merging.merge(store.game_reports.read(), materialize(revised)))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline import settings
 from touchline.functions import addresses
 from touchline.operators import calendars, reports, requests, schedules
-from touchline.operators.keys import narrow_to, unseen, with_presence
+from touchline.operators.keys import narrow_to, seen, unseen, with_presence
 from touchline.runtime import concurrently, materialize
 
 PASSING_OUTCOMES = ("ok", "nothing_new")
@@ -20,7 +20,8 @@ def requested_schedules(load_requests: DataFrame, schedule_pages: DataFrame) ->
 
 def current_schedules(load_requests: DataFrame, schedule_pages: DataFrame) -> DataFrame:
     """The last clean capture of each requested schedule: what a fetch would show now."""
-    return materialize(schedules.latest_clean(requested_schedules(load_requests, schedule_pages)))
+    latest = schedules.latest_clean(requested_schedules(load_requests, schedule_pages))
+    return materialize(seen(latest, requests.expand(load_requests), ["url"]))
 
 
 def outcomes(load_requests: DataFrame, current: DataFrame, match_pages: DataFrame, games: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from touchline.operators.requests import DEFAULT_MAX_GAMEWEEK, Scope
 from touchline.plans import loading, maintenance, preflight, staged, update
 from touchline.plans.backfill import Backfill
 from touchline.plans.weekly import WeeklyJob
-from touchline.runtime import concurrently, scratch_folder
+from touchline.runtime import concurrently, materialize, scratch_folder
 from touchline.schemas import SEASON_KEY
 from touchline.sources.store import Store
 from touchline.sources.tables import read_table, read_tables
@@ -36,26 +36,29 @@ def season_calendar(
 ) -> DataFrame:
     """The completed games on every clean schedule capture. Faulty captures are quarantined."""
     captured = schedules.captures(read_table(spark, data_dir, "schedule_pages"), Scope(competition_ids, seasons))
-    return schedules.calendar(loading.check_schedules(Store.empty(spark), captured), max_gameweek)
+    checked = materialize(schedules.check(captured))
+    loading.quarantine_schedules(Store.empty(spark), checked)
+    return schedules.calendar(checked, max_gameweek)
 
 
 def schedule_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why schedule captures cannot be loaded, as their quarantine table lists it."""
     store = Store.empty(spark)
-    loading.check_schedules(store, read_schedule_captures(spark, data_dir))
+    loading.quarantine_schedules(store, schedules.check(read_schedule_captures(spark, data_dir)))
     return store.quarantine("schedule_pages").read()
 
 
 def extract_game_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both reports of every staged game, from its first usable capture. Unusable ones are quarantined."""
-    attempts = loading.check_attempts(Store.empty(spark), read_staged_attempts(spark, data_dir))
+    attempts = materialize(read_staged_attempts(spark, data_dir))
+    loading.quarantine_attempts(Store.empty(spark), attempts)
     return reports.team_reports(reports.first_usable(attempts))
 
 
 def match_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is missing or unreadable on the staged games' captures, as their quarantine table lists it."""
     store = Store.empty(spark)
-    loading.check_attempts(store, read_staged_attempts(spark, data_dir))
+    loading.quarantine_attempts(store, read_staged_attempts(spark, data_dir))
     return store.quarantine("match_pages").read()
 
 

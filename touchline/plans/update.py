@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import requests, schedules
-from touchline.operators.keys import narrow_to
+from touchline.operators.keys import look_up, narrow_to
 from touchline.operators.requests import Scope
 from touchline.plans import loading, preflight
 from touchline.plans.loading import LoadCounts
-from touchline.runtime import concurrently
+from touchline.runtime import concurrently, materialize
 from touchline.schemas import SEASON_KEY
 from touchline.sources.store import Store
 
@@ -48,28 +48,26 @@ def update_all(
     unless every request passes ``preflight.outcomes``.
     """
     grid = requests.expand(load_requests)
-    caps = requests.widest_caps(grid)
+    caps = materialize(requests.widest_caps(grid))
     if strict:
-        current = preflight.current_schedules(load_requests, schedule_pages)
-        _refuse_failures(preflight.outcomes(load_requests, current, match_pages, store.games.read()))
-        checked = current.join(grid, "url", "left_semi")
+        checked = preflight.current_schedules(load_requests, schedule_pages)
+        _refuse_failures(preflight.outcomes(load_requests, checked, match_pages, store.games.read()))
     else:
-        checked, _ = concurrently(
-            store.spark,
-            lambda: loading.check_schedules(store, narrow_to(schedules.captures(schedule_pages), caps, SEASON_KEY)),
-            lambda: store.quarantine("requests").append_new(requests.bad_items(load_requests)),
-        )
-    calendar = schedules.calendar(checked.join(caps, SEASON_KEY), F.col("max_gameweek"))
-    return loading.load_games(store, loading.find_new_games(store, calendar), match_pages)
+        checked = schedules.check(narrow_to(schedules.captures(schedule_pages), caps, SEASON_KEY))
+    new_games, _ = concurrently(
+        store.spark,
+        lambda: loading.new_on_schedules(store, look_up(checked, caps, SEASON_KEY), F.col("max_gameweek")),
+        lambda: store.quarantine("requests").append_new(requests.bad_items(load_requests)),
+    )
+    return loading.load_games(store, new_games, match_pages)
 
 
 def load_captured(
     store: Store, schedule_pages: DataFrame, match_pages: DataFrame, scope: Scope = Scope()
 ) -> LoadCounts:
     """Load every captured season in ``scope`` without a request. This also fills a store that does not exist yet."""
-    checked = loading.check_schedules(store, schedules.captures(schedule_pages, scope))
-    calendar = schedules.calendar(checked, scope.max_gameweek)
-    return loading.load_games(store, loading.find_new_games(store, calendar), match_pages)
+    checked = schedules.check(schedules.captures(schedule_pages, scope))
+    return loading.load_games(store, loading.new_on_schedules(store, checked, scope.max_gameweek), match_pages)
 
 
 def _refuse_failures(outcomes: DataFrame) -> None:

@@ -12,6 +12,7 @@ from touchline import schemas, settings
 from touchline.operators import schedules
 from touchline.operators.requests import Scope
 from touchline.plans import loading
+from touchline.runtime import concurrently, materialize
 from touchline.schemas import INTEGER, struct
 from touchline.sources.store import Store
 from touchline.sources.tables import VersionedTable, read_table
@@ -46,16 +47,20 @@ class WeeklyJob:
     def read_fixtures(self) -> None:
         """Keep the calendar of completed games, and quarantine the faulty schedule pages."""
         pages = read_table(self.store.spark, self.data_dir, "schedule_pages")
-        checked = loading.check_schedules(self.store, schedules.captures(pages, self.scope))
-        self.fixtures.replace(schedules.calendar(checked, self.scope.max_gameweek))
+        checked = materialize(schedules.check(schedules.captures(pages, self.scope)))
+        concurrently(
+            self.store.spark,
+            lambda: self.fixtures.replace(schedules.calendar(checked, self.scope.max_gameweek)),
+            lambda: loading.quarantine_schedules(self.store, checked),
+        )
 
     def find_new_games(self) -> None:
         """Keep the fixtures that are not stored."""
-        self.new_games.replace(loading.find_new_games(self.store, self.fixtures.read()))
+        self.new_games.replace(loading.new_in_calendar(self.store, self.fixtures.read()))
 
     def store_teams(self) -> int:
         """Append the unknown teams of the new games, and return their number."""
-        return loading.append_teams(self.store, self.new_games.read())
+        return loading.append_in_order(self.store, {"teams": loading.teams_of(self.new_games.read())})["teams"]
 
     def store_games(self) -> int:
         """Append the new games with their reports, and return their number.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.faults import faults_that_apply
 from touchline.operators import calendars
-from touchline.operators.keys import with_presence
+from touchline.operators.keys import look_up, with_presence
 from touchline.operators.merging import versions
 from touchline.schemas import SEASON_KEY
 
@@ -25,7 +25,7 @@ def integrity_faults(games: DataFrame, teams: DataFrame, game_reports: DataFrame
     sides = game_reports.groupBy(F.col("game_id").alias("id")).agg(sides_fit.eqNullSafe(True).alias("sides_fit"))
     game_faults = _faults_by_id(
         "games",
-        versions(games).join(sides, "id", "left"),
+        look_up(versions(games), sides, ["id"], "left"),
         no_reports=F.isnull("sides_fit"),
         bad_sides=~F.col("sides_fit"),
     )
@@ -54,12 +54,13 @@ def _faults_by_id(table_name: str, distinct_rows: DataFrame, **row_faults: Colum
 
 def coverage(staged: DataFrame, games: DataFrame, game_reports: DataFrame) -> DataFrame:
     """Per competition and season, how many listed games are stored, and complete with both reports."""
-    listed = with_presence(calendars.first_listed(staged), games.select("id"), "is_stored")
-    reported = game_reports.select("game_id", "team_id").distinct()
+    reported = game_reports.select("game_id", "team_id")
     by_game = (
-        listed.join(reported, F.expr("id = game_id AND team_id IN (home_id, away_id)"), "left")
-        .groupBy("id", *SEASON_KEY, "gameweek", "is_stored")
-        .agg((F.col("is_stored") & (F.count("team_id") == 2)).alias("is_complete"))
+        calendars.first_listed(staged)
+        .transform(with_presence, games.select("id"), "is_stored")
+        .transform(with_presence, reported.toDF("id", "home_id"), "has_home")
+        .transform(with_presence, reported.toDF("id", "away_id"), "has_away")
+        .withColumn("is_complete", F.expr("is_stored AND has_home AND has_away"))
     )
     return by_game.groupBy(*SEASON_KEY).agg(
         F.count("*").alias("listed"),

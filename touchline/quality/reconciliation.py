@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions import tables
 from touchline.functions.faults import faults_that_apply
 from touchline.functions.values import score_goals, to_decimal
 from touchline.operators import calendars, matches
+from touchline.operators.keys import look_up
 
 # Each figure on the left is a part of the one on the right, so it cannot be larger.
 PART_OF = {
@@ -30,8 +30,7 @@ def score_mismatches(staged: DataFrame, game_reports: DataFrame) -> DataFrame:
         F.expr("goals != score_for OR goals_against != score_against"), "mismatch"
     )
     return (
-        game_reports.select("game_id", "team_id", "location", "goals", "goals_against")
-        .join(scores, "game_id")
+        look_up(game_reports.select("game_id", "team_id", "location", "goals", "goals_against"), scores, ["game_id"])
         .withColumn("score_for", F.when(at_home, home).otherwise(away))
         .withColumn("score_against", F.when(at_home, away).otherwise(home))
         .withColumn("fault", fault)
@@ -91,23 +90,20 @@ def rule_violations(game_reports: DataFrame) -> DataFrame:
 def footer_mismatches(captured: DataFrame) -> DataFrame:
     """The footer totals that differ from the sum of the player rows above them. Nothing is shuffled."""
 
-    def named_texts(cells: Column) -> Column:
-        return F.struct(cells["stat"].alias("names"), cells["text"].alias("texts"))
+    def compared(total: Column) -> Column:
+        above = F.transform("lines", lambda line: line["texts"][total["key"]])
+        tally = F.aggregate(F.array_compact(above), F.expr("struct(0D AS player_sum, 0L AS players)"), add_cell)
+        return F.struct(total["key"].alias("stat"), to_decimal(total["value"]).alias("amount"), tally.alias("tally"))
 
-    def with_column(total: Column) -> Column:
-        above = F.transform("lines", lambda line: tables.lookup(line["names"], line["texts"], total["stat"]))
-        return F.struct(total["stat"].alias("stat"), total["text"].alias("text"), F.array_compact(above).alias("above"))
+    def add_cell(tally: Column, text: Column) -> Column:
+        player_sum = tally["player_sum"] + F.coalesce(to_decimal(text), F.lit(0.0))
+        return F.struct(player_sum.alias("player_sum"), (tally["players"] + 1).alias("players"))
 
-    lines = F.transform(F.transform("table.body.cells", tables.stat_cells), named_texts)
-    player_sum = F.aggregate("above", F.lit(0.0), lambda total, text: total + F.coalesce(to_decimal(text), F.lit(0.0)))
+    totals = F.when(F.size("lines") > 0, F.transform(F.map_entries("footers"), compared))
     return (
-        matches.stats_tables(captured, with_body=True)
-        .where(F.size("table.body") > 0)
-        .withColumn("lines", lines)
-        .select("page_id", "game_id", "team_id", "section", F.inline(F.transform("totals", with_column)))
-        .withColumns(
-            {"amount": to_decimal(F.col("text")), "player_sum": player_sum, "players": F.size("above").cast("bigint")}
-        )
+        matches.stats_tables(captured, "lines")
+        .select("page_id", "game_id", "team_id", "section", F.inline(totals))
+        .select("*", "tally.*")
+        .drop("tally")
         .where((F.col("players") > 0) & (F.abs(F.col("amount") - F.col("player_sum")) > FOOTER_TOLERANCE))
-        .drop("text", "above")
     )

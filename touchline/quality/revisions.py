@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import matches, schedules
-from touchline.operators.keys import narrow_to
+from touchline.operators.keys import look_up, narrow_to
 from touchline.operators.ordering import with_neighbours
 from touchline.operators.requests import DEFAULT_MAX_GAMEWEEK
+from touchline.runtime import materialize
 
 COMPARED_COLUMNS = ("gameweek", "date", "home_team", "score", "away_team", "home_id", "away_id")
 TOTAL_KEY = ["game_id", "team_id", "section", "stat"]
@@ -55,9 +56,15 @@ def _changes(old: Column, new: Column) -> Column:
 
 
 def changed_totals(captured: DataFrame) -> DataFrame:
-    """Each footer total that differs from the last capture that showed it. Games captured once are not parsed."""
+    """Each footer total that differs from the last capture that showed it.
+
+    Games captured once are not parsed, and footers that never change are not taken apart.
+    """
     recaptured = captured.groupBy("game_id").count().where(F.col("count") > 1)
-    totals = matches.footer_totals(narrow_to(captured, recaptured, ["game_id"]))
+    tables = materialize(matches.stats_tables(narrow_to(captured, recaptured, ["game_id"])))
+    versions = tables.select("game_id", "table_id", F.to_json("footers")).distinct()
+    varying = versions.groupBy("game_id", "table_id").count().where(F.col("count") > 1)
+    totals = matches.footer_totals(look_up(tables, varying, ["game_id", "table_id"], "left_semi"))
     compared = with_neighbours(
         totals.where(F.isnotnull("amount")).select("page_id", *TOTAL_KEY, F.col("amount").alias("new_amount")),
         TOTAL_KEY,

@@ -8,10 +8,12 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,19 +43,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and count the rows in the same pass."""
+    observed = Observation()
+    return materialize(rows.observe(observed, F.count("*").alias("rows"))), observed.get["rows"]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate for ``rows``, which takes no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of an input that has too few row groups for that.
+    """Give every core a share of an input whose scan would leave most of them idle.
 
-    An input large enough to fill the cluster by itself is not shuffled.
+    An input that fills the cluster by itself is not shuffled. Where its size leaves that in doubt, as a
+    file may be a single row group, a scan that reads no column finds out.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
+    if rows.isStreaming:
+        return rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    if size >= cores * ROW_GROUP_BYTES:
         return rows
+    if 2 * size >= cores * SMALLEST_SPLIT_BYTES:
+        per_task = rows.groupBy(F.spark_partition_id()).count()
+        if per_task.agg(F.max("count") <= 1.5 * F.sum("count") / cores).first()[0]:
+            return rows
     return rows.repartition(cores, key)
 
 

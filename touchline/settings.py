@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 SITE = "spark.touchline.site"
 MAX_GROUP_ROWS = "spark.touchline.maxGroupRows"
-MAX_BROADCAST_KEYS = "spark.touchline.maxBroadcastKeys"
+KEY_FILTER_WORDS = "spark.touchline.keyFilterWords"
 DATA_DIR = "spark.touchline.dataDir"
 STORE_DIR = "spark.touchline.storeDir"
 
@@ -43,6 +43,6 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
 
 
-def max_broadcast_keys(spark: SparkSession) -> int:
-    """The most 8-byte key hashes that are broadcast to thin out a scan."""
-    return int(spark.conf.get(MAX_BROADCAST_KEYS, "2000000"))
+def key_filter_words(spark: SparkSession) -> int:
+    """The most 64-bit words in a filter of keys that is broadcast to thin out a scan."""
+    return int(spark.conf.get(KEY_FILTER_WORDS, "1000000"))

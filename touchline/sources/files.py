@@ -30,3 +30,16 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     system, location = _open(spark, path)
     system.create(location, False).close()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it."""
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder another path, which must not exist yet, on the same file system."""
+    system, location = _open(spark, path)
+    if not system.rename(location, _open(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")

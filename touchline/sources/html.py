@@ -1,93 +1,234 @@
-"""Replace the ``html`` column of a page table by the tables and texts that a job needs.
+"""Replace the ``html`` column of a page table by the raw texts that a job needs.
 
-Every page is read once, in the task that scans it, and stays one row. Spark cannot move a filter
-below this step, so choose pages first.
+Every page is read once, in the task that scans it, and stays one row. Typing and checking the texts
+is left to Spark. Spark cannot move a filter below this step, so choose pages first.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.runtime import spread
-from touchline.schemas import TEXT, struct
-from touchline.sources import markup
+from touchline.sources.markup import Elements, per_distinct
 
-# ``sole_text``: the cell holds one run of characters and nothing else, however deeply wrapped.
-# ``href`` and ``link_text`` belong to its first link; without a link, ``link_text`` is null.
-CELL = struct(
-    tag=TEXT, classes=TEXT, stat=TEXT, text=TEXT, sole_text=T.BooleanType(), href=TEXT, link_text=TEXT
-)
-# ``cells`` are as written. ``texts`` go by column position, with spanning cells repeated.
-ROW = struct(classes=TEXT, cells=T.ArrayType(CELL), texts=T.ArrayType(TEXT))
-ROWS = T.ArrayType(ROW)
-TABLE = struct(id=TEXT, head=ROWS, body=ROWS, footers=T.ArrayType(ROWS))
+# Pages are read about this many bytes at a time, which bounds a task's memory.
+CHUNK_BYTES = 8 * 1024 * 1024
+# The limits that HTML puts on spanning cells.
+MAX_SPANS = {"colspan": 1000, "rowspan": 65534}
 
-NO_TABLE = "(?!)"
-PAGES_PER_BATCH = 32
+Columns = dict[str, pa.Array]
 
 
-def table_by_id(pages: DataFrame, table_id: Column) -> DataFrame:
-    """Add ``table``: each page's table with the given id, or null."""
+def table_rows(pages: DataFrame, table_id: Column | None = None, marked: Mapping[str, str] | None = None) -> DataFrame:
+    """Add the ``headers``, ``body`` and ``foot`` of the table with this id, or of the first; null without it.
 
-    def read(page: str, wanted: str) -> tuple:
-        return (markup.table(markup.by_id(page).get(wanted)),)
-
-    return _extract(pages.withColumn("table_id", table_id), ["table_id"], read, struct(table=TABLE))
+    A row has its ``classes``, ``has_td``, and ``texts`` by column position, with spanning cells repeated.
+    ``marked`` maps ``data-stat`` names to classes. Under each name, a row also has its first such ``td``:
+    whether that has ``sole_text``, and the ``href`` and ``link_text`` of its first link.
+    """
 
+    def described(rows: Elements) -> pa.Array:
+        cells = rows.parts("th", "td")
+        data_cells = _named(cells, "td")
+        fields = {
+            "classes": rows.attribute("class"),
+            "has_td": pc.invert(data_cells.first().absent),
+            "texts": _by_position(cells),
+        }
+        if marked:
+            candidates = _with_stat(data_cells, marked)
+            for stat, class_name in marked.items():
+                cell = _with_class(_with_stat(candidates, [stat]), class_name).first()
+                fields[stat] = _struct(cell, sole_text=cell.has_sole_text(), **_link(cell))
+        return rows.per_parent(_struct(rows, **fields))
+
+    def read(table: Elements) -> Columns:
+        head, body, foot = _sections(table)
+        head_texts = head.per_parent(_by_position(head.parts("th", "td")))
+        return {"head": head_texts, "body": described(body), "foot": described(foot)}
+
+    return _extract_table(pages, table_id, read).withColumn("headers", F.try_element_at("head", F.lit(-1))).drop("head")
+
+
+def table_cells(pages: DataFrame, table_id: Column | None = None) -> DataFrame:
+    """Add a table's ``body``: each row's ``classes``, and its ``cells`` as they are written."""
+
+    def read(table: Elements) -> Columns:
+        _, rows, _ = _sections(table)
+        cells = rows.parts("th", "td")
+        written = _struct(
+            cells,
+            tag=cells.name(),
+            classes=cells.attribute("class"),
+            stat=cells.attribute("data-stat"),
+            text=cells.text(),
+            href=cells.find_all("a").first().attribute("href"),
+        )
+        return {"body": rows.per_parent(_struct(rows, classes=rows.attribute("class"), cells=cells.per_parent(written)))}
 
-def first_table(pages: DataFrame) -> DataFrame:
-    """Add ``table``: each page's first table, or null."""
+    return _extract_table(pages, table_id, read)
 
-    def read(page: str) -> tuple:
-        return (markup.table(next(markup.start_tags(page, "table"), None)),)
 
-    return _extract(pages, [], read, struct(table=TABLE))
+def page_parts(pages: DataFrame, texts: Mapping[str, Sequence[str]] | None = None, **table_ids: str) -> DataFrame:
+    """Add texts from anywhere on a page, and parts of the tables whose cells are named by ``data-stat``.
 
+    ``texts`` maps new columns to paths of ``#id``, ``tag`` or ``tag.class`` steps. Each step enters its
+    first match, and the last gives the texts of all its matches.
 
-def page_parts(
-    pages: DataFrame,
-    whole_tables: str = NO_TABLE,
-    footers_of: str = NO_TABLE,
-    texts: Mapping[str, Sequence[str]] | None = None,
-) -> DataFrame:
-    """Add ``tables`` and, for each entry of ``texts``, the array of texts found at its path.
+    Each further argument is a pattern for table ids, and adds a map from those ids to:
 
-    ``whole_tables`` and ``footers_of`` are patterns for whole table ids. Tables that fit only the
-    second come without their body, which is most of a page.
+    - ``footers``: the first footer's texts by name, the first of a name winning; null without a footer.
+    - ``lines``: for each body row, its ``texts`` likewise, and ``href`` and ``link_text`` of its first cell.
+    - ``cells``: for every row, the ``stat`` and ``text`` of all its named cells.
     """
-    whole, bodiless = re.compile(whole_tables, re.DOTALL), re.compile(footers_of, re.DOTALL)
-    paths = dict(texts or {})
-
-    def read(page: str) -> tuple:
-        ids = markup.by_id(page)
-        tables = (
-            markup.table(tag, with_body=whole.fullmatch(name) is not None)
-            for name, tag in ids.items()
-            if whole.fullmatch(name) or bodiless.fullmatch(name)
-        )
-        return [*filter(None, tables)], *(markup.texts_at(page, ids, path) for path in paths.values())
+    readers = {"footers": _footer, "lines": _lines, "cells": _named_cells}
+
+    def read(page: Elements) -> Columns:
+        identified = page.identified()
+        columns = {name: _texts_at(page, identified, path) for name, path in (texts or {}).items()}
+        for part, pattern in table_ids.items():
+            tables = _with_id(_named(identified, "table"), pattern)
+            columns[part] = _map(tables, tables.attribute("id"), readers[part](tables))
+        return columns
+
+    return _extract(pages, read)
+
+
+def _named(elements: Elements, name: str) -> Elements:
+    return elements[np.asarray(pc.equal(elements.name(), name))]
+
+
+def _with_id(elements: Elements, pattern: str) -> Elements:
+    return elements.where(elements.attribute("id"), re.compile(pattern, re.DOTALL).fullmatch)
+
+
+def _with_class(elements: Elements, name: str) -> Elements:
+    return elements.where(elements.attribute("class"), lambda classes: name in classes.split())
+
+
+def _with_stat(cells: Elements, stats: Collection[str]) -> Elements:
+    return cells.where(cells.attribute("data-stat"), lambda stat: stat in stats)
+
+
+def _struct(elements: Elements, **fields: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=elements.absent)
+
+
+def _map(elements: Elements, keys: pa.Array, values: pa.Array) -> pa.Array:
+    return pa.MapArray.from_arrays(elements.per_parent(keys).offsets, keys, values, mask=elements.within.absent)
+
+
+def _link(cell: Elements) -> Columns:
+    link = cell.find_all("a").first()
+    return {"href": link.attribute("href"), "link_text": link.text()}
+
+
+def _texts_at(page: Elements, identified: Elements, path: Sequence[str]) -> pa.Array:
+    inside = page
+    for step in path:
+        name, _, class_name = step.partition(".")
+        found = _with_id(identified, re.escape(step[1:])) if step.startswith("#") else inside.find_all(name)
+        found = _with_class(found, class_name) if class_name else found
+        inside = found.first()
+    return found.per_parent(found.text()).fill_null([])
 
-    added = struct(tables=T.ArrayType(TABLE), **dict.fromkeys(paths, T.ArrayType(TEXT)))
-    return _extract(pages, [], read, added)
 
+def _sections(table: Elements) -> tuple[Elements, Elements, Elements]:
+    """A table's header, body and footer rows."""
+    rows = table.parts("tr")
+    in_head, in_foot = (
+        np.isin(rows.starts, table.parts(name).parts("tr").starts) for name in ("thead", "tfoot")
+    )
+    return rows[in_head], rows[~in_head & ~in_foot], rows[in_foot]
 
-def _extract(pages: DataFrame, arguments: list[str], read: Callable, added: T.StructType) -> DataFrame:
-    """Replace ``html`` and the ``arguments`` columns by what ``read`` makes of them."""
+
+def _by_stat(cells: Elements) -> pa.Array:
+    named = cells.first_by("data-stat")
+    return _map(named, named.attribute("data-stat"), named.text())
+
+
+def _footer(table: Elements) -> pa.Array:
+    return _by_stat(table.parts("tfoot").first().parts("td"))
+
+
+def _lines(table: Elements) -> pa.Array:
+    _, rows, _ = _sections(table)
+    cells = rows.parts("th", "td")
+    return rows.per_parent(_struct(rows, texts=_by_stat(_named(cells, "td")), **_link(cells.first())))
+
+
+def _named_cells(table: Elements) -> pa.Array:
+    rows = table.parts("tr")
+    cells = rows.parts("td")
+    named = cells[np.asarray(cells.attribute("data-stat").is_valid())]
+    return rows.per_parent(named.per_parent(_struct(named, stat=named.attribute("data-stat"), text=named.text())))
+
+
+def _by_position(cells: Elements) -> pa.Array:
+    """Each row's texts by column position. A position that no cell fills is null."""
+    filling = np.repeat(np.arange(len(cells)), _spans(cells, "colspan"))
+    lines = cells[filling].per_parent(pa.array(filling))
+    heights = _spans(cells, "rowspan")
+    if (heights > 1).any():
+        lines = _with_tall_cells(lines, cells.within.parents, cells.parents + heights)
+    return pa.ListArray.from_arrays(lines.offsets, cells.text().take(lines.values))
+
+
+def _spans(cells: Elements, attribute: str) -> np.ndarray:
+    def span(written: str) -> int:
+        return int(written) if re.fullmatch(r"(?a)\s*[0-9]{1,9}\s*", written) else 1
+
+    spans = per_distinct(cells.attribute(attribute), span, pa.int64())
+    return spans.fill_null(1).to_numpy().clip(1, MAX_SPANS[attribute])
+
+
+def _with_tall_cells(lines: pa.ListArray, table_of_row: np.ndarray, ends_before: np.ndarray) -> pa.ListArray:
+    """Repeat each cell in the rows below that it reaches into, where it pushes the other cells aside."""
+    rows = lines.to_pylist()
+    for row_no in np.flatnonzero(np.diff(table_of_row) == 0) + 1:
+        for column, cell in enumerate(rows[row_no - 1]):
+            if cell is not None and row_no < ends_before[cell]:
+                rows[row_no] += [None] * (column - len(rows[row_no]))
+                rows[row_no].insert(column, cell)
+    return pa.array(rows, lines.type)
+
+
+def _extract_table(pages: DataFrame, table_id: Column | None, read: Callable[[Elements], Columns]) -> DataFrame:
+    if table_id is None:
+        return _extract(pages, lambda page: read(page.find_all("table").first()))
+
+    def read_by_id(page: Elements, wanted: pa.Array) -> Columns:
+        tables = _named(page.identified(), "table")
+        is_wanted = pc.equal(tables.attribute("id"), wanted.take(tables.parents)).fill_null(False)
+        return read(tables[np.asarray(is_wanted)].first())
+
+    return _extract(pages.withColumn("table_id", table_id), read_by_id, "table_id")
+
+
+def _extract(pages: DataFrame, read: Callable[..., Columns], *arguments: str) -> DataFrame:
+    """Replace ``html`` and the text columns named in ``arguments`` by what ``read`` makes of them."""
     inputs = ["html", *arguments]
     kept = T.StructType([field for field in pages.schema if field.name not in inputs])
-    arrow_type = to_arrow_type(added)
+
+    def read_chunk(html: pa.Array, *others: pa.Array) -> Columns:
+        return read(Elements.pages(html), *others)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, PAGES_PER_BATCH):
-                chunk = batch.slice(start, PAGES_PER_BATCH)
-                rows = zip(*(chunk[name].to_pylist() for name in inputs))
-                found = pa.array([read(markup.visible(html), *rest) for html, *rest in rows], arrow_type)
-                columns = [*chunk.select(kept.names).columns, *found.flatten()]
-                yield pa.record_batch(columns, names=[*kept.names, *added.names])
-
-    return spread(pages, "page_id").mapInArrow(read_batches, T.StructType([*kept, *added]))
+            filled = pc.binary_length(batch["html"]).fill_null(0).to_numpy().cumsum() // CHUNK_BYTES
+            for start, end in pairwise([*np.unique(filled, return_index=True)[1], len(batch)]):
+                chunk = batch[start:end]
+                found = read_chunk(*(chunk[name] for name in inputs))
+                yield pa.record_batch({name: chunk[name] for name in kept.names} | found)
+
+    # Reading no page at all gives the types of the added columns.
+    added = pa.record_batch(read_chunk(*(pa.array([], pa.string()) for _ in inputs))).schema
+    return spread(pages, "page_id").mapInArrow(read_batches, T.StructType([*kept, *from_arrow_schema(added)]))

@@ -1,190 +1,241 @@
-"""Cut elements and table cells out of one page.
+"""Find elements and their text in a whole Arrow batch of pages at once.
 
-Nesting and spanning cells are the two things here that Spark's string functions cannot follow. The
-result is raw text only: choosing, typing and checking it is done in Spark. No tree is built, so the
-parts of a page that nobody asks for cost one scan.
+Nesting is what Spark's string functions cannot follow. A batch is cut into *tokens*, each a tag with
+the characters after it, and an element is a range of tokens. No tree is built: searches are array
+operations over the batch, and Python sees only the distinct tags and texts that are asked for.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cache
 from html import unescape
 
-MAX_COLUMN_SPAN = 1000
-MEMO_ENTRIES = 100_000
-# The HTML elements that never have content.
-VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
-
-_IRREGULAR = re.compile(
-    r"""<(?!/[a-z]\w*+>)(?:
-        (?P<code>script|style)[\s/>].*?(?:</(?P=code)\s*>|\Z)
-      | (?!/?[a-z](?:[^<>"']++|"[^<>"]*+"|'[^<>']*+')*+>)(?:
-            (?P<tag>/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)(?P<closed>>)?
-          | (?P<comment>!--.*?(?:-->|\Z)|[!?/][^>]*+>?)
-          |
-        ))""",
-    re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# The HTML elements that never have content, and the tags that end a table part whose end tag is left out.
+VOID = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
+SECTIONS = ("thead", "tbody", "tfoot")
+ENDED_BY = {
+    **dict.fromkeys(SECTIONS, ("table", *SECTIONS)),
+    "tr": ("table", *SECTIONS, "tr"),
+    **dict.fromkeys(("th", "td"), ("table", *SECTIONS, "tr", "th", "td")),
+}
+
+# Every place where "<" and ">" do not simply enclose a tag.
+_COMMENT = rb"<!--.*?(?:-->|\z)|<[!?][^>]*>?"
+_CODE = rb"<script[\s/>].*?(?:</script\s*>|\z)|<style[\s/>].*?(?:</style\s*>|\z)"
+_TAG_WITH_QUOTED_BRACKET = (
+    rb"""<[a-z](?:[^<>"']|"[^<>"]*"|'[^<>']*')*"""
+    rb"""=\s*(?:"[^"]*[<>][^"]*"|'[^']*[<>][^']*')"""
+    rb"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*>"""
 )
-_TAG = re.compile(r"<[^>]*>")
-_START_TAG = re.compile(r"<([^\s/>]+)([^>]*)>")
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_POSSIBLE_ID = re.compile(r"=(?<=[dD\s]=)[^<]*")
-_TABLE_PART = re.compile(r"(?ai)<(/?)t(?:able|head|body|foot|[rdh])(?=[\s/>])")
-_ROW_OR_SECTION = re.compile(r"(?ai)<(/?t(?:r|head|body|foot))(?=[\s/>])([^>]*)>")
-_CELL = re.compile(r"(?ai)<t[dh][\s/>][^<]*+(?:<(?!/?t[dh][\s/>])[^<]*+)*+")
-_SOLE_TEXT = re.compile(rf"(?ai)(?:<(?!/|(?:{VOID_ELEMENTS})[\s/>])[^>]*>)*+[^<]++(?:</[^>]*>)*+")
+_BRACKET_IN_TEXT = rb"<+[^a-z/!?<]"
+_IRREGULAR = b"(?is)" + b"|".join((_COMMENT, _CODE, _TAG_WITH_QUOTED_BRACKET, _BRACKET_IN_TEXT))
+# Bytes that no UTF-8 text contains.
+_FENCE = b"\xff\x00\xfe"
 
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
-class _Memo(dict):
-    """A bounded cache that, unlike ``functools.lru_cache``, can be shipped to executors."""
 
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self.compute = compute
+def _regular(found: bytes) -> bytes:
+    """Plain markup for a match of ``_IRREGULAR``. A script or style remains as an element without text."""
+    if found.startswith((b"<!", b"<?")):
+        return b""
+    if re.match(rb"(?i)<(script|style)[\s/>]", found):
+        return b"<br>"
+    if found[1:2].isalpha():
+        return b"<" + found[1:-1].replace(b"<", b"&lt;").replace(b">", b"&gt;") + b">"
+    return found.replace(b"<", b"&lt;")
 
-    def __missing__(self, key: str):
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        value = self[key] = self.compute(key)
-        return value
 
+def _tidy(html: pa.Array) -> pa.Array:
+    fenced = pc.replace_substring_regex(html.cast(pa.binary()).fill_null(b""), _IRREGULAR, _FENCE + rb"\0" + _FENCE)
+    pages = [page.split(_FENCE) for page in fenced.to_pylist()]
+    for parts in pages:
+        parts[1::2] = map(_regular, parts[1::2])
+    return pa.array([b"".join(parts) for parts in pages], pa.binary())
 
-def visible(html: str | None) -> str:
-    """Drop comments, scripts, styles and a tag that breaks off. Every ``<`` left opens a plain tag."""
-    return _IRREGULAR.sub(_regular, html or "")
 
-
-def _regular(found: re.Match) -> str:
-    if found["code"]:
-        return "<script></script>"
-    if found["closed"]:
-        return "<" + found["tag"].replace("<", "&lt;").replace(">", "&gt;") + ">"
-    return "" if found["tag"] or found["comment"] else "&lt;"
-
-
-def _read_attributes(source: str) -> dict[str, str]:
-    found = reversed(_ATTRIBUTE.findall(source))
+def _read_attributes(tag: bytes) -> dict[str, str]:
+    found = reversed(_ATTRIBUTE.findall(tag.decode(errors="replace"))[1:])
     return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
 
 
-_attributes = _Memo(_read_attributes)
-
-
-def text(markup: str) -> str:
-    """All text in ``markup``, with entities decoded and white space folded."""
-    return " ".join("".join(map(unescape, _TAG.split(markup))).split())
-
-
-def start_tags(markup: str, name: str) -> Iterator[re.Match]:
-    """The start tags of all ``name`` elements, in page order."""
-    return re.finditer(rf"(?ai)<({name})(?=[\s/>])([^>]*)>", markup)
-
-
-def by_id(markup: str) -> dict[str, re.Match]:
-    """The start tag of the first element with each id."""
-    found = {}
-    for candidate in _POSSIBLE_ID.finditer(markup):
-        tag = _START_TAG.match(markup, markup.rfind("<", 0, candidate.start()))
-        if tag and "id" in (attributes := _attributes[tag[2]]):
-            found.setdefault(attributes["id"], tag)
-    return found
-
-
-def content(tag: re.Match) -> str:
-    """What lies between a start tag and its end tag, or the end of the markup."""
-    markup, depth = tag.string, 1
-    for other in re.compile(rf"(?ai)<(/?){re.escape(tag[1])}[\s/>]").finditer(markup, tag.end()):
-        depth += -1 if other[1] else 1
-        if depth == 0:
-            return markup[tag.end() : other.start()]
-    return markup[tag.end() :]
-
-
-def texts_at(markup: str, ids: dict[str, re.Match], path: Sequence[str]) -> list[str]:
-    """Enter the first match of each step (``#id``, ``tag`` or ``tag.class``); read all of the last."""
-    step, *rest = path
-    if step.startswith("#"):
-        tags = filter(None, [ids.get(step[1:])])
-    else:
-        name, _, wanted = step.partition(".")
-        tags = start_tags(markup, name)
-        if wanted:
-            tags = (tag for tag in tags if wanted in _attributes[tag[2]].get("class", "").split())
-    if not rest:
-        return [text(content(tag)) for tag in tags]
-    first = next(tags, None)
-    return texts_at(content(first), ids, rest) if first else []
-
-
-def table(tag: re.Match | None, with_body: bool = True) -> tuple | None:
-    """A table's id, header rows, body rows and the rows of each footer; None for any other element."""
-    if tag is None or tag[1].lower() != "table":
-        return None
-    head, body, footers = [], [], []
-    section = body
-    pieces = _ROW_OR_SECTION.split(_flatten_inner_tables(content(tag)))
-    for name, attributes, cells in zip(map(str.lower, pieces[1::3]), pieces[2::3], pieces[3::3]):
-        if name == "tr":
-            section.append((attributes, cells))
-        elif name == "tfoot":
-            footers.append(section := [])
-        elif name != "/tr":
-            section = head if name == "thead" else body
-    return _attributes[tag[2]].get("id"), _rows(head), _rows(body if with_body else []), [*map(_rows, footers)]
-
-
-def _flatten_inner_tables(markup: str) -> str:
-    """Turn tables inside cells into plain containers, so that only their text and links count."""
-    pieces, done = [], 0
-    for tag in start_tags(markup, "table"):
-        if tag.start() >= done:
-            inner = content(tag)
-            pieces += markup[done : tag.end()], _TABLE_PART.sub(r"<\1span", inner)
-            done = tag.end() + len(inner)
-    return "".join(pieces) + markup[done:]
-
-
-def _rows(section: list[tuple[str, str]]) -> list[tuple]:
-    """Each row's classes, cells, and texts by column position. A position no cell fills is None."""
-    rows, hanging = [], {}
-    for row_no, (attributes, markup) in enumerate(section):
-        cells, column = [], 0
-        texts = {at: shown for at, (shown, until) in hanging.items() if row_no < until}
-        for source in _CELL.findall(markup):
-            cell, shown, width, height = _cells[source]
-            cells.append(cell)
-            while width:
-                if column not in texts:
-                    texts[column] = shown
-                    width -= 1
-                    if height > 1:
-                        hanging[column] = shown, row_no + height
-                column += 1
-        positions = range(max(texts, default=-1) + 1)
-        rows.append((_attributes[attributes].get("class"), cells, [*map(texts.get, positions)]))
-    return rows
-
-
-def _span(value: str) -> int:
-    return max(int(value), 1) if re.fullmatch(r"(?a)\s*[0-9]{1,9}\s*", value) else 1
-
-
-def _read_cell(source: str) -> tuple:
-    tag = _START_TAG.match(source)
-    attributes, inner = _attributes[tag[2]], source[tag.end() :]
-    link = next(start_tags(inner, "a"), None)
-    shown = text(inner)
-    cell = (
-        tag[1].lower(),
-        attributes.get("class"),
-        attributes.get("data-stat"),
-        shown,
-        _SOLE_TEXT.fullmatch(inner) is not None,
-        link and _attributes[link[2]].get("href"),
-        link and text(content(link)),
-    )
-    width = min(_span(attributes["colspan"]), MAX_COLUMN_SPAN) if "colspan" in attributes else 1
-    height = _span(attributes["rowspan"]) if "rowspan" in attributes else 1
-    return cell, shown, width, height
-
-
-_cells = _Memo(_read_cell)
+def _read_text(runs: bytes) -> str:
+    return " ".join("".join(map(unescape, runs.decode(errors="replace").split("<"))).split())
+
+
+def _expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all numbers of all ranges: the range that each belongs to, and the number itself."""
+    sizes = np.maximum(ends - starts, 0)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, np.arange(len(owners)) + (starts - sizes.cumsum() + sizes)[owners]
+
+
+def per_distinct(values: pa.Array, convert: Callable, kind: pa.DataType) -> pa.Array:
+    """Apply ``convert`` to all ``values`` by calling it once for each distinct one. Null stays null."""
+    encoded = values.dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return pa.array([convert(value) for value in distinct], kind).take(encoded.indices)
+
+
+class Tokens:
+    """The tokens of a batch of pages, in page order. An end tag's name begins with a slash."""
+
+    def __init__(self, html: pa.Array):
+        pages = pc.split_pattern(_tidy(html), "<")
+        tokens = pages.values.dictionary_encode()
+        halves = pc.extract_regex(tokens.dictionary, r"(?s)^(?P<tag>[^>]*)>(?P<text>.*)$")
+        tags = halves.field("tag").dictionary_encode()
+        sources = tags.dictionary.to_numpy(zero_copy_only=False)
+        names = pc.extract_regex(tags.dictionary, r"^(?P<name>/?[\w:-]*)").field("name")
+        names = pc.ascii_lower(names.cast(pa.string())).dictionary_encode()
+        name_at = names.indices.take(tags.indices).take(tokens.indices).to_numpy()
+        by_name = np.argsort(name_at.astype(np.min_scalar_type(len(names.dictionary))), kind="stable")
+
+        self.page_bounds = pages.offsets.to_numpy().astype(np.intp)
+        self.names = pa.DictionaryArray.from_arrays(name_at, names.dictionary)
+        self.texts = pa.DictionaryArray.from_arrays(tokens.indices, halves.field("text"))
+        self.tags = tags.take(tokens.indices)
+        self.attributes = cache(lambda number: _read_attributes(sources[number]))
+        self._positions = dict(zip(names.dictionary.to_pylist(), np.split(by_name, np.bincount(name_at).cumsum())))
+        self._ends = np.zeros(len(tokens), np.int32)
+        self.table_depth = self._depths("table")
+
+    def named(self, *names: str) -> np.ndarray:
+        """The positions of the tags with one of these names."""
+        found = [self._positions.get(name, np.empty(0, np.intp)) for name in names]
+        return found[0] if len(found) == 1 else np.sort(np.concatenate(found), kind="stable")
+
+    def ends(self, starts: np.ndarray) -> np.ndarray:
+        """Where the elements that start here end."""
+        while len(unknown := starts[self._ends[starts] == 0]):
+            self._find_ends(self.names[unknown[0]].as_py())
+        return self._ends[starts]
+
+    def _find_ends(self, name: str) -> None:
+        """An element ends at the next tag of equal depth that can end it, or else with the batch."""
+        enders = ENDED_BY.get(name, (name,))
+        peers = self.named(*enders, *(f"/{ender}" for ender in enders))
+        depths = self.table_depth if enders[0] == "table" else self._depths(name)
+        peers = peers[np.argsort(depths[peers], kind="stable")]
+        following = np.full_like(self._ends, len(self._ends))
+        level = np.diff(depths[peers]) == 0
+        following[peers[:-1][level]] = peers[1:][level]
+        self._ends[self.named(name)] = following[self.named(name)]
+
+    def _depths(self, name: str) -> np.ndarray:
+        """How deep each token lies in ``name`` elements, whose own two tags count as inside them."""
+        steps = np.zeros(len(self._ends) + 1, np.int32)
+        steps[self.named(name)] += 1
+        steps[self.named(f"/{name}") + 1] -= 1
+        return steps.cumsum(out=steps)
+
+
+@dataclass(frozen=True)
+class Elements:
+    """Token ranges, each inside the element of ``within`` that ``parents`` gives. An absent one is empty."""
+
+    tokens: Tokens
+    starts: np.ndarray
+    ends: np.ndarray
+    parents: np.ndarray
+    within: "Elements | None" = None
+
+    @classmethod
+    def pages(cls, html: pa.Array) -> "Elements":
+        """Each page as one element. Whatever is still open ends with it."""
+        tokens = Tokens(html)
+        return cls(tokens, tokens.page_bounds[:-1], tokens.page_bounds[1:], np.arange(len(html)))
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def __getitem__(self, chosen: np.ndarray) -> "Elements":
+        return replace(self, starts=self.starts[chosen], ends=self.ends[chosen], parents=self.parents[chosen])
+
+    @property
+    def absent(self) -> pa.Array:
+        """Which of the elements were looked for in vain."""
+        return pa.array(self.starts == self.ends)
+
+    def find_all(self, *names: str) -> "Elements":
+        """The elements inside these that have one of the names."""
+        return self._inside(self.tokens.named(*names))
+
+    def parts(self, *names: str) -> "Elements":
+        """``find_all`` for the sections, rows or cells of a table, without those of tables inside it."""
+        found, depth = self.find_all(*names), self.tokens.table_depth
+        return found[depth[found.starts] == depth[self.starts][found.parents]]
+
+    def identified(self) -> "Elements":
+        """The elements inside these that have an id. Of those that share one, only the first counts."""
+        likely = pc.match_substring_regex(self.tokens.tags.dictionary, r"(?is)^[a-z].*\Wid\s*=")
+        return self._inside(np.flatnonzero(np.asarray(likely)[self.tokens.tags.indices])).first_by("id")
+
+    def where(self, values: pa.Array, test: Callable[[str], object]) -> "Elements":
+        """Those whose entry in ``values`` is not null and passes ``test``."""
+        return self[np.asarray(per_distinct(values, lambda value: bool(test(value)), pa.bool_()).fill_null(False))]
+
+    def first(self) -> "Elements":
+        """One element per parent: its first, or an absent one."""
+        at = np.flatnonzero(np.diff(self.parents, prepend=-1))
+        starts, ends = np.zeros((2, len(self.within)), np.intp)
+        starts[self.parents[at]], ends[self.parents[at]] = self.starts[at], self.ends[at]
+        return replace(self, starts=starts, ends=ends, parents=np.arange(len(starts)))
+
+    def first_by(self, attribute: str) -> "Elements":
+        """Each parent's first element with each value of an attribute."""
+        codes = self.attribute(attribute).dictionary_encode().indices.fill_null(-1).to_numpy()
+        at = np.sort(np.unique(self.parents * (len(self) + 1) + codes, return_index=True)[1])
+        return self[at[codes[at] >= 0]]
+
+    def per_parent(self, values: pa.Array) -> pa.ListArray:
+        """Turn one value per element into one list per parent, which is null for an absent parent."""
+        offsets = np.append(0, np.bincount(self.parents, minlength=len(self.within)).cumsum())
+        return pa.ListArray.from_arrays(offsets, values, mask=self.within.absent)
+
+    def name(self) -> pa.Array:
+        """The tag names, in lower case."""
+        return self.tokens.names.take(self._present()).dictionary_decode()
+
+    def attribute(self, name: str) -> pa.Array:
+        """An attribute's values, with entities decoded."""
+        tags = self.tokens.tags.indices.take(self._present())
+        return per_distinct(tags, lambda number: self.tokens.attributes(number).get(name), pa.string())
+
+    def text(self) -> pa.Array:
+        """All text inside each element, with entities decoded and white space folded."""
+        runs = self._joined(lambda at: self.tokens.texts.take(at).dictionary_decode())
+        return per_distinct(runs, _read_text, pa.string())
+
+    def has_sole_text(self) -> pa.Array:
+        """Whether each element is start tags, then characters, then end tags, and nothing else."""
+
+        def role(name: str) -> bytes:
+            return b"end" if name.startswith("/") else b"void" if name in VOID else b"start"
+
+        def outline(at: np.ndarray) -> pa.Array:
+            roles = per_distinct(self.tokens.names.take(at), role, pa.binary())
+            is_bare = pc.equal(self.tokens.texts.take(at).dictionary_decode(), b"")
+            return pc.binary_join_element_wise(roles, pc.if_else(is_bare, b"", b" text"), b"")
+
+        is_sole = re.compile(b"(start<)*start text(<end)*").fullmatch
+        return per_distinct(self._joined(outline), lambda found: bool(is_sole(found)), pa.bool_())
+
+    def _inside(self, candidates: np.ndarray) -> "Elements":
+        parents, at = _expand(np.searchsorted(candidates, self.starts, "right"), np.searchsorted(candidates, self.ends))
+        starts = candidates[at]
+        return Elements(self.tokens, starts, np.minimum(self.tokens.ends(starts), self.ends[parents]), parents, self)
+
+    def _present(self) -> pa.Array:
+        return pa.array(self.starts, mask=self.starts == self.ends)
+
+    def _joined(self, read: Callable[[np.ndarray], pa.Array]) -> pa.Array:
+        """What ``read`` gives for each element's tokens, joined by "<"."""
+        _, at = _expand(self.starts, self.ends)
+        offsets = np.append(0, (self.ends - self.starts).cumsum())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, read(at), mask=self.absent), b"<")

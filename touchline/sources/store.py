@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline import schemas
+from touchline.functions.values import unless_blank
 from touchline.operators.requests import Scope
 from touchline.runtime import scratch_folder
-from touchline.schemas import INTEGER, TEXT, struct
-from touchline.sources import files
+from touchline.schemas import INTEGER, SEASON_KEY, TEXT, struct
 from touchline.sources.tables import AppendOnlyTable, VersionedTable, table_path
 
 QUARANTINE_TABLES = {
@@ -28,31 +28,29 @@ QUARANTINE_TABLES = {
 
 
 def _start_year(season: Column) -> Column:
-    return F.coalesce(F.substring(season, 1, 4).try_cast("int"), F.lit(0))
+    """A season's first four digits. Any other text could be unfit for a folder name."""
+    return F.coalesce(unless_blank(F.regexp_extract(season, r"\A[0-9]{4}", 0)), F.lit("0000"))
 
 
 class GamesTable(AppendOnlyTable):
-    """Games, in one folder per year that a season starts in and sorted by competition within it.
+    """Games, partitioned by the year that their season starts in and sorted by competition within it.
 
-    A folder per competition and season would hold a few hundred rows; there would be millions.
+    A folder per competition and season would hold a few hundred rows, and there would be millions.
     """
 
     def in_scope(self, scope: Scope) -> DataFrame:
-        """The games of some competitions and seasons. Other folders and row groups are skipped."""
-        games = self.inherited()
-        if files.exists(self.spark, self.path):
-            with_folders = T.StructType([*self.schema, *struct(start_year=INTEGER)])
-            own = self.spark.read.schema(with_folders).parquet(self.path)
-            if scope.seasons is not None:
-                years = [_start_year(F.lit(season)) for season in scope.seasons]
-                own = own.where(F.col("start_year").isin(years) | F.col("start_year").isNull())
-            games = games.unionByName(own.drop("start_year"))
+        """The games of some competitions and seasons. Other years' files and other row groups are skipped."""
+        games = self.read()
+        if scope.seasons is not None and games.inputFiles():
+            year = F.regexp_extract("_metadata.file_path", "/start_year=([0-9]+)/", 1)
+            games = games.where(year.isin("", *(_start_year(F.lit(season)) for season in scope.seasons)))
         return games.where(scope.covers())
 
+    def _in_files(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("start_year", _start_year(F.col("season"))).hint("rebalance", "start_year")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        order = ["start_year", "competition_id", "season", "id"]
-        dated = rows.withColumn("start_year", _start_year(F.col("season")))
-        return dated.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("start_year")
+        return rows.sortWithinPartitions("start_year", *SEASON_KEY).write.partitionBy("start_year")
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,13 @@
 """Parquet tables: read-only inputs, append-only tables and tables that change a version at a time.
 
-Nothing here overwrites or deletes. Each table expects one writer at a time.
+A table is all Parquet files at or below its path, each with all columns. Nothing here overwrites or
+deletes, and each table expects one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline import schemas
-from touchline.operators.keys import last_per_key, narrow_to, unseen
-from touchline.runtime import ROW_GROUP_BYTES, estimated_bytes, materialize
+from touchline.operators.keys import last_per_key, look_up, narrow_to, unseen
+from touchline.runtime import estimated_bytes, materialize, materialize_counted
 from touchline.sources import files
 
+# Up to this size, reading a whole table costs less than building a filter for it.
+SMALL_TABLE_BYTES = 32 * 1024 * 1024
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder or store keeps the named table."""
@@ -25,7 +30,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of ``schemas.TABLES`` with its declared schema."""
-    return _read(spark, table_path(folder, name), schemas.TABLES[name])
+    return _read(spark, schemas.TABLES[name], table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -33,14 +38,10 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(path)
-    folder_columns = rows.columns[len(schema) :]
-    return rows.drop(*folder_columns)
-
-
-def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema).limit(0)
+def _read(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
 @dataclass(frozen=True)
@@ -59,48 +60,66 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         """All rows stored at this moment. A missing table is empty; an unreadable one is an error."""
-        return self.inherited().unionByName(self.appended())
+        return _read(self.spark, self.schema, *self._inherited_paths(), *self._own_paths())
 
     def inherited(self) -> DataFrame:
         """The rows that came with the copy."""
-        return _read(self.spark, self.origin, self.schema) if self.origin else _empty(self.spark, self.schema)
+        return _read(self.spark, self.schema, *self._inherited_paths())
 
     def appended(self) -> DataFrame:
         """The rows appended since the table was created or copied."""
-        if files.exists(self.spark, self.path):
-            return _read(self.spark, self.path, self.schema)
-        return _empty(self.spark, self.schema)
+        return _read(self.spark, self.schema, *self._own_paths())
+
+    def around(self, keys: DataFrame) -> DataFrame:
+        """At least the stored rows that agree with a row of ``keys``; of a large table, few others."""
+        stored = self.read()
+        return narrow_to(stored, keys, keys.columns) if _is_large(stored) else stored
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose key is not stored."""
-        stored, rows = self._near(rows, self.key)
-        return unseen(rows, stored, self.key)
+        """The ``rows`` whose key is not stored. A few rows never make a large table shuffle."""
+        if not self.origin and not self._own_paths():
+            return rows
+        stored = self.read().select(*self.key)
+        if not _is_large(stored):
+            return look_up(rows, stored, self.key, "left_anti")
+        rows = materialize(rows)
+        return unseen(rows, narrow_to(stored, rows, self.key), self.key)
+
+    def prepare(self, rows: DataFrame) -> Callable[[], int]:
+        """Work out which ``rows`` are unseen. Returns the step that appends them and tells their number."""
+        fresh, count = materialize_counted(self._in_files(self.unseen(rows.select(*self.schema.names))))
+
+        def append() -> int:
+            # In a shared folder, a write would also publish what a killed one left behind.
+            folder = f"append={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+            if count:
+                self._writer(fresh).parquet(f"{self.path}/{folder}")
+            return count
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with some row of ``keys`` in all its columns."""
-        stored, keys = self._near(keys, keys.columns)
-        return stored.join(keys, keys.columns, "left_semi")
+        return append
 
     def append_new(self, rows: DataFrame) -> int:
         """Append the unseen ``rows`` and return their number. If it is 0, nothing is written."""
-        fresh = materialize(self.unseen(rows.select(*self.schema.names)).hint("rebalance"))
-        count = fresh.count()
-        if count:
-            self._writer(fresh).mode("append").parquet(self.path)
-        return count
-
-    def _near(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Both sides for a join on ``key``, such that a few rows never make a large table shuffle."""
-        stored = self.read()
-        if estimated_bytes(stored) <= ROW_GROUP_BYTES:
-            return stored, rows
-        rows = materialize(rows)
-        return narrow_to(stored, rows, key), rows
+        return self.prepare(rows)()
+
+    def _inherited_paths(self) -> list[str]:
+        return [self.origin] if self.origin else []
+
+    def _own_paths(self) -> list[str]:
+        return [self.path] if files.exists(self.spark, self.path) else []
+
+    def _in_files(self, rows: DataFrame) -> DataFrame:
+        """Partition ``rows`` into files of a good size, however many tasks they came from."""
+        return rows.hint("rebalance")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
 
+def _is_large(table: DataFrame) -> bool:
+    return estimated_bytes(table) > SMALL_TABLE_BYTES
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table whose readers see each write completely or not at all.
@@ -123,12 +142,11 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The last whole version, with the changes written since applied to it."""
         whole, change_sets = self._current()
-        rows = self._read(whole) if whole else _empty(self.spark, self.schema)
         if not change_sets:
-            return rows
+            return self._read(*whole)
         numbered = (self._read(name).withColumn("_version", F.lit(name)) for name in change_sets)
-        changes = last_per_key(reduce(DataFrame.unionByName, numbered), self.key, ["_version"])
-        return unseen(rows, changes, self.key).unionByName(changes.drop("_version"))
+        changes = last_per_key(reduce(DataFrame.unionByName, numbered), self.key, ["_version"]).drop("_version")
+        return unseen(self._read(*whole), self._read(*change_sets), self.key).unionByName(changes)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
@@ -143,13 +161,14 @@ class VersionedTable:
     def _versions(self) -> list[str]:
         return files.folders_with(self.spark, self.path, self.MARKER)
 
-    def _current(self) -> tuple[str | None, list[str]]:
+    def _current(self) -> tuple[list[str], list[str]]:
+        """The last whole version, if there is one, and the change sets after it."""
         versions = self._versions()
-        whole = max((name for name in versions if name.endswith("whole")), default=None)
-        return whole, [name for name in versions if whole is None or name > whole]
+        whole = [name for name in versions if name.endswith("whole")][-1:]
+        return whole, [name for name in versions if not whole or name > whole[0]]
 
-    def _read(self, version: str) -> DataFrame:
-        return _read(self.spark, f"{self.path}/{version}", self.schema)
+    def _read(self, *versions: str) -> DataFrame:
+        return _read(self.spark, self.schema, *(f"{self.path}/{version}" for version in versions))
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = max((int(name.partition("-")[0]) for name in self._versions()), default=0) + 1

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions import addresses, tables
+from touchline.functions import addresses
 from touchline.functions.values import blank_as_zero, to_integer
 from touchline.operators import calendars, matches, reports, schedules
-from touchline.operators.queries import read_match_captures, read_schedule_captures, read_staged_attempts
+from touchline.operators.queries import footer_totals, read_match_captures, read_schedule_captures, read_staged_attempts
 from touchline.plans.loading import PAGE_ORDER
 from touchline.runtime import materialize
 from touchline.schemas import FOOTER_STATS, KEEPER_STATS
@@ -34,19 +34,17 @@ def scorebox_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stat_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every footer text, how it is read for an integer and for a decimal column, and how often it occurs."""
-    totals = matches.footer_totals(read_match_captures(spark, data_dir))
+    totals = footer_totals(spark, data_dir)
     counted = totals.groupBy("cell_text", F.col("amount").alias("as_decimal")).agg(F.count("*").alias("cells"))
     return counted.select("cell_text", to_integer(F.col("cell_text")).alias("as_integer"), "as_decimal", "cells")
 
 
 def keeper_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every summed cell of every keeper table and what it counts as: 0 if blank, null if unreadable."""
-    cells = matches.team_tables(read_match_captures(spark, data_dir), matches.KEEPER_TABLE).select(
-        *CAPTURE_KEY, "team_id", F.inline(tables.all_stat_cells(F.col("table")))
-    )
+    found = matches.team_tables(read_match_captures(spark, data_dir), matches.KEEPER_TABLE, "cells")
+    cells = found.select(*CAPTURE_KEY, "team_id", F.inline(F.filter(F.flatten("cells"), matches.is_keeper_cell)))
     amounts = (F.when(F.col("stat") == stat.cell, blank_as_zero(F.col("text"), stat.type)) for stat in KEEPER_STATS)
-    summed = cells.where(F.col("stat").isin([stat.cell for stat in KEEPER_STATS]))
-    return summed.select(*CAPTURE_KEY, "team_id", "stat", "text", F.coalesce(*amounts).alias("amount"))
+    return cells.withColumn("amount", F.coalesce(*amounts))
 
 
 def check_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +78,8 @@ def possession_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_table_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of ``team_sides``, which of its six footers and its keeper table the capture has."""
-    found = (table.isNotNull().alias(f"has_{name}") for name, table in reports.own_tables().items())
-    return _sides(spark, data_dir).select(*CAPTURE_KEY, "team_id", *found)
+    found = (F.col("own")[at].isNotNull().alias(f"has_{name}") for at, name in enumerate([*FOOTER_STATS, "keepers"]))
+    return _sides(spark, data_dir).withColumn("own", reports.own_figures()).select(*CAPTURE_KEY, "team_id", *found)
 
 
 def report_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from touchline import settings
 from touchline.functions import addresses
 from touchline.operators import calendars, requests
 from touchline.operators.queries import read_match_captures, read_schedule_captures, request_grid
-from touchline.schemas import FOOTER_STATS
 from touchline.sources.tables import read_table
 
 
@@ -44,8 +43,7 @@ def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the tables that loads look for at each of ``page_urls``."""
-    team = F.col("team_id")
-    wanted = F.array(*(addresses.stats_table_id(team, name) for name in FOOTER_STATS), addresses.keeper_table_id(team))
+    wanted = addresses.team_table_ids(F.col("team_id"))
     sides = _staged_games(spark, data_dir).select("url", F.explode(F.array("home_id", "away_id")).alias("team_id"))
     for_requests = request_grid(spark, data_dir).select("url", "table_id").distinct()
     return for_requests.unionByName(sides.select("url", F.explode(wanted).alias("table_id")))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
+from touchline.functions import tables
 from touchline.functions.values import to_date, to_gameweek
 from touchline.operators import grids, listings, requests, schedules
 from touchline.operators.queries import read_schedule_captures, request_grid
@@ -20,13 +21,13 @@ def _row_summaries(rows: DataFrame) -> DataFrame:
 
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule rows that hold any value, with their texts side by side."""
-    extracted = schedules.schedule_tables(read_schedule_captures(spark, data_dir))
-    return _row_summaries(grids.body_rows(extracted, skip=lambda row: ~grids.is_filled(row)))
+    extracted = schedules.schedule_rows(read_schedule_captures(spark, data_dir))
+    return _row_summaries(grids.body_rows(extracted, skip=lambda row: ~tables.is_filled(row)))
 
 
 def drop_spacer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule rows that are not marked as spacers, with their texts side by side."""
-    extracted = schedules.schedule_tables(read_schedule_captures(spark, data_dir))
+    extracted = schedules.schedule_rows(read_schedule_captures(spark, data_dir))
     return _row_summaries(grids.body_rows(extracted, skip=schedules.is_spacer))
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
 from touchline.operators import batches, calendars, teams
+from touchline.operators.keys import seen
 from touchline.operators.queries import new_games, request_grid
 from touchline.plans import staged, update
 from touchline.plans.backfill import Backfill
-from touchline.plans.weekly import WEEKLY_SCOPE
 from touchline.runtime import scratch_folder
 from touchline.schemas import SEASON_KEY
 from touchline.sources.store import Store
@@ -18,8 +18,7 @@ from touchline.sources.tables import read_table, read_tables
 
 def scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored games of the competitions and seasons that valid requests ask for."""
-    asked = request_grid(spark, data_dir).select(*SEASON_KEY).distinct()
-    return Store(spark, data_dir).games.read().join(asked, SEASON_KEY, "left_semi").select(*schemas.GAMES.names)
+    return seen(Store(spark, data_dir).games.read(), request_grid(spark, data_dir), SEASON_KEY)
 
 
 def stored_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,56 +1,80 @@
 """Streams of Parquet files that arrive in a folder, and replays of finished tables as such streams."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline import schemas
-from touchline.runtime import concurrently, scratch_folder, spread
-from touchline.sources.tables import read_table
+from touchline.runtime import estimated_bytes, scratch_folder, spread
+from touchline.sources import files
 
 INCREMENTS = 3
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, max_bytes: str | None = None) -> DataFrame:
-    """Stream the files in ``folder`` with the declared schema of ``table``, up to ``max_bytes`` per batch."""
-    reader = spark.readStream.schema(schemas.TABLES[table])
+def read_feed(spark: SparkSession, folder: str, schema: T.StructType, max_bytes: str | None = None) -> DataFrame:
+    """Stream the files that arrive at or below ``folder``, up to ``max_bytes`` per batch."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
 
 
 @dataclass(frozen=True)
 class Replay:
-    """All rows of a table, unchanged, handed to a feed folder in increments of about equal size."""
+    """All ``rows`` of a table, unchanged, to be handed to a feed in increments of about equal size."""
 
-    table: str
     rows: DataFrame
-    increment: Column
+    increments: int
     folder: str
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str, table: str, order: str, increments: int = INCREMENTS) -> "Replay":
-        """Replay ``table`` by rising value of the numeric SQL expression ``order``."""
-        rows, position = read_table(spark, data_dir, table), F.expr(order)
+    def of(cls, rows: DataFrame, order: str, increments: int = INCREMENTS) -> "Replay":
+        """Cut ``rows`` into increments by rising value of the numeric SQL expression ``order``."""
+        position, folder = F.expr(order), scratch_folder(rows.sparkSession, "replay")
         shares = [number / increments for number in range(1, increments + 1)]
         ends = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
         increment = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
-        return cls(table, rows, increment, scratch_folder(spark, "feed"))
+        # A stream has one task per file, and pages are worth a task per core.
+        laid_out = spread(rows, "page_id") if "html" in rows.columns else rows
+        laid_out.withColumn("increment", increment).write.partitionBy("increment").parquet(f"{folder}/due")
+        files.make_folder(rows.sparkSession, f"{folder}/feed")
+        return cls(rows, increments, folder)
 
     def deliver(self, number: int) -> None:
-        """Let one increment arrive."""
-        rows = self.rows.where(self.increment == number)
-        (spread(rows, "page_id") if "html" in rows.columns else rows).write.mode("append").parquet(self.folder)
+        """Let one increment arrive, all at once. An increment without rows has no folder."""
+        due, arrived = (f"{self.folder}/{place}/increment={number}" for place in ("due", "feed"))
+        if files.exists(self.rows.sparkSession, due):
+            files.move(self.rows.sparkSession, due, arrived)
 
     def stream(self) -> DataFrame:
         """The rows that have arrived, and will, as a stream."""
-        return read_feed(self.rows.sparkSession, self.folder, self.table)
+        return read_feed(self.rows.sparkSession, f"{self.folder}/feed", self.rows.schema)
 
 
-def run_replays(start: Callable[..., StreamingQuery], replays: Sequence[Replay], increments: int = INCREMENTS) -> None:
+def run_replays(start: Callable[..., StreamingQuery], replays: Sequence[Replay]) -> None:
     """After each increment, start the job on the replays' streams and let it catch up and stop."""
-    for number in range(increments):
-        concurrently(replays[0].rows.sparkSession, *(partial(replay.deliver, number) for replay in replays))
-        start(*(replay.stream() for replay in replays)).awaitTermination()
+    spark, size = replays[0].rows.sparkSession, sum(estimated_bytes(replay.rows) for replay in replays)
+    for number in range(max(replay.increments for replay in replays)):
+        for replay in replays:
+            replay.deliver(number)
+        with _fewer_partitions(spark, 2 + size // BYTES_PER_STATE_PARTITION):
+            job = start(*(replay.stream() for replay in replays))
+        job.awaitTermination()
+
+
+@contextmanager
+def _fewer_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Spark never merges a stream's small partitions, and each writes state files in every batch.
+
+    A job keeps the number that is set when it starts.
+    """
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(int(usual), most))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)

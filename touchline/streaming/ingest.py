@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators import calendars, matches, reports, schedules
+from touchline.operators.keys import look_up
 from touchline.operators.requests import Scope
 from touchline.plans import loading
-from touchline.runtime import concurrently, materialize
+from touchline.runtime import materialize
 from touchline.schemas import INTEGER, TEXT, struct
 from touchline.sources.store import Store
 from touchline.sources.tables import AppendOnlyTable
 from touchline.streaming import sinks
 
-SOURCES = struct(id=TEXT, schedule_page_id=INTEGER, match_page_id=INTEGER, reports_added=INTEGER)
+SOURCES = struct(id=TEXT, schedule_page_id=INTEGER, match_page_id=INTEGER)
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class PageIngest:
 
     @property
     def sources(self) -> AppendOnlyTable:
-        """For each loaded game, the captures it came from and how many of its reports were new."""
+        """For each loaded game, the captures it came from."""
         return AppendOnlyTable(self.store.spark, f"{self.folder}/sources", SOURCES)
 
     def start(self, schedule_pages: DataFrame, match_pages: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -48,42 +49,28 @@ class PageIngest:
         checked = parsed.where("schedule IS NOT NULL").select("schedule.*")
         sheets = parsed.where("sheet IS NOT NULL").select("sheet.*")
         calendar = schedules.calendar(checked, self.scope.max_gameweek)
-        waiting_games = AppendOnlyTable(spark, f"{self.folder}/waiting_games", calendar.schema)
-        waiting_sheets = AppendOnlyTable(spark, f"{self.folder}/waiting_sheets", sheets.schema, key=("page_id",))
+        new_games = AppendOnlyTable(spark, f"{self.folder}/new_games", calendar.schema)
+        early_sheets = AppendOnlyTable(spark, f"{self.folder}/early_sheets", sheets.schema, key=("page_id",))
 
         mentioned = calendar.select("id").union(sheets.select("game_id"))
-        listed = calendars.first_listed(calendar.unionByName(waiting_games.matching(mentioned)), loading.PAGE_ORDER)
-        due, *_ = concurrently(
-            spark,
-            lambda: materialize(store.games.unseen(listed)),
-            lambda: store.quarantine("schedule_pages").append_new(schedules.rejects(checked)),
-            lambda: store.quarantine("schedule_rows").append_new(calendars.row_faults(calendar, loading.PAGE_ORDER)),
+        listed = store.games.unseen(calendar.unionByName(new_games.around(mentioned)))
+        due = materialize(calendars.first_listed(listed, loading.PAGE_ORDER))
+        at_hand = sheets.unionByName(early_sheets.around(due.selectExpr("id AS game_id")))
+        attempts = materialize(reports.pair_attempts(due, at_hand))
+        sources = reports.first_usable(attempts).selectExpr(
+            "game_id AS id", "game.page_id AS schedule_page_id", "page_id AS match_page_id"
         )
-        at_hand = sheets.unionByName(waiting_sheets.matching(due.select(F.col("id").alias("game_id"))))
-        attempts, _ = concurrently(
-            spark,
-            lambda: loading.check_attempts(store, reports.pair_attempts(due, at_hand.dropDuplicates(["page_id"]))),
-            lambda: loading.append_teams(store, due),
-        )
-        chosen = materialize(reports.first_usable(attempts))
-        game_reports = reports.team_reports(chosen)
-        # Written ahead of the reports, while it can still be told which of them are new.
-        self.sources.append_new(self._sources(due, chosen, game_reports))
-        loading.append_games(store, due, game_reports)
-        concurrently(
-            spark,
-            lambda: waiting_games.append_new(store.games.unseen(due)),
-            lambda: waiting_sheets.append_new(store.games.unseen(sheets.withColumn("id", F.col("game_id")))),
-        )
-
-    def _sources(self, games: DataFrame, chosen: DataFrame, game_reports: DataFrame) -> DataFrame:
-        new_reports = self.store.game_reports.unseen(game_reports.select("id", "game_id"))
-        return (
-            games.selectExpr("id AS game_id", "page_id AS schedule_page_id")
-            .join(chosen.selectExpr("game_id", "page_id AS match_page_id"), "game_id")
-            .join(new_reports.groupBy("game_id").agg(F.count("*").alias("reports_added")), "game_id", "left")
-            .fillna(0, "reports_added")
-            .withColumnRenamed("game_id", "id")
+        unpaired = look_up(sheets.withColumn("id", F.col("game_id")), due.select("id"), ["id"], "left_anti")
+        loading.append_in_order(
+            store,
+            {"teams": loading.teams_of(due), **loading.reported_games(attempts)},
+            lambda: self.sources.append_new(sources),
+            lambda: new_games.append_new(due),
+            lambda: early_sheets.append_new(store.games.unseen(unpaired)),
+            lambda: loading.quarantine_schedules(store, checked),
+            lambda: loading.quarantine_rows(store, calendar),
+            # In a repeated batch, a sheet can be both new and waiting.
+            lambda: loading.quarantine_attempts(store, attempts.dropDuplicates(["page_id"])),
         )
 
 

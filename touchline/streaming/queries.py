@@ -2,14 +2,16 @@
 every increment, and the result is read back from what it wrote."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.requests import Scope
 from touchline.plans.weekly import WEEKLY_SCOPE
-from touchline.runtime import scratch_folder
-from touchline.schemas import TEAM_SEASON_KEY
+from touchline.runtime import concurrently, scratch_folder
+from touchline.schemas import STATS, TEAM_SEASON_KEY
 from touchline.sources.store import Store
 from touchline.sources.tables import VersionedTable, read_table
 from touchline.streaming import sinks, views
@@ -26,8 +28,11 @@ ARRIVAL_ORDER = {
 View = Callable[..., DataFrame]
 
 
-def _replays(spark: SparkSession, data_dir: str, *tables: str) -> list[Replay]:
-    return [Replay.of(spark, data_dir, table, ARRIVAL_ORDER[table]) for table in tables]
+def _replays(spark: SparkSession, data_dir: str, *names: str, without: Sequence[str] = ()) -> list[Replay]:
+    def replay(name: str) -> Replay:
+        return Replay.of(read_table(spark, data_dir, name).drop(*without), ARRIVAL_ORDER[name])
+
+    return concurrently(spark, *(partial(replay, name) for name in names))
 
 
 def _appended(spark: SparkSession, view: View, replays: Sequence[Replay]) -> DataFrame:
@@ -55,7 +60,9 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, scope: Scope = Scope(
     """Load a copy of the store from both page streams, and return each appended game with its captures."""
     ingest = PageIngest(Store.copy_of(spark, data_dir), scratch_folder(spark, "ingest"), scope)
     run_replays(ingest.start, _replays(spark, data_dir, "schedule_pages", "match_pages"))
-    return ingest.store.games.appended().join(ingest.sources.read(), "id")
+    added = ingest.store.game_reports.appended().groupBy(F.col("game_id").alias("id")).count()
+    games = ingest.store.games.appended().join(ingest.sources.read(), "id").join(added, "id", "left")
+    return games.fillna(0, "count").withColumnRenamed("count", "reports_added")
 
 
 def stream_weekly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +83,8 @@ def stream_current_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_game_page_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows paired with the captures of their game made within a week, and the time between them."""
-    return _appended(spark, views.game_page_pairs, _replays(spark, data_dir, "calendar_rows", "match_pages"))
+    replays = _replays(spark, data_dir, "calendar_rows", "match_pages", without=["html"])
+    return _appended(spark, views.game_page_pairs, replays)
 
 
 def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +98,5 @@ def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's season totals, kept up to date as reports arrive."""
-    games, replays = read_table(spark, data_dir, "games"), _replays(spark, data_dir, "game_reports")
+    games, replays = read_table(spark, data_dir, "games"), _replays(spark, data_dir, "game_reports", without=[*STATS])
     return _maintained(spark, lambda rows: views.league_totals(rows, games), replays, TEAM_SEASON_KEY)

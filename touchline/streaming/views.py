@@ -1,7 +1,10 @@
 """Stateful views of the feeds. Aggregates suit ``sinks.upsert_into``, the others ``sinks.append_to``."""
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +20,28 @@ LISTED_COLUMNS = ["row_id", *schemas.CALENDAR.names]
 PAIRING_LANES = 4
 
 
+def thinned(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Drop the repeats of a key that a task sees close together.
+
+    A stream's ``dropDuplicates`` has no partial step, so it would send every repeat of a hot key to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas(types_mapper=pd.ArrowDtype).duplicated().to_numpy())
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
+def once_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key, from the first batch that has it."""
+    return thinned(rows, key).dropDuplicates(key)
+
+
 def first_sightings(staged: DataFrame, games: DataFrame) -> DataFrame:
     """One loadable row for each game that is not in the static ``games``, when it first arrives."""
-    unknown = staged.where(calendars.is_loadable()).join(games.select("id"), "id", "left_anti")
-    return unknown.select(*LISTED_COLUMNS).dropDuplicates(["id"])
+    listed = thinned(staged.where(calendars.is_loadable()).select(*LISTED_COLUMNS), ["id"])
+    return listed.join(games.select("id").distinct(), "id", "left_anti").dropDuplicates(["id"]).select(*LISTED_COLUMNS)
 
 
 def current_calendar(staged: DataFrame) -> DataFrame:
@@ -44,7 +65,7 @@ def game_page_pairs(staged: DataFrame, match_pages: DataFrame, days: int = UPDAT
     def period(time: str, shift: int = 0) -> Column:
         return F.floor((F.unix_date(F.col(time).cast("date")) + shift) / (2 * days))
 
-    listings = calendars.delivered_once(staged.where(F.col("id") != "").select("row_id", "id", "staged_at")).select(
+    listings = once_per_key(staged.where(F.col("id") != "").select("row_id", "id", "staged_at"), ["row_id"]).select(
         "row_id",
         "staged_at",
         F.col("id").alias("game_id"),
@@ -88,5 +109,5 @@ def capture_health(**pages_by_kind: DataFrame) -> DataFrame:
 def league_totals(game_reports: DataFrame, games: DataFrame) -> DataFrame:
     """Each team's record per season. A report counts once, by its own score, whether or not the other side arrives."""
     seasons = first_per_key(games.selectExpr("id AS game_id", *SEASON_KEY), ["game_id"], SEASON_KEY)
-    sides = game_reports.selectExpr("game_id", "team_id", "goals AS goals_for", "goals_against").dropDuplicates()
-    return sides.join(seasons, "game_id").groupBy(*TEAM_SEASON_KEY).agg(*results.record())
+    sides = game_reports.selectExpr("game_id", "team_id", "goals AS goals_for", "goals_against")
+    return once_per_key(sides, sides.columns).join(seasons, "game_id").groupBy(*TEAM_SEASON_KEY).agg(*results.record())
