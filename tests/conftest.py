@@ -9,6 +9,7 @@ from tests.support import awkward
 from tests.support.brute_force import Folder
 from tests.support.builders import write_folder
 from touchline import settings
+from touchline.sources.store import Store
 
 
 def pytest_addoption(parser):
@@ -25,11 +26,19 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def shared_dir(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("shared"))
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir) -> SparkSession:
     session = settings.build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Test inputs are too small for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.checkpoint.dir": shared_dir,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -38,18 +47,27 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    """A store that does not exist yet."""
+    return Store(spark, str(tmp_path / "store"))
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change Spark settings for one test."""
-    changed = set()
+    earlier = {}
 
     def change(name: str, value: object) -> None:
-        changed.add(name)
+        earlier.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,9 @@
 """Comparing results as bags of rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -57,5 +59,13 @@ def assert_matches_statement(frame: DataFrame, folder: str, name: str) -> None:
     assert_rows(frame, expected.to_pylist())
 
 
-def files_under(folder: str) -> set[Path]:
+def files_under(folder: str | Path) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run the frame, and return the plan that adaptive execution ended with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]

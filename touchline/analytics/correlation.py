@@ -1,17 +1,19 @@
-"""Covariances and correlations of all pairs of columns, each over the rows where both are finite.
+"""Covariances and correlations of all pairs of report figures, each over the rows where both are finite.
 
 As aggregates, 49 columns would need over a thousand separate calls per row. Instead each task sums
 its rows with a few matrix products and sends one row per pair, and Spark combines those.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.vectors import as_matrix
+from touchline.schemas import NUMERIC_COLUMNS
+
 PAIR = ["stat_a", "stat_b"]
 TASK_MOMENTS = (
     "stat_a string, stat_b string, rows bigint, products double, "
@@ -20,17 +22,20 @@ TASK_MOMENTS = (
 )
 
 
-def pair_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def pair_moments(vectors: DataFrame, rescale: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:
     """For each pair with ``stat_a <= stat_b``: ``rows``, ``mean_a``, ``covariance`` and ``correlation``.
 
-    The correlation is null where a column is constant among the pair's rows.
+    ``rescale`` is applied to each batch of figures first. The correlation is null where a figure is
+    constant among the pair's rows.
     """
-    columns = sorted(columns)
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _task_moments(rescale(as_matrix(batch["figures"])) for batch in batches)
+
     # A row of nulls counts for nothing, but makes sure that every pair is listed.
-    values = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns)).unionByName(
-        rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True
-    )
-    moments = values.mapInPandas(partial(_task_moments, columns), TASK_MOMENTS)
+    nulls = f"array_repeat(double(NULL), {len(NUMERIC_COLUMNS)})"
+    figures = vectors.select("figures").union(vectors.sparkSession.range(0, 1, 1, 1).selectExpr(nulls))
+    moments = figures.mapInArrow(sum_up, TASK_MOMENTS)
 
     pair, count = Window.partitionBy(*PAIR), F.col("rows")
 
@@ -50,18 +55,17 @@ def pair_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _task_moments(columns: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _task_moments(batches: Iterator[np.ndarray]) -> pa.RecordBatch:
     """In every matrix, entry [i, j] describes column i over the rows that also have column j."""
-    width = len(columns)
+    width = len(NUMERIC_COLUMNS)
     count, sums, squares, products = np.zeros((4, width, width))
     low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
     origin = np.full(width, np.nan)
-    for batch in batches:
-        known = np.isfinite(batch.to_numpy())
-        values = batch.where(known)
+    for values in batches:
+        known = ~np.isnan(values)
         # Summing around a typical value keeps the precision that sums around zero would lose.
-        origin = np.where(np.isnan(origin), values.median(), origin) if np.isnan(origin).any() else origin
-        values = values.to_numpy()
+        for column in np.flatnonzero(np.isnan(origin) & known.any(axis=0)):
+            origin[column] = np.nanmedian(values[:, column])
         shifted, weights = np.where(known, values - origin, 0), known.astype(float)
         count += weights.T @ weights
         sums += shifted.T @ weights
@@ -74,12 +78,14 @@ def _task_moments(columns: list[str], batches: Iterator[pd.DataFrame]) -> Iterat
             high[:, partners] = np.fmax(high[:, partners], np.fmax.reduce(values[chosen], initial=-np.inf)[:, None])
 
     offset = sums / np.maximum(count, 1)
-    matrices = {"mean": np.nan_to_num(origin)[:, None] + offset, "squares": squares - sums * offset, "low": low, "high": high}
-    a, b = np.triu_indices(width)
-    yield pd.DataFrame(
+    means = np.nan_to_num(origin)[:, None] + offset
+    matrices = {"mean": means, "squares": squares - sums * offset, "low": low, "high": high}
+    names = np.array(NUMERIC_COLUMNS)
+    a, b = np.nonzero(names[:, None] <= names)
+    return pa.record_batch(
         {
-            "stat_a": np.take(columns, a),
-            "stat_b": np.take(columns, b),
+            "stat_a": names[a],
+            "stat_b": names[b],
             "rows": count[a, b].astype(np.int64),
             "products": (products - sums * offset.T)[a, b],
             **{f"{name}_a": matrix[a, b] for name, matrix in matrices.items()},

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.analytics import correlation, elo, form, results, seasons, strengths
-from touchline.schemas import NUMERIC_COLUMNS
+from touchline.operators.vectors import report_vectors
 from touchline.sources.tables import read_table, read_tables
 
 
@@ -76,5 +76,5 @@ def attack_defence_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stat_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every pair of numeric report columns. Identical reports count once."""
-    moments = correlation.pair_moments(read_table(spark, data_dir, "game_reports").distinct(), NUMERIC_COLUMNS)
+    moments = correlation.pair_moments(report_vectors(read_table(spark, data_dir, "game_reports")))
     return moments.where("stat_a < stat_b").selectExpr("stat_a", "stat_b", "rows AS reports", "correlation")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
+from touchline.functions.values import fingerprint
 from touchline.operators.keys import look_up
 from touchline.schemas import SEASON_KEY
 
@@ -23,8 +24,6 @@ def played_games(games: DataFrame, game_reports: DataFrame, figures: Sequence[st
     Reports are told apart by a 64-bit hash of all their values, so only the wanted figures are
     shuffled, once. Two different reports of one side share a hash with a chance of 1 in 2^64.
     """
-    # Spark's hash passes over nulls, so where they stand is hashed too.
-    fingerprint = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in schemas.GAME_REPORTS.names)})"
     per_side = []
     for side, _ in SIDES:
         here = f"FILTER (WHERE location = '{side}')"
@@ -34,7 +33,7 @@ def played_games(games: DataFrame, game_reports: DataFrame, figures: Sequence[st
             F.col("game_id").alias("id"),
             "location",
             F.struct("team_id", "goals", *figures).alias("side"),
-            F.expr(fingerprint).alias("mark"),
+            fingerprint(schemas.GAME_REPORTS.names).alias("mark"),
         )
         .groupBy("id")
         .agg(F.bool_and(F.col("location").isin("home", "away")).alias("no_others"), *map(F.expr, per_side))

@@ -1,5 +1,7 @@
 """Strict conversions from page text. Text that does not fit gives null, never an error."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,3 +77,9 @@ def score_goals(score: Column) -> tuple[Column, Column]:
 def finite(column: str) -> Column:
     """The named column as a double, with NaN and the infinities as null."""
     return F.expr(f"IF(abs(double({column})) < double('inf'), double({column}), NULL)")
+
+
+def fingerprint(columns: Iterable[str]) -> Column:
+    """A 64-bit hash that stands in for these columns when rows with the same key are told apart."""
+    # Spark's hash passes over nulls, so where they stand is hashed too.
+    return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in columns)})")

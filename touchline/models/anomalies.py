@@ -10,20 +10,21 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.analytics.correlation import pair_moments
-from touchline.functions.values import finite
-from touchline.models.fitting import settled
+from touchline.models.fitting import KEPT_DECIMALS
+from touchline.operators import vectors
 from touchline.operators.keys import first_per_key, last_per_key, look_up
 from touchline.operators.ordering import numbered
 from touchline.quality.reconciliation import rule_violations
-from touchline.runtime import materialize
+from touchline.runtime import concurrently, materialize
 from touchline.schemas import NUMERIC_COLUMNS, SEASON_KEY
 
 # Figures are modelled as 2 x sqrt(value), under which counts have a noise of about 1. Possession is taken in percent.
-UNITS = {"possession": 100}
+UNITS = np.array([100 if name == "possession" else 1 for name in NUMERIC_COLUMNS])
 # Variance granted to every figure, so that a rare event such as a red card is no great surprise.
 NOISE_FLOOR = 0.5
 # Values further than this many standard deviations from their mean are not learned from.
@@ -32,32 +33,24 @@ TRUSTED_DEVIATIONS = 4
 RULE_WEIGHT = 5.0
 SHARED_RULES = ("possession_sum",)
 
+IDENTITY = ["id", "game_id", "team_id"]
 SURPRISES = "id string, game_id string, team_id string, surprise double, stat string, value double, expected double"
 
 
-def _stabilised(column: str) -> Column:
-    return F.expr(f"signum({column}) * 2 * sqrt(abs({column}) * {UNITS.get(column, 1)}) AS {column}")
-
-
 def rank_reports(games: DataFrame, game_reports: DataFrame) -> DataFrame:
     """One row per report id, with ``rank`` 1 for the most suspect.
 
     ``stat`` is the most surprising figure, shown with its ``value`` and the ``expected`` one. ``score``
     is that surprise in standard deviations, plus ``RULE_WEIGHT`` for each of the ``rules_broken``.
     """
-    identity = ["id", "game_id", "team_id"]
-    figures = materialize(
-        game_reports.distinct()
-        .select(*identity, *(finite(name).alias(name) for name in NUMERIC_COLUMNS))
-        .select(*identity, *map(_stabilised, NUMERIC_COLUMNS))
-    )
-    surprises = figures.mapInPandas(partial(_surprises, *_fit(figures)), SURPRISES)
-    broken = (
-        rule_violations(game_reports)
-        .where(~F.col("rule").isin(*SHARED_RULES))
-        .groupBy("id")
-        .agg(F.count("*").alias("rules_broken"))
+    reports = materialize(vectors.report_vectors(game_reports))
+    own_violations = rule_violations(game_reports).where(~F.col("rule").isin(*SHARED_RULES))
+    model, broken = concurrently(
+        games.sparkSession,
+        lambda: _fit(reports),
+        lambda: materialize(own_violations.groupBy("id").agg(F.count("*").alias("rules_broken"))),
     )
+    surprises = reports.mapInArrow(partial(_surprises, *model), SURPRISES)
     seasons = first_per_key(games.selectExpr("id AS game_id", *SEASON_KEY), ["game_id"], SEASON_KEY)
     scored = (
         last_per_key(surprises, ["id"], ["surprise", "stat", "value"])
@@ -68,47 +61,62 @@ def rank_reports(games: DataFrame, game_reports: DataFrame) -> DataFrame:
     )
     ordered = numbered(scored.withColumn("soundness", -F.col("score")), [], ["soundness", "id"])
     return ordered.selectExpr(
-        "pos + 1 AS rank", *identity, *SEASON_KEY, "score", "rules_broken", "stat", "value", "expected"
+        "pos + 1 AS rank", *IDENTITY, *SEASON_KEY, "score", "rules_broken", "stat", "value", "expected"
     )
 
 
-def _fit(figures: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Means and covariances of the trusted values. What is fetched is one row per pair of columns."""
-    spreads = figures.selectExpr(*(f"array(nvl(avg({name}), 0), nvl(var_pop({name}), 0))" for name in NUMERIC_COLUMNS))
-    trusted = (
-        f"IF(abs({name} - {settled(mean)}D) <= {TRUSTED_DEVIATIONS * settled(variance + NOISE_FLOOR) ** 0.5}D, "
-        f"{name}, NULL) AS {name}"
-        for name, (mean, variance) in zip(NUMERIC_COLUMNS, spreads.first())
-    )
+def _stabilised(figures: np.ndarray) -> np.ndarray:
+    return np.sign(figures) * 2 * np.sqrt(np.abs(figures) * UNITS)
+
+
+def _moments(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The means and covariances in ``pair_moments``, which has one row per pair of columns."""
     width = len(NUMERIC_COLUMNS)
     means, covariances = np.zeros(width), np.zeros((width, width))
-    for pair in pair_moments(figures.selectExpr(*trusted), NUMERIC_COLUMNS).where("rows > 0").collect():
+    for pair in pairs.where("rows > 0").collect():
         a, b = NUMERIC_COLUMNS.index(pair["stat_a"]), NUMERIC_COLUMNS.index(pair["stat_b"])
-        covariances[a, b] = covariances[b, a] = settled(pair["covariance"])
+        covariances[a, b] = covariances[b, a] = pair["covariance"]
         if a == b:
-            means[a] = settled(pair["mean_a"])
+            means[a] = pair["mean_a"]
+    return means.round(KEPT_DECIMALS), covariances.round(KEPT_DECIMALS)
+
+
+def _fit(reports: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Means and covariances of the stabilised figures, without those that a first pass shows to be far out."""
+    rough_means, rough_covariances = _moments(pair_moments(reports, _stabilised))
+    reach = TRUSTED_DEVIATIONS * np.sqrt(rough_covariances.diagonal() + NOISE_FLOOR)
+
+    def trusted(figures: np.ndarray) -> np.ndarray:
+        values = _stabilised(figures)
+        return np.where(np.abs(values - rough_means) <= reach, values, np.nan)
+
+    means, covariances = _moments(pair_moments(reports, trusted))
     # Covariances over different rows need not fit together, so negative variances are cut off.
     variances, axes = np.linalg.eigh(covariances)
     return means, (axes * (variances.clip(min=0) + NOISE_FLOOR)) @ axes.T
 
 
-def _surprises(means: np.ndarray, covariances: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _surprises(
+    means: np.ndarray, covariances: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Find each report's most surprising figure. Reports that lack the same figures share one matrix inverse."""
-    names = np.array(NUMERIC_COLUMNS)
-    units = np.array([UNITS.get(name, 1) for name in names])
     for batch in batches:
-        values = batch[names].to_numpy()
+        figures = vectors.as_matrix(batch["figures"])
+        values = _stabilised(figures)
         excess, surprise = np.zeros(values.shape), np.full(values.shape, -1.0)
-        patterns = np.isfinite(values) @ (1 << np.arange(len(names)))
-        for rows in batch.groupby(patterns).indices.values():
+        patterns = pd.Series(np.isfinite(values) @ (1 << np.arange(len(means))))
+        for rows in patterns.groupby(patterns).indices.values():
             known = np.isfinite(values[rows[0]])
             cells, precision = np.ix_(rows, known), np.linalg.inv(covariances[np.ix_(known, known)])
             excess[cells] = (values[cells] - means[known]) @ precision / precision.diagonal()
             surprise[cells] = np.abs(excess[cells]) * np.sqrt(precision.diagonal())
         column = surprise.argmax(axis=1)
         worst = np.arange(len(batch)), column
-        value, expected = (
-            np.sign(root) * (root / 2) ** 2 / units[column] for root in (values[worst], values[worst] - excess[worst])
-        )
-        found = {"surprise": surprise[worst], "stat": names[column], "value": value, "expected": expected.clip(min=0)}
-        yield batch.drop(columns=names).assign(**found).round(6)
+        expected = ((values[worst] - excess[worst]).clip(min=0) / 2) ** 2 / UNITS[column]
+        found = {
+            "surprise": surprise[worst].round(6),
+            "stat": np.take(NUMERIC_COLUMNS, column),
+            "value": figures[worst],
+            "expected": expected.round(6),
+        }
+        yield pa.record_batch({name: batch[name] for name in IDENTITY} | found)

@@ -1,33 +1,38 @@
-"""Fitting linear models with MLlib, and reporting how they do on rows they have not seen."""
+"""Fitting models with MLlib, and reporting how they do on rows they have not seen."""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.runtime import materialize
+from touchline.schemas import NUMERIC_COLUMNS
+
 log = logging.getLogger(__name__)
 
-# Tasks finish in any order, which moves the last digits of a sum. Fitted values drop those, so reruns agree.
-KEPT_DIGITS = 8
+# Tasks finish in any order, which moves the last digits of a sum. Results drop those, so reruns agree.
+KEPT_DECIMALS = 7
 
 
-def settled(value: float) -> float:
-    """A fitted value without the digits that depend on the order of summation."""
-    return float(f"{value:.{KEPT_DIGITS}g}")
+def spreads(values: DataFrame) -> np.ndarray:
+    """The count, mean and standard deviation of each column of ``vectors.values``, as three arrays."""
+    table = np.zeros((3, len(NUMERIC_COLUMNS)))
+    summaries = values.dropna().groupBy("column_no").agg(F.count("*"), F.avg("value"), F.stddev_pop("value"))
+    for column_no, *summary in summaries.collect():
+        table[:, column_no] = summary
+    return table.round(KEPT_DECIMALS)
 
 
-def fit_linear(estimator: Estimator, training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """Fit ``estimator`` and return its linear predictor as a plain expression over ``features``."""
-    model = estimator.fit(
-        training.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
-    )
-    weights = F.lit([settled(weight) for weight in model.coefficients])
-    terms = F.zip_with(F.array(*features), weights, lambda feature, weight: feature * weight)
-    return F.aggregate(terms, F.lit(settled(model.intercept)), lambda total, term: total + term)
+def fit_and_predict(estimator: Estimator, rows: DataFrame, in_training: Column) -> DataFrame:
+    """Fit on the training rows, and replace every row's array of ``features`` by its ``prediction``."""
+    rows = materialize(rows.withColumn("features", array_to_vector("features")))
+    predicted = estimator.fit(rows.where(in_training)).transform(rows)
+    return predicted.withColumn("prediction", F.round("prediction", KEPT_DECIMALS)).drop("features")
 
 
 @dataclass(frozen=True)

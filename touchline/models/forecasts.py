@@ -7,14 +7,14 @@ dates. The chances of each result follow from the two sides' forecasts.
 import datetime
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from touchline.analytics import results
 from touchline.analytics.results import SIDES
 from touchline.functions.poisson import outcome_chances
 from touchline.functions.values import finite
-from touchline.models.fitting import Predictions, evaluate, fit_linear
+from touchline.models.fitting import Predictions, evaluate, fit_and_predict
 from touchline.runtime import materialize
 
 TRAINING_ENDS = datetime.date(2024, 7, 1)
@@ -25,7 +25,7 @@ HISTORY_DAYS = 730
 IMAGINED_GAMES = 4
 TYPICAL = {"scored": 1.35, "conceded": 1.35, "xg": 1.35, "xg_against": 1.35, "possession": 0.5}
 
-MIN_TRAINING_SIDES = 100
+MIN_TRAINING_GAMES = 50
 MIN_GOALS, MAX_GOALS = 0.05, 10.0
 OUTCOMES = {"H": "home", "D": "draw", "A": "away"}
 
@@ -46,7 +46,6 @@ def with_records(played: DataFrame) -> DataFrame:
         "xg_against": F.coalesce(finite("other.xg"), "other.goals"),
         "possession": F.expr("IF(own.possession BETWEEN 0 AND 1, own.possession, 0.5D)"),
     }
-    played = materialize(played)
     days = (
         results.team_games(played)
         .groupBy("team_id", "date")
@@ -75,43 +74,51 @@ def with_records(played: DataFrame) -> DataFrame:
     return played
 
 
-def _forecast_sides(games: DataFrame, training_ends: datetime.date) -> DataFrame:
-    """Fit on the sides of earlier games, and return the later ones with their ``forecast``."""
-    sides = results.team_games(games)
-    training = sides.where(F.col("date") < training_ends)
-    goals = _clamp(F.col("goals_for"), 0.0, MAX_GOALS)
-    count, mean, varies = training.agg(F.count("*"), F.avg(goals), F.min(goals) < F.max(goals)).first()
-    if count < MIN_TRAINING_SIDES or not varies:
-        forecast = F.lit(TYPICAL["scored"] if mean is None else mean)
+def _forecast_sides(played: DataFrame, training_ends: datetime.date) -> tuple[DataFrame, Row]:
+    """The sides of the later games with their ``forecast``, and a summary of the earlier games it is fitted on."""
+    played, in_training = materialize(played), F.col("date") < training_ends
+    home_goals, away_goals = (_clamp(F.col(f"{side}.goals"), 0.0, MAX_GOALS) for side, _ in SIDES)
+    summary = played.where(in_training).agg(
+        F.count("*").alias("games"),
+        (F.min(F.least(home_goals, away_goals)) < F.max(F.greatest(home_goals, away_goals))).alias("goals_vary"),
+        *(F.avg(f"{side}.goals").alias(side) for side, _ in SIDES),
+        *(F.avg((results.result() == letter).cast("int")).alias(letter) for letter in OUTCOMES),
+    )
+    training = summary.first()
+    at_home = (F.col("location") == "home").cast("double")
+    records = (F.log(f"{who}.record.{name}") for who in ("own", "other") for name in TYPICAL)
+    sides = results.team_games(with_records(played)).select(
+        "game_id",
+        "team_id",
+        "location",
+        "date",
+        "own.goals",
+        _clamp(F.col("own.goals"), 0.0, MAX_GOALS).alias("label"),
+        F.array(at_home, *records).alias("features"),
+    )
+    if training["games"] < MIN_TRAINING_GAMES or not training["goals_vary"]:
+        predicted = sides.withColumn("prediction", F.lit(TYPICAL["scored"]))
     else:
-        features = [F.log(f"{who}.record.{name}") for who in ("own", "other") for name in TYPICAL]
-        at_home = (F.col("location") == "home").cast("double")
-        poisson = GeneralizedLinearRegression(family="poisson", regParam=1 / count)
-        forecast = F.exp(fit_linear(poisson, training, [at_home, *features], goals))
-    return sides.where(F.col("date") >= training_ends).withColumn("forecast", _clamp(forecast, MIN_GOALS, MAX_GOALS))
+        poisson = GeneralizedLinearRegression(family="poisson", regParam=0.5 / training["games"], tol=1e-4)
+        predicted = fit_and_predict(poisson, sides, in_training)
+    forecast = _clamp(F.col("prediction"), MIN_GOALS, MAX_GOALS)
+    return predicted.where(~in_training).withColumn("forecast", forecast), training
 
 
 def forecast_goals(played: DataFrame, training_ends: datetime.date = TRAINING_ENDS) -> Predictions:
     """Each side's expected goals from ``training_ends`` on. The baseline is the training mean for its location."""
-    games = materialize(with_records(played))
-    means = games.where(F.col("date") < training_ends).agg(F.avg("home.goals"), F.avg("away.goals")).first()
-    baseline = F.when(F.col("location") == "home", F.lit(means[0])).otherwise(F.lit(means[1]))
-    rows = _forecast_sides(games, training_ends).withColumnRenamed("goals_for", "goals")
+    rows, training = _forecast_sides(played, training_ends)
+    baseline = F.when(F.col("location") == "home", F.lit(training["home"])).otherwise(F.lit(training["away"]))
     losses = ((guess - F.col("goals")) ** 2 for guess in (F.col("forecast"), baseline))
     return evaluate("Squared error of goals", rows, *losses, ["game_id", "team_id", "location", "goals", "forecast"])
 
 
 def forecast_results(played: DataFrame, training_ends: datetime.date = TRAINING_ENDS) -> Predictions:
     """The chances of each result from ``training_ends`` on. The baseline is the training games' shares."""
-    games = materialize(with_records(played))
-    shares = (
-        games.where(F.col("date") < training_ends)
-        .agg(*(F.avg((results.result() == letter).cast("int")).alias(letter) for letter in OUTCOMES))
-        .first()
-    )
-    sides = _forecast_sides(games, training_ends).withColumn("side", F.struct("own.goals", "forecast"))
+    sides, training = _forecast_sides(played, training_ends)
     rows = materialize(
-        sides.groupBy("game_id")
+        sides.withColumn("side", F.struct("goals", "forecast"))
+        .groupBy("game_id")
         .agg(*(F.expr(f"first(side) FILTER (WHERE location = '{side}') AS {side}") for side, _ in SIDES))
         .withColumn("chances", outcome_chances(F.col("home.forecast"), F.col("away.forecast")))
         .select(
@@ -125,5 +132,5 @@ def forecast_results(played: DataFrame, training_ends: datetime.date = TRAINING_
         return -F.log(F.coalesce(*(F.when(F.col("result") == letter, chance) for letter, chance in chances.items())))
 
     forecast = {letter: F.col(f"p_{outcome}") for letter, outcome in OUTCOMES.items()}
-    baseline = {letter: F.lit(shares[letter]).cast("double") for letter in OUTCOMES}
+    baseline = {letter: F.lit(training[letter]).cast("double") for letter in OUTCOMES}
     return evaluate("Log loss of results", rows, log_loss(forecast), log_loss(baseline), rows.columns)

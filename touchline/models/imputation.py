@@ -1,50 +1,63 @@
 """Estimating expected goals from a report's counted figures, for reports loaded without them."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.values import finite
-from touchline.models.fitting import Predictions, evaluate, fit_linear, settled
-from touchline.operators.merging import mark_survivors
+from touchline.models.fitting import Predictions, evaluate, fit_and_predict, spreads
+from touchline.operators import vectors
+from touchline.operators.keys import look_up
 from touchline.runtime import materialize
-from touchline.schemas import COUNT_COLUMNS
+from touchline.schemas import COUNT_COLUMNS, NUMERIC_COLUMNS
 
 # Games whose id ends in one of these are held out, with both their sides.
 HELD_OUT_ENDINGS = ("0", "1", "2")
 # A count further than this many standard deviations from its mean is taken for a slip and reined in.
 MAX_DEVIATIONS = 6
+# Rare events, such as penalties, may be this far from their mean in any case.
+MIN_BOUND = 2.0
 MIN_TRAINING_REPORTS = 2 * len(COUNT_COLUMNS)
 
+XG = NUMERIC_COLUMNS.index("xg")
+COUNTS = [NUMERIC_COLUMNS.index(name) for name in COUNT_COLUMNS]
+
 
 def estimate_xg(game_reports: DataFrame) -> Predictions:
     """An ``estimate`` for every report whose id is unambiguous, and its ``role``: train, test or missing.
 
     The model is a ridge regression on the counts. The baseline is the training mean.
     """
+    distinct = materialize(vectors.report_vectors(game_reports))
+    ambiguous = materialize(distinct.groupBy("id").count().where("count > 1"))
     role = (
         F.when(finite("xg").isNull(), "missing")
         .when(F.substring("game_id", -1, 1).isin(*HELD_OUT_ENDINGS), "test")
         .otherwise("train")
     )
-    reports = materialize(
-        mark_survivors(game_reports.distinct()).where("survives").select("id", role.alias("role"), "xg", *COUNT_COLUMNS)
-    )
-    training = reports.where("role = 'train'")
-    spreads = (f"array(nvl(avg({name}), 0), nvl(stddev_pop({name}), 0)) AS {name}" for name in ("xg", *COUNT_COLUMNS))
-    summary = training.selectExpr("count(*) AS reports", *spreads).first()
-    mean_xg, xg_deviation = map(settled, summary["xg"])
-    if summary["reports"] < MIN_TRAINING_REPORTS or xg_deviation == 0:
-        estimate = F.lit(mean_xg)
+    reports = look_up(distinct, ambiguous, ["id"], "left_anti").withColumn("xg", F.col("figures")[XG])
+    reports, in_training = reports.withColumn("role", role), F.col("role") == "train"
+    sizes, means, deviations = spreads(vectors.values(reports.where(in_training)))
+    mean_xg = float(means[XG])
+    if sizes[XG] < MIN_TRAINING_REPORTS or deviations[XG] == 0:
+        rows = reports.withColumn("prediction", F.lit(mean_xg))
     else:
-        features = [_tamed(name, *map(settled, summary[name])) for name in COUNT_COLUMNS]
-        estimate = fit_linear(LinearRegression(solver="normal", regParam=1e-3), training, features, F.col("xg"))
-    rows = reports.withColumn("estimate", F.greatest(estimate, F.lit(0.0)))
+        described = reports.select("id", "role", "xg", _tamed_counts(means, deviations).alias("features"))
+        rows = fit_and_predict(LinearRegression(labelCol="xg", solver="normal", regParam=1e-3), described, in_training)
+    rows = rows.withColumn("estimate", F.greatest("prediction", F.lit(0.0)))
     losses = (F.when(F.col("role") == "test", (F.col("xg") - guess) ** 2) for guess in (F.col("estimate"), mean_xg))
     return evaluate("Squared error of xg", rows, *losses, ["id", "role", "xg", "estimate"])
 
 
-def _tamed(column: str, mean: float, deviation: float) -> Column:
-    """A count's distance from its mean, within bounds; 0 where the count is missing."""
-    bound = max(MAX_DEVIATIONS * deviation, 2.0)
-    return F.expr(f"least(greatest(nvl({column} - {mean}D, 0D), -{bound}D), {bound}D)")
+def _tamed_counts(means: np.ndarray, deviations: np.ndarray) -> Column:
+    """Each count's distance from its mean, within bounds; 0 where the count is missing."""
+    bounds = np.maximum(MAX_DEVIATIONS * deviations, MIN_BOUND)
+
+    @F.arrow_udf("array<double>")
+    def tamed(figures: pa.Array) -> pa.Array:
+        distances = np.nan_to_num(vectors.as_matrix(figures) - means).clip(-bounds, bounds)[:, COUNTS]
+        return pa.ListArray.from_arrays(np.arange(len(figures) + 1) * len(COUNTS), distances.ravel())
+
+    return tamed("figures")

@@ -9,7 +9,7 @@ from touchline import schemas
 from touchline.operators import teams as team_steps
 from touchline.operators.batches import batch_count
 from touchline.operators.keys import first_per_key, last_per_key, seen, unseen
-from touchline.runtime import materialize
+from touchline.runtime import concurrently, materialize, materialize_counted
 
 ID_COLUMNS = ("id", "home_id", "away_id")
 FIXTURE_COLUMNS = ("gameweek", "date", "home_team", "score", "away_team", *ID_COLUMNS)
@@ -61,15 +61,23 @@ def new_for_run(staged: DataFrame, games: DataFrame) -> DataFrame:
     An id is followed to the few places it is stored in; one that is stored all over is instead tried in
     the competitions of the runs that list it.
     """
-    stored = games.select("id", *schemas.SEASON_KEY).distinct()
+    place = ["id", *schemas.SEASON_KEY]
     rows = staged.select("row_id", "run_id", *schemas.CALENDAR.names)
-    doubtful = materialize(delivered_once(unseen(rows, stored, stored.columns)))
-    listed, scopes = doubtful.select("run_id", "id").distinct(), staged.select("run_id", *schemas.SEASON_KEY)
-    scattered = stored.groupBy("id").count().where(F.col("count") > FEW_PLACES)
-    by_id = seen(listed.join(unseen(stored, scattered), "id"), scopes, ["run_id", "competition_id"])
-    tried = seen(listed, scattered).join(scopes.drop("season").distinct(), "run_id")
-    known = seen(by_id.unionByName(tried.join(stored, ["id", "competition_id"])), scopes, ["run_id", "season"])
-    return unseen(doubtful, known, ["run_id", "id"])
+    doubtful, scopes, (scattered, scattered_count) = concurrently(
+        staged.sparkSession,
+        lambda: materialize(delivered_once(unseen(rows, games, place))),
+        lambda: materialize(staged.select("run_id", *schemas.SEASON_KEY).distinct()),
+        lambda: materialize_counted(games.groupBy("id").count().where(F.col("count") > FEW_PLACES)),
+    )
+    listed, stored = doubtful.select("run_id", "id"), games.select(*place)
+    if scattered_count:
+        tried = seen(listed.distinct(), scattered).join(scopes.drop("season").distinct(), "run_id")
+        by_run = tried.join(stored.distinct(), ["id", "competition_id"])
+        found = listed.join(unseen(stored, scattered), "id").unionByName(by_run)
+    else:
+        found = listed.join(stored, "id")
+    in_scope = seen(seen(found, scopes, ["run_id", "competition_id"]), scopes, ["run_id", "season"])
+    return unseen(doubtful, in_scope, ["run_id", "id"])
 
 
 def run_counts(staged: DataFrame, new: DataFrame, teams: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.operators.keys import look_up, unseen
+from touchline.functions.values import fingerprint
+from touchline.operators.keys import first_per_key, seen, unseen
 
 TOLERANCE = 1e-9
 
@@ -37,20 +38,21 @@ def _changed_columns(stored: DataFrame, source: DataFrame) -> DataFrame:
     return differences.groupBy("id").agg(F.bit_count(F.bit_or("bits")).cast("bigint").alias("changed_columns"))
 
 
-def versions(table: DataFrame) -> DataFrame:
-    """The distinct rows of a table, each with its number of ``copies``."""
-    return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+def versions(table: DataFrame, *kept: str) -> DataFrame:
+    """One row per distinct row of a table: its ``id``, the ``kept`` columns and its number of ``copies``."""
+    return table.groupBy("id", *kept, fingerprint(table.columns).alias("mark")).agg(F.count("*").alias("copies"))
 
 
-def mark_survivors(distinct_rows: DataFrame, prefer_smallest: str | None = None) -> DataFrame:
-    """Add ``survives``: whether the row stands for its id.
+def split_conflicts(
+    table: DataFrame, conflicting_ids: DataFrame, prefer_smallest: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows that stand for their id, and those that do not.
 
-    Of several rows with one id, the one with the smallest value in ``prefer_smallest`` does. Without
-    such a column nothing tells which is right, so none does.
+    Of the rows of a conflicting id, the one with the smallest value in ``prefer_smallest`` stands for it.
+    Without such a column nothing tells which is right, so none does.
     """
-    if prefer_smallest:
-        rule, survives = F.min(prefer_smallest), F.col(prefer_smallest) == F.col("_rule")
-    else:
-        rule, survives = F.count("*"), F.col("_rule") == 1
-    ruled = look_up(distinct_rows, distinct_rows.groupBy("id").agg(rule.alias("_rule")), ["id"])
-    return ruled.select(*distinct_rows.columns, survives.alias("survives"))
+    agreed, rivals = unseen(table, conflicting_ids).distinct(), seen(table, conflicting_ids).distinct()
+    if prefer_smallest is None:
+        return agreed, rivals
+    winners = first_per_key(rivals, ["id"], [prefer_smallest])
+    return agreed.unionByName(winners), unseen(rivals, winners, table.columns)

@@ -69,13 +69,19 @@ def compact(source: Store, target: Store) -> list[Compaction]:
 
 
 def _compact_table(source: Store, target: Store, name: str) -> Compaction:
-    versions = materialize(merging.versions(source.tables()[name].read()))
-    marked = merging.mark_survivors(versions, TIE_BREAKS.get(name))
-    compacted, set_aside = target.tables()[name], target.quarantine(f"conflicting_{name}")
-    set_aside.append_new(marked.where("NOT survives"))
-    compacted.append_new(marked.where("survives"))
-    rows, distinct = versions.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.count("*")).first()
-    return Compaction(name, rows, rows - distinct, set_aside.read().count(), compacted.read().count())
+    table, compacted = source.tables()[name].read(), target.tables()[name]
+    set_aside = target.quarantine(f"conflicting_{name}")
+    by_id = merging.versions(table).groupBy("id").agg(F.count("*").alias("versions"), F.sum("copies").alias("copies"))
+    repeated = materialize(by_id.where("copies > 1"))
+    survivors, rivals = merging.split_conflicts(table, repeated.where("versions > 1"), TIE_BREAKS.get(name))
+    rows_before, repeats, *_ = concurrently(
+        source.spark,
+        table.count,
+        lambda: repeated.selectExpr("sum(copies - versions)").first()[0] or 0,
+        lambda: compacted.append_bulk(survivors),
+        lambda: set_aside.append_new(rivals),
+    )
+    return Compaction(name, rows_before, repeats, set_aside.read().count(), compacted.read().count())
 
 
 def publish_current_games(store: Store, staged: DataFrame) -> VersionedTable:

@@ -5,7 +5,7 @@ result is read back from what the job wrote.
 """
 
 from contextlib import suppress
-from dataclasses import astuple
+from dataclasses import asdict
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from touchline.operators.requests import DEFAULT_MAX_GAMEWEEK, Scope
 from touchline.plans import loading, maintenance, preflight, staged, update
 from touchline.plans.backfill import Backfill
 from touchline.plans.weekly import WeeklyJob
-from touchline.runtime import concurrently, materialize, scratch_folder
+from touchline.runtime import concurrently, materialize, scratch_folder, summary_frame
 from touchline.schemas import SEASON_KEY
 from touchline.sources.store import Store
 from touchline.sources.tables import read_table, read_tables
@@ -195,9 +195,7 @@ def repair_missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store with one row per id, and account for each table's rows."""
-    results = maintenance.compact(Store(spark, data_dir), Store.empty(spark))
-    columns = "table_name string, rows_before long, repeats_dropped long, rows_set_aside long, rows_after long"
-    return spark.createDataFrame(map(astuple, results), columns)
+    return summary_frame(spark, map(asdict, maintenance.compact(Store(spark, data_dir), Store.empty(spark))))
 
 
 def upsert_corrected_games(spark: SparkSession, data_dir: str) -> DataFrame:

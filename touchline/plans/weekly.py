@@ -83,4 +83,5 @@ class WeeklyJob:
 def main() -> int:
     """Run the weekly job on the folders that the Spark settings name. Takes no arguments, for schedulers."""
     spark = settings.build_session()
-    return WeeklyJob(Store(spark, spark.conf.get(settings.STORE_DIR)), spark.conf.get(settings.DATA_DIR)).run()
+    data_dir = spark.conf.get(settings.DATA_DIR)
+    return WeeklyJob(Store(spark, spark.conf.get(settings.STORE_DIR, data_dir)), data_dir).run()

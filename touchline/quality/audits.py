@@ -30,8 +30,7 @@ def integrity_faults(games: DataFrame, teams: DataFrame, game_reports: DataFrame
         bad_sides=~F.col("sides_fit"),
     )
     linked_reports = (
-        versions(game_reports)
-        .select("id", "game_id", "team_id", "copies")
+        versions(game_reports, "game_id", "team_id")
         .transform(with_presence, games.select(F.col("id").alias("game_id")), "game_known")
         .transform(with_presence, teams.select(F.col("id").alias("team_id")), "team_known")
     )

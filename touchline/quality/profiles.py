@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.values import finite, unless_blank
+from touchline.operators import vectors
+from touchline.operators.keys import look_up
 from touchline.schemas import NUMERIC_COLUMNS, SEASON_KEY
 
 PERCENTS = (5, 25, 50, 75, 95, 99)
-# A rank error of at most 1 in 1,000.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is off in rank by less than 0.15% with 99% confidence.
+QUANTILE_SKETCH_SIZE = 2000
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -19,12 +21,8 @@ SKETCH_BITS = 14
 def column_profile(games: DataFrame, game_reports: DataFrame) -> DataFrame:
     """Gaps, range, mean and spread of every numeric report column per season. Identical reports count once."""
     seasons = games.groupBy(F.col("id").alias("game_id")).agg(F.min("season").alias("season"))
-    values = (
-        game_reports.distinct()
-        .join(seasons, "game_id", "left")
-        .fillna("unknown", "season")
-        .select("season", F.posexplode(F.array(*map(finite, NUMERIC_COLUMNS))).alias("column_no", "value"))
-    )
+    dated = look_up(vectors.report_vectors(game_reports), seasons, ["game_id"], "left").fillna("unknown", "season")
+    values = vectors.values(dated, "season")
     profile = values.groupBy("season", "column_no").agg(
         F.count("*").alias("reports"),
         F.count_if(F.isnull("value")).alias("missing"),
@@ -34,26 +32,22 @@ def column_profile(games: DataFrame, game_reports: DataFrame) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("deviation"),
     )
-    named = profile.withColumn("column_no", F.get(F.lit(list(NUMERIC_COLUMNS)), "column_no"))
-    return named.withColumnRenamed("column_no", "column_name")
+    return profile.withColumn("column_no", vectors.column_name()).withColumnRenamed("column_no", "column_name")
 
 
 def stat_quantiles(game_reports: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Estimated percentiles of the finite values of every numeric report column, per location."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    summaries = ", ".join(
-        f"named_struct('stat', '{name}', 'n', count({name}), "
-        f"'estimates', percentile_approx({name}, array({shares}), {QUANTILE_ACCURACY}))"
-        for name in NUMERIC_COLUMNS
-    )
+    sketches = (f"kll_sketch_agg_double({name}, {QUANTILE_SKETCH_SIZE})" for name in NUMERIC_COLUMNS)
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
+    by_percent = F.map_from_arrays(F.lit(list(percents)).cast("array<bigint>"), estimates)
     return (
         game_reports.select("location", *(finite(name).alias(name) for name in NUMERIC_COLUMNS))
         .groupBy("location")
-        .agg(F.expr(f"array({summaries}) AS summaries"))
-        .select("location", F.inline("summaries"))
-        .select("location", "stat", "n", F.posexplode("estimates").alias("nth", "estimate"))
-        .withColumn("percent", F.get(F.lit(list(percents)), "nth").cast("bigint"))
-        .select("location", "stat", "percent", "n", "estimate")
+        .agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
+        .select("location", F.posexplode("sketches").alias("column_no", "sketch"))
+        .withColumns({"stat": vectors.column_name(), "n": F.kll_sketch_get_n_double("sketch")})
+        .where("n > 0")
+        .select("location", "stat", "n", F.explode(by_percent).alias("percent", "estimate"))
     )
 
 

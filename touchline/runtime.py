@@ -3,10 +3,11 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows.observe(observed, F.count("*").alias("rows"))), observed.get["rows"]
 
 
+def summary_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """A job's few lines of counts as a DataFrame, which takes no task to read."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate for ``rows``, which takes no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

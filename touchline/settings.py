@@ -1,6 +1,5 @@
 """The library's own Spark settings, and a session tuned for its jobs."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SITE = "spark.touchline.site"
@@ -9,8 +8,17 @@ KEY_FILTER_WORDS = "spark.touchline.keyFilterWords"
 DATA_DIR = "spark.touchline.dataDir"
 STORE_DIR = "spark.touchline.storeDir"
 
-SESSION_DEFAULTS = {
+# These can only be set before Spark starts.
+LAUNCH_SETTINGS = {
     "spark.app.name": "touchline",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs more distinct stages than the default 100, and a stream runs them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A hot join key is split even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -21,16 +29,15 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
-    """Get a session with ``SESSION_DEFAULTS``, changed or extended by ``overrides``."""
-    conf = SparkConf().setAll(list({**SESSION_DEFAULTS, **(overrides or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Get or start a session. ``SQL_DEFAULTS`` apply where neither ``overrides`` nor the cluster say otherwise."""
+    spark = SparkSession.builder.config(map={**LAUNCH_SETTINGS, **(overrides or {})}).getOrCreate()
+    for name in SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, SQL_DEFAULTS[name])
+    return spark
 
 
 def site(spark: SparkSession) -> str:

@@ -47,10 +47,11 @@ class GamesTable(AppendOnlyTable):
         return games.where(scope.covers())
 
     def _in_files(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("start_year", _start_year(F.col("season"))).hint("rebalance", "start_year")
+        return rows.hint("rebalance", "season")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.sortWithinPartitions("start_year", *SEASON_KEY).write.partitionBy("start_year")
+        dated = rows.withColumn("start_year", _start_year(F.col("season")))
+        return dated.sortWithinPartitions("start_year", *SEASON_KEY).write.partitionBy("start_year")
 
 
 @dataclass(frozen=True)
@@ -98,4 +99,4 @@ class Store:
 
     def _table(self, name: str, kind: type[AppendOnlyTable]):
         origin = self.origin and table_path(self.origin, name)
-        return kind(self.spark, table_path(self.root, name), schemas.TABLES[name], origin=origin)
+        return kind(self.spark, table_path(self.root, name), schemas.TABLES[name], origin=origin, may_repeat_keys=True)

@@ -49,7 +49,8 @@ class AppendOnlyTable:
     """A table that only takes rows with an unseen ``key``, so that any append can be repeated.
 
     With an ``origin`` it is a copy of that table. Stored rows never change, so the copy shares the
-    origin's files and keeps its own appends under ``path``.
+    origin's files and keeps its own appends under ``path``. ``may_repeat_keys`` is for tables that other
+    loaders have written to.
     """
 
     spark: SparkSession
@@ -57,6 +58,7 @@ class AppendOnlyTable:
     schema: T.StructType
     key: Sequence[str] = ("id",)
     origin: str | None = None
+    may_repeat_keys: bool = False
 
     def read(self) -> DataFrame:
         """All rows stored at this moment. A missing table is empty; an unreadable one is an error."""
@@ -80,20 +82,18 @@ class AppendOnlyTable:
         if not self.origin and not self._own_paths():
             return rows
         stored = self.read().select(*self.key)
-        if not _is_large(stored):
-            return look_up(rows, stored, self.key, "left_anti")
-        rows = materialize(rows)
-        return unseen(rows, narrow_to(stored, rows, self.key), self.key)
+        if _is_large(stored):
+            rows = materialize(rows)
+            stored = narrow_to(stored, rows, self.key)
+        return look_up(rows, stored.distinct() if self.may_repeat_keys else stored, self.key, "left_anti")
 
     def prepare(self, rows: DataFrame) -> Callable[[], int]:
         """Work out which ``rows`` are unseen. Returns the step that appends them and tells their number."""
         fresh, count = materialize_counted(self._in_files(self.unseen(rows.select(*self.schema.names))))
 
         def append() -> int:
-            # In a shared folder, a write would also publish what a killed one left behind.
-            folder = f"append={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
             if count:
-                self._writer(fresh).parquet(f"{self.path}/{folder}")
+                self._write(fresh)
             return count
 
         return append
@@ -102,6 +102,14 @@ class AppendOnlyTable:
         """Append the unseen ``rows`` and return their number. If it is 0, nothing is written."""
         return self.prepare(rows)()
 
+    def append_bulk(self, rows: DataFrame) -> None:
+        """Append the unseen ``rows`` in a single pass, without staging or counting them first."""
+        self._write(self.unseen(rows.select(*self.schema.names)))
+
+    def _write(self, rows: DataFrame) -> None:
+        # In a folder shared with earlier writes, Spark would also publish what a killed one left behind.
+        self._writer(rows).parquet(f"{self.path}/append={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
+
     def _inherited_paths(self) -> list[str]:
         return [self.origin] if self.origin else []
 

@@ -1,6 +1,6 @@
 """From the calendar into the store. What writes, writes to a scratch copy."""
 
-from dataclasses import astuple
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from touchline.operators.keys import seen
 from touchline.operators.queries import new_games, request_grid
 from touchline.plans import staged, update
 from touchline.plans.backfill import Backfill
-from touchline.runtime import scratch_folder
+from touchline.runtime import scratch_folder, summary_frame
 from touchline.schemas import SEASON_KEY
 from touchline.sources.store import Store
 from touchline.sources.tables import read_table, read_tables
@@ -92,8 +92,8 @@ def update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an update for all requests reports, and what it reports when it is run again."""
     store = Store.copy_of(spark, data_dir)
     inputs = read_tables(spark, data_dir, "load_requests", "schedule_pages", "match_pages")
-    runs = [(run_no, *astuple(update.update_all(store, *inputs))) for run_no in (1, 2)]
-    return spark.createDataFrame(runs, "run_no long, new_games long, teams long, game_reports long, games long")
+    runs = {run_no: update.update_all(store, *inputs) for run_no in (1, 2)}
+    return summary_frame(spark, ({"run_no": run_no, **asdict(counts)} for run_no, counts in runs.items()))
 
 
 def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
