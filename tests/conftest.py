@@ -75,7 +75,8 @@ def open_folder(tmp_path_factory) -> Callable[[str], Folder]:
     @cache
     def open_named(name: str) -> Folder:
         if name in ("awkward", "empty"):
-            return Folder(write_folder(tmp_path_factory.mktemp(name), **(awkward.tables() if name == "awkward" else {})))
+            tables = awkward.tables() if name == "awkward" else {}
+            return Folder(write_folder(tmp_path_factory.mktemp(name), **tables))
         return Folder(os.path.join(os.environ["TEST_DATA_DIR"], name))
 
     return open_named

@@ -94,6 +94,7 @@ def schedule_pages() -> list[dict]:
 def match_pages() -> list[dict]:
     squad = player("f1", "B. One", shots=60, xg="0.5") + player("f2", "Two", shots="n/a", passes=111) + player("", "")
     url, html = match("c9", "a3", "b3")
+    decoys = '<script>"<table id=stats_a1_misc>"</script><div id="stats_b1_misc"></div>'
     return pages(
         (match()[0], None),
         match(shots="1,024"),
@@ -107,7 +108,7 @@ def match_pages() -> list[dict]:
         match("ca", possession="n/a", scores=("2",)),
         match("ca", possession="", scores=("2", "1*"), xg=None, keepers=(("3.0", "2", "1"),)),
         changed(match("d1"), '<td data-stat="xg">', '<td data-stat="shots">1</td><td data-stat="xg">'),
-        changed(match("d2"), "<body>", '<body><script>"<table id=stats_a1_misc>"</script><div id="stats_b1_misc"></div>'),
+        changed(match("d2"), "<body>", f"<body>{decoys}"),
         match("d2"),
         match("d3"),
         match("d4"),

@@ -57,7 +57,8 @@ def team_tables(team: str, first_value: int, keepers=(("3", "2", "0.75"),), play
     for section, stats in FOOTER_STATS.items():
         footer = stat_cells({stat.cell: cells.get(stat.cell, next(values)) for stat in stats})
         body = players if section == "summary" else ""
-        tables.append(f'<table id="stats_{team}_{section}"><tbody>{body}</tbody><tfoot><tr>{footer}</tr></tfoot></table>')
+        rows = f"<tbody>{body}</tbody><tfoot><tr>{footer}</tr></tfoot>"
+        tables.append(f'<table id="stats_{team}_{section}">{rows}</table>')
     names = [stat.cell for stat in KEEPER_STATS]
     rows = "".join(f"<tr>{stat_cells(dict(zip(names, keeper)))}</tr>" for keeper in keepers)
     return "".join(tables) + f'<table id="keeper_stats_{team}">{rows}</table>'
@@ -110,7 +111,10 @@ def report(game_id: str, team_id: str, location="home", goals=2, goals_against=1
 
 
 def both_reports(game_id: str, home: str, away: str, home_goals=2, away_goals=1) -> list[dict]:
-    return [report(game_id, home, "home", home_goals, away_goals), report(game_id, away, "away", away_goals, home_goals)]
+    return [
+        report(game_id, home, "home", home_goals, away_goals),
+        report(game_id, away, "away", away_goals, home_goals),
+    ]
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:

@@ -83,7 +83,10 @@ def test_match_headers(spark, folder):
     texts = [pick(row, "page_id", "game_id", "possession_text") for row in expected]
     assert_rows(steps.possession_text(spark, folder.path), texts)
     shares = Counter((row["possession_text"], row["home_possession"]) for row in expected)
-    readings = [{"possession_text": text, "home_possession": share, "captures": n} for (text, share), n in shares.items()]
+    readings = [
+        {"possession_text": text, "home_possession": share, "captures": captures}
+        for (text, share), captures in shares.items()
+    ]
     assert_rows(steps.percent_to_fraction(spark, folder.path), readings)
     scores = [m.key | {"score_no": at, "score": score} for m in folder.matches for at, score in enumerate(m.scores)]
     assert_rows(steps.scorebox_values(spark, folder.path), scores)
@@ -105,7 +108,8 @@ def test_keeper_totals(spark, folder):
         sums.append(key | {"keepers": len({cell.closest("tr") for cell in summed})} | match.keeper_sums(team_id))
         for cell in summed:
             amount = number(cell.text or "0", stats[cell.stat])
-            cells.append(key | {"stat": cell.stat, "text": cell.text, "amount": None if amount is None else 1.0 * amount})
+            amount = None if amount is None else float(amount)
+            cells.append(key | {"stat": cell.stat, "text": cell.text, "amount": amount})
     assert_rows(operators.keeper_totals(spark, folder.path), sums)
     assert_rows(steps.keeper_cells(spark, folder.path), cells)
 

@@ -54,7 +54,8 @@ def test_an_update_stores_what_the_pages_say(spark, store):
 def test_an_update_sets_aside_what_is_bad_and_loads_a_game_once_its_page_is_usable(spark, store):
     asked = frame(spark, "load_requests", [request(1), request(2), request(3, seasons="2023")])
     rows = fixture(), fixture("c2"), fixture("c3"), fixture("c4", "a1", "a1")
-    schedules = page_frame(spark, schedule(fixture(date="2023-02-30")), schedule(*rows), (schedule(competition=8)[0], ""))
+    not_asked_for = schedule(competition=8, headers=())
+    schedules = page_frame(spark, schedule(fixture(date="2023-02-30")), schedule(*rows), not_asked_for)
     captures = [match(), match("c2", shots="7.0")]
     assert update.update_all(store, asked, schedules, page_frame(spark, *captures)) == LoadCounts(3, 2, 2, 1)
     assert tuples_of(store.quarantine("requests").read()) == [(3, "seasons", 0, "2023")]
@@ -96,7 +97,8 @@ def test_no_game_is_stored_without_its_reports_at_any_stop(spark, store, last_ap
 def test_a_backfill_commits_whole_batches_and_resumes_without_its_pages(spark, store, tmp_path):
     game_ids = [f"{number:02x}" for number in range(23)]
     later, earlier = [*map(fixture, game_ids[7:])], [*map(fixture, game_ids[:7]), fixture("ff", week="31")]
-    schedules = page_frame(spark, schedule(*later), schedule(*earlier, season="2023"), schedule(fixture(), competition=8))
+    not_asked_for = schedule(fixture(), competition=8)
+    schedules = page_frame(spark, schedule(*later), schedule(*earlier, season="2023"), not_asked_for)
     matches, folder = page_frame(spark, *map(match, [*game_ids, "ff", "c1"])), str(tmp_path / "backfill")
     stopped = Backfill(store, folder).run(schedules, matches, [9], ["2023", SEASON], 30, stop_after=1)
     assert stopped == Progress(1, 3)
@@ -116,7 +118,8 @@ def test_weekly_steps_can_be_repeated_and_a_postponed_game_is_loaded_later(spark
     assert stored_ids(store) == loaded("c1")
 
     schedule_pages = pages(*captures, schedule(fixture(), fixture("c2", date="2025-01-01")))
-    configure(settings.DATA_DIR, write_folder(tmp_path / "later", schedule_pages=schedule_pages, match_pages=match_pages))
+    data_dir = write_folder(tmp_path / "later", schedule_pages=schedule_pages, match_pages=match_pages)
+    configure(settings.DATA_DIR, data_dir)
     configure(settings.STORE_DIR, store.root)
     assert weekly.main() == 1
     assert stored_ids(store) == loaded("c1", "c2")

@@ -193,8 +193,10 @@ def test_relay_hosts(spark, folder):
         return None if None in row.values() else f"http://{row['host']}:{row['port']}"
 
     shortlist = [row for row in hosts if row["pos"] < 50]
-    assert_rows(operators.listing_endpoints(spark, folder.path), [row | {"endpoint": endpoint(row)} for row in shortlist])
+    with_endpoints = [row | {"endpoint": endpoint(row)} for row in shortlist]
+    assert_rows(operators.listing_endpoints(spark, folder.path), with_endpoints)
     assert_rows(steps.flag_filter(spark, folder.path), hosts)
     assert_rows(steps.first_n_rows(spark, folder.path), shortlist)
     mentions = Counter(filter(None, map(endpoint, hosts)))
-    assert_rows(steps.endpoint_concat(spark, folder.path), [{"endpoint": e, "mentions": n} for e, n in mentions.items()])
+    counted = [{"endpoint": address, "mentions": count} for address, count in mentions.items()]
+    assert_rows(steps.endpoint_concat(spark, folder.path), counted)

@@ -15,7 +15,7 @@ from touchline import settings
 from touchline.operators.buckets import solve_in_buckets
 from touchline.operators.components import connected_components
 from touchline.operators.keys import look_up
-from touchline.runtime import materialize, scratch_folder
+from touchline.runtime import materialize, written
 
 START_RATING = 1500.0
 K_FACTOR = 20
@@ -52,7 +52,7 @@ def ratings(played: DataFrame) -> DataFrame:
             known = totals.select(F.col("team_id").alias(f"{side}_id"), F.col("change").alias(f"{side}_change"))
             due = due.join(known, f"{side}_id", "left").fillna(0.0, f"{side}_change")
         changes = solve_in_buckets(due, largest, ["pool", "share"], _replay, CHANGES)
-        totals = materialize(
+        totals = written(
             totals.unionByName(changes)
             .groupBy("team_id")
             .agg(
@@ -73,7 +73,7 @@ def ratings(played: DataFrame) -> DataFrame:
 
 def _in_steps(played: DataFrame) -> DataFrame:
     """The games with their ``pool``, ``step`` and ``share``, stored so that a step reads only its own."""
-    spark, limit = played.sparkSession, settings.max_group_rows(played.sparkSession)
+    limit = settings.max_group_rows(played.sparkSession)
     games = materialize(
         played.selectExpr(
             "xxhash64(id) AS lot",
@@ -96,9 +96,7 @@ def _in_steps(played: DataFrame) -> DataFrame:
     stepped = look_up(pooled, days, ["pool", "day"]).select(
         "pool", F.pmod("lot", "shares").alias("share"), "day", "home_id", "away_id", "outcome", "step"
     )
-    folder = scratch_folder(spark, "elo")
-    stepped.write.partitionBy("step").parquet(folder)
-    return spark.read.schema(stepped.schema).parquet(folder)
+    return written(stepped, "step")
 
 
 def _replay(games: pd.DataFrame) -> pd.DataFrame:

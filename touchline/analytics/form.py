@@ -55,7 +55,7 @@ def streaks(played: DataFrame) -> DataFrame:
     sides = results.team_games(played).select(*TEAM, *PLAYING_ORDER, "goals_for", "goals_against")
     breaks = {kind: (~F.expr(condition)).cast("int") for kind, condition in STREAKS.items()}
     kinds = (
-        F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("run"), F.when(F.expr(condition), F.col("date")).alias("day"))
+        F.expr(f"struct('{kind}' AS kind, {kind} AS run, IF({condition}, date, NULL) AS day)")
         for kind, condition in STREAKS.items()
     )
     runs = (

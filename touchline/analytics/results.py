@@ -103,7 +103,7 @@ def named_results(played: DataFrame, teams: DataFrame) -> DataFrame:
 def pair_records(played: DataFrame) -> DataFrame:
     """The record of each pair of teams that have met, from the side of the smaller id, and their last game."""
     seen_from_a = team_games(played).where("own.team_id < other.team_id")
-    winner = F.expr("CASE WHEN own.goals > other.goals THEN team_id WHEN own.goals < other.goals THEN other.team_id END")
+    winner = F.expr("CASE WHEN own.goals != other.goals THEN IF(own.goals > other.goals, own, other).team_id END")
     return (
         seen_from_a.groupBy(F.col("team_id").alias("team_a"), F.col("other.team_id").alias("team_b"))
         .agg(*record(), F.max(F.struct("date", "game_id", winner.alias("winner"))).alias("last"))

@@ -48,7 +48,8 @@ def weekly_tables(played: DataFrame) -> DataFrame:
     weekly = materialize(
         results.team_games(played).groupBy(*team_week).agg(*(F.sum(gain).alias(name) for name, gain in gains.items()))
     )
-    lines = weekly.select(*TEAM_SEASON_KEY).distinct().join(weekly.select(*SEASON_KEY, "gameweek").distinct(), SEASON_KEY)
+    gameweeks = weekly.select(*SEASON_KEY, "gameweek").distinct()
+    lines = weekly.select(*TEAM_SEASON_KEY).distinct().join(gameweeks, SEASON_KEY)
     so_far = Window.partitionBy(*TEAM_SEASON_KEY).orderBy("gameweek")
     # A range frame takes in the whole current gameweek, so each line sees the gains listed beside it.
     standings = (
@@ -106,10 +107,12 @@ def points_against_xg(played: DataFrame) -> DataFrame:
     home_xg, away_xg = F.col("home.xg"), F.col("away.xg")
     rated = played.where(home_xg.between(0, MAX_PLAUSIBLE_XG) & away_xg.between(0, MAX_PLAUSIBLE_XG))
     worth = {
-        side: F.col(side).withField("worth", WIN_POINTS * F.col(f"chances.{side}") + DRAW_POINTS * F.col("chances.draw"))
+        side: F.col(side).withField("worth", F.expr(f"{WIN_POINTS} * chances.{side} + {DRAW_POINTS} * chances.draw"))
         for side, _ in SIDES
     }
     sides = results.team_games(rated.withColumn("chances", outcome_chances(home_xg, away_xg)).withColumns(worth))
     return sides.groupBy(*TEAM_SEASON_KEY).agg(
-        F.count("*").alias("games"), F.sum(results.points()).alias("points"), F.sum("own.worth").alias("expected_points")
+        F.count("*").alias("games"),
+        F.sum(results.points()).alias("points"),
+        F.sum("own.worth").alias("expected_points"),
     )

@@ -21,7 +21,7 @@ from touchline.analytics import results
 from touchline.operators.buckets import solve_in_buckets
 from touchline.operators.components import connected_components
 from touchline.operators.keys import look_up, seen, unseen
-from touchline.runtime import materialize, materialize_counted
+from touchline.runtime import materialize, materialize_counted, written
 from touchline.schemas import SEASON_KEY, TEAM_SEASON_KEY
 
 PRIOR = 5.0
@@ -81,7 +81,8 @@ def _in_parts(pairings: DataFrame) -> DataFrame:
 def _solve_in_task(pairings: pd.DataFrame) -> pd.DataFrame:
     teams = pairings.groupby([*PROBLEM, "team_id"])[["games", "scored", "conceded"]].sum()
     team, opponent = (
-        teams.index.get_indexer(pd.MultiIndex.from_frame(pairings[[*PROBLEM, who]])) for who in ("team_id", "opponent_id")
+        teams.index.get_indexer(pd.MultiIndex.from_frame(pairings[[*PROBLEM, who]]))
+        for who in ("team_id", "opponent_id")
     )
     problem = teams.groupby(level=PROBLEM).ngroup().to_numpy()
     scored, conceded = teams[["scored", "conceded"]].to_numpy(float).T
@@ -108,12 +109,11 @@ def _solve_by_joins(pairings: DataFrame) -> DataFrame:
     moved = np.inf
     while moved > TOLERANCE:
         attacks = update("attack", "scored", "own_base", state, "defence")
-        swept = materialize(update("updated", "conceded", "other_base", attacks, "attack").join(attacks, team))
+        defences = update("updated", "conceded", "other_base", attacks, "attack")
+        previous = state.selectExpr(*team, "games", "defence AS previous")
+        swept = written(defences.join(attacks, team).join(previous, team))
         balances = swept.groupBy(*PROBLEM).agg(F.sqrt(F.sum("updated") / F.sum("attack")).alias("balance"))
-        state = materialize(
-            look_up(swept, balances, PROBLEM)
-            .join(state.select(*team, "games", F.col("defence").alias("previous")), team)
-            .selectExpr(*team, "games", "attack * balance AS attack", "updated / balance AS defence", "previous")
-        )
+        balanced = ["attack * balance AS attack", "updated / balance AS defence"]
+        state = materialize(look_up(swept, balances, PROBLEM).selectExpr(*team, "games", *balanced, "previous"))
         moved = state.agg(F.max(F.abs(F.col("defence") / F.col("previous") - 1))).first()[0]
     return state.drop("part", "previous")

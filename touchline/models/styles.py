@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.analytics import results
-from touchline.runtime import concurrently, materialize
+from touchline.operators.keys import look_up
+from touchline.runtime import concurrently, materialize, written
 from touchline.schemas import TEAM_SEASON_KEY
 
 FIGURES = ["passes", "crosses", "tackles", "interceptions", "aerials_won", "clearances", "take_ons", "shots"]
@@ -89,7 +90,7 @@ def neighbours(profiles: DataFrame, count: int = NEIGHBOURS, leaf_size: int = LE
         projected = placed.withColumn("height", _height(level))
         medians = projected.groupBy("tree", "leaf").agg(F.percentile_approx("height", 0.5, 1000).alias("median"))
         half = F.col("leaf") * 2 + (F.col("height") > F.col("median")).cast("int")
-        placed = materialize(projected.join(medians, ["tree", "leaf"]).withColumn("leaf", half).select(*placed.columns))
+        placed = written(look_up(projected, medians, ["tree", "leaf"]).withColumn("leaf", half).select(*placed.columns))
     stand_ins = _stand_ins(points, count)
 
     def search(leaf: pd.DataFrame) -> pd.DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.keys import look_up
-from touchline.runtime import materialize
+from touchline.runtime import materialize, written
 
 PROPOSALS = "node string, leader string, rank bigint"
 
@@ -22,12 +22,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with one node of its ``component``. ``links`` has two string columns."""
     links = links.toDF("a", "b").where("a != b")
     passes = []
-    while not passes or not links.isEmpty():
+    while True:
         proposals = materialize(_ranked(links, seed=len(passes)).mapInPandas(_propose_leaders, PROPOSALS))
         leaders = proposals.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("component"))
         passes.append(leaders)
         halves = proposals.join(leaders.toDF("node", "a"), "node")
-        links = materialize(look_up(halves, leaders.toDF("leader", "b"), ["leader"]).where("a != b").select("a", "b"))
+        links = written(look_up(halves, leaders.toDF("leader", "b"), ["leader"]).where("a != b").select("a", "b"))
+        if links.isEmpty():
+            break
     components = passes.pop()
     for leaders in reversed(passes):
         merged = look_up(leaders, components.toDF("component", "merged_into"), ["component"], "left")

@@ -35,7 +35,7 @@ def _footer_figures(table_id: Column, totals: Column) -> Column:
         fits = F.when(wanted["decimal"], values.matches(text, values.DECIMAL))
         return F.when(fits.otherwise(values.matches(text, values.INTEGER)), text)
 
-    sections = ", ".join(f"'{section}', array({', '.join(map(cell, stats))})" for section, stats in FOOTER_STATS.items())
+    sections = ", ".join(f"'{name}', array({', '.join(map(cell, stats))})" for name, stats in FOOTER_STATS.items())
     section = F.regexp_extract(table_id, rf"(?s){REPORTED_TABLE}\z", 1)
     return F.when(totals.isNotNull(), F.transform(F.expr(f"map({sections})")[section], checked_text))
 

@@ -99,9 +99,9 @@ def append_in_order(
     What each table lacks is worked out side by side with the actions that must come ``first``.
     """
     tables = {name: table for name, table in store.tables().items() if name in rows}
-    prepared = concurrently(store.spark, *(partial(table.prepare, rows[name]) for name, table in tables.items()), *first)
+    preparations = (partial(table.prepare, rows[name]) for name, table in tables.items())
     counts = {}
-    for name, append in zip(tables, prepared):
+    for name, append in zip(tables, concurrently(store.spark, *preparations, *first)):
         counts[name] = append()
         listener(name, counts[name])
     return counts

@@ -50,6 +50,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows.observe(observed, F.count("*").alias("rows"))), observed.get["rows"]
 
 
+def written(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """``rows`` as a Parquet table on shared storage, for results that a loop feeds back into itself.
+
+    A checkpoint keeps Spark's size estimate, which every join multiplies. After some dozen passes the
+    optimizer would spend all its time on that number. A table starts again from its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def summary_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     """A job's few lines of counts as a DataFrame, which takes no task to read."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows)))

@@ -72,7 +72,8 @@ def table_cells(pages: DataFrame, table_id: Column | None = None) -> DataFrame:
             text=cells.text(),
             href=cells.find_all("a").first().attribute("href"),
         )
-        return {"body": rows.per_parent(_struct(rows, classes=rows.attribute("class"), cells=cells.per_parent(written)))}
+        described = _struct(rows, classes=rows.attribute("class"), cells=cells.per_parent(written))
+        return {"body": rows.per_parent(described)}
 
     return _extract_table(pages, table_id, read)
 

@@ -13,7 +13,9 @@ def append_to(rows: DataFrame, path: str, progress_dir: str, every: str | None =
     return _start(rows.writeStream.format("parquet").option("path", path), progress_dir, every)
 
 
-def upsert_into(totals: DataFrame, table: VersionedTable, progress_dir: str, every: str | None = None) -> StreamingQuery:
+def upsert_into(
+    totals: DataFrame, table: VersionedTable, progress_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate, writing only the rows that each batch changes.
 
     They hold totals, not differences, so a batch that is repeated after a failure changes nothing.

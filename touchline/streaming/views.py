@@ -88,7 +88,7 @@ def game_page_pairs(staged: DataFrame, match_pages: DataFrame, days: int = UPDAT
 
 def capture_health(**pages_by_kind: DataFrame) -> DataFrame:
     """Per kind of page and day: captures, those that are empty, cut off or without a table, and their bytes."""
-    pages = reduce(DataFrame.unionByName, (rows.withColumn("kind", F.lit(kind)) for kind, rows in pages_by_kind.items()))
+    kinds = (rows.withColumn("kind", F.lit(kind)) for kind, rows in pages_by_kind.items())
     size = F.coalesce(F.octet_length("html"), F.lit(0))
 
     def has(tag: str) -> Column:
@@ -96,7 +96,8 @@ def capture_health(**pages_by_kind: DataFrame) -> DataFrame:
 
     failure = F.when(size == 0, "empty").when(~has("</html>"), "cut_off").when(~has("<table"), "without_table")
     return (
-        pages.select("kind", F.col("fetched_at").cast("date").alias("fetch_date"), failure.alias("failure"), size.alias("size"))
+        reduce(DataFrame.unionByName, kinds)
+        .withColumns({"fetch_date": F.col("fetched_at").cast("date"), "failure": failure, "size": size})
         .groupBy("kind", "fetch_date")
         .agg(
             F.count("*").alias("captures"),
