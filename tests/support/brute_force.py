@@ -99,7 +99,7 @@ def has_td(row: dom.Node) -> bool:
 
 class Schedule:
     def __init__(self, page: dict):
-        self.page_id, self.url = page["page_id"], page["url"]
+        self.page_id, self.url, self.fetched_at = page["page_id"], page["url"], page["fetched_at"]
         competition, season = re.fullmatch(SCHEDULE_URL, self.url).groups()
         self.season = {"competition_id": int(competition), "season": season}
         node = dom.parse(page["html"]).ids().get(f"sched_{season}_{competition}_1")
@@ -130,6 +130,7 @@ class Schedule:
             "home_id": id_in(home, "squads"),
             "away_id": id_in(away, "squads"),
             "links": [home, away],
+            "note": under(texts, "Notes"),
             "by_text": under(texts, "Match Report") == "Match Report" and under(texts, "Notes") is None,
             "by_markup": bool(report and report.text == "Match Report" and notes and not notes.has_sole_text),
         }

@@ -25,6 +25,7 @@ def test_from_files_to_a_league_table(spark, tmp_path, capsys):
     assert run("update", "9,11", SEASON, 1) == "LoadCounts(new_games=1, teams=2, game_reports=2, games=1)"
     assert run("backfill", tmp_path / "backfill", "--max-gameweek", 2) == "Progress(committed=1, batches=1)"
     run("ingest", tmp_path / "ingest")
+    assert "rejects" in run("quarantine")
     run("query", "league_table", "--output", tmp_path / "table")
     table = spark.read.parquet(str(tmp_path / "table"))
     assert tuples_of(table, "place", "team_name", "points") == [(1, "Team a1", 7), (2, "Team b1", 1)]

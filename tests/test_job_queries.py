@@ -28,6 +28,23 @@ def test_a_second_update_finds_only_the_waiting_games(spark, folder):
     assert_rows(steps.update_counts(spark, folder.path), [first, second])
 
 
+def test_quarantine_summary(spark, folder):
+    asked = {(pair["competition_id"], pair["season"]) for pair in folder.stated("request_grid")}
+    calendar, rejects = folder.requested_calendar(), Counter()
+    rejects.update(("requests", row["argument"]) for row in folder.stated("request_rejects"))
+    for page in folder.schedules:
+        rejects.update(("schedule_pages", fault) for fault in page.faults if tuple(page.season.values()) in asked)
+    for row in calendar:
+        rejects["schedule_rows", "empty_id"] += [row["id"], row["home_id"], row["away_id"]].count("")
+        rejects["schedule_rows", "same_team"] += row["home_id"] == row["away_id"] != ""
+    for game in folder.new_games(calendar):
+        captures = folder.captures[game["id"]]
+        rejects.update(("match_pages", fault) for match in captures for fault in match.faults(game).values())
+        rejects["waiting_games", "rejected" if captures else "pending"] += not folder.usable(game)
+    expected = [{"table_name": name, "reason": reason, "rejects": rows} for (name, reason), rows in (+rejects).items()]
+    assert_rows(jobs.quarantine_summary(spark, folder.path), expected)
+
+
 def test_weekly_update(spark, folder):
     shown = {"teams": ["name"], "games": ["date", "gameweek"], "game_reports": ["goals", "possession", "xg"]}
     blank = dict.fromkeys(sum(shown.values(), []))

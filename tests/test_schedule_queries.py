@@ -110,6 +110,28 @@ def test_schedule_changes(spark, folder):
     assert_rows(quality.schedule_changes(spark, folder.path), expected)
 
 
+def test_noted_games(spark, folder):
+    latest = {fixture["id"]: fixture for page in folder.schedules for fixture in page.fixtures if fixture["id"]}
+    shown = "id", "competition_id", "season", "page_id", "home_team", "score", "away_team", "note"
+    noted = [pick(row, *shown) for row in latest.values() if row["note"]]
+    expected = [row | {"stored": row["id"] in folder.ids("games")} for row in noted]
+    assert_rows(quality.noted_games(spark, folder.path), expected)
+
+
+def test_page_layouts(spark, folder):
+    headers = [(page, set(page.table.headers.values()) - {""}) for page in folder.schedules if page.table]
+    sightings = [("schedule", name, page.fetched_at) for page, names in headers for name in names]
+    sightings += [(row["section"], row["stat"], page.fetched_at) for page in folder.matches for row in page.totals()]
+    needed = {("schedule", name) for name in (*HEADERS.values(), "Match Report", "Notes")}
+    needed |= {(section, stat.cell) for section, stats in schemas.FOOTER_STATS.items() for stat in stats}
+    expected = [
+        {"table_kind": kind, "column_name": name, "tables": len(rows), "needed": (kind, name) in needed}
+        | {"first_seen": min(rows)[2], "last_seen": max(rows)[2]}
+        for (kind, name), rows in grouped(sightings, lambda row: row[:2]).items()
+    ]
+    assert_rows(quality.page_layouts(spark, folder.path), expected)
+
+
 def test_dropping_rows(spark, folder):
     def summaries(keep):
         return [

@@ -3,7 +3,7 @@
 A rating depends on all earlier games in its pool, so pools are replayed side by side, each in date
 order. A pool too large for one task is cut into *steps* of consecutive dates that run one after the
 other. A date too large for one task is a step of its own and is shared out, since the games of one
-date do not affect each other. There are never more steps than dates, and usually there is one.
+date do not affect each other. There are never more steps than dates.
 """
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import settings
-from touchline.operators.buckets import solve_in_buckets
+from touchline.operators.buckets import solve_in_buckets, solve_small_problems
 from touchline.operators.components import connected_components
 from touchline.operators.keys import look_up
 from touchline.runtime import materialize, written
@@ -41,19 +41,39 @@ def pools(game_reports: DataFrame) -> DataFrame:
 
 def ratings(played: DataFrame) -> DataFrame:
     """Each team's final and peak rating. All games of a date use the ratings from before that date."""
-    spark = played.sparkSession
-    games = _in_steps(played)
-    step_sizes = games.groupBy("step").count().agg(F.max("step"), F.max("count")).first()
-    last_step, largest = (size or 0 for size in step_sizes)
-    totals = spark.createDataFrame([], CHANGES).limit(0)
+    games = materialize(
+        played.selectExpr(
+            "xxhash64(id) AS lot",
+            "unix_date(date) AS day",
+            "home.team_id AS home_id",
+            "away.team_id AS away_id",
+            "CASE WHEN home.goals > away.goals THEN 1D WHEN home.goals = away.goals THEN 0.5D ELSE 0D END AS outcome",
+        )
+    )
+    pool_of_team = connected_components(games.select("home_id", "away_id")).toDF("home_id", "pool")
+    totals, large_pools = solve_small_problems(look_up(games, pool_of_team, ["home_id"]), ["pool"], _replay, CHANGES)
+    if large_pools is not None:
+        totals = totals.unionByName(_replay_in_steps(large_pools))
+    return totals.select(
+        "team_id",
+        "games",
+        F.date_from_unix_date("last_day").alias("last_date"),
+        (START_RATING + F.col("change")).alias("rating"),
+        (START_RATING + F.greatest("peak", "change")).alias("peak_rating"),
+    )
+
+
+def _replay_in_steps(pooled: DataFrame) -> DataFrame:
+    games = _with_steps(pooled)
+    last_step, largest = games.groupBy("step").count().agg(F.max("step"), F.max("count")).first()
+    totals = games.sparkSession.createDataFrame([], CHANGES).limit(0)
     for step in range(1, last_step + 1):
         due = games.where(F.col("step") == step)
         for side in ("home", "away"):
-            known = totals.select(F.col("team_id").alias(f"{side}_id"), F.col("change").alias(f"{side}_change"))
-            due = due.join(known, f"{side}_id", "left").fillna(0.0, f"{side}_change")
-        changes = solve_in_buckets(due, largest, ["pool", "share"], _replay, CHANGES)
+            known = totals.selectExpr(f"team_id AS {side}_id", f"change AS {side}_change")
+            due = look_up(due, known, [f"{side}_id"], "left").fillna(0.0, f"{side}_change")
         totals = written(
-            totals.unionByName(changes)
+            totals.unionByName(solve_in_buckets(due, largest, ["pool", "share"], _replay, CHANGES))
             .groupBy("team_id")
             .agg(
                 F.sum("games").alias("games"),
@@ -62,30 +82,12 @@ def ratings(played: DataFrame) -> DataFrame:
                 F.max("peak").alias("peak"),
             )
         )
-    return totals.select(
-        "team_id",
-        "games",
-        F.date_from_unix_date("last_day").alias("last_date"),
-        (START_RATING + F.col("change")).alias("rating"),
-        (START_RATING + F.greatest("peak", "change")).alias("peak_rating"),
-    )
+    return totals
 
 
-def _in_steps(played: DataFrame) -> DataFrame:
-    """The games with their ``pool``, ``step`` and ``share``, stored so that a step reads only its own."""
-    limit = settings.max_group_rows(played.sparkSession)
-    games = materialize(
-        played.selectExpr(
-            "xxhash64(id) AS lot",
-            "unix_date(date) AS day",
-            "home.team_id AS home_id",
-            "away.team_id AS away_id",
-            "CASE WHEN home.goals > away.goals THEN 1D WHEN home.goals = away.goals THEN 0.5D ELSE 0D END AS outcome",
-        )
-    )
-    pool_of_team = connected_components(games.select("home_id", "away_id")).toDF("home_id", "pool")
-    pooled = look_up(games, pool_of_team, ["home_id"])
-    pool = Window.partitionBy("pool")
+def _with_steps(pooled: DataFrame) -> DataFrame:
+    """The games with their ``step`` and ``share``, stored so that a step reads only its own."""
+    limit, pool = settings.max_group_rows(pooled.sparkSession), Window.partitionBy("pool")
     days = (
         pooled.groupBy("pool", "day")
         .count()
@@ -96,7 +98,7 @@ def _in_steps(played: DataFrame) -> DataFrame:
     stepped = look_up(pooled, days, ["pool", "day"]).select(
         "pool", F.pmod("lot", "shares").alias("share"), "day", "home_id", "away_id", "outcome", "step"
     )
-    return written(stepped, "step")
+    return written(stepped.hint("rebalance", "step"), "step")
 
 
 def _replay(games: pd.DataFrame) -> pd.DataFrame:
@@ -105,7 +107,7 @@ def _replay(games: pd.DataFrame) -> pd.DataFrame:
     players, team_ids = pd.factorize(pd.concat([games["home_id"], games["away_id"]]))
     home, away = players.reshape(2, -1)
     start = np.zeros(len(team_ids))
-    start[home], start[away] = games["home_change"], games["away_change"]
+    start[home], start[away] = games.get("home_change", 0), games.get("away_change", 0)
     rating, peak, last_day = start.copy(), start.copy(), np.zeros(len(team_ids), np.int32)
     outcome = games["outcome"].to_numpy()
     days, firsts = np.unique(games["day"], return_index=True)

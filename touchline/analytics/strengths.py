@@ -16,12 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline import settings
 from touchline.analytics import results
-from touchline.operators.buckets import solve_in_buckets
+from touchline.operators.buckets import solve_small_problems
 from touchline.operators.components import connected_components
-from touchline.operators.keys import look_up, seen, unseen
-from touchline.runtime import materialize, materialize_counted, written
+from touchline.operators.keys import look_up
+from touchline.runtime import materialize, written
 from touchline.schemas import SEASON_KEY, TEAM_SEASON_KEY
 
 PRIOR = 5.0
@@ -37,12 +36,11 @@ def strengths(played: DataFrame) -> DataFrame:
     A season is solved within one task. One too large for that is split into the groups of teams that
     never meet, and a group that is still too large is solved by joins across the cluster.
     """
-    pairings, total = materialize_counted(_pairings(played).withColumn("part", F.lit("")))
-    small, large = _by_size(pairings)
+    whole_seasons = _pairings(played).withColumn("part", F.lit(""))
+    solved, large = solve_small_problems(whole_seasons, PROBLEM, _solve_in_task, STRENGTHS)
     if large is not None:
-        parts, large = _by_size(materialize(_in_parts(large)))
-        small = small.unionByName(parts)
-    solved = solve_in_buckets(small, total, PROBLEM, _solve_in_task, STRENGTHS)
+        solved_parts, large = solve_small_problems(_in_parts(large), PROBLEM, _solve_in_task, STRENGTHS)
+        solved = solved.unionByName(solved_parts)
     return solved if large is None else solved.unionByName(_solve_by_joins(large))
 
 
@@ -61,15 +59,6 @@ def _pairings(played: DataFrame) -> DataFrame:
     )
 
 
-def _by_size(pairings: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The pairings of the problems that fit in a task, and those of the others if there are any."""
-    limit = settings.max_group_rows(pairings.sparkSession)
-    oversized = pairings.groupBy(*PROBLEM).count().where(F.col("count") > limit)
-    if oversized.isEmpty():
-        return pairings, None
-    return unseen(pairings, oversized, PROBLEM), seen(pairings, oversized, PROBLEM)
-
-
 def _in_parts(pairings: DataFrame) -> DataFrame:
     def node(team: str) -> Column:
         return F.to_json(F.struct(*SEASON_KEY, F.col(team).alias("team")))

@@ -64,6 +64,10 @@ class Commands:
         """Add the unseen captures in a folder of HTML files to a page table."""
         return page_files.import_pages(folder, page_files.page_table(self.spark, table_path(self.data_dir, table)))
 
+    def quarantine(self) -> None:
+        """Count what loads have set aside, by table and reason."""
+        self.store.quarantine_counts().orderBy("table_name", "reason").show(100, truncate=False)
+
     def repair(self) -> object:
         """Append the reports that stored games lack."""
         return maintenance.repair_reports(self.store, *self._read("calendar_rows", "match_pages"))
@@ -131,6 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
     argument("folder", help="holds html/ and manifest/")
     argument("table", choices=[*PAGE_TABLES, "listing_pages"])
 
+    command(Commands.quarantine)
     command(Commands.repair)
     command(Commands.compact)("target", help="folder of the new store")
 

@@ -8,14 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import settings
+from touchline.operators.keys import seen, unseen
+from touchline.runtime import materialize_counted
+
+
+def solve_small_problems(
+    rows: DataFrame, problem: Sequence[str], solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """``solve_in_buckets`` for the problems that fit in a task, and the rows of the others if there are any."""
+    rows, count = materialize_counted(rows)
+    limit, left_over = settings.max_group_rows(rows.sparkSession), None
+    if count > limit:
+        oversized, found = materialize_counted(rows.groupBy(*problem).count().where(F.col("count") > limit))
+        if found:
+            rows, left_over = unseen(rows, oversized, problem), seen(rows, oversized, problem)
+    return solve_in_buckets(rows, count, problem, solve, schema), left_over
 
 
 def solve_in_buckets(
-    rows: DataFrame,
-    row_count: int,
-    problem: Sequence[str],
-    solve: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: str,
+    rows: DataFrame, row_count: int, problem: Sequence[str], solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
     """Call ``solve`` on buckets of whole problems, which the caller has kept to a bounded size each.
 

@@ -72,13 +72,15 @@ def is_spacer(row: Column) -> Column:
 
 def _fixture(row: Column) -> Column:
     """A row's texts and links, and whether each of the two says that the game is completed."""
-    by_text = tables.value_under(row, REPORT_HEADER).eqNullSafe(PLAYED) & tables.value_under(row, NOTES_HEADER).isNull()
+    note = tables.value_under(row, NOTES_HEADER)
+    by_text = tables.value_under(row, REPORT_HEADER).eqNullSafe(PLAYED) & note.isNull()
     by_markup = (row["match_report"]["link_text"] == PLAYED) & ~row["notes"]["sole_text"]
     return F.struct(
         *(tables.value_under(row, header).alias(name) for name, header in FIXTURE_HEADERS.items()),
         addresses.linked_id(row["match_report"]["href"], "matches").alias("id"),
         row["home_team"].alias("home_cell"),
         row["away_team"].alias("away_cell"),
+        note.alias("note"),
         by_text.alias("by_text"),
         by_markup.eqNullSafe(True).alias("by_markup"),
     )

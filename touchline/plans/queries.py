@@ -77,6 +77,13 @@ def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select(*schemas.GAME_REPORTS.names, *SEASON_KEY, "date", "gameweek")
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve all load requests, and count the requests, pages, rows and games that were set aside, by reason."""
+    store = Store.copy_of(spark, data_dir)
+    update.update_all(store, *read_tables(spark, data_dir, "load_requests", *PAGE_TABLES))
+    return store.quarantine_counts()
+
+
 def update_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a strict update would go through for each request, and how many games it would find new."""
     asked, schedule_pages, match_pages, games = read_tables(spark, data_dir, "load_requests", *PAGE_TABLES, "games")

@@ -4,8 +4,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import matches, schedules
-from touchline.quality import audits, profiles, reconciliation, revisions
+from touchline.operators import schedules
+from touchline.operators.queries import read_match_captures, read_schedule_captures
+from touchline.quality import audits, layouts, profiles, reconciliation, revisions
 from touchline.sources.tables import read_table, read_tables
 
 
@@ -36,18 +37,27 @@ def report_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def footer_player_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team totals on match pages that are not the sum of their players' figures."""
-    return reconciliation.footer_mismatches(matches.captures(read_table(spark, data_dir, "match_pages")))
+    return reconciliation.footer_mismatches(read_match_captures(spark, data_dir))
 
 
 def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games that appear, vanish or change between successive clean captures of a schedule."""
-    captured = schedules.captures(read_table(spark, data_dir, "schedule_pages"))
-    return revisions.changed_games(schedules.check(captured))
+    return revisions.changed_games(schedules.check(read_schedule_captures(spark, data_dir)))
+
+
+def noted_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games that the site last listed with a note, such as awarded or annulled, and whether they are stored."""
+    return revisions.games_with_notes(read_schedule_captures(spark, data_dir), read_table(spark, data_dir, "games"))
+
+
+def page_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column that the site's tables have had, when it was first and last seen, and whether loads need it."""
+    return layouts.column_sightings(read_schedule_captures(spark, data_dir), read_match_captures(spark, data_dir))
 
 
 def footer_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team totals that the site revised between captures of a match page."""
-    return revisions.changed_totals(matches.captures(read_table(spark, data_dir, "match_pages")))
+    return revisions.changed_totals(read_match_captures(spark, data_dir))
 
 
 def report_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

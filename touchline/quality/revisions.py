@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import matches, schedules
-from touchline.operators.keys import look_up, narrow_to
+from touchline.operators.keys import last_per_key, look_up, narrow_to, with_presence
 from touchline.operators.ordering import with_neighbours
 from touchline.operators.requests import DEFAULT_MAX_GAMEWEEK
 from touchline.runtime import materialize
+from touchline.schemas import SEASON_KEY
 
 COMPARED_COLUMNS = ("gameweek", "date", "home_team", "score", "away_team", "home_id", "away_id")
 TOTAL_KEY = ["game_id", "team_id", "section", "stat"]
@@ -55,6 +56,17 @@ def _changes(old: Column, new: Column) -> Column:
     )
 
 
+def games_with_notes(captured: DataFrame, games: DataFrame) -> DataFrame:
+    """The games whose latest listing has a note, and whether each is ``stored`` all the same.
+
+    Loads pass over such a game without a reject. One that got its note after it was loaded stays in the store.
+    """
+    listed = schedules.fixture_rows(captured).select("fixture.*", *SEASON_KEY, "page_id", "row_no").where("id != ''")
+    noted = last_per_key(listed, ["id"], ["page_id", "row_no"]).where("note IS NOT NULL")
+    shown = noted.select("id", *SEASON_KEY, "page_id", "home_team", "score", "away_team", "note")
+    return with_presence(shown, games.select("id"), "stored")
+
+
 def changed_totals(captured: DataFrame) -> DataFrame:
     """Each footer total that differs from the last capture that showed it.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.runtime import materialize, spread
+from touchline.runtime import materialize_counted, spread
 from touchline.schemas import INTEGER, TEXT, TIME, struct
 from touchline.sources import files
 from touchline.sources.tables import AppendOnlyTable
@@ -78,5 +78,7 @@ def read_pages(manifest: DataFrame, folder: str) -> DataFrame:
 
 def import_pages(folder: str, table: AppendOnlyTable) -> int:
     """Append the folder's captures that ``table`` lacks, and return their number."""
-    wanted = materialize(table.unseen(read_manifest(table.spark, folder)).dropDuplicates(["page_id"]))
-    return 0 if wanted.isEmpty() else table.append_new(read_pages(wanted, folder))
+    wanted, count = materialize_counted(table.unseen(read_manifest(table.spark, folder)).dropDuplicates(["page_id"]))
+    if count:
+        table.append_bulk(read_pages(wanted, folder))
+    return count

@@ -1,6 +1,7 @@
 """The store: append-only tables of teams, games and game reports, and a quarantine beside them."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ QUARANTINE_TABLES = {
     "conflicting_games": schemas.GAMES,
     "conflicting_game_reports": schemas.GAME_REPORTS,
 }
+REASON_COLUMNS = ("fault", "reason", "argument")
 
 
 def _start_year(season: Column) -> Column:
@@ -93,6 +95,17 @@ class Store:
         schema = QUARANTINE_TABLES[name]
         return AppendOnlyTable(self.spark, table_path(f"{self.root}/quarantine", name), schema, schema.names)
 
+    def quarantine_counts(self) -> DataFrame:
+        """The number of rejects in each quarantine table, by reason."""
+
+        def reasons(name: str) -> DataFrame:
+            rejects = self.quarantine(name).read()
+            reason = next((column for column in REASON_COLUMNS if column in rejects.columns), "'conflicting_rows'")
+            return rejects.selectExpr(f"'{name}' AS table_name", f"{reason} AS reason")
+
+        stacked = reduce(DataFrame.unionByName, map(reasons, QUARANTINE_TABLES))
+        return stacked.groupBy("table_name", "reason").agg(F.count("*").alias("rejects"))
+
     def view(self, name: str, schema: T.StructType) -> VersionedTable:
         """A derived table beside the store. Loads never read it."""
         return VersionedTable(self.spark, f"{self.root}/views/{name}", schema)
