@@ -37,7 +37,10 @@ def spark(shared_dir) -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # Test inputs are too small for the optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
+            "spark.default.parallelism": "4",
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": shared_dir,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -96,7 +96,7 @@ def test_update_preflight(spark, folder):
     latest = {page.url: page for page in folder.schedules if not page.faults}
     grids = grouped(folder.stated("request_grid"), itemgetter("request_id"))
 
-    def judge(grid):
+    def outcome(grid):
         if not grid:
             return "invalid_request", None
         if any(pair["url"] not in latest for pair in grid):
@@ -107,7 +107,7 @@ def test_update_preflight(spark, folder):
         return ("ok" if good else "bad_game") if new else "nothing_new", len({row["id"] for row in new})
 
     expected = [
-        pick(request, "request_id") | dict(zip(("outcome", "new_games"), judge(grids[request["request_id"]])))
+        pick(request, "request_id") | dict(zip(("outcome", "new_games"), outcome(grids[request["request_id"]])))
         for request in folder.table("load_requests")
     ]
     assert_rows(jobs.update_preflight(spark, folder.path), expected)

@@ -73,9 +73,8 @@ def _measured(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, bool]:
     """The rows, computed once, and whether a group is too large for one task. A whole table always is."""
     rows, count = materialize_counted(rows)
     limit = settings.max_group_rows(rows.sparkSession)
-    if not group or count <= limit:
-        return rows, not group
-    return rows, rows.groupBy(*group).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] > limit
+    largest = rows.groupBy(*group).agg(F.count("*").alias("_rows")).agg(F.max("_rows"))
+    return rows, not group or (count > limit and largest.first()[0] > limit)
 
 
 def _up_to_row(group: Sequence[str], order: Sequence[str], last: int = 0) -> WindowSpec:

@@ -44,6 +44,7 @@ def _keeper_figures(_: Column, cells: Column) -> Column:
     return F.array(*(matches.keeper_sum(cells, stat).cast("string") for stat in KEEPER_STATS))
 
 
+# Large expressions take many calls into the JVM to build, so they are built once.
 @cache
 def _sheet_columns() -> tuple[Column, ...]:
     figures = F.map_concat(F.transform_values("footers", _footer_figures), F.transform_values("cells", _keeper_figures))
@@ -198,7 +199,7 @@ def without_usable_sheet(games: DataFrame, sheets: DataFrame) -> DataFrame:
     candidates = F.transform(F.map_keys("figures"), lambda name: F.regexp_extract(name, rf"(?s)\A{KEEPER_TABLE}", 1))
     sound = F.filter(candidates, lambda team: (team != "") & (F.size(_faults(F.array(team))) == 0))
     served = (
-        sheets.select("game_id", F.explode(F.array(sound)).alias("teams"))
+        sheets.select("game_id", once(sound).alias("teams"))
         .select("game_id", "teams", F.explode("teams").alias("team"))
         .distinct()
     )

@@ -86,6 +86,7 @@ def _fixture(row: Column) -> Column:
     )
 
 
+# Large expressions take many calls into the JVM to build, so they are built once.
 @cache
 def _fixtures() -> Column:
     is_headed = F.array_size(F.array_except(F.lit(NEEDED_HEADERS), "headers")) == 0

@@ -25,6 +25,7 @@ from touchline.sources.tables import AppendOnlyTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
+LOADING_ORDER = [*SEASON_KEY, *loading.PAGE_ORDER]
 STATUSES = ("loaded", "rejected", "pending")
 PLAN = T.StructType(
     [
@@ -96,10 +97,14 @@ class Backfill:
     def _write_plan(self, schedule_pages: DataFrame, match_pages: DataFrame, scope: Scope) -> None:
         checked = schedules.check(schedules.captures(schedule_pages, scope))
         new_games = loading.new_on_schedules(self.store, checked, scope.max_gameweek)
+
+        def read_attempts() -> DataFrame:
+            tried = materialize(reports.read_attempts(new_games, match_pages))
+            loading.quarantine_attempts(self.store, tried)
+            return tried
+
         attempts, placed = concurrently(
-            self.store.spark,
-            lambda: materialize(reports.read_attempts(new_games, match_pages)),
-            lambda: numbered(new_games, [], [*SEASON_KEY, *loading.PAGE_ORDER], "place"),
+            self.store.spark, read_attempts, lambda: numbered(new_games, [], LOADING_ORDER, "place")
         )
         both_sides = (
             reports.team_reports(reports.first_usable(attempts))
@@ -113,11 +118,7 @@ class Backfill:
             .join(attempts.selectExpr("game_id AS id", "true AS captured").distinct(), "id", "left")
             .withColumns({"batch_no": batches.batch_number("place"), "status": status})
         )
-        concurrently(
-            self.store.spark,
-            lambda: self.plan.replace(plan.sortWithinPartitions("batch_no")),
-            lambda: loading.quarantine_attempts(self.store, attempts),
-        )
+        self.plan.replace(plan.sortWithinPartitions("batch_no"))
 
     def _commit(self, plan: DataFrame, first_batch: int, last_batch: int) -> None:
         planned = plan.where(F.col("batch_no").between(first_batch, last_batch))

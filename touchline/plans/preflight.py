@@ -25,11 +25,11 @@ def current_schedules(load_requests: DataFrame, schedule_pages: DataFrame) -> Da
 
 
 def outcomes(load_requests: DataFrame, current: DataFrame, match_pages: DataFrame, games: DataFrame) -> DataFrame:
-    """Judge each request on its own against the ``current_schedules`` and the stored ``games``.
+    """Check each request on its own against the ``current_schedules`` and the stored ``games``.
 
     The ``outcome`` is the first that applies of invalid_request, bad_schedule (a schedule has no
     clean capture), nothing_new, bad_game (a new game has bad ids or no usable match page) and ok.
-    Requests with the same arguments are judged once.
+    Requests with the same arguments are checked once.
     """
     typed = load_requests.withColumn("arguments", F.struct(*ARGUMENTS))
     distinct = typed.groupBy("arguments").agg(F.min("request_id").alias("request_id"))

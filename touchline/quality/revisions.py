@@ -16,8 +16,9 @@ TOTAL_KEY = ["game_id", "team_id", "section", "stat"]
 
 def changed_games(checked: DataFrame) -> DataFrame:
     """The games added, removed or altered from each clean schedule capture to the address's next one."""
-    linked = with_neighbours(
-        checked.where(schedules.is_clean()).select("url", "page_id", "games"),
+    clean = materialize(checked.where(schedules.is_clean()))
+    links = with_neighbours(
+        clean.select("url", "page_id"),
         ["url"],
         ["page_id"],
         lambda window: {"before": F.lag("page_id").over(window), "after": F.lead("page_id").over(window)},
@@ -25,7 +26,8 @@ def changed_games(checked: DataFrame) -> DataFrame:
     # A capture is the new side of one comparison and the old side of the next.
     roles = F.expr("stack(2, page_id, before, true, after, page_id, false) AS (page_id, previous_page_id, is_new)")
     versions = (
-        linked.select("games", roles)
+        clean.join(links, "page_id")
+        .select("games", roles)
         .dropna(subset=["page_id", "previous_page_id"])
         .select("page_id", "previous_page_id", "is_new", F.posexplode("games").alias("pos", "game"))
         .where((F.col("game.id") != "") & (F.col("game.gameweek") <= DEFAULT_MAX_GAMEWEEK))

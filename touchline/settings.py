@@ -24,6 +24,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A page can be a megabyte, so the default of 4,096 rows per scan batch is too much memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Pages compress twentyfold, so the smallest default split of 4 MB is too much work for one task.
+    "spark.sql.files.openCostInBytes": "256k",
     # No stream drops late rows, so their state has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

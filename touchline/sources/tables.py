@@ -62,15 +62,15 @@ class AppendOnlyTable:
 
     def read(self) -> DataFrame:
         """All rows stored at this moment. A missing table is empty; an unreadable one is an error."""
-        return _read(self.spark, self.schema, *self._inherited_paths(), *self._own_paths())
+        return _read(self.spark, self.schema, *self._existing(self.origin, self.path))
 
     def inherited(self) -> DataFrame:
         """The rows that came with the copy."""
-        return _read(self.spark, self.schema, *self._inherited_paths())
+        return _read(self.spark, self.schema, *self._existing(self.origin))
 
     def appended(self) -> DataFrame:
         """The rows appended since the table was created or copied."""
-        return _read(self.spark, self.schema, *self._own_paths())
+        return _read(self.spark, self.schema, *self._existing(self.path))
 
     def around(self, keys: DataFrame) -> DataFrame:
         """At least the stored rows that agree with a row of ``keys``; of a large table, few others."""
@@ -79,13 +79,14 @@ class AppendOnlyTable:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is not stored. A few rows never make a large table shuffle."""
-        if not self.origin and not self._own_paths():
+        if not self._existing(self.origin, self.path):
             return rows
-        stored = self.read().select(*self.key)
+        stored = self.read()
         if _is_large(stored):
             rows = materialize(rows)
             stored = narrow_to(stored, rows, self.key)
-        return look_up(rows, stored.distinct() if self.may_repeat_keys else stored, self.key, "left_anti")
+        keys = stored.select(*self.key)
+        return look_up(rows, keys.distinct() if self.may_repeat_keys else keys, self.key, "left_anti")
 
     def prepare(self, rows: DataFrame) -> Callable[[], int]:
         """Work out which ``rows`` are unseen. Returns the step that appends them and tells their number."""
@@ -110,11 +111,8 @@ class AppendOnlyTable:
         # In a folder shared with earlier writes, Spark would also publish what a killed one left behind.
         self._writer(rows).parquet(f"{self.path}/append={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
 
-    def _inherited_paths(self) -> list[str]:
-        return [self.origin] if self.origin else []
-
-    def _own_paths(self) -> list[str]:
-        return [self.path] if files.exists(self.spark, self.path) else []
+    def _existing(self, *paths: str | None) -> list[str]:
+        return [path for path in paths if path and files.exists(self.spark, path)]
 
     def _in_files(self, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` into files of a good size, however many tasks they came from."""
