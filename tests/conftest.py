@@ -11,6 +11,9 @@ from tests.support.builders import write_folder
 from touchline import settings
 from touchline.sources.store import Store
 
+# Test inputs are too small for the optimising compiler to pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -36,8 +39,7 @@ def spark(shared_dir) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Test inputs are too small for the optimising compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.default.parallelism": "4",
             "spark.sql.ui.explainMode": "simple",
