@@ -13,14 +13,13 @@ from touchline.catalog import all_queries
 from touchline.operators import requests
 from touchline.plans import maintenance, staged, update, weekly
 from touchline.plans.backfill import Backfill
+from touchline.plans.queries import PAGE_TABLES, STAGED_TABLES
 from touchline.sources import page_files
 from touchline.sources.store import Store
 from touchline.sources.tables import read_tables, table_path
 from touchline.streaming.feeds import read_feed
 from touchline.streaming.ingest import PageIngest
 
-PAGE_TABLES = ("schedule_pages", "match_pages")
-
 
 @dataclass(frozen=True)
 class Commands:
@@ -53,7 +52,7 @@ class Commands:
 
     def load_staged(self) -> object:
         """Load the new games of the calendar_rows table."""
-        return staged.load(self.store, *self._read("calendar_rows", "match_pages"))
+        return staged.load(self.store, *self._read(*STAGED_TABLES))
 
     def ingest(self, progress: str, every: str | None) -> None:
         """Load the files that arrive in the two page tables, as a stream."""
@@ -70,7 +69,7 @@ class Commands:
 
     def repair(self) -> object:
         """Append the reports that stored games lack."""
-        return maintenance.repair_reports(self.store, *self._read("calendar_rows", "match_pages"))
+        return maintenance.repair_reports(self.store, *self._read(*STAGED_TABLES))
 
     def compact(self, target: str) -> object:
         """Rewrite the store into a new folder, with one row per id."""
