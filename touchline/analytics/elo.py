@@ -71,7 +71,7 @@ def _replay_in_steps(pooled: DataFrame) -> DataFrame:
         due = games.where(F.col("step") == step)
         for side in ("home", "away"):
             known = totals.selectExpr(f"team_id AS {side}_id", f"change AS {side}_change")
-            due = look_up(due, known, [f"{side}_id"], "left").fillna(0.0, f"{side}_change")
+            due = look_up(due, known, [f"{side}_id"]).fillna(0.0, f"{side}_change")
         totals = written(
             totals.unionByName(solve_in_buckets(due, largest, ["pool", "share"], _replay, CHANGES))
             .groupBy("team_id")

@@ -96,7 +96,7 @@ def named_results(played: DataFrame, teams: DataFrame) -> DataFrame:
     rows = played.withColumns({**figures, "result": result()})
     for side, _ in SIDES:
         names = team_names(teams, f"{side}_id", f"{side}_team")
-        rows = look_up(rows.withColumn(f"{side}_id", F.col(f"{side}.team_id")), names, [f"{side}_id"], "left")
+        rows = look_up(rows.withColumn(f"{side}_id", F.col(f"{side}.team_id")), names, [f"{side}_id"])
     return rows.select(*schemas.GAMES.names, "home_id", "home_team", "away_id", "away_team", *figures, "result")
 
 

@@ -32,7 +32,7 @@ def final_tables(played: DataFrame, teams: DataFrame) -> DataFrame:
     )
     table = ranked(records, SEASON_KEY, MERITS).drop("goal_difference")
     figures = table.drop(*TEAM_SEASON_KEY).columns
-    named = look_up(table, results.team_names(teams), ["team_id"], "left")
+    named = look_up(table, results.team_names(teams), ["team_id"])
     return named.select(*TEAM_SEASON_KEY, "team_name", *figures)
 
 

@@ -56,7 +56,7 @@ def rank_reports(games: DataFrame, game_reports: DataFrame) -> DataFrame:
         last_per_key(surprises, ["id"], ["surprise", "stat", "value"])
         .join(broken, "id", "left")
         .fillna(0, "rules_broken")
-        .transform(look_up, seasons, ["game_id"], "left")
+        .transform(look_up, seasons, ["game_id"])
         .withColumn("score", F.col("surprise") + RULE_WEIGHT * F.col("rules_broken"))
     )
     ordered = numbered(scored.withColumn("soundness", -F.col("score")), [], ["soundness", "id"])

@@ -25,6 +25,8 @@ PROFILES_PER_TASK = 500_000
 NEIGHBOURS = 5
 TREES = 8
 LEAF_SIZE = 1024
+# A task takes a branch of 2^4 leaves, which saves a shuffle for each of these levels.
+LEVELS_IN_TASK = 4
 OTHER_KEY = [f"other_{name}" for name in TEAM_SEASON_KEY]
 PAIRS = (
     "competition_id bigint, season string, team_id string, "
@@ -80,25 +82,27 @@ def neighbours(profiles: DataFrame, count: int = NEIGHBOURS, leaf_size: int = LE
     """The ``count`` nearest profiles of other teams for each profile, found approximately, with true distances.
 
     Several random projection trees (Dasgupta and Freund, 2008) each halve the profiles until a leaf
-    has about ``leaf_size`` of them. A task searches one leaf and sends only each profile's best.
+    has about ``leaf_size`` of them. A task searches a few leaves and sends only each profile's best.
     """
-    depth = max(math.ceil(math.log2(max(profiles.count(), 1) / leaf_size)), 0)
+    levels = range(math.ceil(math.log2(max(profiles.count(), 1) / leaf_size)))
     points = profiles.select(*TEAM_SEASON_KEY, *FIGURES)
-    placed = points.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1 if depth else 0))))
-    placed = placed.withColumn("leaf", F.lit(0).cast("bigint"))
-    for level in range(depth):
+    placed = points.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1 if levels else 0))))
+    placed, branch_key = placed.withColumn("branch", F.lit(0).cast("bigint")), ["tree", "branch"]
+    for level in levels[:-LEVELS_IN_TASK]:
         projected = placed.withColumn("height", _height(level))
-        medians = projected.groupBy("tree", "leaf").agg(F.percentile_approx("height", 0.5, 1000).alias("median"))
-        half = F.col("leaf") * 2 + (F.col("height") > F.col("median")).cast("int")
-        placed = written(look_up(projected, medians, ["tree", "leaf"]).withColumn("leaf", half).select(*placed.columns))
+        medians = projected.groupBy(*branch_key).agg(F.percentile_approx("height", 0.5, 1000).alias("median"))
+        half = F.col("branch") * 2 + (F.col("height") > F.col("median")).cast("int")
+        placed = written(look_up(projected, medians, branch_key).withColumn("branch", half).select(*placed.columns))
+    heights = {f"height_{level}": _height(level) for level in levels[-LEVELS_IN_TASK:]}
     stand_ins = _stand_ins(points, count)
 
-    def search(leaf: pd.DataFrame) -> pd.DataFrame:
-        return _search_leaf(leaf, stand_ins, count)
+    def search(branch: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat(_search_leaf(leaf, stand_ins, count) for leaf in _leaves(branch))
 
     by_distance = Window.partitionBy(*TEAM_SEASON_KEY).orderBy("distance", *OTHER_KEY)
     return (
-        placed.groupBy("tree", "leaf")
+        placed.withColumns(heights)
+        .groupBy(*branch_key)
         .applyInPandas(search, PAIRS)
         .repartition(*TEAM_SEASON_KEY)
         .dropDuplicates([*TEAM_SEASON_KEY, *OTHER_KEY])
@@ -119,6 +123,15 @@ def _height(level: int) -> Column:
     return sum((F.col(name) * direction[at] for at, name in enumerate(FIGURES)), noise)
 
 
+def _leaves(branch: pd.DataFrame) -> list[pd.DataFrame]:
+    """Halve a branch by each of its heights in turn."""
+    parts = [branch]
+    for height in branch.filter(like="height_"):
+        ordered = (part.sort_values(height) for part in parts)
+        parts = [half for part in ordered for half in (part.iloc[: len(part) // 2], part.iloc[len(part) // 2 :])]
+    return [part for part in parts if len(part)]
+
+
 def _stand_ins(points: DataFrame, count: int) -> pd.DataFrame:
     """Twice ``count`` profiles, at most half of one team, so that a leaf that one team fills still has neighbours."""
     nth = F.row_number().over(Window.partitionBy("team_id").orderBy(*TEAM_SEASON_KEY))

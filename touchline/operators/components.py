@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
     components = passes.pop()
     for leaders in reversed(passes):
-        merged = look_up(leaders, components.toDF("component", "merged_into"), ["component"], "left")
+        merged = look_up(leaders, components.toDF("component", "merged_into"), ["component"])
         components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
     return components
 

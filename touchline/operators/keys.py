@@ -24,11 +24,12 @@ def _top_per_key(rows: DataFrame, key: Sequence[str], order: Iterable[Column]) -
     return rows.withColumn("_nth", nth).where("_nth = 1").drop("_nth")
 
 
-def look_up(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, of which very many may share a key, to ``entries``, of which few do. Null equals null.
 
     Spark splits a hot key across tasks only where both sides of a join come straight from a shuffle, and
     a side just aggregated by that key does not. Comparing null-safely gives each side a shuffle of its own.
+    A left join also keeps Spark from broadcasting ``rows``, which would leave a hot key to one task.
     """
     renamed = {name: f"_entry_{name}" for name in key}
     same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
@@ -48,7 +49,7 @@ def seen(rows: DataFrame, known: DataFrame, key: Sequence[str] = ("id",)) -> Dat
 def with_presence(rows: DataFrame, other: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether some row of ``other`` agrees with the row in all of ``other``'s columns."""
     present = other.distinct().withColumn(flag, F.lit(True))
-    return look_up(rows, present, other.columns, "left").withColumn(flag, F.isnotnull(flag))
+    return look_up(rows, present, other.columns).withColumn(flag, F.isnotnull(flag))
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -93,7 +93,7 @@ def sheets_of(games: DataFrame, pages: DataFrame) -> DataFrame:
 def pair_attempts(games: DataFrame, sheets: DataFrame) -> DataFrame:
     """Pair ``games``, one row per id, with their sheets. Adds that row as ``game``, and the pair's ``faults``."""
     fixtures = games.selectExpr("id AS game_id", "home_id", "away_id", "struct(*) AS game")
-    return look_up(sheets, fixtures, ["game_id"]).withColumn("faults", once(_game_faults()))
+    return look_up(sheets, fixtures, ["game_id"], "inner").withColumn("faults", once(_game_faults()))
 
 
 def read_attempts(games: DataFrame, pages: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def attempt_counts(attempts: DataFrame) -> DataFrame:
     is_first = F.col("page_id") == F.col("first_page_id")
     failed_before = F.isnull("first_page_id") | (F.col("page_id") < F.col("first_page_id"))
     return (
-        look_up(tried, first, ["game_id"], "left")
+        look_up(tried, first, ["game_id"])
         .groupBy("game_id")
         .agg(
             F.count("*").alias("captures"),

@@ -157,7 +157,7 @@ def stored_counts(grid: DataFrame, games: DataFrame) -> DataFrame:
         )
     )
     return (
-        look_up(grid.select("request_id", *capped).distinct(), counts, capped, "left")
+        look_up(grid.select("request_id", *capped).distinct(), counts, capped)
         .fillna(0, ["stored_games", "within_cap"])
         .select("request_id", *SEASON_KEY, "stored_games", "within_cap", "last_gameweek", "last_date")
     )

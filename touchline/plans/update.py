@@ -54,9 +54,10 @@ def update_all(
         _refuse_failures(preflight.outcomes(load_requests, checked, match_pages, store.games.read()))
     else:
         checked = schedules.check(narrow_to(schedules.captures(schedule_pages), caps, SEASON_KEY))
+    capped = look_up(checked, caps, SEASON_KEY, "inner")
     new_games, _ = concurrently(
         store.spark,
-        lambda: loading.new_on_schedules(store, look_up(checked, caps, SEASON_KEY), F.col("max_gameweek")),
+        lambda: loading.new_on_schedules(store, capped, F.col("max_gameweek")),
         lambda: store.quarantine("requests").append_new(requests.bad_items(load_requests)),
     )
     return loading.load_games(store, new_games, match_pages)

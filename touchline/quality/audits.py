@@ -25,7 +25,7 @@ def integrity_faults(games: DataFrame, teams: DataFrame, game_reports: DataFrame
     sides = game_reports.groupBy(F.col("game_id").alias("id")).agg(sides_fit.eqNullSafe(True).alias("sides_fit"))
     game_faults = _faults_by_id(
         "games",
-        look_up(versions(games), sides, ["id"], "left"),
+        look_up(versions(games), sides, ["id"]),
         no_reports=F.isnull("sides_fit"),
         bad_sides=~F.col("sides_fit"),
     )

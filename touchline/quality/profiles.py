@@ -21,7 +21,7 @@ SKETCH_BITS = 14
 def column_profile(games: DataFrame, game_reports: DataFrame) -> DataFrame:
     """Gaps, range, mean and spread of every numeric report column per season. Identical reports count once."""
     seasons = games.groupBy(F.col("id").alias("game_id")).agg(F.min("season").alias("season"))
-    dated = look_up(vectors.report_vectors(game_reports), seasons, ["game_id"], "left").fillna("unknown", "season")
+    dated = look_up(vectors.report_vectors(game_reports), seasons, ["game_id"]).fillna("unknown", "season")
     values = vectors.values(dated, "season")
     profile = values.groupBy("season", "column_no").agg(
         F.count("*").alias("reports"),

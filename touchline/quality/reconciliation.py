@@ -29,8 +29,9 @@ def score_mismatches(staged: DataFrame, game_reports: DataFrame) -> DataFrame:
     fault = F.when(F.isnull("score_for"), "unreadable").when(
         F.expr("goals != score_for OR goals_against != score_against"), "mismatch"
     )
+    results = game_reports.select("game_id", "team_id", "location", "goals", "goals_against")
     return (
-        look_up(game_reports.select("game_id", "team_id", "location", "goals", "goals_against"), scores, ["game_id"])
+        look_up(results, scores, ["game_id"], "inner")
         .withColumn("score_for", F.when(at_home, home).otherwise(away))
         .withColumn("score_against", F.when(at_home, away).otherwise(home))
         .withColumn("fault", fault)
