@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 from touchline.operators.keys import look_up
 from touchline.runtime import materialize, written
 
-PROPOSALS = "node string, leader string, rank bigint"
-
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with one node of its ``component``. ``links`` has two string columns."""
+    """Each linked ``node`` with one node of its ``component``. ``links`` has two columns of one type."""
     links = links.toDF("a", "b").where("a != b")
+    proposed = "node {0}, leader {0}, rank bigint".format(links.dtypes[0][1])
     passes = []
     while True:
-        proposals = materialize(_ranked(links, seed=len(passes)).mapInPandas(_propose_leaders, PROPOSALS))
+        proposals = materialize(_ranked(links, seed=len(passes)).mapInPandas(_propose_leaders, proposed))
         leaders = proposals.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("component"))
         passes.append(leaders)
         halves = proposals.join(leaders.toDF("node", "a"), "node")
@@ -37,6 +36,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Within a task: for each of the numbered nodes, the lowest that the links from ``a`` to ``b`` connect it with."""
+    leader = np.arange(nodes)
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return leader
+
+
 def _ranked(links: DataFrame, seed: int) -> DataFrame:
     distinct = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return distinct.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
@@ -48,9 +57,5 @@ def _propose_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = pd.concat(links[[end, f"rank_{end}"]].set_axis(["node", "rank"], axis=1) for end in "ab")
         nodes = ends.drop_duplicates().sort_values(["rank", "node"], ignore_index=True)
         a, b = pd.Index(nodes["node"]).get_indexer(ends["node"]).reshape(2, -1)
-        leader = np.arange(len(nodes))
-        while (leader[a] != leader[b]).any():
-            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
+        leader = lowest_connected(a, b, len(nodes))
         yield nodes.assign(leader=nodes["node"].to_numpy()[leader], rank=nodes["rank"].to_numpy()[leader])
