@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import bytes_of, portions
 from touchline.operators.keys import first_per_key
+from touchline.runtime import written
 
 # The arrays for a portion of texts take some fifty times its size. A longer text is a portion of its own.
 PORTION_BYTES = 1 << 20
@@ -59,6 +60,21 @@ def one_per_id(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     return rows.withColumn(name, nth).where(F.col(name) == 1).drop(name)
 
 
+def without_ids(rows: DataFrame, id_column: str, unwanted: DataFrame) -> DataFrame:
+    """The rows whose id is not in the first column of ``unwanted``. Null equals null.
+
+    The ids are written out first, so that Spark knows their size and broadcasts them only if they are few.
+    """
+    name = _unused_name()
+    ids = written(unwanted.select(unwanted[0].alias(name)).distinct())
+    return rows.join(ids, F.col(id_column).eqNullSafe(F.col(name)), "left_anti")
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
 def chance(*columns: str | Column) -> Column:
     """A number between 0 and 1 that looks random but is the same in every run and after every retry."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53

@@ -112,6 +112,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return corpus.with_fields(docs, corpus.per_text(model.identify, IDENTIFIED, text))
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float, text: str = "text") -> DataFrame:
+    """The rows, unchanged, that ``identify_languages`` gives at least ``min_score``, which must be above 0."""
+    return docs.where(corpus.per_text(lambda texts: model.identify(texts).field("score"), "double", text) >= min_score)
+
+
 def _features(words: Words, chosen: np.ndarray, lexicons: Lexicons) -> list[crf.Feature]:
     """The spelling, affixes and character n-grams of the ``chosen`` words, and the lexicons that list them."""
     starts, ends, hashes = words.starts[chosen], words.ends[chosen], words.hashes[chosen]

@@ -4,7 +4,7 @@ All work stays within a document's row, so a scan takes one pass and no shuffle,
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -44,13 +44,8 @@ def scan_licenses(
         known = F.array_compact(F.transform(normal, lambda sentence: _identifier(sentence, sentences)))
         return F.when(_has_any(lowered, keywords), known).otherwise(F.array())
 
-    sequence = _once(F.lower(corpus.readable(text)), identifiers)
-    return corpus.with_fields(docs, _once(sequence, lambda known: _verdict(known, rules)))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is mentioned."""
-    return F.transform(F.array(value), use)[0]
+    sequence = corpus.once(F.lower(corpus.readable(text)), identifiers)
+    return corpus.with_fields(docs, corpus.once(sequence, lambda known: _verdict(known, rules)))
 
 
 def _has_any(text: Column, keywords: Sequence[str]) -> Column:
@@ -77,7 +72,7 @@ def _verdict(known: Column, rules: Sequence[Rule]) -> Column:
             F.coalesce(strictest, F.when(F.size(known) > 0, "unknown"), F.lit("none")).alias("license_terms"),
         )
 
-    return _once(_matching_rules(known, rules), summary)
+    return corpus.once(_matching_rules(known, rules), summary)
 
 
 def _matching_rules(known: Column, rules: Sequence[Rule]) -> Column:

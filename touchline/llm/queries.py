@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, language, licenses, secrets, toxicity
+from touchline.llm import bpe, decontamination, jaccard, language, licenses, neighbours, repeats, secrets, toxicity
 from touchline.runtime import spread
 from touchline.sources.tables import table_path
 
@@ -36,6 +36,26 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it holds, copied or paraphrased."""
+    docs = read_documents(spark, sf_dir)
+    leaks = decontamination.find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    found = leaks.groupBy("doc_id").agg(
+        F.max("overlap").alias("overlap"),
+        F.array_sort(F.collect_set(F.struct("item_id", "start", "end"))).alias("items"),
+    )
+    return (
+        docs.select("doc_id")
+        .join(found, "doc_id", "left")
+        .selectExpr("doc_id", "items IS NOT NULL contaminated", "nvl(overlap, 0) overlap", "nvl(items, array()) items")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link the documents whose five-word shingles are 80% alike, giving each its class and its number of links."""
+    return jaccard.jaccard_join(read_documents(spark, sf_dir))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict every document's language, and count its switches of language. A quarter is held out of learning."""
     docs = read_documents(spark, sf_dir)
@@ -80,5 +100,22 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove from every document all strings of 100 bytes that also start earlier, and digest what is left."""
+    return repeats.remove_repeats(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, find the five others with the highest quantised inner product."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings").withColumn("vector", neighbours.quantised("embedding"))
+    return neighbours.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -134,7 +134,7 @@ def _term_sums(beliefs: Beliefs, batches: Iterator[pa.RecordBatch]) -> Iterator[
         pairs, counts = np.unique(terms.text << 32 | terms.term, return_counts=True)
         text, term = pairs >> 32, pairs & 0xFFFFFFFF
         prominence = np.minimum(counts * WORDS_PER_HIT / terms.words[text], 1)
-        toxic, total = (np.bincount(term, weights) for weights in (prominence * beliefs(batch, terms)[text], prominence))
+        toxic, total = np.bincount(term, prominence * beliefs(batch, terms)[text]), np.bincount(term, prominence)
         columns = [terms.different.to_numpy(), terms.is_stem, toxic.astype(np.float32), total.astype(np.float32)]
         yield pa.record_batch(columns, ["term", "is_stem", "toxic", "total"])
 
@@ -143,7 +143,8 @@ def _label_model(docs: DataFrame, labels: DataFrame, voters: Sequence[Voter]) ->
     """``MAX_VOTERS`` bounds the number of patterns that are fetched."""
     pattern = corpus.per_text(lambda texts: pa.array(vote_patterns(voters, Terms(texts))), "bigint", "text")
     votes = look_up(docs.select("id", pattern.alias("pattern")), labels, ["id"])
-    counts = votes.groupBy("pattern", "known").count().toArrow().sort_by([("pattern", "ascending"), ("known", "ascending")])
+    counts = votes.groupBy("pattern", "known").count().toArrow()
+    counts = counts.sort_by([(name, "ascending") for name in counts.column_names])
     return fit_label_model(*(column.to_numpy() for column in counts), np.array([voter.label for voter in voters]))
 
 
@@ -157,7 +158,8 @@ def _classifier(examples: DataFrame, beliefs: Beliefs, vocabulary: np.ndarray, l
             pairs, counts = np.unique(text << 32 | term, return_counts=True)
             text, bounds = pairs >> 32, np.searchsorted(pairs >> 32, np.arange(len(batch) + 1))
             listed = list_array(pairs & 0xFFFFFFFF, bounds), list_array(counts * _scale(terms.words[text]), bounds)
-            yield pa.record_batch([batch["draw"], beliefs(batch, terms), *listed], ["draw", "belief", "terms", "values"])
+            columns = [batch["draw"], beliefs(batch, terms), *listed]
+            yield pa.record_batch(columns, ["draw", "belief", "terms", "values"])
 
     drawn = examples.select(corpus.chance("text").alias("draw"), "text")
     rows = drawn.mapInArrow(vectors, "draw double, belief double, terms array<bigint>, values array<double>")

@@ -31,7 +31,7 @@ COURTESY = "apologies appreciate appreciated grateful kindly please regards sinc
 
 # Patterns of abuse, in RE2's syntax.
 PATTERNS = {
-    "personal_attack": r"(?i)\b(you(['’]re| are) (such an?|nothing but|a waste|a disgrace)|shut up|nobody likes you)\b",
+    "attack": r"(?i)\b(you(['’]re| are) (such an?|nothing but|a waste|a disgrace)|shut up|nobody likes you)\b",
     "threat": r"(?i)\b((kill|hang) yourself|i(['’]ll| will) (kill|hurt|destroy) you|go to hell|deserves? to die)\b",
     "masked_word": r"(?i)\b(f[*#@$]{1,3}c?k|sh[*#@$!1]t|b[*#@$!1]tch|a[*#@$]{2}hole)",
     "shouting": r"([A-Z]{3,}[!?]* +){3}[A-Z]{3,}!",
