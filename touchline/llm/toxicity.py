@@ -23,13 +23,15 @@ from touchline.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model, l
 from touchline.llm.voters import CLEAN, WORDS_PER_HIT, Lexicon, Terms, Voter, seed_voters, toxic_terms, vote_patterns
 from touchline.operators.keys import look_up
 
-# A term marks toxicity if it stands out in so many toxic documents, and if these are such a share of all in which
-# it does. Those that reach the second share make lexicons of their own.
+# A term marks toxicity if it stands out in so many toxic documents.
 LEAST_SUPPORT = 2.5
-LEAST_PRECISION, HIGH_PRECISION = 0.8, 0.95
-STEPS = 300
-# What a term's own weight costs, beyond the weight that all terms share.
+# The share that these must be of all in which it stands out: to be weighed by the classifier, and to enter a lexicon
+# of likely and of sure terms.
+WEIGHED, LIKELY, SURE = 0.6, 0.8, 0.95
+# The classifier's weights are drawn towards 0, and those of the seed lexicons' terms towards SEED_WEIGHT.
 RIDGE = 0.002
+SEED_WEIGHT = 25.0
+STEPS = 300
 
 Beliefs = Callable[[pa.RecordBatch, Terms], np.ndarray]
 
@@ -70,7 +72,7 @@ def fit_toxicity(
     The label model is fitted to all documents. Lexicons are mined from at most ``max_examples`` labelled ones, and the
     classifier is trained on as many with posterior labels; each takes its ``max_terms`` best supported terms.
     Null ids and labels count as no label, and of an id's several labels the highest counts. A null text is empty.
-    With no documents, every text scores low.
+    With no documents, only the seed lexicons count.
     """
     docs = docs.select(F.col(id_column).alias("id"), corpus.readable(text).alias("text"))
     if labels is None:
@@ -78,7 +80,8 @@ def fit_toxicity(
     labels = labels.select(F.col(id_column).alias("id"), F.col(label).cast("double").alias("known")).dropna()
     labels = labels.groupBy("id").agg(F.max("known").alias("known"))
 
-    voters = [*(seed_voters() if voters is None else voters), *_mined_lexicons(docs, labels, max_examples, max_terms)]
+    seeds = seed_voters() if voters is None else voters
+    voters = [*seeds, *_mined_lexicons(docs, labels, max_examples, max_terms)]
     voters.append(Lexicon("nothing_listed", toxic_terms(voters), CLEAN, by_absence=True))
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"There are {len(voters)} voters with the mined ones; at most {MAX_VOTERS} are possible.")
@@ -88,9 +91,11 @@ def fit_toxicity(
         return label_model.posterior(vote_patterns(voters, terms))
 
     examples = docs.where(corpus.chance("id") < max_examples / max(docs.count(), 1))
-    marking = _marking_terms(examples, beliefs, max_terms)["term"].to_numpy()
+    marking = _marking_terms(examples, beliefs, WEIGHED, max_terms)["term"].to_numpy()
     vocabulary = np.union1d(marking, toxic_terms(voters))
-    return ToxicityModel(voters, label_model, vocabulary, *_classifier(examples, beliefs, vocabulary, max_examples))
+    vectors = _example_vectors(examples, beliefs, vocabulary, max_examples)
+    weights, bias = _logistic_regression(vectors, SEED_WEIGHT * np.isin(vocabulary, toxic_terms(seeds)))
+    return ToxicityModel(voters, label_model, vocabulary, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -108,9 +113,9 @@ def _scale(words: np.ndarray) -> np.ndarray:
 
 def _mined_lexicons(docs: DataFrame, labels: DataFrame, max_examples: int, max_terms: int) -> list[Lexicon]:
     examples = docs.join(F.broadcast(corpus.sample(labels, max_examples, "id")), "id")
-    mined = _marking_terms(examples, lambda batch, _: batch["known"].to_numpy(), max_terms)
+    mined = _marking_terms(examples, lambda batch, _: batch["known"].to_numpy(), LIKELY, max_terms)
     term, is_stem, precision = (mined[name].to_numpy() for name in ("term", "is_stem", "precision"))
-    sure = precision >= HIGH_PRECISION
+    sure = precision >= SURE
     return [
         Lexicon(f"{grade}_{kind}", term[of_grade & of_kind])
         for grade, of_grade in (("sure", sure), ("likely", ~sure))
@@ -118,12 +123,12 @@ def _mined_lexicons(docs: DataFrame, labels: DataFrame, max_examples: int, max_t
     ]
 
 
-def _marking_terms(examples: DataFrame, beliefs: Beliefs, max_terms: int) -> pa.Table:
+def _marking_terms(examples: DataFrame, beliefs: Beliefs, precision: float, max_terms: int) -> pa.Table:
     """The best supported of the terms that stand out in toxic examples and hardly in others."""
     sums = examples.mapInArrow(partial(_term_sums, beliefs), "term bigint, is_stem boolean, toxic float, total float")
     totals = sums.groupBy("term", "is_stem").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     rated = totals.withColumns({"toxic": F.round("toxic", 3), "precision": F.expr("round(toxic / (total + 0.5), 4)")})
-    marking = rated.where((F.col("toxic") >= LEAST_SUPPORT) & (F.col("precision") >= LEAST_PRECISION))
+    marking = rated.where((F.col("toxic") >= LEAST_SUPPORT) & (F.col("precision") >= precision))
     return marking.orderBy(F.desc("toxic"), "term").limit(max_terms).toArrow()
 
 
@@ -148,8 +153,8 @@ def _label_model(docs: DataFrame, labels: DataFrame, voters: Sequence[Voter]) ->
     return fit_label_model(*(column.to_numpy() for column in counts), np.array([voter.label for voter in voters]))
 
 
-def _classifier(examples: DataFrame, beliefs: Beliefs, vocabulary: np.ndarray, limit: int) -> tuple[np.ndarray, float]:
-    """The weights and the bias. Only the examples' beliefs and their few terms in ``vocabulary`` are fetched."""
+def _example_vectors(examples: DataFrame, beliefs: Beliefs, vocabulary: np.ndarray, limit: int) -> pa.Table:
+    """For at most ``limit`` different texts: the ``belief``, and the few ``terms`` with their ``values``."""
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.in_portions(batches):
@@ -163,27 +168,24 @@ def _classifier(examples: DataFrame, beliefs: Beliefs, vocabulary: np.ndarray, l
 
     drawn = examples.select(corpus.chance("text").alias("draw"), "text")
     rows = drawn.mapInArrow(vectors, "draw double, belief double, terms array<bigint>, values array<double>")
-    table = rows.distinct().orderBy("draw").limit(limit).toArrow()
-    terms, values = table["terms"].combine_chunks(), table["values"].combine_chunks()
-    entries = (part.to_numpy() for part in (terms.value_parent_indices(), terms.flatten(), values.flatten()))
-    return _logistic_regression(*entries, table["belief"].to_numpy(), len(vocabulary))
+    return rows.distinct().orderBy("draw").limit(limit).toArrow()
 
 
-def _logistic_regression(
-    rows: np.ndarray, terms: np.ndarray, values: np.ndarray, targets: np.ndarray, width: int
-) -> tuple[np.ndarray, float]:
-    """Minimise the cross-entropy with soft ``targets`` by resilient propagation (Riedmiller and Braun, ICNN 1993).
+def _logistic_regression(vectors: pa.Table, prior: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights and bias of least cross-entropy with the beliefs, by resilient propagation (Riedmiller, 1993).
 
-    A term's weight is a shared part plus its own, so a term that is seldom seen gets the usual weight. The last
-    two parameters are the shared part and the bias, which starts from one imagined clean example.
+    One imagined clean example keeps the bias low where there are no others.
     """
-    point, steps, last = np.zeros(width + 2), np.full(width + 2, 0.1), np.zeros(width + 2)
+    listed, targets = vectors["terms"].combine_chunks(), vectors["belief"].to_numpy()
+    rows, terms = listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy()
+    values = vectors["values"].combine_chunks().flatten().to_numpy()
+    point, steps, last = np.append(prior, 0), np.full(len(prior) + 1, 0.1), 0
     for _ in range(STEPS):
-        own, (shared, bias) = point[:-2], point[-2:]
-        errors = logistic(np.bincount(rows, (own[terms] + shared) * values, len(targets)) + bias) - targets
-        by_term = np.bincount(terms, errors[rows] * values, width)
-        slope = np.append(by_term + RIDGE * own, [by_term.sum() + RIDGE * shared, errors.sum() + logistic(bias) - 0.01])
+        weights, bias = point[:-1], point[-1]
+        errors = logistic(np.bincount(rows, weights[terms] * values, len(targets)) + bias) - targets
+        by_term = np.bincount(terms, errors[rows] * values, len(prior)) + RIDGE * (weights - prior)
+        slope = np.append(by_term, errors.sum() + logistic(bias) - 0.01)
         steps *= np.select([slope * last > 0, slope * last < 0], [1.2, 0.5], 1)
         last = np.where(slope * last < 0, 0, slope)
         point -= np.sign(last) * np.minimum(steps, 2, out=steps)
-    return point[:-2] + point[-2], float(point[-1])
+    return point[:-1], float(point[-1])
