@@ -44,6 +44,7 @@ def spark(shared_dir) -> SparkSession:
             "spark.default.parallelism": "4",
             "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": shared_dir,
+            "spark.sql.warehouse.dir": f"{shared_dir}/warehouse",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }

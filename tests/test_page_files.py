@@ -7,6 +7,7 @@ import pytest
 from tests.support.builders import frame, pages
 from tests.support.compare import assert_rows, files_under
 from touchline.sources import page_files
+from touchline.sources.pages import PageTable
 
 BODIES = ["<p>a\r\nb\rc\n</p>\n", "﻿Åskby 𝒜 \x00", "", None, " ", "<p>" * 400_000]
 ODD_URL = 'https://stats.example/?q="a,b"\n\t\\'
@@ -15,7 +16,7 @@ ODD_URL = 'https://stats.example/?q="a,b"\n\t\\'
 def test_round_trip_adds_only_unseen_captures(spark, tmp_path):
     captures = pages(*((ODD_URL, body) for body in BODIES), first_id=-1)
     captures[0]["fetched_at"] += datetime.timedelta(microseconds=1)
-    table = page_files.page_table(spark, str(tmp_path / "table"))
+    table = PageTable(spark, str(tmp_path / "table"))
     for name, rows, unseen in (("some pages", captures[2:4], 2), ("all", captures, 4)):
         page_files.export_pages(frame(spark, "schedule_pages", rows), str(tmp_path / name))
         assert page_files.import_pages(str(tmp_path / name), table) == unseen
@@ -28,7 +29,7 @@ def test_round_trip_adds_only_unseen_captures(spark, tmp_path):
 def test_a_file_that_was_cut_short_is_an_error(spark, tmp_path):
     page_files.export_pages(frame(spark, "schedule_pages", pages((ODD_URL, "<p>whole</p>"))), str(tmp_path))
     (tmp_path / "html" / "1.html").write_text("<p>wh")
-    table = page_files.page_table(spark, str(tmp_path / "table"))
+    table = PageTable(spark, str(tmp_path / "table"))
     with pytest.raises(Exception, match="1.html is missing or differs in size"):
         page_files.import_pages(str(tmp_path), table)
     assert not files_under(table.path)

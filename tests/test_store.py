@@ -11,7 +11,7 @@ from tests.support.builders import arrow_table, frame, game, write_folder
 from tests.support.compare import files_under, tuples_of
 from touchline import schemas
 from touchline.operators.requests import Scope
-from touchline.sources import tables
+from touchline.sources import files, tables
 from touchline.sources.store import Store
 
 
@@ -56,11 +56,37 @@ def test_a_copy_leaves_its_origin_alone(spark, tmp_path):
 def test_what_a_killed_write_left_behind_is_never_published(spark, store):
     store.teams.append_new(teams(spark, a="A"))
     (written,) = (path for path in files_under(store.root) if path.suffix == ".parquet")
-    unfinished = written.parent.with_name("append=killed") / "_temporary" / "0" / "task_0"
+    unfinished = written.parent / "_temporary" / "0" / "task_0"
     unfinished.mkdir(parents=True)
     shutil.copy(written, unfinished)
+    store.teams.prepare(teams(spark, c="Written aside, but never appended"))
     store.teams.append_new(teams(spark, b="B"))
-    assert tuples_of(store.teams.read()) == [("a", "A"), ("b", "B")]
+    for table in (store.teams.read(), spark.read.parquet(store.teams.path)):
+        assert tuples_of(table) == [("a", "A"), ("b", "B")]
+
+
+def test_a_stop_while_a_file_becomes_a_folder_loses_nothing(spark, tmp_path, monkeypatch):
+    table = Store(spark, write_folder(tmp_path, teams=[{"id": "a", "name": "A"}])).teams
+    move = files.move
+
+    def stop_at_the_second_move(session, path: str, new_path: str) -> None:
+        if new_path == table.path:
+            raise InterruptedError
+        move(session, path, new_path)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(files, "move", stop_at_the_second_move)
+        table.append_new(teams(spark, b="B"))
+    assert table.append_new(teams(spark, a="Renamed", b="B")) == 1
+    assert tuples_of(spark.read.parquet(table.path)) == [("a", "A"), ("b", "B")]
+
+
+def test_a_table_that_others_partitioned_keeps_its_layout(spark, store):
+    frame(spark, "games", [game("a")]).write.partitionBy("competition_id", "season").parquet(store.games.path)
+    assert store.games.append_new(frame(spark, "games", [game("a"), game("b", competition_id=11, season="1 %/")])) == 1
+    for table in (store.games.read(), spark.read.parquet(store.games.path)):
+        assert tuples_of(table, "id", "competition_id", "season") == [("a", 9, "2023-2024"), ("b", 11, "1 %/")]
+    assert tuples_of(store.games.in_scope(Scope([9], ["2023-2024"])), "id") == [("a",)]
 
 
 def test_games_come_back_as_the_same_text_beside_those_of_other_loaders(spark, tmp_path):
@@ -76,7 +102,7 @@ def test_games_come_back_as_the_same_text_beside_those_of_other_loaders(spark, t
 def test_one_season_is_read_without_opening_other_years(spark, store):
     stored = [game("a"), game("b", competition_id=11), game("c", season="2023"), game("d", season="2019-2020")]
     store.games.append_new(frame(spark, "games", stored))
-    other_year = [path for path in files_under(store.root) if path.parent.name == "start_year=2019"]
+    other_year = [path for path in files_under(store.root) if path.name.startswith("from2019-")]
     assert other_year
     for path in other_year:
         path.write_text("Corrupted on purpose, so that reading it would fail.")

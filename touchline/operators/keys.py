@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,10 +56,31 @@ def with_presence(rows: DataFrame, other: DataFrame, flag: str) -> DataFrame:
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop nearly all ``rows`` whose key is not ``wanted`` where they are scanned, ahead of an exact join.
 
-    Each wanted key sets one bit of a filter. The filter has at most ``settings.key_filter_words`` rows
-    however many keys there are, so it can always be broadcast; a fuller one only lets more rows pass.
+    Each wanted key sets three bits in one word of a filter. The filter has at most ``settings.key_filter_words``
+    rows however many keys there are, so it can always be broadcast; a fuller one only lets more rows pass.
     """
     hashed = f"xxhash64({', '.join(key)})"
-    word, bit = f"pmod({hashed} >> 6, {settings.key_filter_words(rows.sparkSession)})", f"int({hashed} & 63)"
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(1L << {bit}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), "left_semi")
+    word = f"pmod({hashed} >> 18, {settings.key_filter_words(rows.sparkSession)})"
+    bits = " | ".join(f"shiftleft(1L, int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
+def from_files_with(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``narrow_to`` for wide rows that come straight from files: those without a wanted key are not opened again.
+
+    A scan of the key alone finds the files. Spark has listed their names already, so fetching some adds no more.
+    """
+    if len(rows.inputFiles()) > 1 and (file := _source_file(rows)) is not None:
+        located = narrow_to(rows.select(*key, file.alias("_file")), wanted, key)
+        holding = seen(located, wanted, key).select("_file").distinct().toArrow()["_file"]
+        numbers = "".join(f", {number}L" for number in holding.to_pylist())
+        rows = rows.where(f"xxhash64(_metadata.file_path) IN (NULL{numbers})")
+    return narrow_to(rows, wanted, key)
+
+
+def _source_file(rows: DataFrame) -> Column | None:
+    try:
+        return F.xxhash64(rows.metadataColumn("_metadata")["file_path"])
+    except AnalysisException:
+        return None

@@ -127,6 +127,12 @@ GAME_REPORTS = struct(
     possession=DECIMAL,
     **{column: stat.type for column, stat in STATS.items()},
 )
+PLAYER_KEY = ["game_id", "team_id", "player_id"]
+PLAYER_REPORTS = struct(
+    **dict.fromkeys([*PLAYER_KEY, "player_name"], TEXT),
+    page_id=INTEGER,
+    **{stat.column: stat.type for section in FOOTER_STATS.values() for stat in section},
+)
 
 TABLES = {
     "load_requests": LOAD_REQUESTS,

@@ -1,5 +1,9 @@
 """The few file system calls that Spark's readers and writers lack, for any Hadoop file system."""
 
+import re
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at ``path``."""
+    system, location = _open(spark, path)
+    return system.isFile(location)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths within ``folder`` that fit a glob."""
+    system, location = _open(spark, re.sub(r"([][*?{}\\])", r"\\\1", folder) + f"/{pattern}")
+    for status in system.globStatus(location) or []:
+        yield "/".join(status.getPath().toString().split("/")[-pattern.count("/") - 1 :])
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, with the scheme that Spark would use for it."""
     system, location = _open(spark, path)
@@ -22,8 +39,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders in ``parent`` that hold a file called ``marker``, in order."""
-    system, location = _open(spark, f"{parent}/*/{marker}")
-    return sorted(found.getPath().getParent().getName() for found in system.globStatus(location) or [])
+    return sorted(path.partition("/")[0] for path in matching(spark, parent, f"*/{marker}"))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -39,7 +55,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a folder another path, which must not exist yet, on the same file system."""
+    """Give a file or folder another path, which must not exist yet, on the same file system."""
     system, location = _open(spark, path)
     if not system.rename(location, _open(spark, new_path)[1]):
         raise OSError(f"Could not move {path} to {new_path}")
+
+
+class Staging:
+    """A new hidden folder in ``parent``, for files that are moved elsewhere once they are complete."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self.path = spark, f"{parent}/_staging-{uuid.uuid4().hex}"
+
+    def discard(self) -> None:
+        """Remove the folder with whatever is left in it."""
+        system, location = _open(self._spark, self.path)
+        system.delete(location, True)

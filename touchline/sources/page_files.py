@@ -11,20 +11,17 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline import schemas
-from touchline.runtime import materialize_counted, spread
+from touchline.runtime import materialize, spread
 from touchline.schemas import INTEGER, TEXT, TIME, struct
 from touchline.sources import files
-from touchline.sources.tables import AppendOnlyTable
+from touchline.sources.pages import PageTable
 
 MANIFEST = struct(page_id=INTEGER, url=TEXT, fetched_at=TIME, file_name=TEXT, n_bytes=INTEGER)
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
-
-
-def page_table(spark: SparkSession, path: str) -> AppendOnlyTable:
-    """The page table at ``path``, which holds each capture once."""
-    return AppendOnlyTable(spark, path, schemas.PAGES, key=("page_id",))
+FILES_AT_ONCE = 64
 
 
 def export_pages(pages: DataFrame, folder: str) -> None:
@@ -60,25 +57,34 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_pages(manifest: DataFrame, folder: str) -> DataFrame:
-    """The listed captures, each with its whole file as ``html``.
+    """The listed captures, each with its whole file as ``html``. Tasks open their own rows' files and no others.
 
-    Spark skips empty files, so the listed size is what tells an empty file from a lost one. A file
-    that is lost or has another size is an error.
+    A file that is lost or has another size than is listed is an error.
     """
-    bodies = manifest.sparkSession.read.format("binaryFile").load(f"{folder}/html")
-    named = bodies.select(F.col("_metadata.file_name").alias("file_name"), "content")
-    content = F.coalesce("content", F.lit(b""))
-    intact = F.length(content) == F.coalesce("n_bytes", F.length("content"))
-    complaint = F.format_string("%s is missing or differs in size from the manifest", "file_name")
-    html = F.when(intact, content.cast("string")).otherwise(F.raise_error(complaint))
-    with_file = manifest.where("file_name IS NOT NULL").join(named, "file_name", "left").withColumn("html", html)
-    pages = with_file.unionByName(manifest.where("file_name IS NULL"), allowMissingColumns=True)
-    return pages.select(*schemas.PAGES.names)
-
-
-def import_pages(folder: str, table: AppendOnlyTable) -> int:
-    """Append the folder's captures that ``table`` lacks, and return their number."""
-    wanted, count = materialize_counted(table.unseen(read_manifest(table.spark, folder)).dropDuplicates(["page_id"]))
-    if count:
-        table.append_bulk(read_pages(wanted, folder))
-    return count
+    source = files.qualified(manifest.sparkSession, f"{folder}/html")
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = FileSystem.from_uri(source)
+
+        def read(name: str, size: int | None) -> bytes:
+            if (found := system.get_file_info(f"{path}/{name}")).size is None or size not in (None, found.size):
+                raise OSError(f"{name} is missing or differs in size from the manifest")
+            with system.open_input_file(found.path) as file:
+                return file.read()
+
+        for batch in batches:
+            for listed in (batch[at : at + FILES_AT_ONCE] for at in range(0, len(batch), FILES_AT_ONCE)):
+                bodies = [row["file_name"] and read(row["file_name"], row["n_bytes"]) for row in listed.to_pylist()]
+                yield listed.append_column("html", pa.array(bodies, pa.binary()))
+
+    loaded = manifest.select(*MANIFEST.names).mapInArrow(read_files, T.StructType([*MANIFEST]).add("html", "binary"))
+    return loaded.withColumn("html", F.col("html").cast("string")).select(*schemas.PAGES.names)
+
+
+def import_pages(folder: str, table: PageTable) -> int:
+    """Append the folder's captures that ``table`` lacks, and return their number. Only the manifest is shuffled."""
+    wanted = materialize(table.unseen(read_manifest(table.spark, folder)).dropDuplicates(["page_id"]))
+    count, size = wanted.agg(F.count("*"), F.sum("n_bytes")).first()
+    if not count:
+        return 0
+    return table.prepare_unseen(read_pages(table.clustered(wanted, size or 0), folder))()

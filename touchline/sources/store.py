@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,21 +12,27 @@ from touchline.functions.values import unless_blank
 from touchline.operators.requests import Scope
 from touchline.runtime import scratch_folder
 from touchline.schemas import INTEGER, SEASON_KEY, TEXT, struct
-from touchline.sources.tables import AppendOnlyTable, VersionedTable, table_path
+from touchline.sources.tables import AppendOnlyTable, CatalogTable, VersionedTable, table_path
 
 QUARANTINE_TABLES = {
     "requests": struct(request_id=INTEGER, argument=TEXT, item_no=INTEGER, item=TEXT),
     "schedule_pages": struct(page_id=INTEGER, url=TEXT, fault=TEXT),
     "schedule_rows": struct(page_id=INTEGER, pos=INTEGER, column_name=TEXT, fault=TEXT),
     "match_pages": struct(page_id=INTEGER, game_id=TEXT, element=TEXT, fault=TEXT),
+    "match_cells": struct(
+        page_id=INTEGER, game_id=TEXT, element=TEXT, column_name=TEXT, cell_no=INTEGER, fault=TEXT, cell_text=TEXT
+    ),
     "calendar_rows": struct(row_id=INTEGER, run_id=INTEGER, column_name=TEXT, fault=TEXT),
     "new_teams": struct(id=TEXT, name=TEXT, fault=TEXT),
     "waiting_games": struct(id=TEXT, reason=TEXT),
     "conflicting_teams": schemas.TEAMS,
     "conflicting_games": schemas.GAMES,
     "conflicting_game_reports": schemas.GAME_REPORTS,
+    "struck_games": T.StructType([*schemas.GAMES, *struct(note=TEXT)]),
+    "struck_game_reports": T.StructType([*schemas.GAME_REPORTS, *struct(note=TEXT)]),
 }
-REASON_COLUMNS = ("fault", "reason", "argument")
+REASON_COLUMNS = ("fault", "reason", "argument", "note")
+CATALOG = "catalog:"
 
 
 def _start_year(season: Column) -> Column:
@@ -35,34 +41,56 @@ def _start_year(season: Column) -> Column:
 
 
 class GamesTable(AppendOnlyTable):
-    """Games, partitioned by the year that their season starts in and sorted by competition within it.
+    """Games, in files that are named after the year that their season starts in and are sorted by competition.
 
     A folder per competition and season would hold a few hundred rows, and there would be millions.
     """
 
     def in_scope(self, scope: Scope) -> DataFrame:
         """The games of some competitions and seasons. Other years' files and other row groups are skipped."""
-        games = self.read()
-        if scope.seasons is not None and games.inputFiles():
-            year = F.regexp_extract("_metadata.file_path", "/start_year=([0-9]+)/", 1)
-            games = games.where(year.isin("", *(_start_year(F.lit(season)) for season in scope.seasons)))
-        return games.where(scope.covers())
+        if scope.seasons is None:
+            return self.read().where(scope.covers())
+        year = F.regexp_extract("_metadata.file_name", r"\Afrom([0-9]{4})-", 1)
+        in_years = year.isin("", *(_start_year(F.lit(season)) for season in scope.seasons))
+        return self._read_all(self.origin, self._location(), in_files=in_years).where(scope.covers())
 
     def _in_files(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", "season")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        dated = rows.withColumn("start_year", _start_year(F.col("season")))
-        return dated.sortWithinPartitions("start_year", *SEASON_KEY).write.partitionBy("start_year")
+    def _file_prefix(self) -> Column:
+        return F.concat(F.lit("from"), _start_year(F.col("season")))
+
+    def _row_order(self) -> list[str]:
+        return SEASON_KEY
+
+
+class CatalogGames(CatalogTable):
+    """``GamesTable`` for a table in the catalog."""
+
+    def in_scope(self, scope: Scope) -> DataFrame:
+        """The games of some competitions and seasons. The table's own layout decides what can be skipped."""
+        return self.read().where(scope.covers())
 
 
 @dataclass(frozen=True)
 class Store:
-    """The tables under ``root``; none has to exist yet. ``origin`` makes it a copy of another store."""
+    """The tables under ``root``; none has to exist yet. ``origin`` makes it a copy of another store.
+
+    With a ``database``, the three main tables are those of the same names in the session's catalog.
+    """
 
     spark: SparkSession
     root: str
     origin: str | None = None
+    database: str | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, address: str) -> "Store":
+        """The store in a folder, or with ``catalog:NAME`` in a database, in whose folder the quarantine then lies."""
+        if not address.startswith(CATALOG):
+            return cls(spark, address)
+        database = address.removeprefix(CATALOG)
+        return cls(spark, f"{spark.catalog.getDatabase(database).locationUri}/touchline-files", database=database)
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Store":
@@ -83,8 +111,13 @@ class Store:
         return self._table("game_reports", AppendOnlyTable)
 
     @property
-    def games(self) -> GamesTable:
-        return self._table("games", GamesTable)
+    def games(self) -> GamesTable | CatalogGames:
+        return self._table("games", GamesTable, CatalogGames)
+
+    @property
+    def player_reports(self) -> AppendOnlyTable:
+        path = table_path(self.root, "player_reports")
+        return AppendOnlyTable(self.spark, path, schemas.PLAYER_REPORTS, key=schemas.PLAYER_KEY)
 
     def tables(self) -> dict[str, AppendOnlyTable]:
         """The three tables by name, in the order that loads append to them."""
@@ -110,6 +143,8 @@ class Store:
         """A derived table beside the store. Loads never read it."""
         return VersionedTable(self.spark, f"{self.root}/views/{name}", schema)
 
-    def _table(self, name: str, kind: type[AppendOnlyTable]):
+    def _table(self, name: str, kind: type[AppendOnlyTable], in_catalog: type[CatalogTable] = CatalogTable):
+        if self.database:
+            return in_catalog(self.spark, f"{self.database}.{name}", schemas.TABLES[name], may_repeat_keys=True)
         origin = self.origin and table_path(self.origin, name)
         return kind(self.spark, table_path(self.root, name), schemas.TABLES[name], origin=origin, may_repeat_keys=True)

@@ -1,16 +1,16 @@
 """Parquet tables: read-only inputs, append-only tables and tables that change a version at a time.
 
-A table is all Parquet files at or below its path, each with all columns. Nothing here overwrites or
-deletes, and each table expects one writer at a time.
+A table is a Parquet file, or all those at or below a folder. Nothing here overwrites or deletes stored
+rows, and each table expects one writer at a time.
 """
 
+import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of ``schemas.TABLES`` with its declared schema."""
-    return _read(spark, schemas.TABLES[name], table_path(folder, name))
+    return _read_as_laid_out(spark, schemas.TABLES[name], table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -44,10 +44,26 @@ def _read(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
+def _read_as_laid_out(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """``_read`` for a table that others may have partitioned by some of its columns."""
+    if set(_partition_columns(spark, path)) & set(schema.names):
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return _read(spark, schema, path)
+
+
+def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names in a table's nested ``name=value`` folders."""
+    folder = next(files.matching(spark, path, "[!_.]*=*"), None)
+    return [folder.partition("=")[0], *_partition_columns(spark, f"{path}/{folder}")] if folder else []
+
+
 @dataclass(frozen=True)
 class AppendOnlyTable:
     """A table that only takes rows with an unseen ``key``, so that any append can be repeated.
 
+    An append is written to a hidden folder, and its files are then moved into the layout that the table
+    has, so any Parquet reader sees all old and new rows. A table that is one file becomes a folder.
+
     With an ``origin`` it is a copy of that table. Stored rows never change, so the copy shares the
     origin's files and keeps its own appends under ``path``. ``may_repeat_keys`` is for tables that other
     loaders have written to.
@@ -60,17 +76,19 @@ class AppendOnlyTable:
     origin: str | None = None
     may_repeat_keys: bool = False
 
+    WRITE_OPTIONS = {}
+
     def read(self) -> DataFrame:
         """All rows stored at this moment. A missing table is empty; an unreadable one is an error."""
-        return _read(self.spark, self.schema, *self._existing(self.origin, self.path))
+        return self._read_all(self.origin, self._location())
 
     def inherited(self) -> DataFrame:
         """The rows that came with the copy."""
-        return _read(self.spark, self.schema, *self._existing(self.origin))
+        return self._read_all(self.origin)
 
     def appended(self) -> DataFrame:
         """The rows appended since the table was created or copied."""
-        return _read(self.spark, self.schema, *self._existing(self.path))
+        return self._read_all(self._location())
 
     def around(self, keys: DataFrame) -> DataFrame:
         """At least the stored rows that agree with a row of ``keys``; of a large table, few others."""
@@ -79,9 +97,9 @@ class AppendOnlyTable:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is not stored. A few rows never make a large table shuffle."""
-        if not self._existing(self.origin, self.path):
-            return rows
         stored = self.read()
+        if not estimated_bytes(stored):
+            return rows
         if _is_large(stored):
             rows = materialize(rows)
             stored = narrow_to(stored, rows, self.key)
@@ -89,37 +107,93 @@ class AppendOnlyTable:
         return look_up(rows, keys.distinct() if self.may_repeat_keys else keys, self.key, "left_anti")
 
     def prepare(self, rows: DataFrame) -> Callable[[], int]:
-        """Work out which ``rows`` are unseen. Returns the step that appends them and tells their number."""
-        fresh, count = materialize_counted(self._in_files(self.unseen(rows.select(*self.schema.names))))
+        """Write the unseen ``rows`` aside. Returns the step that appends them and tells their number."""
+        return self.prepare_unseen(self.unseen(rows.select(*self.schema.names)))
+
+    def prepare_unseen(self, rows: DataFrame) -> Callable[[], int]:
+        """``prepare`` for rows that the caller has just found to be unseen."""
+        staging, counted = files.Staging(self.spark, posixpath.dirname(self.path) or "."), Observation()
+        layout = _partition_columns(self.spark, self.path)
+        added = {name: F.lit(uuid.uuid4().hex) for name in layout if name not in self.schema.names}
+        fresh = self._in_files(rows.select(*self.schema.names)).withColumns(added | {"prefix": self._file_prefix()})
+        fresh = fresh.observe(counted, F.count("*").alias("rows"))
+        writer = fresh.sortWithinPartitions(*layout, "prefix", *self._row_order()).write.options(**self.WRITE_OPTIONS)
+        writer.partitionBy(*layout, "prefix").parquet(staging.path)
 
         def append() -> int:
-            if count:
-                self._write(fresh)
-            return count
+            self._move_in(staging, [*files.matching(self.spark, staging.path, "*/" * len(layout) + "prefix=*/part-*")])
+            staging.discard()
+            return counted.get["rows"]
 
         return append
 
     def append_new(self, rows: DataFrame) -> int:
-        """Append the unseen ``rows`` and return their number. If it is 0, nothing is written."""
+        """Append the unseen ``rows`` and return their number. If it is 0, the table is not touched."""
         return self.prepare(rows)()
 
-    def append_bulk(self, rows: DataFrame) -> None:
-        """Append the unseen ``rows`` in a single pass, without staging or counting them first."""
-        self._write(self.unseen(rows.select(*self.schema.names)))
-
-    def _write(self, rows: DataFrame) -> None:
-        # In a folder shared with earlier writes, Spark would also publish what a killed one left behind.
-        self._writer(rows).parquet(f"{self.path}/append={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}")
-
-    def _existing(self, *paths: str | None) -> list[str]:
-        return [path for path in paths if path and files.exists(self.spark, path)]
+    def _move_in(self, staging: files.Staging, parts: list[str]) -> None:
+        """Each file goes to its partition of the table, with its prefix before its name."""
+        if parts:
+            self._become_folder()
+        for part in parts:
+            *partition, prefix, name = part.split("/")
+            folder = "/".join([self.path, *partition])
+            files.make_folder(self.spark, folder)
+            files.move(self.spark, f"{staging.path}/{part}", f"{folder}/{prefix.partition('=')[2]}-{name}")
+
+    def _become_folder(self) -> None:
+        """Move a single file into a folder that then takes its path. After a stop in between, this goes on."""
+        if files.is_file(self.spark, self.path):
+            files.make_folder(self.spark, self._interim)
+            files.move(self.spark, self.path, f"{self._interim}/part-first.parquet")
+        if self._location() == self._interim:
+            files.move(self.spark, self._interim, self.path)
+
+    @property
+    def _interim(self) -> str:
+        return f"{self.path}.becoming-folder"
+
+    def _location(self) -> str | None:
+        return next((path for path in (self.path, self._interim) if files.exists(self.spark, path)), None)
+
+    def _read_all(self, *paths: str | None, in_files: Column | str = "true") -> DataFrame:
+        existing = (path for path in paths if path and files.exists(self.spark, path))
+        parts = [_read_as_laid_out(self.spark, self.schema, path).where(in_files) for path in existing]
+        return reduce(DataFrame.unionByName, parts) if parts else _read(self.spark, self.schema)
 
     def _in_files(self, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` into files of a good size, however many tasks they came from."""
         return rows.hint("rebalance")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
+    def _file_prefix(self) -> Column:
+        """How the name of a row's file begins, which lets readers pass over files."""
+        return F.lit("rows")
+
+    def _row_order(self) -> list[str]:
+        """What rows are sorted by within a file, which lets readers pass over row groups."""
+        return []
+
+
+class CatalogTable(AppendOnlyTable):
+    """An append-only table whose ``path`` is a name in the session's catalog, which decides on its layout."""
+
+    def read(self) -> DataFrame:
+        if not self.spark.catalog.tableExists(self.path):
+            return _read(self.spark, self.schema)
+        self.spark.catalog.refreshTable(self.path)
+        return self.spark.table(self.path).select(*self.schema.names)
+
+    def prepare_unseen(self, rows: DataFrame) -> Callable[[], int]:
+        fresh, count = materialize_counted(self._in_files(rows.select(*self.schema.names)))
+
+        def append() -> int:
+            if count and self.spark.catalog.tableExists(self.path):
+                fresh.select(*self.spark.table(self.path).columns).write.insertInto(self.path)
+            elif count:
+                fresh.write.saveAsTable(self.path)
+            return count
+
+        return append
 
 
 def _is_large(table: DataFrame) -> bool:
