@@ -203,6 +203,43 @@ class Match:
         missing = {name: "missing" for name, part in parts.items() if part is None}
         return missing | {name: "bad_value" for name, part in parts.items() if part and None in part.values()}
 
+    def bad_cells(self) -> list[dict]:
+        cells = [("scorebox", "goals", nth, text, integer(text)) for nth, text in enumerate(self.scores[:2])]
+        cells = cells if len(cells) == 2 else []
+        if self.possession_text is not None:
+            cells.append(("possession", "possession", 0, self.possession_text, self.shares[0]))
+        for name, table in self.tables.items():
+            section, footer = re.fullmatch("stats_[0-9a-f]+_(.+)", name), self.footer(name)
+            for stat in FOOTER_STATS.get(section[1], ()) if section and footer is not None else ():
+                cells.append((name, stat.column, 0, footer.get(stat.cell), number(footer.get(stat.cell), stat)))
+            for stat in KEEPER_STATS if re.fullmatch("keeper_stats_[0-9a-f]+", name) else ():
+                texts = [cell.text for cell in table.find_all("td") if cell.stat == stat.cell]
+                cells += [(name, stat.column, nth, text, number(text or "0", stat)) for nth, text in enumerate(texts)]
+        return [
+            {**self.key, "element": element, "column_name": column, "cell_no": nth}
+            | {"fault": {None: "absent", "": "blank"}.get(text, "malformed"), "cell_text": text or None}
+            for element, column, nth, text, read in cells
+            if read is None
+        ]
+
+    def players(self, team_id: str) -> list[dict] | None:
+        """The team's player reports, or None if one of its six tables or footers is missing."""
+        if any(self.footer(f"stats_{team_id}_{section}") is None for section in FOOTER_STATS):
+            return None
+        players, names = defaultdict(lambda: dict.fromkeys(schemas.PLAYER_REPORTS.names)), defaultdict(list)
+        for section, stats in FOOTER_STATS.items():
+            rows = [row for row in self.tables[f"stats_{team_id}_{section}"].rows() if row.cells()]
+            for player_id, (row, *_) in grouped(rows, lambda row: id_in(row.cells()[0].find("a"), "players")).items():
+                texts = {cell.stat: cell.text or "0" for cell in reversed(row.cells()) if cell.tag == "td"}
+                if player_id:
+                    players[player_id] |= {stat.column: number(texts.get(stat.cell), stat) for stat in stats}
+                    names[player_id].append(row.cells()[0].find("a").text)
+        return [
+            {**row, **self.key, "team_id": team_id, "player_id": player_id}
+            | {"player_name": min(filter(None, names[player_id]), default=None)}
+            for player_id, row in players.items()
+        ]
+
     def reports(self, game: dict) -> list[dict]:
         rows = []
         for side, location in enumerate(("home", "away")):

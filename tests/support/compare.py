@@ -69,3 +69,16 @@ def final_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def rows_joined(frame: DataFrame) -> list[int]:
+    """Run the frame, and return the number of rows that each of its joins gave."""
+    frame.collect()
+    counts, nodes = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif "Join" in node.nodeName():
+            counts.append(node.metrics().apply("numOutputRows").value())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return counts

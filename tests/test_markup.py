@@ -3,6 +3,9 @@
 All markup here is made up for the tests, and what is broken is broken on purpose.
 """
 
+import random
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -10,8 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import dom
-from tests.support.builders import page_frame
-from tests.support.compare import rows_of
+from tests.support.builders import fixture, match, page_frame, player, schedule
+from tests.support.compare import rows_of, tuples_of
+from touchline.operators import cells, grids, matches, players, reports, schedules
 from touchline.sources import html
 from touchline.sources.markup import Elements
 
@@ -129,8 +133,66 @@ def test_table_layouts(spark):
         "": [],
     }
     pages = page_frame(spark, *(("", f"<table>{layout}") for layout in layouts), ("", "<p>No table"))
-    rows = rows_of(html.table_rows(pages).orderBy("page_id").select("body.texts"))
-    assert [row["texts"] for row in rows] == [*layouts.values(), None]
+    rows = rows_of(html.table_rows(pages).orderBy("page_id").select("body"))
+    assert [row["body"] and [*map(by_column, row["body"])] for row in rows] == [*layouts.values(), None]
+
+
+def by_column(row: dict) -> list[str | None]:
+    widths = np.diff(row["ends"] or range(1, len(row["texts"]) + 1), prepend=0)
+    return [text for text, width in zip(row["texts"], widths) for _ in range(width)]
+
+
+def test_random_spans_fill_what_a_painted_grid_does(spark):
+    chooser = random.Random(1)
+
+    def row() -> str:
+        spans = [(chooser.choice((1, 1, 2, 5)), chooser.choice((1, 1, 2, 4))) for _ in range(chooser.randrange(4))]
+        return f"<tr>{''.join(f'<td colspan={a} rowspan={b}>{chooser.random()}</td>' for a, b in spans)}</tr>"
+
+    tables = [f"<table>{''.join(row() for _ in range(6))}</table>" for _ in range(200)]
+    found = grids.positions(html.table_rows(page_frame(spark, *(("", table) for table in tables))))
+    assert tuples_of(found, "page_id", "row_no", "col_no", "cell_text") == sorted(
+        (page_id, row_no, *cell)
+        for page_id, table in enumerate(tables, 1)
+        for row_no, texts in enumerate(dom.grid(dom.parse(table).find("table").rows()))
+        for cell in texts.items()
+    )
+
+
+def wide_table(span: int | str) -> tuple[str, str]:
+    body = f"<tr><td colspan={span} rowspan={span}>a<td>b<tr><td>c"
+    return "", f"<table><thead><tr><th colspan={span}>A<th>B<tbody>{body}"
+
+
+def test_a_wide_cell_fills_all_its_positions(spark, monkeypatch):
+    monkeypatch.setattr(grids, "COLUMNS_AT_ONCE", 500)
+    first_row = grids.positions(html.table_rows(page_frame(spark, wide_table(1200)))).where("row_no = 0")
+    expected = [*((column, "A", "a") for column in range(1200)), (1200, "B", "b")]
+    assert tuples_of(first_row, "col_no", "header", "cell_text") == expected
+
+
+def test_a_huge_span_costs_no_memory(spark):
+    pages = page_frame(spark, wide_table(10**17), wide_table("9" * 5000))
+    found = grids.rows_by_header(html.table_rows(pages), {"a": "A", "b": "B", "c": "C"})
+    assert tuples_of(found.where("page_id = 1")) == [(1, 0, "a", "b", None), (1, 1, "a", "c", None)]
+    assert tuples_of(found.where("page_id = 2"), "a") == [("a",), ("a",)]
+
+
+def test_no_cut_or_garbled_page_ends_a_job(spark):
+    chooser = random.Random(2)
+    debris = ["<", ">", '"', "'", "<!--", "</", "<table>", "</table>", "<tr>", "<td rowspan=99 colspan=9999999999>"]
+    debris += ["&#", "&#x110000;", "&#xD800;", f"&#{'7' * 5000}", f" id=&#{'0' * 5000}1;", "<script>", "<é", "𝒜", "\0"]
+
+    def garbled(url: str, page: str) -> tuple[str, str]:
+        for _ in range(chooser.randrange(6)):
+            at = chooser.randrange(len(page))
+            page = page[:at] + chooser.choice(debris) + page[at + chooser.choice((0, 1, 40, 10**6)) :]
+        return url, page
+
+    captured = matches.captures(page_frame(spark, *(garbled(*match(players=player("f1", "A"))) for _ in range(600))))
+    listed = schedules.captures(page_frame(spark, *(garbled(*schedule(fixture(), fixture())) for _ in range(600))))
+    assert len(rows_of(reports.read_sheets(captured))) == len(rows_of(schedules.check(listed))) == 600
+    assert rows_of(cells.bad_cells(captured)) and rows_of(players.player_reports(captured))
 
 
 def test_pages_beyond_the_size_of_a_chunk_are_read_whole(spark, monkeypatch):

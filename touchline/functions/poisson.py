@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Beyond this mean the chance of no goal underflows, while the goal difference is as good as normal.
+LARGEST_EXACT_MEAN = 700
+
 
 def outcome_chances(home_mean: Column, away_mean: Column) -> Column:
     """A struct of the probabilities of ``home`` win, ``draw`` and ``away`` win.
@@ -30,6 +33,14 @@ def outcome_chances(home_mean: Column, away_mean: Column) -> Column:
 
     zeros = dict.fromkeys(("home", "draw", "away", "home_below", "away_below"), F.lit(0.0))
     start = state(**zeros, home_at=F.exp(-home_mean), away_at=F.exp(-away_mean))
-    return F.aggregate(
+    summed = F.aggregate(
         goal_counts, start, add_score, lambda end: state(home=end["home"], draw=end["draw"], away=end["away"])
     )
+    spread = F.sqrt(home_mean + away_mean)
+    home, away = (_normal_below((lead - 0.5) / spread) for lead in (home_mean - away_mean, away_mean - home_mean))
+    return F.when(highest <= LARGEST_EXACT_MEAN, summed).otherwise(state(home=home, draw=1 - home - away, away=away))
+
+
+def _normal_below(deviations: Column) -> Column:
+    """The standard normal distribution function, to within 0.0002 (Page, Applied Statistics 1977)."""
+    return (1 + F.tanh(0.7988 * deviations * (1 + 0.04417 * deviations**2))) / 2

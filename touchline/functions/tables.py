@@ -10,12 +10,38 @@ from touchline.functions.values import to_value
 
 def header_positions(headers: Iterable[str]) -> Column:
     """Where each of these first stands in a table's ``headers``. Kept as ``positions``, it serves ``value_under``."""
-    return F.struct(*((F.array_position("headers", header) - 1).cast("int").alias(header) for header in headers))
+
+    def position(header: str) -> Column:
+        nth = F.nullif(F.array_position("headers", header), F.lit(0)).cast("int") - 1
+        return first_column(F.col("header_ends"), nth).alias(header)
+
+    return F.struct(*map(position, headers))
+
+
+def first_column(ends: Column, nth: Column) -> Column:
+    """The column in which a row's nth text begins."""
+    return F.when(ends.isNull() | (nth == 0), nth.cast("bigint")).otherwise(F.get(ends, nth - 1))
+
+
+def text_at(texts: Column, ends: Column, column: Column) -> Column:
+    """The text that fills a column of a row, or null."""
+    passed = F.when(column.isNotNull(), F.size(F.filter(ends, lambda end: end <= column)))
+    return F.get(texts, F.when(ends.isNull(), column.try_cast("int")).otherwise(passed))
 
 
 def value_under(row: Column, header: str) -> Column:
     """A row's value under one of the headers in ``positions``, or null."""
-    return to_value(F.get(row["texts"], F.col("positions")[header]))
+    return to_value(text_at(row["texts"], row["ends"], F.col("positions")[header]))
+
+
+def runs(row: Column) -> Column:
+    """Each ``text`` of a row, with the ``first`` and ``last`` column that it fills."""
+
+    def run(text: Column, nth: Column) -> Column:
+        first, following = (first_column(row["ends"], at) for at in (nth, nth + 1))
+        return F.struct(text.alias("text"), first.alias("first"), (following - 1).alias("last"))
+
+    return F.filter(F.transform(row["texts"], run), lambda it: it["text"].isNotNull() & (it["first"] <= it["last"]))
 
 
 def has_classes(row: Column, *names: str) -> Column:

@@ -10,6 +10,7 @@ from touchline import schemas
 
 INTEGER = r"[+-]?[0-9]{1,18}"
 DECIMAL = rf"{INTEGER}(?:\.[0-9]+)?"
+ISO_FORMAT = "yyyy-MM-dd"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # What tables show in place of a value.
@@ -56,9 +57,11 @@ def to_gameweek(text: Column) -> Column:
     return F.when(matches(text, DECIMAL), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
-def to_date(text: Column) -> Column:
-    """Read a real calendar day written as yyyy-MM-dd."""
-    return F.when(matches(text, ISO_DATE), text.try_cast("date"))
+def to_date(text: Column, date_format: str = ISO_FORMAT) -> Column:
+    """Read a real calendar day written in a pattern of Spark's, such as dd/MM/yyyy."""
+    if date_format == ISO_FORMAT:
+        return F.when(matches(text, ISO_DATE), text.try_cast("date"))
+    return F.try_to_date(text, date_format)
 
 
 def percent_to_share(text: Column) -> Column:

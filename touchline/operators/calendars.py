@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.operators import teams as team_steps
 from touchline.operators.batches import batch_count
-from touchline.operators.keys import first_per_key, last_per_key, seen, unseen
+from touchline.operators.keys import first_per_key, last_per_key, narrow_to, seen, unseen
 from touchline.runtime import concurrently, materialize, materialize_counted
 
 ID_COLUMNS = ("id", "home_id", "away_id")
@@ -63,13 +63,13 @@ def new_for_run(staged: DataFrame, games: DataFrame) -> DataFrame:
     """
     place = ["id", *schemas.SEASON_KEY]
     rows = staged.select("row_id", "run_id", *schemas.CALENDAR.names)
-    doubtful, scopes, (scattered, scattered_count) = concurrently(
+    doubtful, scopes = concurrently(
         staged.sparkSession,
         lambda: materialize(delivered_once(unseen(rows, games, place))),
         lambda: materialize(staged.select("run_id", *schemas.SEASON_KEY).distinct()),
-        lambda: materialize_counted(games.groupBy("id").count().where(F.col("count") > FEW_PLACES)),
     )
-    listed, stored = doubtful.select("run_id", "id"), games.select(*place)
+    listed, stored = doubtful.select("run_id", "id"), materialize(narrow_to(games.select(*place), doubtful, ["id"]))
+    scattered, scattered_count = materialize_counted(stored.groupBy("id").count().where(F.col("count") > FEW_PLACES))
     if scattered_count:
         tried = seen(listed.distinct(), scattered).join(scopes.drop("season").distinct(), "run_id")
         by_run = tried.join(stored.distinct(), ["id", "competition_id"])

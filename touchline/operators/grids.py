@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from touchline.functions import tables
 from touchline.functions.values import to_value, unless_blank
 
+# A cell is expanded into its columns in stretches of so many, so that no width can exhaust a task's memory.
+COLUMNS_AT_ONCE = 65_536
+
 
 def explode_numbered(rows: DataFrame, array: Column, number: str, item: str) -> DataFrame:
     """Add one row per element of ``array``, as ``item``, with its position from 0 as ``number``."""
@@ -30,20 +33,28 @@ def rows_by_header(extracted: DataFrame, columns: Mapping[str, str]) -> DataFram
 
 def positions(extracted: DataFrame) -> DataFrame:
     """The ``data_rows`` in long form: one row per column position that a cell fills."""
-    rows = explode_numbered(extracted, data_rows(), "row_no", "row")
+    header = tables.text_at(F.col("headers"), F.col("header_ends"), F.col("col_no"))
     return (
-        explode_numbered(rows, F.col("row.texts"), "col_no", "text")
-        .where(F.col("text").isNotNull())
+        explode_numbered(extracted, data_rows(), "row_no", "row")
+        .select("*", F.inline(tables.runs(F.col("row"))))
+        .withColumn("start", F.expr(f"explode(sequence(first, last, {COLUMNS_AT_ONCE}))"))
+        .withColumn("col_no", F.expr(f"explode(sequence(start, start + least(last - start, {COLUMNS_AT_ONCE - 1})))"))
         .select(
             "page_id",
             "row_no",
             "col_no",
-            unless_blank(F.get("headers", F.col("col_no").cast("int"))).alias("header"),
+            unless_blank(header).alias("header"),
             to_value(F.col("text")).alias("cell_text"),
         )
     )
 
 
+def flagged(rows: Column, header: str, value: str) -> Column:
+    """Each ``row`` of an array that has exactly this value under one of the ``positions``, with its ``row_no``."""
+    numbered = F.transform(rows, lambda row, at: F.struct(row.alias("row"), at.cast("bigint").alias("row_no")))
+    return F.filter(numbered, lambda entry: tables.value_under(entry["row"], header) == value)
+
+
 def body_rows(extracted: DataFrame, skip: Callable[[Column], Column]) -> DataFrame:
     """Each body ``row`` that is not skipped. ``row_no`` counts the skipped ones too."""
     rows = explode_numbered(extracted, F.col("body"), "row_no", "row")

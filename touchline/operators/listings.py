@@ -14,24 +14,16 @@ FLAGGED = "yes"
 SHORTLIST = 50
 
 
-def flagged_hosts(pages: DataFrame, limit: int | None = None) -> DataFrame:
-    """Host and port of each listing's flagged rows, numbered as ``pos``; at most ``limit`` per page."""
-    hosts = F.transform(
-        grids.data_rows(),
-        lambda row, row_no: F.struct(
-            row_no.cast("bigint").alias("row_no"),
-            tables.value_under(row, HOST).alias("host"),
-            to_integer(tables.value_under(row, PORT)).alias("port"),
-            tables.value_under(row, FLAG).alias("flag"),
-        ),
-    )
-    flagged = F.filter(hosts, lambda host: host["flag"] == FLAGGED)
+def flagged_hosts(pages: DataFrame, limit: int | None = None, flag: str = FLAG, value: str = FLAGGED) -> DataFrame:
+    """Host and port of the rows with ``value`` under the header ``flag``, as ``pos``; at most ``limit`` per page."""
+    flagged = grids.flagged(grids.data_rows(), flag, value)
     if limit is not None:
         flagged = F.slice(flagged, 1, limit)
     extracted = html.table_rows(pages.select("page_id", "html"))
-    listings = extracted.withColumn("positions", tables.header_positions([HOST, PORT, FLAG]))
+    listings = extracted.withColumn("positions", tables.header_positions(sorted({HOST, PORT, flag})))
+    host, port = (tables.value_under(F.col("relay.row"), header) for header in (HOST, PORT))
     return grids.explode_numbered(listings, flagged, "pos", "relay").select(
-        "page_id", "pos", "relay.row_no", "relay.host", "relay.port"
+        "page_id", "pos", "relay.row_no", host.alias("host"), to_integer(port).alias("port")
     )
 
 

@@ -16,7 +16,7 @@ from touchline.functions.values import (
     unless_blank,
 )
 from touchline.operators.keys import last_per_key
-from touchline.schemas import KEEPER_STATS, STATS, Stat
+from touchline.schemas import FOOTER_STATS, KEEPER_STATS, STATS, Stat
 from touchline.sources import html
 
 # Where a match page shows the scores (home first) and the home side's possession.
@@ -26,6 +26,7 @@ HEADER_PATHS = {
 }
 STATS_TABLE = f"(?s)stats_({HEX_ID})_(.+)"
 SUMMARY_TABLE = f"stats_({HEX_ID})_summary"
+SECTION_TABLE = f"stats_({HEX_ID})_({'|'.join(FOOTER_STATS)})"
 KEEPER_TABLE = f"keeper_stats_({HEX_ID})"
 
 PLAYER_STATS = ("shots", "assists", "passes", "xg")

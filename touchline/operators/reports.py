@@ -14,7 +14,7 @@ from touchline import schemas
 from touchline.functions import addresses, values
 from touchline.functions.faults import once
 from touchline.operators import calendars, matches
-from touchline.operators.keys import first_per_key, last_per_key, look_up, narrow_to
+from touchline.operators.keys import first_per_key, from_files_with, last_per_key, look_up, narrow_to
 from touchline.runtime import materialize
 from touchline.schemas import FOOTER_STATS, KEEPER_STATS, Stat
 from touchline.sources import html
@@ -85,9 +85,9 @@ def _game_faults() -> Column:
 
 
 def sheets_of(games: DataFrame, pages: DataFrame) -> DataFrame:
-    """The sheets of at least these ``games``. Hardly any other page is parsed."""
+    """The sheets of at least these ``games``. Hardly any other page is parsed, and no other file read."""
     wanted = games.select(F.col("id").alias("game_id"))
-    return read_sheets(narrow_to(matches.captures(pages), wanted, ["game_id"]))
+    return read_sheets(from_files_with(matches.captures(pages), wanted, ["game_id"]))
 
 
 def pair_attempts(games: DataFrame, sheets: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from touchline.operators.keys import look_up
 from touchline.schemas import SEASON_KEY
 
 DEFAULT_MAX_GAMEWEEK = 100
+MAX_SCOPE_PAIRS = 1000
 
 # What each item of an argument must look like.
 PADDED_INTEGER = rf"\s*{INTEGER}\s*"
@@ -122,6 +123,13 @@ def expand(requests: DataFrame) -> DataFrame:
     )
 
 
+def scope_of(grid: DataFrame) -> Scope:
+    """A scope that covers all requested pairs, for Spark to push into scans. For very many, it covers all."""
+    listed = (F.array_sort(F.collect_set(name)).alias(name) for name in SEASON_KEY)
+    pairs, *lists = grid.select(SEASON_KEY).distinct().limit(MAX_SCOPE_PAIRS + 1).agg(F.count("*"), *listed).first()
+    return Scope(*lists) if pairs <= MAX_SCOPE_PAIRS else Scope()
+
+
 def widest_caps(grid: DataFrame) -> DataFrame:
     """Each requested competition and season once, with the highest cap that any request gives it."""
     return grid.groupBy(*SEASON_KEY).agg(F.max("max_gameweek").alias("max_gameweek"))

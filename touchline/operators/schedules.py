@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from touchline import schemas, settings
 from touchline.functions import addresses, tables
 from touchline.functions.faults import faults_that_apply, once
-from touchline.functions.values import to_date, to_gameweek
+from touchline.functions.values import ISO_FORMAT, to_date, to_gameweek
 from touchline.operators.grids import explode_numbered
-from touchline.operators.keys import last_per_key
-from touchline.operators.requests import DEFAULT_MAX_GAMEWEEK, Scope
+from touchline.operators.keys import from_files_with, last_per_key
+from touchline.operators.requests import DEFAULT_MAX_GAMEWEEK, Scope, scope_of
 from touchline.schemas import SEASON_KEY
 from touchline.sources import html
 
@@ -43,6 +43,11 @@ def captures(pages: DataFrame, scope: Scope = Scope()) -> DataFrame:
     )
 
 
+def requested_captures(pages: DataFrame, grid: DataFrame) -> DataFrame:
+    """The ``captures`` of at least the competitions and seasons in ``grid``. Hardly any other body is read."""
+    return from_files_with(captures(pages, scope_of(grid)), grid, SEASON_KEY)
+
+
 def _may_be_in_scope(site: str, scope: Scope) -> Column:
     """A test on url prefixes, which lets Parquet skip row groups before any page is decoded."""
     starts = [""]
@@ -107,11 +112,11 @@ def read_fixtures(captured: DataFrame) -> DataFrame:
     )
 
 
-def typed_game(fixture: Column) -> Column:
+def typed_game(fixture: Column, date_format: str = ISO_FORMAT) -> Column:
     """A fixture as the calendar shows it. Unreadable values are null and unreadable ids empty."""
     return F.struct(
         to_gameweek(fixture["gameweek"]).alias("gameweek"),
-        to_date(fixture["date"]).alias("date"),
+        to_date(fixture["date"], date_format).alias("date"),
         *(fixture[name].alias(name) for name in ("home_team", "score", "away_team", "id")),
         addresses.linked_id(fixture["home_cell"]["href"], "squads").alias("home_id"),
         addresses.linked_id(fixture["away_cell"]["href"], "squads").alias("away_id"),
@@ -124,20 +129,21 @@ def lacks_value(fixture: Column) -> Column:
     return reduce(or_, (value.isNull() for value in [*(fixture[name] for name in FIXTURE_HEADERS), *links]))
 
 
-def has_bad_value(fixture: Column) -> Column:
+def has_bad_value(fixture: Column, date_format: str = ISO_FORMAT) -> Column:
     """Whether a fixture has a gameweek or date that cannot be read."""
     week, date = fixture["gameweek"], fixture["date"]
-    return (week.isNotNull() & to_gameweek(week).isNull()) | (date.isNotNull() & to_date(date).isNull())
+    return (week.isNotNull() & to_gameweek(week).isNull()) | (date.isNotNull() & to_date(date, date_format).isNull())
 
 
 @cache
-def _faults() -> Column:
-    return faults_that_apply(
+def _faults_and_games(date_format: str) -> tuple[Column, Column]:
+    faults = faults_that_apply(
         missing_table=F.col("fixtures").isNull(),
         row_mismatch=F.exists("fixtures", lambda fixture: fixture["by_text"] != fixture["by_markup"]),
         null_value=F.exists("completed", lacks_value),
-        bad_value=F.exists("completed", has_bad_value),
+        bad_value=F.exists("completed", lambda fixture: has_bad_value(fixture, date_format)),
     )
+    return faults, F.when(is_clean(), F.transform("completed", lambda fixture: typed_game(fixture, date_format)))
 
 
 def check(captured: DataFrame) -> DataFrame:
@@ -145,12 +151,18 @@ def check(captured: DataFrame) -> DataFrame:
 
     The whole page is checked, so a bad row beyond a load's gameweek cap still rejects it.
     """
+    return check_keeping_fixtures(captured).drop("fixtures")
+
+
+def check_keeping_fixtures(captured: DataFrame) -> DataFrame:
+    """``check``, with all ``fixtures`` beside the completed games."""
+    faults, games = _faults_and_games(settings.date_format(captured.sparkSession))
     return (
         read_fixtures(captured)
         .withColumn("completed", F.expr("filter(fixtures, fixture -> fixture.by_text)"))
-        .withColumn("faults", once(_faults()))
-        .withColumn("games", F.when(is_clean(), F.transform("completed", typed_game)))
-        .drop("fixtures", "completed")
+        .withColumn("faults", once(faults))
+        .withColumn("games", games)
+        .drop("completed")
     )
 
 
@@ -177,6 +189,25 @@ def calendar(checked: DataFrame, max_gameweek: int | Column | None = DEFAULT_MAX
     return games.select("page_id", "pos", "game.*", *SEASON_KEY).select("page_id", "pos", *schemas.CALENDAR.names)
 
 
+def upcoming(checked: DataFrame) -> DataFrame:
+    """The distinct fixtures of ``check_keeping_fixtures`` with a date and two teams, but no score or note."""
+    unplayed = checked.select(*SEASON_KEY, F.explode("fixtures").alias("fixture"))
+    game = typed_game(F.col("fixture"), settings.date_format(checked.sparkSession))
+    return (
+        unplayed.where("fixture.score IS NULL AND fixture.note IS NULL")
+        .select(*SEASON_KEY, *(game[name].alias(name) for name in ("date", "home_id", "away_id")))
+        .where("date IS NOT NULL AND home_id != away_id AND home_id != '' AND away_id != ''")
+        .distinct()
+    )
+
+
+def struck_games(checked: DataFrame) -> DataFrame:
+    """The ``id`` and ``note`` of the games whose latest clean listing in ``check_keeping_fixtures`` has a note."""
+    listed = explode_numbered(checked.where(is_clean()), F.col("fixtures"), "row_no", "fixture")
+    listed = listed.selectExpr("fixture.id", "fixture.note", "page_id", "-row_no AS height").where("id != ''")
+    return last_per_key(listed, ["id"], ["page_id", "height"]).where("note IS NOT NULL").select("id", "note")
+
+
 def fixture_rows(captured: DataFrame) -> DataFrame:
     """One row per ``fixture`` of each readable table, played or not, numbered per page as ``row_no``."""
     fixtures = F.coalesce("fixtures", F.array())

@@ -2,7 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+from touchline.functions.values import ISO_FORMAT
+
 SITE = "spark.touchline.site"
+DATE_FORMAT = "spark.touchline.dateFormat"
 MAX_GROUP_ROWS = "spark.touchline.maxGroupRows"
 KEY_FILTER_WORDS = "spark.touchline.keyFilterWords"
 DATA_DIR = "spark.touchline.dataDir"
@@ -47,6 +50,11 @@ def site(spark: SparkSession) -> str:
     return spark.conf.get(SITE, "https://stats.example")
 
 
+def date_format(spark: SparkSession) -> str:
+    """How the site's schedules write dates."""
+    return spark.conf.get(DATE_FORMAT, ISO_FORMAT)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that go to one task. Larger groups are split, never cut short."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))

@@ -5,8 +5,10 @@ is left to Spark. Spark cannot move a filter below this step, so choose pages fi
 """
 
 import re
+from collections import deque
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +23,26 @@ from touchline.sources.markup import Elements, per_distinct
 
 # Pages are read about this many bytes at a time, which bounds a task's memory.
 CHUNK_BYTES = 8 * 1024 * 1024
-# The limits that HTML puts on spanning cells.
-MAX_SPANS = {"colspan": 1000, "rowspan": 65534}
+LAST_COLUMN = 2**63 - 1
 
 Columns = dict[str, pa.Array]
 
 
+class Run(NamedTuple):
+    """Adjoining columns of a row that one cell fills, or that none does."""
+
+    start: int
+    end: int
+    cell: int | None
+
+
 def table_rows(pages: DataFrame, table_id: Column | None = None, marked: Mapping[str, str] | None = None) -> DataFrame:
     """Add the ``headers``, ``body`` and ``foot`` of the table with this id, or of the first; null without it.
 
-    A row has its ``classes``, ``has_td``, and ``texts`` by column position, with spanning cells repeated.
+    A row has its ``classes``, ``has_td``, and the ``texts`` of its cells from left to right, among them those
+    that reach down into it, and null for a gap. ``ends`` gives the column after each, and is null if each fills
+    one. ``headers`` are the texts of the last header row, with its ends in ``header_ends``.
+
     ``marked`` maps ``data-stat`` names to classes. Under each name, a row also has its first such ``td``:
     whether that has ``sole_text``, and the ``href`` and ``link_text`` of its first link.
     """
@@ -41,7 +53,7 @@ def table_rows(pages: DataFrame, table_id: Column | None = None, marked: Mapping
         fields = {
             "classes": rows.attribute("class"),
             "has_td": pc.invert(data_cells.first().absent),
-            "texts": _by_position(cells),
+            **_laid_out(cells),
         }
         if marked:
             candidates = _with_stat(data_cells, marked)
@@ -52,10 +64,12 @@ def table_rows(pages: DataFrame, table_id: Column | None = None, marked: Mapping
 
     def read(table: Elements) -> Columns:
         head, body, foot = _sections(table)
-        head_texts = head.per_parent(_by_position(head.parts("th", "td")))
-        return {"head": head_texts, "body": described(body), "foot": described(foot)}
+        head_rows = head.per_parent(_struct(head, **_laid_out(head.parts("th", "td"))))
+        return {"head": head_rows, "body": described(body), "foot": described(foot)}
 
-    return _extract_table(pages, table_id, read).withColumn("headers", F.try_element_at("head", F.lit(-1))).drop("head")
+    last = F.try_element_at("head", F.lit(-1))
+    extracted = _extract_table(pages, table_id, read)
+    return extracted.withColumns({"headers": last["texts"], "header_ends": last["ends"]}).drop("head")
 
 
 def table_cells(pages: DataFrame, table_id: Column | None = None) -> DataFrame:
@@ -173,33 +187,53 @@ def _named_cells(table: Elements) -> pa.Array:
     return rows.per_parent(named.per_parent(_struct(named, stat=named.attribute("data-stat"), text=named.text())))
 
 
-def _by_position(cells: Elements) -> pa.Array:
-    """Each row's texts by column position. A position that no cell fills is null."""
-    filling = np.repeat(np.arange(len(cells)), _spans(cells, "colspan"))
-    lines = cells[filling].per_parent(pa.array(filling))
-    heights = _spans(cells, "rowspan")
-    if (heights > 1).any():
-        lines = _with_tall_cells(lines, cells.within.parents, cells.parents + heights)
-    return pa.ListArray.from_arrays(lines.offsets, cells.text().take(lines.values))
+def _laid_out(cells: Elements) -> Columns:
+    """Each row's ``texts`` and ``ends``. A cell is never repeated across, so its width costs no memory."""
+    widths, heights = _spans(cells, "colspan"), _spans(cells, "rowspan")
+    lines, table_of_row = cells.per_parent(pa.array(np.arange(len(cells)))), cells.within.parents
+    spanned: dict[int, list[Run]] = {}
+    for row in np.unique(cells.parents[(widths > 1) | (heights > 1)]).tolist():
+        tall = []
+        while row not in spanned:
+            spanned[row] = _flowed([(cell, int(widths[cell])) for cell in lines[row].as_py()], tall)
+            filled = (run for run in spanned[row] if run.cell is not None)
+            tall = [run for run in filled if row + 1 - cells.parents[run.cell] < heights[run.cell]]
+            if tall and row + 1 < len(lines) and table_of_row[row + 1] == table_of_row[row]:
+                row += 1
+    chosen = np.arange(len(lines))
+    chosen[list(spanned)] = len(lines) + np.arange(len(spanned))
+    shown = pa.array([[run.cell for run in runs] for runs in spanned.values()], lines.type)
+    ends = pa.array([[min(run.end, LAST_COLUMN) for run in runs] for runs in spanned.values()], lines.type)
+    shown = pa.concat_arrays([lines, shown]).take(chosen)
+    return {
+        "texts": pa.ListArray.from_arrays(shown.offsets, cells.text().take(shown.values)),
+        "ends": pa.concat_arrays([pa.nulls(len(lines), lines.type), ends]).take(chosen),
+    }
 
 
 def _spans(cells: Elements, attribute: str) -> np.ndarray:
     def span(written: str) -> int:
-        return int(written) if re.fullmatch(r"(?a)\s*[0-9]{1,9}\s*", written) else 1
-
-    spans = per_distinct(cells.attribute(attribute), span, pa.int64())
-    return spans.fill_null(1).to_numpy().clip(1, MAX_SPANS[attribute])
-
-
-def _with_tall_cells(lines: pa.ListArray, table_of_row: np.ndarray, ends_before: np.ndarray) -> pa.ListArray:
-    """Repeat each cell in the rows below that it reaches into, where it pushes the other cells aside."""
-    rows = lines.to_pylist()
-    for row_no in np.flatnonzero(np.diff(table_of_row) == 0) + 1:
-        for column, cell in enumerate(rows[row_no - 1]):
-            if cell is not None and row_no < ends_before[cell]:
-                rows[row_no] += [None] * (column - len(rows[row_no]))
-                rows[row_no].insert(column, cell)
-    return pa.array(rows, lines.type)
+        number = re.fullmatch(r"(?a)\s*0*([1-9][0-9]{0,19})[0-9]*\s*", written)
+        return min(int(number[1]), LAST_COLUMN) if number else 1
+
+    return per_distinct(cells.attribute(attribute), span, pa.int64()).fill_null(1).to_numpy()
+
+
+def _flowed(own: list[tuple[int, int]], tall: list[Run]) -> list[Run]:
+    """A row's cells, given with their widths, in the columns that those reaching down from above leave free."""
+    runs, fixed, column = [], deque(tall), 0
+    for cell, width in own:
+        while width:
+            if fixed and fixed[0].start == column:
+                runs.append(fixed.popleft())
+            else:
+                runs.append(Run(column, min(column + width, fixed[0].start) if fixed else column + width, cell))
+                width -= runs[-1].end - column
+            column = runs[-1].end
+    for run in fixed:
+        runs += [Run(column, run.start, None), run] if run.start > column else [run]
+        column = run.end
+    return runs
 
 
 def _extract_table(pages: DataFrame, table_id: Column | None, read: Callable[[Elements], Columns]) -> DataFrame:

@@ -59,13 +59,18 @@ def _tidy(html: pa.Array) -> pa.Array:
     return pa.array([b"".join(parts) for parts in pages], pa.binary())
 
 
+def _decoded(text: str) -> str:
+    """Python refuses numbers of thousands of digits. Any of eight is beyond Unicode already, and gives U+FFFD."""
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text
+
+
 def _read_attributes(tag: bytes) -> dict[str, str]:
     found = reversed(_ATTRIBUTE.findall(tag.decode(errors="replace"))[1:])
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): _decoded(double or single or bare) for name, double, single, bare in found}
 
 
 def _read_text(runs: bytes) -> str:
-    return " ".join("".join(map(unescape, runs.decode(errors="replace").split("<"))).split())
+    return " ".join("".join(map(_decoded, runs.decode(errors="replace").split("<"))).split())
 
 
 def _expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions import addresses
 from touchline.functions.values import blank_as_zero, to_integer
-from touchline.operators import calendars, matches, reports, schedules
+from touchline.operators import calendars, cells, matches, reports, schedules
+from touchline.operators.keys import from_files_with
 from touchline.operators.queries import footer_totals, read_match_captures, read_schedule_captures, read_staged_attempts
 from touchline.plans.loading import PAGE_ORDER
 from touchline.runtime import materialize
@@ -53,8 +54,10 @@ def check_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parts of captures of staged games in which a needed value is absent or malformed."""
-    return reports.rejects(read_staged_attempts(spark, data_dir)).where("fault = 'bad_value'").drop("fault")
+    """Each needed value that is absent, blank or malformed on a capture of a staged game, with its column and text."""
+    failed = materialize(reports.rejects(read_staged_attempts(spark, data_dir)).where("fault = 'bad_value'"))
+    found = cells.bad_cells(from_files_with(read_match_captures(spark, data_dir), failed, ["page_id"]))
+    return failed.drop("fault").join(found, [*CAPTURE_KEY, "element"], "left")
 
 
 def _sides(spark: SparkSession, data_dir: str) -> DataFrame:

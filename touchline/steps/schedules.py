@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline import schemas
+from touchline import schemas, settings
 from touchline.functions import tables
 from touchline.functions.values import to_date, to_gameweek
 from touchline.operators import grids, listings, requests, schedules
@@ -16,7 +16,11 @@ ROW_KEY = ["page_id", "row_no"]
 
 
 def _row_summaries(rows: DataFrame) -> DataFrame:
-    return rows.select(*ROW_KEY, F.col("row.classes").alias("row_class"), F.concat_ws("|", "row.texts").alias("texts"))
+    def repeated(run: Column) -> Column:
+        return F.array_repeat(run["text"], (run["last"] - run["first"] + 1).cast("int"))
+
+    texts = F.concat_ws("|", F.flatten(F.transform(tables.runs(F.col("row")), repeated)))
+    return rows.select(*ROW_KEY, F.col("row.classes").alias("row_class"), texts.alias("texts"))
 
 
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +65,10 @@ def gameweek_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _readings(_completed(spark, data_dir), F.col("fixture.gameweek"), week)
 
 
-def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_date(spark: SparkSession, data_dir: str, date_format: str | None = None) -> DataFrame:
     """Every date text of a completed game, how it is read and how often it occurs."""
-    return _readings(_completed(spark, data_dir), F.col("fixture.date"), to_date(F.col("text")).alias("date"))
+    date = to_date(F.col("text"), date_format or settings.date_format(spark)).alias("date")
+    return _readings(_completed(spark, data_dir), F.col("fixture.date"), date)
 
 
 def link_ids(spark: SparkSession, data_dir: str) -> DataFrame:
