@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.brute_force import grouped
-from tests.support.builders import frame
-from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.builders import both_reports, frame, game, report, write_folder
+from tests.support.compare import assert_rows, rows_of, run_sql, tuples_of
 from touchline.analytics.queries import read_played
-from touchline.models import anomalies, forecasts, queries, styles
+from touchline.models import anomalies, forecasts, imputation, queries, styles
 from touchline.schemas import TEAM_SEASON_KEY
 from touchline.statements import statement
 
@@ -150,7 +150,50 @@ def test_deep_trees_still_find_most_true_neighbours(spark, large):
     assert neighbour_recall(large, styles.neighbours(profiles, leaf_size=128)) >= 0.9
 
 
-@pytest.mark.parametrize("query", [queries.impute_missing_xg, queries.team_style_clusters])
+def forecasts_after(spark, tmp_path, scores: list[tuple[int, int]]) -> dict[str, float]:
+    """Goals forecast for a later game of two teams that had these scores against each other, at home by turns."""
+    games, reports = [game("later", 400)], both_reports("later", "a", "b")
+    for day, goals in enumerate(scores):
+        games.append(game(str(day), day))
+        reports += both_reports(str(day), *"ab"[:: (-1) ** day], *goals[:: (-1) ** day])
+    data_dir = write_folder(tmp_path, games=games, game_reports=reports)
+    (chances,) = tuples_of(queries.match_outcome_model(spark, data_dir), "p_home", "p_draw", "p_away")
+    assert min(chances) > 0 and sum(chances) == pytest.approx(1)
+    return dict(tuples_of(queries.goals_forecast_model(spark, data_dir), "team_id", "forecast"))
+
+
+@pytest.mark.parametrize("games", [10, 49])
+def test_a_few_games_already_tell_teams_apart(spark, tmp_path, games):
+    forecast = forecasts_after(spark, tmp_path, [(3, 0)] * games)
+    assert forecast["a"] > 2 > 1 > forecast["b"]
+
+
+@pytest.mark.parametrize("goals", [30, 3000])
+def test_forecasts_follow_any_number_of_goals(spark, tmp_path, goals):
+    assert forecasts_after(spark, tmp_path, [(goals, 1)] * 40)["a"] == pytest.approx(goals, rel=0.2)
+
+
+def test_a_few_reports_already_make_xg_depend_on_the_counts(spark):
+    known = [report(f"{shots}f", "a", shots=shots, xg=shots / 10) for shots in (5, 10, 15, 20)]
+    unknown = [report(f"{shots}e", "a", shots=shots, xg=None) for shots in (8, 18)]
+    rows = imputation.estimate_xg(frame(spark, "game_reports", known + unknown)).rows.where("role = 'missing'")
+    assert [estimate for (estimate,) in tuples_of(rows, "estimate")] == pytest.approx([0.8, 1.8], abs=0.02)
+
+
+def test_profiles_amid_their_own_team_still_get_near_neighbours(spark):
+    chooser = random.Random(3)
+    places = [("crowd", 0.0)] * 1500 + [(f"near {n}", 1.0) for n in range(9)] + [(f"far {n}", 50.0) for n in range(30)]
+    rows = [(9, str(n), team, *(chooser.gauss(at, 0.1) for _ in styles.FIGURES)) for n, (team, at) in enumerate(places)]
+    profiles = spark.createDataFrame(rows, [*TEAM_SEASON_KEY, *styles.FIGURES])
+    found = tuples_of(styles.neighbours(profiles, leaf_size=16).where("team_id = 'crowd'"), "other_team_id")
+    assert len(found) == 5 * 1500
+    assert all(team.startswith("near") for (team,) in found)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.impute_missing_xg, queries.team_style_clusters, queries.goals_forecast_model, queries.match_outcome_model],
+)
 def test_a_run_with_other_partitions_agrees(spark, open_folder, configure, query):
     first = rows_of(query(spark, open_folder("sf0.01").path))
     configure("spark.sql.shuffle.partitions", 5)

@@ -6,12 +6,15 @@ from statistics import fmean
 
 import pytest
 
-from tests.support.brute_force import grouped
+from tests.support.brute_force import Folder, grouped
+from tests.support.builders import both_reports, game, write_folder
 from tests.support.compare import assert_rows, rows_of
-from touchline.analytics import queries
+from touchline import settings
+from touchline.analytics import elo, queries
+from touchline.operators.buckets import solve_in_buckets
 
 
-def test_elo_ratings(spark, folder):
+def replayed(folder: Folder) -> list[dict]:
     teams = defaultdict(lambda: {"games": 0, "rating": 1500.0, "peak_rating": 1500.0})
     for date, games in sorted(grouped(folder.stated("match_results"), itemgetter("date")).items()):
         changes = Counter()
@@ -26,7 +29,31 @@ def test_elo_ratings(spark, folder):
             team = teams[team_id]
             team["rating"] += change
             team |= {"peak_rating": max(team["peak_rating"], team["rating"]), "last_date": date}
-    assert_rows(queries.elo_ratings(spark, folder.path), [{"team_id": key, **team} for key, team in teams.items()])
+    return [{"team_id": key, **team} for key, team in teams.items()]
+
+
+def test_elo_ratings(spark, folder):
+    assert_rows(queries.elo_ratings(spark, folder.path), replayed(folder))
+
+
+def test_leagues_joined_by_cup_games_are_replayed_side_by_side(spark, tmp_path, configure, monkeypatch):
+    league_games = [(day, f"{n}-{day % 3}", f"{n}-{(day + 1) % 3}") for n in range(12) for day in range(22)]
+    cup_games = [(2 * league, f"{league}-0", f"{league + 1}-0") for league in range(11)]
+    games, reports = [], []
+    for number, (day, home, away) in enumerate(league_games + cup_games):
+        games.append(game(str(number), day))
+        reports += both_reports(str(number), home, away, number % 4, number % 3)
+    folder, problems = Folder(write_folder(tmp_path, games=games, game_reports=reports)), []
+
+    def noting(rows, row_count, problem, *arguments):
+        problems.append(rows.select(problem).distinct().count())
+        return solve_in_buckets(rows, row_count, problem, *arguments)
+
+    configure(settings.MAX_GROUP_ROWS, 20)
+    monkeypatch.setattr(elo, "solve_in_buckets", noting)
+    assert_rows(queries.elo_ratings(spark, folder.path), replayed(folder))
+    assert max(problems) >= 8
+    assert len(problems) < len(games) / 20
 
 
 def test_strengths_satisfy_both_equations(spark, folder):
@@ -52,3 +79,19 @@ def test_strengths_satisfy_both_equations(spark, folder):
         assert found[key]["games"] == total["games"]
         assert found[key]["attack"] == pytest.approx((5 + total["scored"]) / (5 + total["due_for"]), rel=1e-9)
         assert found[key]["defence"] == pytest.approx((5 + total["conceded"]) / (5 + total["due_against"]), rel=1e-9)
+
+
+def test_every_fixture_is_priced_and_every_unfinished_season_projected(spark, folder):
+    current = {page.url: page for page in folder.schedules if not page.faults}
+    key = itemgetter("competition_id", "season", "date", "home_id", "away_id")
+    unplayed = [row for page in current.values() for row in page.fixtures if not row["score"] and not row["note"]]
+    wanted = {key(row) for row in unplayed if all(key(row)[2:]) and row["home_id"] != row["away_id"]}
+    prices = rows_of(queries.price_upcoming_fixtures(spark, folder.path))
+    assert sorted(map(key, prices)) == sorted(wanted)
+    assert all(row["p_home"] + row["p_draw"] + row["p_away"] == pytest.approx(1) for row in prices)
+    seasons = grouped(rows_of(queries.season_outlook(spark, folder.path)), itemgetter("competition_id", "season"))
+    assert {season: sum(row["remaining"] for row in rows) / 2 for season, rows in seasons.items()} == Counter(
+        fixture[:2] for fixture in wanted
+    )
+    for rows in seasons.values():
+        assert [sum(row[name] for row in rows) for name in ("p_first", "p_last")] == pytest.approx([1, 1])

@@ -1,9 +1,10 @@
 """Elo ratings over each team's whole history, and the pools of teams within which they compare.
 
 A rating depends on all earlier games in its pool, so pools are replayed side by side, each in date
-order. A pool too large for one task is cut into *steps* of consecutive dates that run one after the
-other. A date too large for one task is a step of its own and is shared out, since the games of one
-date do not affect each other. There are never more steps than dates.
+order. A pool too large for one task is cut into *stretches* of dates, each with about as many games as the
+cluster takes at once. Within so short a time it falls apart into groups of teams, which are replayed side by
+side again. A group that is still too large takes several *steps*, and a single date that is too large is
+shared out, since the games of one date do not affect each other.
 """
 
 import numpy as np
@@ -15,6 +16,7 @@ from touchline import settings
 from touchline.operators.buckets import solve_in_buckets, solve_small_problems
 from touchline.operators.components import connected_components
 from touchline.operators.keys import look_up
+from touchline.operators.ordering import running_totals
 from touchline.runtime import materialize, written
 
 START_RATING = 1500.0
@@ -64,7 +66,7 @@ def ratings(played: DataFrame) -> DataFrame:
 
 
 def _replay_in_steps(pooled: DataFrame) -> DataFrame:
-    games = _with_steps(pooled)
+    games = _with_steps(_in_stretches(pooled))
     last_step, largest = games.groupBy("step").count().agg(F.max("step"), F.max("count")).first()
     totals = games.sparkSession.createDataFrame([], CHANGES).limit(0)
     for step in range(1, last_step + 1):
@@ -85,16 +87,29 @@ def _replay_in_steps(pooled: DataFrame) -> DataFrame:
     return totals
 
 
+def _in_stretches(pooled: DataFrame) -> DataFrame:
+    """The games with their ``stretch``, and as ``pool`` the teams that the games of that stretch alone link."""
+    spark = pooled.sparkSession
+    size = settings.max_group_rows(spark) * spark.sparkContext.defaultParallelism
+    earlier = F.sum("count").over(Window.partitionBy("pool").orderBy("day")) - F.col("count")
+    days = pooled.groupBy("pool", "day").count().select("pool", "day", F.floor(earlier / size).alias("stretch"))
+    nodes = {side: F.concat_ws(" ", "stretch", f"{side}_id") for side in ("home", "away")}
+    games = written(look_up(pooled, days, ["pool", "day"]).drop("pool")).withColumns(nodes)
+    return written(look_up(games, connected_components(games.select(*nodes)).toDF("home", "pool"), ["home"]))
+
+
 def _with_steps(pooled: DataFrame) -> DataFrame:
     """The games with their ``step`` and ``share``, stored so that a step reads only its own."""
     limit, pool = settings.max_group_rows(pooled.sparkSession), Window.partitionBy("pool")
     days = (
-        pooled.groupBy("pool", "day")
+        pooled.groupBy("stretch", "pool", "day")
         .count()
-        .withColumn("stretch", F.floor((F.sum("count").over(pool.orderBy("day")) - F.col("count")) / limit))
+        .withColumn("part", F.floor((F.sum("count").over(pool.orderBy("day")) - F.col("count")) / limit))
         .withColumn("shares", F.ceil(F.col("count") / limit))
-        .withColumn("step", F.dense_rank().over(pool.orderBy("stretch", "shares")))
+        .withColumn("nth", F.dense_rank().over(pool.orderBy("part", "shares")))
     )
+    steps = running_totals(days.select("stretch", "nth").distinct(), [], ["stretch", "nth"], {"step": F.lit(1)})
+    days = look_up(days, steps, ["stretch", "nth"]).drop("stretch")
     stepped = look_up(pooled, days, ["pool", "day"]).select(
         "pool", F.pmod("lot", "shares").alias("share"), "day", "home_id", "away_id", "outcome", "step"
     )

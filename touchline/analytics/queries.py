@@ -4,8 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.analytics import correlation, elo, form, results, seasons, strengths
+from touchline.analytics import correlation, elo, form, outlook, results, seasons, strengths
+from touchline.operators import schedules
+from touchline.operators.queries import read_schedule_captures
 from touchline.operators.vectors import report_vectors
+from touchline.runtime import materialize
 from touchline.sources.tables import read_table, read_tables
 
 
@@ -74,6 +77,23 @@ def attack_defence_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return strengths.strengths(read_played(spark, data_dir))
 
 
+def _current_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    checked = schedules.check_keeping_fixtures(read_schedule_captures(spark, data_dir))
+    return materialize(schedules.latest_clean(checked))
+
+
+def price_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixtures that the latest schedules still list as unplayed, with the chances of results and goals."""
+    return outlook.priced(schedules.upcoming(_current_schedules(spark, data_dir)), read_played(spark, data_dir))
+
+
+def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unfinished season, each team's expected points and its chances of finishing first or last."""
+    current = _current_schedules(spark, data_dir)
+    remaining = materialize(outlook.priced(schedules.upcoming(current), read_played(spark, data_dir)))
+    return outlook.season_outlooks(remaining, schedules.calendar(current))
+
+
 def stat_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every pair of numeric report columns. Identical reports count once."""
     moments = correlation.pair_moments(report_vectors(read_table(spark, data_dir, "game_reports")))

@@ -1,7 +1,8 @@
 """Forecasts of goals and results before kick-off.
 
 A Poisson regression learns a side's goals from its location and from what both teams did on earlier
-dates. The chances of each result follow from the two sides' forecasts.
+dates. The chances of each result follow from the two sides' forecasts. A ridge penalty keeps a fit to
+few games modest. Only where there are none, or all sides scored the same, is every forecast alike.
 """
 
 import datetime
@@ -14,7 +15,7 @@ from touchline.analytics import results
 from touchline.analytics.results import SIDES
 from touchline.functions.poisson import outcome_chances
 from touchline.functions.values import finite
-from touchline.models.fitting import Predictions, evaluate, fit_and_predict
+from touchline.models.fitting import KEPT_DECIMALS, Predictions, evaluate, fit_and_predict
 from touchline.runtime import materialize
 
 TRAINING_ENDS = datetime.date(2024, 7, 1)
@@ -25,16 +26,17 @@ HISTORY_DAYS = 730
 IMAGINED_GAMES = 4
 TYPICAL = {"scored": 1.35, "conceded": 1.35, "xg": 1.35, "xg_against": 1.35, "possession": 0.5}
 
-MIN_TRAINING_GAMES = 50
-MIN_GOALS, MAX_GOALS = 0.05, 10.0
+# Rounding must not make a forecast or a chance zero.
+SMALLEST = 10.0**-KEPT_DECIMALS
 OUTCOMES = {"H": "home", "D": "draw", "A": "away"}
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+def _as_count(figure: Column) -> Column:
+    """A Poisson model is undefined for the negative figures that a faulty report may hold."""
+    return F.greatest(figure, F.lit(0.0))
 
 
-def with_records(played: DataFrame) -> DataFrame:
+def with_records(played: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Add a ``record`` to ``home`` and ``away``: the team's means of ``TYPICAL``'s figures on earlier dates.
 
     Games are summed per team and day first, so no team's window is longer than the calendar.
@@ -51,7 +53,7 @@ def with_records(played: DataFrame) -> DataFrame:
         .groupBy("team_id", "date")
         .agg(
             F.count("*").alias("games"),
-            *(F.sum(_clamp(figure, 0.0, MAX_GOALS)).alias(name) for name, figure in figures.items()),
+            *(F.sum(_as_count(figure)).alias(name) for name, figure in figures.items()),
         )
     )
     in_time = Window.partitionBy("team_id").orderBy(F.unix_date("date"))
@@ -59,9 +61,9 @@ def with_records(played: DataFrame) -> DataFrame:
     def recent(name: str) -> Column:
         until_yesterday, too_old = (
             F.coalesce(F.sum(name).over(in_time.rangeBetween(Window.unboundedPreceding, -back)), F.lit(0))
-            for back in (1, HISTORY_DAYS + 1)
+            for back in (1, history_days + 1)
         )
-        return until_yesterday - too_old
+        return _as_count(until_yesterday - too_old)
 
     means = (
         ((recent(name) + IMAGINED_GAMES * typical) / (recent("games") + IMAGINED_GAMES)).alias(name)
@@ -77,10 +79,11 @@ def with_records(played: DataFrame) -> DataFrame:
 def _forecast_sides(played: DataFrame, training_ends: datetime.date) -> tuple[DataFrame, Row]:
     """The sides of the later games with their ``forecast``, and a summary of the earlier games it is fitted on."""
     played, in_training = materialize(played), F.col("date") < training_ends
-    home_goals, away_goals = (_clamp(F.col(f"{side}.goals"), 0.0, MAX_GOALS) for side, _ in SIDES)
+    home_goals, away_goals = (_as_count(F.col(f"{side}.goals")) for side, _ in SIDES)
     summary = played.where(in_training).agg(
         F.count("*").alias("games"),
-        (F.min(F.least(home_goals, away_goals)) < F.max(F.greatest(home_goals, away_goals))).alias("goals_vary"),
+        F.coalesce(F.min(F.least(home_goals, away_goals)), F.lit(TYPICAL["scored"])).alias("fewest"),
+        F.coalesce(F.max(F.greatest(home_goals, away_goals)), F.lit(TYPICAL["scored"])).alias("most"),
         *(F.avg(f"{side}.goals").alias(side) for side, _ in SIDES),
         *(F.avg((results.result() == letter).cast("int")).alias(letter) for letter in OUTCOMES),
     )
@@ -93,15 +96,15 @@ def _forecast_sides(played: DataFrame, training_ends: datetime.date) -> tuple[Da
         "location",
         "date",
         "own.goals",
-        _clamp(F.col("own.goals"), 0.0, MAX_GOALS).alias("label"),
+        _as_count(F.col("own.goals")).alias("label"),
         F.array(at_home, *records).alias("features"),
     )
-    if training["games"] < MIN_TRAINING_GAMES or not training["goals_vary"]:
-        predicted = sides.withColumn("prediction", F.lit(TYPICAL["scored"]))
+    if training["fewest"] == training["most"]:
+        predicted = sides.withColumn("prediction", F.lit(training["most"]))
     else:
         poisson = GeneralizedLinearRegression(family="poisson", regParam=0.5 / training["games"], tol=1e-4)
         predicted = fit_and_predict(poisson, sides, in_training)
-    forecast = _clamp(F.col("prediction"), MIN_GOALS, MAX_GOALS)
+    forecast = F.greatest("prediction", F.lit(SMALLEST))
     return predicted.where(~in_training).withColumn("forecast", forecast), training
 
 
@@ -124,7 +127,7 @@ def forecast_results(played: DataFrame, training_ends: datetime.date = TRAINING_
         .select(
             "game_id",
             results.result().alias("result"),
-            *(F.col(f"chances.{outcome}").alias(f"p_{outcome}") for outcome in OUTCOMES.values()),
+            *((F.col(f"chances.{it}") * (1 - 3 * SMALLEST) + SMALLEST).alias(f"p_{it}") for it in OUTCOMES.values()),
         )
     )
 

@@ -1,7 +1,6 @@
 """Estimating expected goals from a report's counted figures, for reports loaded without them."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +18,16 @@ HELD_OUT_ENDINGS = ("0", "1", "2")
 MAX_DEVIATIONS = 6
 # Rare events, such as penalties, may be this far from their mean in any case.
 MIN_BOUND = 2.0
-MIN_TRAINING_REPORTS = 2 * len(COUNT_COLUMNS)
 
 XG = NUMERIC_COLUMNS.index("xg")
 COUNTS = [NUMERIC_COLUMNS.index(name) for name in COUNT_COLUMNS]
 
 
-def estimate_xg(game_reports: DataFrame) -> Predictions:
+def estimate_xg(game_reports: DataFrame, max_deviations: float = MAX_DEVIATIONS) -> Predictions:
     """An ``estimate`` for every report whose id is unambiguous, and its ``role``: train, test or missing.
 
-    The model is a ridge regression on the counts. The baseline is the training mean.
+    The model is a ridge regression on the counts. The baseline is the training mean, which is also the
+    estimate where there are no training reports or their xg never varies.
     """
     distinct = materialize(vectors.report_vectors(game_reports))
     ambiguous = materialize(distinct.groupBy("id").count().where("count > 1"))
@@ -39,25 +38,24 @@ def estimate_xg(game_reports: DataFrame) -> Predictions:
     )
     reports = look_up(distinct, ambiguous, ["id"], "left_anti").withColumn("xg", F.col("figures")[XG])
     reports, in_training = reports.withColumn("role", role), F.col("role") == "train"
-    sizes, means, deviations = spreads(vectors.values(reports.where(in_training)))
+    _, means, deviations = spreads(vectors.values(reports.where(in_training)))
     mean_xg = float(means[XG])
-    if sizes[XG] < MIN_TRAINING_REPORTS or deviations[XG] == 0:
+    if deviations[XG] == 0:
         rows = reports.withColumn("prediction", F.lit(mean_xg))
     else:
-        described = reports.select("id", "role", "xg", _tamed_counts(means, deviations).alias("features"))
+        bounds = np.maximum(max_deviations * deviations, MIN_BOUND)
+        described = reports.select("id", "role", "xg", _tamed_counts(means, bounds).alias("features"))
         rows = fit_and_predict(LinearRegression(labelCol="xg", solver="normal", regParam=1e-3), described, in_training)
     rows = rows.withColumn("estimate", F.greatest("prediction", F.lit(0.0)))
     losses = (F.when(F.col("role") == "test", (F.col("xg") - guess) ** 2) for guess in (F.col("estimate"), mean_xg))
     return evaluate("Squared error of xg", rows, *losses, ["id", "role", "xg", "estimate"])
 
 
-def _tamed_counts(means: np.ndarray, deviations: np.ndarray) -> Column:
-    """Each count's distance from its mean, within bounds; 0 where the count is missing."""
-    bounds = np.maximum(MAX_DEVIATIONS * deviations, MIN_BOUND)
+def _tamed_counts(means: np.ndarray, bounds: np.ndarray) -> Column:
+    """Each count's distance from its mean, within its bound; 0 where the count is missing."""
 
-    @F.arrow_udf("array<double>")
-    def tamed(figures: pa.Array) -> pa.Array:
-        distances = np.nan_to_num(vectors.as_matrix(figures) - means).clip(-bounds, bounds)[:, COUNTS]
-        return pa.ListArray.from_arrays(np.arange(len(figures) + 1) * len(COUNTS), distances.ravel())
+    def tamed(at: Column) -> Column:
+        mean, bound = (F.lit(values.tolist())[at] for values in (means, bounds))
+        return F.least(F.greatest(F.coalesce(F.col("figures")[at] - mean, F.lit(0.0)), -bound), bound)
 
-    return tamed("figures")
+    return F.transform(F.lit(COUNTS), tamed)

@@ -1,6 +1,7 @@
 """Playing styles: a profile of each team's season, groups of similar profiles, and nearest neighbours."""
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -83,6 +84,7 @@ def neighbours(profiles: DataFrame, count: int = NEIGHBOURS, leaf_size: int = LE
 
     Several random projection trees (Dasgupta and Freund, 2008) each halve the profiles until a leaf
     has about ``leaf_size`` of them. A task searches a few leaves and sends only each profile's best.
+    Where one team fills a leaf, the search widens to the branch above it.
     """
     levels = range(math.ceil(math.log2(max(profiles.count(), 1) / leaf_size)))
     points = profiles.select(*TEAM_SEASON_KEY, *FIGURES)
@@ -91,13 +93,12 @@ def neighbours(profiles: DataFrame, count: int = NEIGHBOURS, leaf_size: int = LE
     for level in levels[:-LEVELS_IN_TASK]:
         projected = placed.withColumn("height", _height(level))
         medians = projected.groupBy(*branch_key).agg(F.percentile_approx("height", 0.5, 1000).alias("median"))
-        half = F.col("branch") * 2 + (F.col("height") > F.col("median")).cast("int")
-        placed = written(look_up(projected, medians, branch_key).withColumn("branch", half).select(*placed.columns))
+        halved = _halved(look_up(projected, medians, branch_key), count)
+        placed = written(halved.select(*placed.columns))
     heights = {f"height_{level}": _height(level) for level in levels[-LEVELS_IN_TASK:]}
-    stand_ins = _stand_ins(points, count)
 
     def search(branch: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat(_search_leaf(leaf, stand_ins, count) for leaf in _leaves(branch))
+        return pd.concat(_search_leaf(*part, count) for part in _leaves(branch, branch, [*heights], count))
 
     by_distance = Window.partitionBy(*TEAM_SEASON_KEY).orderBy("distance", *OTHER_KEY)
     return (
@@ -123,24 +124,33 @@ def _height(level: int) -> Column:
     return sum((F.col(name) * direction[at] for at, name in enumerate(FIGURES)), noise)
 
 
-def _leaves(branch: pd.DataFrame) -> list[pd.DataFrame]:
-    """Halve a branch by each of its heights in turn."""
-    parts = [branch]
-    for height in branch.filter(like="height_"):
-        ordered = (part.sort_values(height) for part in parts)
-        parts = [half for part in ordered for half in (part.iloc[: len(part) // 2], part.iloc[len(part) // 2 :])]
-    return [part for part in parts if len(part)]
+def _halved(placed: DataFrame, count: int) -> DataFrame:
+    """Move each profile to its side of the ``median``, and lend those right at it to the other side too.
 
-
-def _stand_ins(points: DataFrame, count: int) -> pd.DataFrame:
-    """Twice ``count`` profiles, at most half of one team, so that a leaf that one team fills still has neighbours."""
-    nth = F.row_number().over(Window.partitionBy("team_id").orderBy(*TEAM_SEASON_KEY))
-    few = points.withColumn("nth", nth).where(F.col("nth") <= count).drop("nth").orderBy(*TEAM_SEASON_KEY)
-    return pd.DataFrame(few.take(2 * count), columns=points.columns)
+    At most half of the lent ones are of one team, so every profile keeps ``count`` of other teams in its branch.
+    """
+    gap, is_above = F.abs(F.col("height") - F.col("median")), F.col("height") > F.col("median")
+    halves = lent = placed.withColumn("branch", F.col("branch") * 2 + is_above.cast("int"))
+    for group, most in ((["team_id"], count), ([], 2 * count)):
+        nth = F.row_number().over(Window.partitionBy("tree", "branch", *group).orderBy(gap, *TEAM_SEASON_KEY))
+        lent = lent.withColumn("nth", nth).where(F.col("nth") <= most).drop("nth")
+    return halves.unionByName(lent.withColumn("branch", F.col("branch").bitwiseXOR(1)))
+
+
+def _leaves(part: pd.DataFrame, around: pd.DataFrame, heights: list[str], count: int) -> Iterator[tuple]:
+    """Halve by each height in turn. Each leaf comes with the smallest part around it that has enough other teams."""
+    if len(part) - part["team_id"].value_counts().max() >= count:
+        around = part
+    if not heights or len(part) == 1:
+        yield part, around
+    else:
+        ordered = part.sort_values(heights[0])
+        for half in (ordered.iloc[: len(part) // 2], ordered.iloc[len(part) // 2 :]):
+            yield from _leaves(half, around, heights[1:], count)
 
 
-def _search_leaf(leaf: pd.DataFrame, stand_ins: pd.DataFrame, count: int) -> pd.DataFrame:
-    others = pd.concat([leaf[stand_ins.columns], stand_ins]).drop_duplicates(TEAM_SEASON_KEY)
+def _search_leaf(leaf: pd.DataFrame, around: pd.DataFrame, count: int) -> pd.DataFrame:
+    others = pd.concat([leaf, around.drop(leaf.index)])
     vectors, teams = others[FIGURES].to_numpy(), pd.factorize(others["team_id"])[0]
     remoteness = (vectors**2).sum(axis=1) - 2 * vectors[: len(leaf)] @ vectors.T
     remoteness[teams[: len(leaf), None] == teams] = np.inf
