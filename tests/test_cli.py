@@ -40,7 +40,11 @@ def test_a_refused_update_says_why(spark, tmp_path, arguments, complaint):
         cli.main(["update", *arguments, "--data", write_folder(tmp_path)])
 
 
-@pytest.mark.parametrize("line", ["serve-requests", "weekly --step store_teams", "load-staged", "repair", "compact to"])
+@pytest.mark.parametrize(
+    "line",
+    ["serve-requests", "weekly --step store_teams", "load-staged", "repair", "compact to"]
+    + ["backfill at --commits 3", "load-players", "retract", "archive to"],
+)
 def test_arguments_fit_their_command(line):
     arguments = vars(cli.build_parser().parse_args(line.split()))
     assert {*inspect.signature(arguments["method"]).parameters} ^ {*arguments} == {"self", "method", "data", "store"}

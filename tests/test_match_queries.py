@@ -160,9 +160,29 @@ def test_footer_player_reconciliation(spark, folder):
 
 
 def test_missing_and_bad_parts(spark, folder):
-    for fault, query in (("missing", steps.check_sections), ("bad_value", steps.check_values)):
-        expected = [pick(row, "page_id", "game_id", "element") for row in faults(folder) if row["fault"] == fault]
-        assert_rows(query(spark, folder.path), expected)
+    parts = {
+        fault: [pick(row, "page_id", "game_id", "element") for row in faults(folder) if row["fault"] == fault]
+        for fault in ("missing", "bad_value")
+    }
+    assert_rows(steps.check_sections(spark, folder.path), parts["missing"])
+    cells = [cell for match in folder.matches for cell in match.bad_cells()]
+    named = [[cell for cell in cells if part.items() <= cell.items()] for part in parts["bad_value"]]
+    assert all(named)
+    assert_rows(steps.check_values(spark, folder.path), sum(named, []))
+
+
+def test_every_bad_cell_is_named(spark, folder):
+    expected = [cell for match in folder.matches for cell in match.bad_cells()]
+    assert_rows(jobs.match_cell_rejects(spark, folder.path), expected)
+
+
+def test_player_reports_come_from_the_first_complete_capture(spark, folder):
+    squads = {}
+    for match in folder.matches:
+        for team_id in {named[1] for name in match.tables if (named := re.fullmatch("stats_([0-9a-f]+)_.+", name))}:
+            if (players := match.players(team_id)) is not None:
+                squads.setdefault((match.game_id, team_id), players)
+    assert_rows(jobs.load_player_reports(spark, folder.path), sum(squads.values(), []))
 
 
 def test_sides(spark, folder):

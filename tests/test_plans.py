@@ -1,17 +1,39 @@
 """What Spark is given to do: the columns it reads, what it shuffles, and where it keeps intermediate results."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-
-from tests.support.compare import files_under, final_plan
-from touchline import runtime
+from pyspark.sql import DataFrame
+
+from tests.support.builders import (
+    SEASON,
+    arrow_table,
+    fixture,
+    frame,
+    game,
+    match,
+    page_frame,
+    pages,
+    request,
+    schedule,
+    staged_row,
+    write_folder,
+)
+from tests.support.compare import files_under, final_plan, rows_joined, tuples_of
+from touchline import runtime, schemas
 from touchline.analytics import queries as analytics
+from touchline.operators import calendars, schedules
 from touchline.operators import queries as operators
-from touchline.operators import schedules
 from touchline.operators.requests import Scope
+from touchline.plans import preflight, update
 from touchline.quality import queries as quality
-from touchline.sources.tables import read_table
+from touchline.sources import page_files
+from touchline.sources.pages import PageTable
+from touchline.sources.tables import read_table, read_tables
+from touchline.steps import requests as request_steps
+from touchline.steps import storing
 
 
 @pytest.fixture
@@ -55,6 +77,82 @@ def test_match_pages_are_thinned_out_where_they_are_scanned(spark, data_dir):
     assert "Exchange" not in before_the_parse
 
 
+def noted(monkeypatch, module, name: str) -> list[DataFrame]:
+    """The first arguments of the calls that are made to a function from now on."""
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda rows, *others: calls.append(rows) or function(rows, *others))
+    return calls
+
+
+def spoil_bodies(path: Path) -> None:
+    """Corrupt a file's html column on purpose, so that reading it fails while its other columns stay readable."""
+    chunk = pq.read_metadata(path).row_group(0).column(schemas.PAGES.names.index("html"))
+    with path.open("r+b") as file:
+        file.seek(chunk.dictionary_page_offset or chunk.data_page_offset)
+        file.write(b"\xff" * chunk.total_compressed_size)
+
+
+def test_an_update_reads_bodies_only_from_the_files_that_hold_its_pages(spark, store, tmp_path, configure, monkeypatch):
+    captures = {
+        "schedule_pages": [schedule(fixture("c3")), *(schedule(season=f"{year}") for year in range(2020, 2026))],
+        "match_pages": [match("c3"), *(match(f"{number}") for number in ("b0", "c1", "c2", "c4", "c5", "d0"))],
+    }
+    for name, (wanted, *others) in captures.items():
+        (tmp_path / f"{name}.parquet").mkdir()
+        for number, held in enumerate([[wanted, others[0]], others[1::2], others[2::2]]):
+            path = tmp_path / f"{name}.parquet" / f"{number}.parquet"
+            pq.write_table(arrow_table(name, pages(*held, first_id=10 * number)), path)
+            if number:
+                spoil_bodies(path)
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    checked = noted(monkeypatch, schedules, "check")
+    assert update.update(store, *read_tables(spark, str(tmp_path), *captures), [9], [SEASON]).games == 1
+    assert "StringStartsWith(url,https://stats.example/en/comps/9/)" in final_plan(checked[0])
+
+    archived = PageTable(spark, str(tmp_path / "match_pages.parquet"))
+    assert tuples_of(archived.captures_of(page_frame(spark, match("c3"))), "url", "html") == [match("c3")]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        archived.read().collect()
+
+
+def test_an_import_shuffles_no_body(spark, data_dir, tmp_path):
+    page_files.export_pages(page_frame(spark, match("c1"), match("c2")), str(tmp_path))
+    (tmp_path / "html" / "2.html").write_text("Corrupted on purpose, so that reading it would fail.")
+    wanted = page_files.read_manifest(spark, str(tmp_path)).where("page_id = 1")
+    plan = final_plan(page_files.read_pages(PageTable(spark, str(tmp_path)).clustered(wanted, 1), str(tmp_path)))
+    assert "Exchange" not in plan.partition("MapInArrow")[0]
+
+
+def test_a_hot_address_is_split_when_pages_are_looked_up(spark, data_dir, tmp_path, configure):
+    for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        configure(f"spark.sql.adaptive.{name}", "1k")
+    write_folder(tmp_path, load_requests=[request(1)])
+    captures = page_frame(spark, *[schedule()] * 3000).repartition(4)
+    assert PageTable(spark, str(tmp_path / "schedule_pages.parquet")).prepare_unseen(captures)() == 3000
+    assert "skew=true" in final_plan(request_steps.page_lookup(spark, str(tmp_path)))
+
+
+def test_the_requested_seasons_reach_the_scan_of_games(spark, data_dir):
+    assert re.search(r"PushedFilters: \[[^\n]*In\(season", final_plan(storing.stored_game_ids(spark, data_dir)))
+
+
+def test_only_the_stored_games_in_doubt_are_looked_at_again(spark, data_dir, monkeypatch):
+    kept = noted(monkeypatch, calendars, "materialize")
+    staged = frame(spark, "calendar_rows", [staged_row(1, "1"), staged_row(2, "2", run_id=2, competition_id=11)])
+    stored = frame(spark, "games", [game(str(number)) for number in range(500)])
+    assert tuples_of(calendars.new_for_run(staged, stored), "id") == [("2",)]
+    assert max(rows.count() for rows in kept) == 2
+
+
+def test_requests_are_not_paired_with_each_new_game(spark, data_dir):
+    asked = frame(spark, "load_requests", [request(cap, max_gameweek=str(cap)) for cap in range(1, 21)])
+    listed = page_frame(spark, schedule(*(fixture(f"{number:x}") for number in range(100))))
+    current, stored = preflight.current_schedules(asked, listed), frame(spark, "games", [])
+    outcomes = preflight.outcomes(asked, current, page_frame(spark), stored)
+    assert set(tuples_of(outcomes, "outcome", "new_games")) == {("bad_game", 100)}
+    assert 0 < max(rows_joined(outcomes)) <= 100
+
+
 def test_counting_addresses_reads_no_page(spark, data_dir):
     assert set(re.findall(r"ReadSchema: (\S+)", final_plan(quality.approx_hot_urls(spark, data_dir)))) == {
         "struct<url:string>"

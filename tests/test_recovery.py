@@ -13,6 +13,7 @@ from tests.support.builders import (
     match,
     page_frame,
     pages,
+    player,
     request,
     schedule,
     staged_row,
@@ -20,7 +21,9 @@ from tests.support.builders import (
 )
 from tests.support.compare import files_under, rows_of, tuples_of
 from touchline import schemas, settings
+from touchline.operators import reports
 from touchline.plans import loading, maintenance, staged, update, weekly
+from touchline.plans import queries as jobs
 from touchline.plans.backfill import Backfill, Progress
 from touchline.plans.loading import LoadCounts
 from touchline.quality import audits
@@ -34,8 +37,8 @@ def stored_ids(store: Store) -> dict[str, list[str]]:
 
 def loaded(*game_ids: str) -> dict[str, list[str]]:
     """``stored_ids`` after loading these games between the two usual teams."""
-    reports = sorted(f"{game_id}_{team}" for game_id in game_ids for team in ("a1", "b1"))
-    return {"teams": ["a1", "b1"], "game_reports": reports, "games": sorted(game_ids)}
+    report_ids = sorted(f"{game_id}_{team}" for game_id in game_ids for team in ("a1", "b1"))
+    return {"teams": ["a1", "b1"], "game_reports": report_ids, "games": sorted(game_ids)}
 
 
 def test_an_update_stores_what_the_pages_say(spark, store):
@@ -94,7 +97,7 @@ def test_no_game_is_stored_without_its_reports_at_any_stop(spark, store, last_ap
     assert stored_ids(store) == loaded("c1")
 
 
-def test_a_backfill_commits_whole_batches_and_resumes_without_its_pages(spark, store, tmp_path):
+def test_a_backfill_commits_whole_batches_and_resumes_without_its_schedules(spark, store, tmp_path):
     game_ids = [f"{number:02x}" for number in range(23)]
     later, earlier = [*map(fixture, game_ids[7:])], [*map(fixture, game_ids[:7]), fixture("ff", week="31")]
     not_asked_for = schedule(fixture(), competition=8)
@@ -103,9 +106,64 @@ def test_a_backfill_commits_whole_batches_and_resumes_without_its_pages(spark, s
     stopped = Backfill(store, folder).run(schedules, matches, [9], ["2023", SEASON], 30, stop_after=1)
     assert stopped == Progress(1, 3)
     assert stored_ids(store) == loaded(*game_ids[:10])
-    assert Backfill(store, folder).run(page_frame(spark), page_frame(spark), commits=1).finished
+    assert Backfill(store, folder).run(page_frame(spark), matches, commits=1).finished
     assert stored_ids(store) == loaded(*game_ids)
-    assert tuples_of(Backfill(store, folder).progress.read(), "batch_no", "loaded") == [(1, 10), (2, 10), (3, 3)]
+    assert tuples_of(Backfill(store, folder).progress(), "batch_no", "loaded") == [(1, 10), (2, 10), (3, 3)]
+
+
+def test_a_commit_parses_only_the_pages_of_its_own_batches(spark, store, tmp_path, monkeypatch):
+    game_ids, parsed, read_sheets = [f"{number:02x}" for number in range(15)], [], reports.read_sheets
+
+    def noting(captured):
+        parsed.append([game_id for (game_id,) in tuples_of(captured, "game_id")])
+        return read_sheets(captured)
+
+    monkeypatch.setattr(reports, "read_sheets", noting)
+    captured = page_frame(spark, schedule(*map(fixture, game_ids))), page_frame(spark, *map(match, game_ids))
+    Backfill(store, str(tmp_path / "backfill")).run(*captured, stop_after=1)
+    assert parsed == [game_ids[:10]]
+    Backfill(store, str(tmp_path / "backfill")).run(*captured)
+    assert parsed == [game_ids[:10], game_ids[10:]]
+    assert stored_ids(store) == loaded(*game_ids)
+
+
+def test_an_endless_character_reference_is_a_bad_value_in_a_batch_and_in_a_stream(spark, store, tmp_path):
+    captures = [schedule(fixture())], [match(scores=(f"&#{'1' * 5000};", "0"))]
+    arrived = [page_frame(spark, *each) for each in captures]
+    update.load_captured(store, *arrived)
+    streamed, folders = Store.empty(spark), [str(tmp_path / name) for name in ("schedules", "matches")]
+    for rows, folder in zip(arrived, folders):
+        rows.write.parquet(folder)
+    job = ingest.PageIngest(streamed, str(tmp_path / "ingest"))
+    job.start(*(feeds.read_feed(spark, folder, schemas.PAGES) for folder in folders)).awaitTermination()
+    for each in (store, streamed):
+        assert tuples_of(each.quarantine("match_pages").read()) == [(1, "c1", "scorebox", "bad_value")]
+
+
+def test_extractions_set_their_rejects_aside_in_the_given_store(spark, store, tmp_path):
+    data_dir = write_folder(
+        tmp_path / "data",
+        schedule_pages=pages(schedule(fixture(week="Final")), schedule(fixture())),
+        match_pages=pages(match(shots="n/a"), match()),
+        calendar_rows=[staged_row(1, "c1")],
+    )
+    assert tuples_of(jobs.season_calendar(spark, data_dir, store=store), "page_id") == [(2,)]
+    assert jobs.extract_game_reports(spark, data_dir, store).count() == 2
+    assert tuples_of(store.quarantine("schedule_pages").read(), "page_id", "fault") == [(1, "bad_value")]
+    assert tuples_of(store.quarantine("match_pages").read()) == [(1, "c1", "stats_a1_summary", "bad_value")]
+
+
+def test_struck_games_are_retracted_once_and_players_loaded_once(spark, tmp_path):
+    stored = {"games": [game("c1"), game("c1"), game("c2")], "game_reports": both_reports("c1", "a1", "b1")}
+    store = Store.copy_of(spark, write_folder(tmp_path, **stored))
+    listings = page_frame(spark, schedule(fixture(), fixture("c2")), schedule(fixture(notes="Annulled"), fixture()))
+    squad = page_frame(spark, match(players=player("f1", "Ana", shots="", xg="0.5") + player("f1", "Again", shots=9)))
+    for appended in (1, 0):
+        standing = maintenance.retract_struck_games(store, listings)
+        assert [tuples_of(table.read(), "id") for table in standing] == [[("c2",)], []]
+        assert tuples_of(store.quarantine("struck_games").read(), "id", "note") == [("c1", "Annulled")] * 2
+        assert loading.load_players(store, squad) == appended
+    assert tuples_of(store.player_reports.read(), "player_name", "shots", "xg", "fouls") == [("Ana", 0, 0.5, None)]
 
 
 def test_weekly_steps_can_be_repeated_and_a_postponed_game_is_loaded_later(spark, store, tmp_path, configure):

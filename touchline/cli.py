@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline import schemas, settings
 from touchline.catalog import all_queries
 from touchline.operators import requests
-from touchline.plans import maintenance, staged, update, weekly
-from touchline.plans.backfill import Backfill
+from touchline.plans import loading, maintenance, staged, update, weekly
+from touchline.plans.backfill import COMMITS, Backfill
 from touchline.plans.queries import PAGE_TABLES, STAGED_TABLES
-from touchline.sources import page_files
+from touchline.sources import page_files, pages
 from touchline.sources.store import Store
 from touchline.sources.tables import read_tables, table_path
 from touchline.streaming.feeds import read_feed
@@ -41,10 +41,16 @@ class Commands:
         return update.update_all(self.store, *self._read("load_requests", *PAGE_TABLES), strict)
 
     def backfill(
-        self, progress: str, competitions: list[int] | None, seasons: list[str] | None, max_gameweek: int | None
+        self,
+        progress: str,
+        competitions: list[int] | None,
+        seasons: list[str] | None,
+        max_gameweek: int | None,
+        commits: int,
     ) -> object:
         """Load many seasons in batches. Given the same progress folder again, it resumes."""
-        return Backfill(self.store, progress).run(*self._read(*PAGE_TABLES), competitions, seasons, max_gameweek)
+        captured = self._read(*PAGE_TABLES)
+        return Backfill(self.store, progress).run(*captured, competitions, seasons, max_gameweek, commits)
 
     def weekly(self, step: str | None) -> object:
         """Run the weekly job, or one of its steps."""
@@ -54,14 +60,15 @@ class Commands:
         """Load the new games of the calendar_rows table."""
         return staged.load(self.store, *self._read(*STAGED_TABLES))
 
-    def ingest(self, progress: str, every: str | None) -> None:
+    def ingest(self, progress: str, every: str | None, max_bytes: str) -> None:
         """Load the files that arrive in the two page tables, as a stream."""
-        feeds = (read_feed(self.spark, table_path(self.data_dir, name), schemas.PAGES) for name in PAGE_TABLES)
+        folders = (table_path(self.data_dir, name) for name in PAGE_TABLES)
+        feeds = (read_feed(self.spark, folder, schemas.PAGES, max_bytes) for folder in folders)
         PageIngest(self.store, progress).start(*feeds, every).awaitTermination()
 
     def import_pages(self, folder: str, table: str) -> object:
         """Add the unseen captures in a folder of HTML files to a page table."""
-        return page_files.import_pages(folder, page_files.page_table(self.spark, table_path(self.data_dir, table)))
+        return page_files.import_pages(folder, pages.PageTable(self.spark, table_path(self.data_dir, table)))
 
     def quarantine(self) -> None:
         """Count what loads have set aside, by table and reason."""
@@ -71,6 +78,19 @@ class Commands:
         """Append the reports that stored games lack."""
         return maintenance.repair_reports(self.store, *self._read(*STAGED_TABLES))
 
+    def load_players(self) -> object:
+        """Append the players' figures from the match pages to the player_reports table."""
+        return loading.load_players(self.store, *self._read("match_pages"))
+
+    def retract(self) -> object:
+        """Publish the games and reports without the games that the site has since annulled."""
+        return [table.path for table in maintenance.retract_struck_games(self.store, *self._read("schedule_pages"))]
+
+    def archive(self, folder: str) -> object:
+        """Add the unseen captures of the two page tables to an archive, which can serve as a data folder."""
+        tables = pages.archive(self.spark, folder)
+        return {kind: table.append_new(*self._read(f"{kind}_pages")) for kind, table in tables.items()}
+
     def compact(self, target: str) -> object:
         """Rewrite the store into a new folder, with one row per id."""
         return maintenance.compact(self.store, Store(self.spark, target))
@@ -105,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
         own = commands.add_parser(method.__name__.replace("_", "-"), help=summary, description=summary, **options)
         own.set_defaults(method=method)
         own.add_argument("--data", help=f"folder of the input tables (default: the setting {settings.DATA_DIR})")
-        own.add_argument("--store", help=f"folder of the store (default: {settings.STORE_DIR}, or the data folder)")
+        own.add_argument("--store", help=f"folder or catalog:DATABASE (default: {settings.STORE_DIR}, or --data)")
         return own.add_argument
 
     strict = {"action": "store_true", "help": "fail on any bad page or game, and write nothing"}
@@ -122,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     argument("--competitions", type=_integer_list, help="default: all that are captured")
     argument("--seasons", type=_comma_list, help="default: all that are captured")
     argument("--max-gameweek", type=int)
+    argument("--commits", type=int, default=COMMITS, help="a stop loses one of so many parts (default: %(default)s)")
 
     command(Commands.weekly)("--step", choices=weekly.STEPS)
     command(Commands.load_staged)
@@ -129,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     argument = command(Commands.ingest)
     argument("progress", help="folder for the stream's progress and for whatever waits")
     argument("--every", help='keep running at this interval, such as "10 minutes" (default: catch up and stop)')
+    argument("--max-bytes", default="16g", help="the most of each table in one batch (default: %(default)s)")
 
     argument = command(Commands.import_pages)
     argument("folder", help="holds html/ and manifest/")
@@ -136,6 +158,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(Commands.quarantine)
     command(Commands.repair)
+    command(Commands.load_players)
+    command(Commands.retract)
+    command(Commands.archive)("folder", help="folder of the archive")
     command(Commands.compact)("target", help="folder of the new store")
 
     purposes = "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items())
@@ -155,7 +180,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     data_dir = arguments.pop("data") or spark.conf.get(settings.DATA_DIR, None)
     if not data_dir:
         parser.error(f"give --data, or set {settings.DATA_DIR}")
-    store = Store(spark, arguments.pop("store") or spark.conf.get(settings.STORE_DIR, data_dir))
+    store = Store.at(spark, arguments.pop("store") or spark.conf.get(settings.STORE_DIR, data_dir))
     try:
         result = arguments.pop("method")(Commands(spark, data_dir, store), **arguments)
     except update.UpdateRefused as refusal:

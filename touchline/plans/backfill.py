@@ -1,13 +1,14 @@
 """The backfill: load many seasons in numbered batches, and resume after a stop.
 
-The pages are read once, into a plan that fixes each new game's batch and holds its reports. A run
-that finds a plan in its folder reads no page again and goes on after the last committed batch.
+The schedules are read once, into a plan that fixes each new game's batch. Each commit then reads the match
+pages of its own batches, so a stop loses one commit's work at most.
 """
 
 import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +16,28 @@ from pyspark.sql import types as T
 
 from touchline import schemas
 from touchline.operators import batches, reports, schedules
+from touchline.operators.keys import with_presence
 from touchline.operators.ordering import numbered
 from touchline.operators.requests import DEFAULT_MAX_GAMEWEEK, Scope
 from touchline.plans import loading
 from touchline.runtime import concurrently, materialize
-from touchline.schemas import INTEGER, SEASON_KEY, TEXT, struct
+from touchline.schemas import DECIMAL, INTEGER, SEASON_KEY, TEXT, struct
 from touchline.sources.store import Store
 from touchline.sources.tables import AppendOnlyTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
+COMMITS = 10
 LOADING_ORDER = [*SEASON_KEY, *loading.PAGE_ORDER]
 STATUSES = ("loaded", "rejected", "pending")
-PLAN = T.StructType(
+PLAN = T.StructType([*schemas.CALENDAR, *struct(batch_no=INTEGER)])
+OUTCOMES = T.StructType(
     [
-        *schemas.CALENDAR,
-        *struct(batch_no=INTEGER, status=TEXT, home=schemas.GAME_REPORTS, away=schemas.GAME_REPORTS),
+        *schemas.GAMES,
+        *struct(batch_no=INTEGER, status=TEXT),
+        *struct(home_goals=INTEGER, away_goals=INTEGER, home_xg=DECIMAL, away_xg=DECIMAL),
     ]
 )
-PROGRESS = struct(batch_no=INTEGER, **dict.fromkeys(STATUSES, INTEGER))
 
 
 @dataclass(frozen=True)
@@ -57,13 +61,18 @@ class Backfill:
 
     @property
     def plan(self) -> VersionedTable:
-        """Each new game with its batch, its status and, if it can be loaded, its two reports."""
+        """Each new game with its batch, in files of consecutive batches."""
         return VersionedTable(self.store.spark, f"{self.folder}/plan", PLAN)
 
     @property
-    def progress(self) -> AppendOnlyTable:
+    def outcomes(self) -> AppendOnlyTable:
+        """Each game of the committed batches with its status and, if it was loaded, its goals and xg."""
+        return AppendOnlyTable(self.store.spark, f"{self.folder}/outcomes", OUTCOMES)
+
+    def progress(self) -> DataFrame:
         """One row per committed batch, with its number of games by status."""
-        return AppendOnlyTable(self.store.spark, f"{self.folder}/progress", PROGRESS, key=("batch_no",))
+        counts = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
+        return self.outcomes.read().groupBy("batch_no").agg(*counts)
 
     def run(
         self,
@@ -72,7 +81,7 @@ class Backfill:
         competition_ids: Sequence[int] | None = None,
         seasons: Sequence[str] | None = None,
         max_gameweek: int | None = None,
-        commits: int = 10,
+        commits: int = COMMITS,
         stop_after: int | None = None,
     ) -> Progress:
         """Start or resume. Without lists everything captured is loaded; seasons may have any form.
@@ -82,55 +91,49 @@ class Backfill:
         """
         if not self.plan.exists():
             cap = DEFAULT_MAX_GAMEWEEK if max_gameweek is None else max_gameweek
-            self._write_plan(schedule_pages, match_pages, Scope(competition_ids, seasons, cap))
+            checked = schedules.check(schedules.captures(schedule_pages, Scope(competition_ids, seasons)))
+            self.plan.replace(loading.from_schedules(self.store, checked, cap, _in_batches))
         plan = self.plan.read()
-        total = plan.agg(F.max("batch_no")).first()[0] or 0
-        first_open = self.progress.unseen(plan.select("batch_no")).agg(F.min("batch_no")).first()[0]
-        committed = total if first_open is None else first_open - 1
+        done = with_presence(plan.select("id", "batch_no"), self.outcomes.read().select("id"), "done")
+        total, committed = done.selectExpr(
+            "nvl(max(batch_no), 0)", "coalesce(min(batch_no - 1) FILTER (WHERE NOT done), max(batch_no), 0)"
+        ).first()
         per_commit = max(math.ceil(total / commits), 1)
         for start in range(committed, total, per_commit)[:stop_after]:
             committed = min(start + per_commit, total)
-            self._commit(plan, start + 1, committed)
+            self._commit(plan, match_pages, start + 1, committed)
             log.info("Committed batches %d to %d of %d", start + 1, committed, total)
         return Progress(committed, total)
 
-    def _write_plan(self, schedule_pages: DataFrame, match_pages: DataFrame, scope: Scope) -> None:
-        checked = schedules.check(schedules.captures(schedule_pages, scope))
-        new_games = loading.new_on_schedules(self.store, checked, scope.max_gameweek)
-
-        def read_attempts() -> DataFrame:
-            tried = materialize(reports.read_attempts(new_games, match_pages))
-            loading.quarantine_attempts(self.store, tried)
-            return tried
-
-        attempts, placed = concurrently(
-            self.store.spark, read_attempts, lambda: numbered(new_games, [], LOADING_ORDER, "place")
-        )
-        both_sides = (
-            reports.team_reports(reports.first_usable(attempts))
-            .selectExpr("game_id AS id", "struct(*) AS report")
-            .groupBy("id")
-            .agg(*(F.expr(f"first(report) FILTER (WHERE report.location = '{at}') AS {at}") for at in ("home", "away")))
-        )
-        status = F.when(F.isnotnull("home"), "loaded").when(F.col("captured"), "rejected").otherwise("pending")
-        plan = (
-            placed.join(both_sides, "id", "left")
-            .join(attempts.selectExpr("game_id AS id", "true AS captured").distinct(), "id", "left")
-            .withColumns({"batch_no": batches.batch_number("place"), "status": status})
-        )
-        self.plan.replace(plan.sortWithinPartitions("batch_no"))
-
-    def _commit(self, plan: DataFrame, first_batch: int, last_batch: int) -> None:
-        planned = plan.where(F.col("batch_no").between(first_batch, last_batch))
-        games = planned.where("status = 'loaded'")
-        rows = {"game_reports": games.select(F.inline(F.array("home", "away"))), "games": games}
+    def _commit(self, plan: DataFrame, match_pages: DataFrame, first_batch: int, last_batch: int) -> None:
+        games = plan.where(F.col("batch_no").between(first_batch, last_batch))
+        attempts = materialize(reports.read_attempts(games, match_pages))
+        rows = loading.reported_games(attempts)
         if first_batch == 1:
             # Names are chosen over the whole plan, so that they don't depend on where commits fall.
             rows["teams"] = loading.teams_of(plan)
-        counts = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
-        _, record_progress = concurrently(
+        quarantine = partial(loading.quarantine_attempts, self.store, attempts)
+        _, record_outcomes = concurrently(
             self.store.spark,
-            lambda: loading.append_in_order(self.store, rows),
-            lambda: self.progress.prepare(planned.groupBy("batch_no").agg(*counts)),
+            lambda: loading.append_in_order(self.store, rows, quarantine),
+            lambda: self.outcomes.prepare(_outcomes(games, attempts)),
         )
-        record_progress()
+        record_outcomes()
+
+
+def _in_batches(new_games: DataFrame) -> DataFrame:
+    """Numbering leaves each partition with whole ranges of the order, so sorting within them is enough."""
+    placed = numbered(new_games, [], LOADING_ORDER, "place")
+    return placed.withColumn("batch_no", batches.batch_number("place")).sortWithinPartitions("batch_no")
+
+
+def _outcomes(games: DataFrame, attempts: DataFrame) -> DataFrame:
+    figures = (
+        F.expr(f"min_by({figure}, page_id) FILTER (WHERE usable AND location = '{side}') AS {side}_{figure}")
+        for figure in ("goals", "xg")
+        for side in ("home", "away")
+    )
+    sides = reports.team_reports(attempts.withColumn("usable", reports.is_usable()), "page_id", "usable")
+    status = F.when(F.bool_or("usable"), "loaded").otherwise("rejected").alias("status")
+    tried = sides.groupBy(F.col("game_id").alias("id")).agg(status, *figures)
+    return games.join(tried, "id", "left").fillna("pending", "status")

@@ -5,15 +5,16 @@ skips what its own table holds already. A load that stops anywhere is therefore
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators import calendars, reports, schedules, teams
-from touchline.runtime import concurrently, materialize
+from touchline.operators import calendars, matches, players, reports, schedules, teams
+from touchline.runtime import concurrently, materialize, materialize_counted
 from touchline.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,7 @@ PAGE_ORDER = ("page_id", "pos")
 
 # Called after each append with the table's name and the number of rows added.
 AppendListener = Callable[[str, int], None]
+Result = TypeVar("Result")
 
 
 def log_append(table: str, rows: int) -> None:
@@ -59,25 +61,24 @@ def quarantine_attempts(store: Store, attempts: DataFrame) -> None:
     store.quarantine("match_pages").append_new(reports.rejects(attempts))
 
 
-def new_in_calendar(store: Store, calendar: DataFrame) -> DataFrame:
-    """The first loadable row of each game that is not stored. Unloadable rows are quarantined."""
-    new_games, _ = concurrently(
-        store.spark,
-        lambda: materialize(store.games.unseen(calendars.first_listed(calendar, PAGE_ORDER))),
-        lambda: quarantine_rows(store, calendar),
-    )
-    return new_games
+def unstored_games(store: Store, calendar: DataFrame) -> DataFrame:
+    """The first loadable row of each game in a calendar that is not stored."""
+    return store.games.unseen(calendars.first_listed(calendar, PAGE_ORDER))
 
 
-def new_on_schedules(store: Store, checked: DataFrame, max_gameweek: int | Column) -> DataFrame:
-    """``new_in_calendar`` for checked captures, which are parsed once. Faulty ones are quarantined."""
+def from_schedules(
+    store: Store, checked: DataFrame, max_gameweek: int | Column, handle: Callable[[DataFrame], Result]
+) -> Result:
+    """``handle`` the unstored games of checked captures, which are parsed once, while what is faulty is quarantined."""
     checked = materialize(checked)
-    new_games, _ = concurrently(
+    calendar = schedules.calendar(checked, max_gameweek)
+    result, *_ = concurrently(
         store.spark,
-        lambda: new_in_calendar(store, schedules.calendar(checked, max_gameweek)),
+        lambda: handle(unstored_games(store, calendar)),
         lambda: quarantine_schedules(store, checked),
+        lambda: quarantine_rows(store, calendar),
     )
-    return new_games
+    return result
 
 
 def teams_of(games: DataFrame) -> DataFrame:
@@ -92,14 +93,21 @@ def reported_games(attempts: DataFrame) -> dict[str, DataFrame]:
 
 
 def append_in_order(
-    store: Store, rows: Mapping[str, DataFrame], *first: Callable[[], object], listener: AppendListener = log_append
+    store: Store,
+    rows: Mapping[str, DataFrame],
+    *first: Callable[[], object],
+    unseen: Collection[str] = (),
+    listener: AppendListener = log_append,
 ) -> dict[str, int]:
     """Append the unseen ``rows`` to the named tables, in the store's order, and count them.
 
-    What each table lacks is worked out side by side with the actions that must come ``first``.
+    What each table lacks is worked out side by side with the actions that must come ``first``. The tables
+    named in ``unseen`` have just been looked through, and are not read again.
     """
     tables = {name: table for name, table in store.tables().items() if name in rows}
-    preparations = (partial(table.prepare, rows[name]) for name, table in tables.items())
+    preparations = (
+        partial(table.prepare_unseen if name in unseen else table.prepare, rows[name]) for name, table in tables.items()
+    )
     counts = {}
     for name, append in zip(tables, concurrently(store.spark, *preparations, *first)):
         counts[name] = append()
@@ -114,8 +122,8 @@ def load_games(
     with_teams: bool = True,
     listener: AppendListener = log_append,
 ) -> LoadCounts:
-    """Store the ``new_games`` that have a usable match page, and list the others as waiting."""
-    found = new_games.count()
+    """Store the ``new_games``, of which none may be stored, if they have a usable match page. The others wait."""
+    new_games, found = materialize_counted(new_games)
     if not found:
         log.info("No new games")
         return LoadCounts()
@@ -125,6 +133,7 @@ def load_games(
         reported_games(attempts) | ({"teams": teams_of(new_games)} if with_teams else {}),
         lambda: quarantine_attempts(store, attempts),
         lambda: store.quarantine("waiting_games").append_new(reports.waiting(new_games, attempts)),
+        unseen=["games"],
         listener=listener,
     )
     counts = LoadCounts(found, **appended)
@@ -132,6 +141,11 @@ def load_games(
     return counts
 
 
+def load_players(store: Store, match_pages: DataFrame) -> int:
+    """Append the player reports that are not stored yet, and return their number."""
+    return store.player_reports.append_new(players.player_reports(matches.captures(match_pages)))
+
+
 def waiting_games(store: Store) -> DataFrame:
     """The games that loads had to leave out and that are still not stored, each with its latest ``reason``."""
     listed = store.quarantine("waiting_games").read()

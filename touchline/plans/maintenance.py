@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions import addresses
-from touchline.operators import calendars, merging, reports
-from touchline.operators.keys import seen, unseen
+from touchline.operators import calendars, merging, reports, schedules
+from touchline.operators.keys import look_up, narrow_to, seen, unseen
 from touchline.plans import loading
 from touchline.runtime import concurrently, materialize
 from touchline.schemas import TEXT, struct
@@ -18,6 +18,7 @@ from touchline.sources.tables import VersionedTable
 
 # Of a team's several names the smallest is kept. Nothing tells which version of a game or report is right.
 TIE_BREAKS = {"teams": "name"}
+GAME_COLUMNS = {"games": "id", "game_reports": "game_id"}
 
 
 def missing_reports(store: Store) -> VersionedTable:
@@ -78,7 +79,7 @@ def _compact_table(source: Store, target: Store, name: str) -> Compaction:
         source.spark,
         table.count,
         lambda: repeated.selectExpr("sum(copies - versions)").first()[0] or 0,
-        lambda: compacted.append_bulk(survivors),
+        lambda: compacted.append_new(survivors),
         lambda: set_aside.append_new(rivals),
     )
     return Compaction(name, rows_before, repeats, set_aside.read().count(), compacted.read().count())
@@ -99,6 +100,22 @@ def publish_current_reports(store: Store, staged: DataFrame, match_pages: DataFr
     return _publish(store, "current_game_reports", merging.merge(store.game_reports.read(), materialize(revised)))
 
 
+def retract_struck_games(store: Store, schedule_pages: DataFrame) -> list[VersionedTable]:
+    """Publish the games and reports without the games that the site has since annulled or otherwise noted.
+
+    These are tables of their own, since a game taken out of ``games`` would be loaded again. The removed rows go to
+    the quarantine first, with their note and their repeats.
+    """
+    struck = materialize(schedules.struck_games(schedules.check_keeping_fixtures(schedules.captures(schedule_pages))))
+
+    def retract(name: str, game: str) -> VersionedTable:
+        rows, notes = store.tables()[name].read(), struck.withColumnRenamed("id", game)
+        store.quarantine(f"struck_{name}").append_new(look_up(narrow_to(rows, notes, [game]), notes, [game], "inner"))
+        return _publish(store, f"standing_{name}", unseen(rows, notes, [game]))
+
+    return concurrently(store.spark, *(partial(retract, *table) for table in GAME_COLUMNS.items()))
+
+
 def _publish(store: Store, name: str, rows: DataFrame) -> VersionedTable:
     view = store.view(name, rows.schema)
     view.replace(rows)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline import settings
 from touchline.functions import addresses
 from touchline.operators import calendars, reports, requests, schedules
-from touchline.operators.keys import narrow_to, seen, unseen, with_presence
+from touchline.operators.keys import look_up, seen, unseen, with_presence
 from touchline.runtime import concurrently, materialize
 
 PASSING_OUTCOMES = ("ok", "nothing_new")
@@ -15,7 +15,7 @@ ARGUMENTS = list(requests.ITEM_FORMS)
 
 def requested_schedules(load_requests: DataFrame, schedule_pages: DataFrame) -> DataFrame:
     """The checked captures of at least the schedules that valid requests ask for."""
-    return schedules.check(narrow_to(schedules.captures(schedule_pages), requests.expand(load_requests), ["url"]))
+    return schedules.check(schedules.requested_captures(schedule_pages, requests.expand(load_requests)))
 
 
 def current_schedules(load_requests: DataFrame, schedule_pages: DataFrame) -> DataFrame:
@@ -35,17 +35,16 @@ def outcomes(load_requests: DataFrame, current: DataFrame, match_pages: DataFram
     distinct = typed.groupBy("arguments").agg(F.min("request_id").alias("request_id"))
     asked = requests.expand(distinct.select("request_id", "arguments.*")).select("request_id", "url", "max_gameweek")
     pages = asked.distinct().join(current.select("url", "page_id"), "url", "left")
-    new = _new_games_by_page(current, match_pages, games)
     outcome = (
-        F.when(F.bool_or(F.isnull("page_id")), "bad_schedule")
-        .when(F.count("id") == 0, "nothing_new")
+        F.when(F.bool_or("unreadable"), "bad_schedule")
+        .when(F.sum("new_games") == 0, "nothing_new")
         .when(F.bool_or("bad"), "bad_game")
         .otherwise("ok")
     )
     verdicts = (
-        pages.join(new, F.expr("page_id = listed_on AND gameweek <= max_gameweek"), "left")
+        _findings(pages, _new_games_by_page(current, match_pages, games))
         .groupBy("request_id")
-        .agg(outcome.alias("outcome"), F.count_distinct("id").alias("new_games"))
+        .agg(outcome.alias("outcome"), F.sum("new_games").alias("new_games"))
         .join(distinct, "request_id")
         .drop("request_id")
     )
@@ -56,15 +55,33 @@ def outcomes(load_requests: DataFrame, current: DataFrame, match_pages: DataFram
     )
 
 
+def _findings(pages: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that add up to each request's ``new_games``, and tell of ``bad`` games and ``unreadable`` pages.
+
+    Games are counted per page and cap before they meet the requests. Only an id that several pages list has to be
+    followed to each request, since it counts once there.
+    """
+    new = materialize(new)
+    new = with_presence(new, new.groupBy("id").count().where("count > 1").select("id"), "shared")
+    capped = ["page_id", "max_gameweek"]
+    weeks = new.groupBy("page_id", "gameweek").agg(F.expr("count_if(NOT shared) own"), F.expr("min(bad_from) bad_from"))
+    within_cap = pages.select(capped).distinct().join(weeks, "page_id").where("gameweek <= max_gameweek")
+    counts = within_cap.groupBy(capped).agg(F.expr("sum(own) new_games"), F.expr("any(bad_from <= max_gameweek) bad"))
+    by_page = look_up(pages, counts, capped).selectExpr("request_id", "new_games", "bad", "page_id IS NULL unreadable")
+    shared = pages.join(new.where("shared"), "page_id").where("gameweek <= max_gameweek")
+    across_pages = shared.groupBy("request_id").agg(F.count_distinct("id").alias("new_games"))
+    return by_page.fillna(0, "new_games").unionByName(across_pages, allowMissingColumns=True)
+
+
 def _new_games_by_page(current: DataFrame, match_pages: DataFrame, games: DataFrame) -> DataFrame:
-    """Per page and unstored id, the first gameweek in which it is listed in a good and in a ``bad`` row."""
+    """Per page and unstored id, the first ``gameweek`` in which it is listed, and the first with a bad row."""
     new = materialize(unseen(schedules.calendar(current, max_gameweek=None), games))
     unreported = reports.without_usable_sheet(new, reports.sheets_of(new, match_pages))
     bad = unreported.unionByName(new.where(~calendars.is_loadable())).select("page_id", "pos")
     return (
         with_presence(new, bad, "bad")
-        .groupBy(F.col("page_id").alias("listed_on"), "id", "bad")
-        .agg(F.min("gameweek").alias("gameweek"))
+        .groupBy("page_id", "id")
+        .agg(F.min("gameweek").alias("gameweek"), F.expr("min(gameweek) FILTER (WHERE bad) AS bad_from"))
     )
 
 

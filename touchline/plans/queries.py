@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.operators import reports, schedules
-from touchline.operators.queries import read_schedule_captures, read_staged_attempts
+from touchline.operators import cells, reports, schedules
+from touchline.operators.queries import read_match_captures, read_schedule_captures, read_staged_attempts
 from touchline.operators.requests import DEFAULT_MAX_GAMEWEEK, Scope
 from touchline.plans import loading, maintenance, preflight, staged, update
 from touchline.plans.backfill import Backfill
 from touchline.plans.weekly import WeeklyJob
 from touchline.runtime import concurrently, materialize, scratch_folder, summary_frame
 from touchline.schemas import SEASON_KEY
+from touchline.sources import pages
 from touchline.sources.store import Store
 from touchline.sources.tables import read_table, read_tables
 
@@ -33,11 +34,12 @@ def season_calendar(
     competition_ids: list[int] | None = None,
     seasons: list[str] | None = None,
     max_gameweek: int = DEFAULT_MAX_GAMEWEEK,
+    store: Store | None = None,
 ) -> DataFrame:
-    """The completed games on every clean schedule capture. Faulty captures are quarantined."""
+    """The completed games on every clean schedule capture. Faulty captures go to the quarantine of ``store``."""
     captured = schedules.captures(read_table(spark, data_dir, "schedule_pages"), Scope(competition_ids, seasons))
     checked = materialize(schedules.check(captured))
-    loading.quarantine_schedules(Store.empty(spark), checked)
+    loading.quarantine_schedules(store or Store.empty(spark), checked)
     return schedules.calendar(checked, max_gameweek)
 
 
@@ -48,10 +50,10 @@ def schedule_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.quarantine("schedule_pages").read()
 
 
-def extract_game_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both reports of every staged game, from its first usable capture. Unusable ones are quarantined."""
+def extract_game_reports(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Both reports of every staged game, from its first usable capture. Others go to the quarantine of ``store``."""
     attempts = materialize(read_staged_attempts(spark, data_dir))
-    loading.quarantine_attempts(Store.empty(spark), attempts)
+    loading.quarantine_attempts(store or Store.empty(spark), attempts)
     return reports.team_reports(reports.first_usable(attempts))
 
 
@@ -62,6 +64,13 @@ def match_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.quarantine("match_pages").read()
 
 
+def match_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad value on every match capture with its column and text, as their quarantine table lists them."""
+    rejects = Store.empty(spark).quarantine("match_cells")
+    rejects.append_new(cells.bad_cells(read_match_captures(spark, data_dir)))
+    return rejects.read()
+
+
 def calendar_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the staged calendar into loadable rows and rejects, and return the rejects."""
     store = Store.empty(spark)
@@ -122,12 +131,11 @@ def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill everything captured, with a stop halfway, and return each new game's batch and status."""
     store, folder = Store.copy_of(spark, data_dir), scratch_folder(spark, "backfill")
-    pages = read_tables(spark, data_dir, *PAGE_TABLES)
-    Backfill(store, folder).run(*pages, commits=2, stop_after=1)
+    captured = read_tables(spark, data_dir, *PAGE_TABLES)
+    Backfill(store, folder).run(*captured, commits=2, stop_after=1)
     resumed = Backfill(store, folder)
-    resumed.run(*pages, commits=2)
-    figures = [f"{side}.{figure} AS {side}_{figure}" for figure in ("goals", "xg") for side in ("home", "away")]
-    return resumed.plan.read().selectExpr(*schemas.GAMES.names, "batch_no", "status", *figures)
+    resumed.run(*captured, commits=2)
+    return resumed.outcomes.read()
 
 
 def weekly_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +173,27 @@ def load_games_and_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.fillna(0, ["reports_added", "report_rows"])
 
 
+def load_player_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new table with every player's figures per game, and read it back."""
+    store = Store.empty(spark)
+    loading.load_players(store, read_table(spark, data_dir, "match_pages"))
+    return store.player_reports.read()
+
+
+def archive_pages(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
+    """Add all captures to a new archive in increments, the first of them twice, and sum up what it has of each url."""
+
+    def archived(kind: str, table: pages.PageTable) -> DataFrame:
+        captured = read_table(spark, data_dir, f"{kind}_pages")
+        for number in (*range(increments), 0):
+            table.append_new(captured.where(F.pmod("page_id", F.lit(increments)) == number))
+        found = table.captures_of(captured.select("url"))
+        return pages.capture_summaries(found).select(F.lit(kind).alias("kind"), "*")
+
+    tables = pages.archive(spark, scratch_folder(spark, "archive"))
+    return reduce(DataFrame.unionByName, concurrently(spark, *(partial(archived, *each) for each in tables.items())))
+
+
 def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break a load off after each of its three appends, restart it, and count what each copy holds."""
 
@@ -217,3 +246,17 @@ def upsert_revised_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.copy_of(spark, data_dir)
     current = maintenance.publish_current_reports(store, *read_tables(spark, data_dir, *STAGED_TABLES))
     return current.read().where(F.col("action") != "kept")
+
+
+def retract_struck_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take out the games that the site has since noted, and count each game's kept and removed rows."""
+    store = Store.copy_of(spark, data_dir)
+    standing = maintenance.retract_struck_games(store, read_table(spark, data_dir, "schedule_pages"))
+    lines = []
+    for (name, game), kept in zip(maintenance.GAME_COLUMNS.items(), standing):
+        label, removed = name.removeprefix("game_"), store.quarantine(f"struck_{name}")
+        lines.append(kept.read().selectExpr(f"{game} AS game_id", "string(NULL) AS note", f"'{label}_kept' AS fate"))
+        lines.append(removed.read().selectExpr(f"{game} AS game_id", "note", f"'{label}_removed' AS fate"))
+    fates = ("games_kept", "reports_kept", "games_removed", "reports_removed")
+    counts = (F.count_if(F.col("fate") == fate).alias(fate) for fate in fates)
+    return reduce(DataFrame.unionByName, lines).groupBy("game_id").agg(F.max("note").alias("note"), *counts)

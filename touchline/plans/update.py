@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators import requests, schedules
-from touchline.operators.keys import look_up, narrow_to
+from touchline.operators.keys import look_up
 from touchline.operators.requests import Scope
 from touchline.plans import loading, preflight
 from touchline.plans.loading import LoadCounts
@@ -53,22 +53,25 @@ def update_all(
         checked = preflight.current_schedules(load_requests, schedule_pages)
         _refuse_failures(preflight.outcomes(load_requests, checked, match_pages, store.games.read()))
     else:
-        checked = schedules.check(narrow_to(schedules.captures(schedule_pages), caps, SEASON_KEY))
+        checked = schedules.check(schedules.requested_captures(schedule_pages, caps))
     capped = look_up(checked, caps, SEASON_KEY, "inner")
-    new_games, _ = concurrently(
+    counts, _ = concurrently(
         store.spark,
-        lambda: loading.new_on_schedules(store, capped, F.col("max_gameweek")),
+        lambda: _load(store, capped, F.col("max_gameweek"), match_pages),
         lambda: store.quarantine("requests").append_new(requests.bad_items(load_requests)),
     )
-    return loading.load_games(store, new_games, match_pages)
+    return counts
 
 
 def load_captured(
     store: Store, schedule_pages: DataFrame, match_pages: DataFrame, scope: Scope = Scope()
 ) -> LoadCounts:
     """Load every captured season in ``scope`` without a request. This also fills a store that does not exist yet."""
-    checked = schedules.check(schedules.captures(schedule_pages, scope))
-    return loading.load_games(store, loading.new_on_schedules(store, checked, scope.max_gameweek), match_pages)
+    return _load(store, schedules.check(schedules.captures(schedule_pages, scope)), scope.max_gameweek, match_pages)
+
+
+def _load(store: Store, checked: DataFrame, max_gameweek: int | Column, match_pages: DataFrame) -> LoadCounts:
+    return loading.from_schedules(store, checked, max_gameweek, lambda new: loading.load_games(store, new, match_pages))
 
 
 def _refuse_failures(outcomes: DataFrame) -> None:

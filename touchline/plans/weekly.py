@@ -55,27 +55,32 @@ class WeeklyJob:
         )
 
     def find_new_games(self) -> None:
-        """Keep the fixtures that are not stored."""
-        self.new_games.replace(loading.new_in_calendar(self.store, self.fixtures.read()))
+        """Keep the fixtures that are not stored, and quarantine the unloadable ones."""
+        fixtures = self.fixtures.read()
+        concurrently(
+            self.store.spark,
+            lambda: self.new_games.replace(loading.unstored_games(self.store, fixtures)),
+            lambda: loading.quarantine_rows(self.store, fixtures),
+        )
 
     def store_teams(self) -> int:
         """Append the unknown teams of the new games, and return their number."""
         return loading.append_in_order(self.store, {"teams": loading.teams_of(self.new_games.read())})["teams"]
 
-    def store_games(self) -> int:
+    def store_games(self, with_teams: bool = True) -> int:
         """Append the new games with their reports, and return their number.
 
-        Teams are checked again, so that no game lands without them if the steps run out of order.
+        Teams are checked again by default, so that no game lands without them if the steps run out of order.
         """
         pages = read_table(self.store.spark, self.data_dir, "match_pages")
-        return loading.load_games(self.store, self.new_games.read(), pages).games
+        return loading.load_games(self.store, self.store.games.unseen(self.new_games.read()), pages, with_teams).games
 
     def run(self) -> int:
         """Run all steps and return the number of games inserted."""
         self.read_fixtures()
         self.find_new_games()
         self.store_teams()
-        inserted = self.store_games()
+        inserted = self.store_games(with_teams=False)
         log.info("The weekly job inserted %d games", inserted)
         return inserted
 
@@ -84,4 +89,4 @@ def main() -> int:
     """Run the weekly job on the folders that the Spark settings name. Takes no arguments, for schedulers."""
     spark = settings.build_session()
     data_dir = spark.conf.get(settings.DATA_DIR)
-    return WeeklyJob(Store(spark, spark.conf.get(settings.STORE_DIR, data_dir)), data_dir).run()
+    return WeeklyJob(Store.at(spark, spark.conf.get(settings.STORE_DIR, data_dir)), data_dir).run()

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from touchline import settings
 from touchline.functions import addresses
 from touchline.operators import calendars, requests
+from touchline.operators.keys import look_up, unseen
 from touchline.operators.queries import read_match_captures, read_schedule_captures, request_grid
+from touchline.runtime import materialize
 from touchline.sources.tables import read_table
 
 
@@ -58,4 +60,6 @@ def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of ``page_urls`` with each of its captures, or with a null ``page_id`` if it has none."""
-    return page_urls(spark, data_dir).join(page_scan(spark, data_dir), ["kind", "url"], "left")
+    wanted, captured = materialize(page_urls(spark, data_dir)), page_scan(spark, data_dir)
+    missing, found = unseen(wanted, captured, wanted.columns), look_up(captured, wanted, wanted.columns, "left_semi")
+    return missing.unionByName(found, allowMissingColumns=True)

@@ -5,8 +5,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
-from touchline.operators import batches, calendars, teams
-from touchline.operators.keys import seen
+from touchline.operators import batches, calendars, requests, teams
+from touchline.operators.keys import narrow_to, seen
 from touchline.operators.queries import new_games, request_grid
 from touchline.plans import staged, update
 from touchline.plans.backfill import Backfill
@@ -18,7 +18,9 @@ from touchline.sources.tables import read_table, read_tables
 
 def scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored games of the competitions and seasons that valid requests ask for."""
-    return seen(Store(spark, data_dir).games.read(), request_grid(spark, data_dir), SEASON_KEY)
+    grid = request_grid(spark, data_dir)
+    stored = Store(spark, data_dir).games.in_scope(requests.scope_of(grid))
+    return seen(narrow_to(stored, grid, SEASON_KEY), grid, SEASON_KEY)
 
 
 def stored_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,7 @@ def update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The progress table of a finished backfill of everything captured."""
+    """The progress by batch of a finished backfill of everything captured."""
     backfill = Backfill(Store.copy_of(spark, data_dir), scratch_folder(spark, "backfill"))
     backfill.run(*read_tables(spark, data_dir, "schedule_pages", "match_pages"), commits=3)
-    return backfill.progress.read()
+    return backfill.progress()

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,17 @@ def read_feed(spark: SparkSession, folder: str, schema: T.StructType, max_bytes:
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
 
 
+def merged(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, with a struct column for each, of which every row fills one."""
+    packed = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+
+
+def separated(batch: DataFrame) -> list[DataFrame]:
+    """The rows of each stream in a batch of ``merged``."""
+    return [batch.where(F.isnotnull(name)).select(f"{name}.*") for name in batch.columns]
+
+
 @dataclass(frozen=True)
 class Replay:
     """All ``rows`` of a table, unchanged, to be handed to a feed in increments of about equal size."""

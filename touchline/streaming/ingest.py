@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators import calendars, matches, reports, schedules
-from touchline.operators.keys import look_up
+from touchline.operators.keys import seen, unseen
 from touchline.operators.requests import Scope
 from touchline.plans import loading
 from touchline.runtime import materialize
 from touchline.schemas import INTEGER, TEXT, struct
 from touchline.sources.store import Store
 from touchline.sources.tables import AppendOnlyTable
-from touchline.streaming import sinks
+from touchline.streaming import feeds, sinks
 
 SOURCES = struct(id=TEXT, schedule_page_id=INTEGER, match_page_id=INTEGER)
 
@@ -45,37 +45,36 @@ class PageIngest:
     def load(self, parsed: DataFrame) -> None:
         """Load one batch of ``parse``. Doing so again, in whole or after a failure, adds nothing twice."""
         store, spark = self.store, self.store.spark
-        parsed = materialize(parsed)
-        checked = parsed.where("schedule IS NOT NULL").select("schedule.*")
-        sheets = parsed.where("sheet IS NOT NULL").select("sheet.*")
+        checked, sheets = feeds.separated(materialize(parsed))
         calendar = schedules.calendar(checked, self.scope.max_gameweek)
         new_games = AppendOnlyTable(spark, f"{self.folder}/new_games", calendar.schema)
         early_sheets = AppendOnlyTable(spark, f"{self.folder}/early_sheets", sheets.schema, key=("page_id",))
 
-        mentioned = calendar.select("id").union(sheets.select("game_id"))
-        listed = store.games.unseen(calendar.unionByName(new_games.around(mentioned)))
+        mentioned = calendar.select("id").union(sheets.select("game_id")).distinct()
+        unstored = materialize(store.games.unseen(mentioned))
+        listed = seen(calendar.unionByName(new_games.around(unstored)), unstored)
         due = materialize(calendars.first_listed(listed, loading.PAGE_ORDER))
         at_hand = sheets.unionByName(early_sheets.around(due.selectExpr("id AS game_id")))
         attempts = materialize(reports.pair_attempts(due, at_hand))
         sources = reports.first_usable(attempts).selectExpr(
             "game_id AS id", "game.page_id AS schedule_page_id", "page_id AS match_page_id"
         )
-        unpaired = look_up(sheets.withColumn("id", F.col("game_id")), due.select("id"), ["id"], "left_anti")
+        unpaired = seen(sheets.withColumn("id", F.col("game_id")), unseen(unstored, due))
         loading.append_in_order(
             store,
             {"teams": loading.teams_of(due), **loading.reported_games(attempts)},
             lambda: self.sources.append_new(sources),
             lambda: new_games.append_new(due),
-            lambda: early_sheets.append_new(store.games.unseen(unpaired)),
+            lambda: early_sheets.append_new(unpaired),
             lambda: loading.quarantine_schedules(store, checked),
             lambda: loading.quarantine_rows(store, calendar),
             # In a repeated batch, a sheet can be both new and waiting.
             lambda: loading.quarantine_attempts(store, attempts.dropDuplicates(["page_id"])),
+            unseen=["games"],
         )
 
 
 def parse(schedule_pages: DataFrame, match_pages: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """One row per page: a checked ``schedule`` or a match ``sheet``, the other being null."""
-    checked = schedules.check(schedules.captures(schedule_pages, scope)).select(F.struct("*").alias("schedule"))
-    sheets = reports.read_sheets(matches.captures(match_pages)).select(F.struct("*").alias("sheet"))
-    return checked.unionByName(sheets, allowMissingColumns=True)
+    checked = schedules.check(schedules.captures(schedule_pages, scope))
+    return feeds.merged(schedule=checked, sheet=reports.read_sheets(matches.captures(match_pages)))

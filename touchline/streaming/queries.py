@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.operators.requests import Scope
 from touchline.plans.weekly import WEEKLY_SCOPE
 from touchline.runtime import concurrently, scratch_folder
-from touchline.schemas import STATS, TEAM_SEASON_KEY
+from touchline.schemas import STATS
 from touchline.sources.store import Store
 from touchline.sources.tables import VersionedTable, read_table
-from touchline.streaming import sinks, views
+from touchline.streaming import ledgers, sinks, views
 from touchline.streaming.feeds import Replay, run_replays
 from touchline.streaming.ingest import PageIngest
 
@@ -26,6 +26,7 @@ ARRIVAL_ORDER = {
     "game_reports": "hash(id)",
 }
 View = Callable[..., DataFrame]
+Ledger = ledgers.FirstSightings | ledgers.LeagueTotals | ledgers.GamePagePairs
 
 
 def _replays(spark: SparkSession, data_dir: str, *names: str, without: Sequence[str] = ()) -> list[Replay]:
@@ -35,14 +36,12 @@ def _replays(spark: SparkSession, data_dir: str, *names: str, without: Sequence[
     return concurrently(spark, *(partial(replay, name) for name in names))
 
 
-def _appended(spark: SparkSession, view: View, replays: Sequence[Replay]) -> DataFrame:
-    folder = scratch_folder(spark, "stream")
-
+def _loaded(ledger: Ledger, replays: Sequence[Replay], view: View = lambda rows: rows) -> DataFrame:
     def start(*streams: DataFrame) -> StreamingQuery:
-        return sinks.append_to(view(*streams), f"{folder}/table", f"{folder}/progress")
+        return sinks.for_each_batch(view(*streams), ledger.load, f"{ledger.folder}/progress")
 
     run_replays(start, replays)
-    return spark.read.schema(view(*(replay.rows for replay in replays)).schema).parquet(f"{folder}/table")
+    return ledger.table.read()
 
 
 def _maintained(spark: SparkSession, view: View, replays: Sequence[Replay], key: Sequence[str]) -> DataFrame:
@@ -72,8 +71,8 @@ def stream_weekly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game that is not stored, once, as the calendar stream first showed it."""
-    games = read_table(spark, data_dir, "games")
-    return _appended(spark, lambda rows: views.first_sightings(rows, games), _replays(spark, data_dir, "calendar_rows"))
+    sightings = ledgers.FirstSightings(Store(spark, data_dir).games, scratch_folder(spark, "stream"))
+    return _loaded(sightings, _replays(spark, data_dir, "calendar_rows"))
 
 
 def stream_current_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +82,8 @@ def stream_current_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_game_page_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows paired with the captures of their game made within a week, and the time between them."""
-    replays = _replays(spark, data_dir, "calendar_rows", "match_pages", without=["html"])
-    return _appended(spark, views.game_page_pairs, replays)
+    pairs = ledgers.GamePagePairs(spark, scratch_folder(spark, "stream"))
+    return _loaded(pairs, _replays(spark, data_dir, "calendar_rows", "match_pages", without=["html"]), pairs.arrivals)
 
 
 def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +97,5 @@ def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's season totals, kept up to date as reports arrive."""
-    games, replays = read_table(spark, data_dir, "games"), _replays(spark, data_dir, "game_reports", without=[*STATS])
-    return _maintained(spark, lambda rows: views.league_totals(rows, games), replays, TEAM_SEASON_KEY)
+    totals = ledgers.LeagueTotals(Store(spark, data_dir).games, scratch_folder(spark, "stream"))
+    return _loaded(totals, _replays(spark, data_dir, "game_reports", without=[*STATS]))

@@ -8,11 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from touchline.sources.tables import VersionedTable
 
 
-def append_to(rows: DataFrame, path: str, progress_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table, each row exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", path), progress_dir, every)
-
-
 def upsert_into(
     totals: DataFrame, table: VersionedTable, progress_dir: str, every: str | None = None
 ) -> StreamingQuery:

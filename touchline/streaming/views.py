@@ -1,47 +1,14 @@
-"""Stateful views of the feeds. Aggregates suit ``sinks.upsert_into``, the others ``sinks.append_to``."""
+"""Streaming aggregates of the feeds, for ``sinks.upsert_into``."""
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline import schemas, settings
-from touchline.analytics import results
-from touchline.functions import addresses
+from touchline import schemas
 from touchline.operators import calendars
-from touchline.operators.keys import first_per_key
-from touchline.quality.audits import UPDATE_INTERVAL_DAYS
-from touchline.schemas import SEASON_KEY, TEAM_SEASON_KEY
 
 LISTED_COLUMNS = ["row_id", *schemas.CALENDAR.names]
-PAIRING_LANES = 4
-
-
-def thinned(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Drop the repeats of a key that a task sees close together.
-
-    A stream's ``dropDuplicates`` has no partial step, so it would send every repeat of a hot key to one task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas(types_mapper=pd.ArrowDtype).duplicated().to_numpy())
-
-    return rows.mapInArrow(thin_out, rows.schema)
-
-
-def once_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key, from the first batch that has it."""
-    return thinned(rows, key).dropDuplicates(key)
-
-
-def first_sightings(staged: DataFrame, games: DataFrame) -> DataFrame:
-    """One loadable row for each game that is not in the static ``games``, when it first arrives."""
-    listed = thinned(staged.where(calendars.is_loadable()).select(*LISTED_COLUMNS), ["id"])
-    return listed.join(games.select("id").distinct(), "id", "left_anti").dropDuplicates(["id"]).select(*LISTED_COLUMNS)
 
 
 def current_calendar(staged: DataFrame) -> DataFrame:
@@ -54,38 +21,6 @@ def current_calendar(staged: DataFrame) -> DataFrame:
     return latest.select("latest.*", "first_staged_at")
 
 
-def game_page_pairs(staged: DataFrame, match_pages: DataFrame, days: int = UPDATE_INTERVAL_DAYS) -> DataFrame:
-    """Pair each staged row with the captures of its game's page fetched within ``days`` of it.
-
-    The join is also on a period of time and a lane, so a game that is listed and captured over and
-    over is spread across tasks, and its rows only meet captures from about their own time.
-    """
-    prefix = settings.site(staged.sparkSession) + addresses.MATCHES
-
-    def period(time: str, shift: int = 0) -> Column:
-        return F.floor((F.unix_date(F.col(time).cast("date")) + shift) / (2 * days))
-
-    listings = once_per_key(staged.where(F.col("id") != "").select("row_id", "id", "staged_at"), ["row_id"]).select(
-        "row_id",
-        "staged_at",
-        F.col("id").alias("game_id"),
-        period("staged_at").alias("period"),
-        F.pmod(F.hash("row_id"), F.lit(PAIRING_LANES)).alias("lane"),
-    )
-    captures = (
-        match_pages.where(F.col("url").startswith(prefix) & (F.col("url") != prefix))
-        .select("page_id", "fetched_at", F.substr("url", F.lit(len(prefix) + 1)).alias("game_id"))
-        .withColumn("period", F.explode(F.sequence(period("fetched_at", -days), period("fetched_at", days))))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(PAIRING_LANES - 1))))
-    )
-    wait = F.col("fetched_at") - F.col("staged_at")
-    return (
-        listings.join(captures, ["game_id", "period", "lane"])
-        .where(F.abs(wait) <= F.make_dt_interval(F.lit(days)))
-        .select("row_id", "page_id", "game_id", wait.cast("bigint").alias("wait_seconds"))
-    )
-
-
 def capture_health(**pages_by_kind: DataFrame) -> DataFrame:
     """Per kind of page and day: captures, those that are empty, cut off or without a table, and their bytes."""
     kinds = (rows.withColumn("kind", F.lit(kind)) for kind, rows in pages_by_kind.items())
@@ -105,10 +40,3 @@ def capture_health(**pages_by_kind: DataFrame) -> DataFrame:
             F.sum("size").alias("n_bytes"),
         )
     )
-
-
-def league_totals(game_reports: DataFrame, games: DataFrame) -> DataFrame:
-    """Each team's record per season. A report counts once, by its own score, whether or not the other side arrives."""
-    seasons = first_per_key(games.selectExpr("id AS game_id", *SEASON_KEY), ["game_id"], SEASON_KEY)
-    sides = game_reports.selectExpr("game_id", "team_id", "goals AS goals_for", "goals_against")
-    return once_per_key(sides, sides.columns).join(seasons, "game_id").groupBy(*TEAM_SEASON_KEY).agg(*results.record())
