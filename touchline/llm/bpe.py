@@ -17,6 +17,7 @@ from touchline.llm.arrays import binary_array, bounds_of, bytes_of, list_array,
 from touchline.llm.pretokenize import Splitter
 
 ENCODED = "token_ids array<int>, token_ends array<int>"
+ROUND_TRIP = "n_tokens bigint, packed_ids binary, decoded binary"
 
 CACHED_PIECES = 1 << 17
 # Merging many pieces side by side takes time by the square of the longest, so longer ones use a heap.
@@ -56,6 +57,11 @@ class Vocabulary:
         """The token that each pair of tokens spells together, or ``NO_MERGE``."""
         return self.merged[self.pairs.get_indexer(left << 32 | right)]
 
+    def spelled(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The bytes of each sequence of tokens."""
+        data, token_bounds = bytes_of(self.tokens.take(ids))
+        return binary_array(data, token_bounds[bounds])
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add to every row, in place of columns with the same names:
@@ -73,31 +79,31 @@ def decoded(token_ids: str | Column, vocabulary: Vocabulary) -> Column:
     """The bytes that tokens spell. Null lists and null ids spell nothing; an id without a token is an error."""
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids, bounds in _id_portions(batches):
-            data, token_bounds = bytes_of(vocabulary.tokens.take(ids))
-            yield binary_array(data, token_bounds[bounds])
+        for lists in batches:
+            bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+            for first, last in portions(bounds, corpus.PORTION_BYTES):
+                ids = lists[first:last].flatten()
+                present = bounds_of(ids.is_valid().to_numpy(zero_copy_only=False))
+                yield vocabulary.spelled(ids.drop_null().to_numpy(), present[bounds[first : last + 1] - bounds[first]])
 
     return F.arrow_udf(decode, "binary")(token_ids)
 
 
-def packed(token_ids: str | Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, as training jobs map them into memory. Nulls are left out."""
-
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids, bounds in _id_portions(batches):
-            yield binary_array(ids.astype("<u4").view(np.uint8), 4 * bounds)
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode`` and decode again in one step, which takes one Python worker per task where two steps take two.
 
-    return F.arrow_udf(pack, "binary")(token_ids)
+    Adds ``n_tokens``, the ``decoded`` bytes, and ``packed_ids``: the ids as little-endian unsigned 32-bit integers,
+    as training jobs map them into memory. Odd rows and columns are treated as in ``encode``.
+    """
+    encoder = _Encoder(vocabulary)
 
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        tokens = encoder(texts).field("token_ids")
+        ids, bounds = tokens.values.to_numpy().astype("<u4"), tokens.offsets.to_numpy().astype(np.int64)
+        packed = binary_array(ids.view(np.uint8), ids.itemsize * bounds)
+        return struct_array(n_tokens=np.diff(bounds), packed_ids=packed, decoded=vocabulary.spelled(ids, bounds))
 
-def _id_portions(batches: Iterator[pa.ListArray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids of some lists at a time, and their bounds."""
-    for lists in batches:
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        for first, last in portions(bounds, corpus.PORTION_BYTES):
-            ids = lists[first:last].flatten()
-            present = bounds_of(ids.is_valid().to_numpy(zero_copy_only=False))
-            yield ids.drop_null().to_numpy(), present[bounds[first : last + 1] - bounds[first]]
+    return corpus.with_fields(docs, corpus.per_text(there_and_back, ROUND_TRIP, text))
 
 
 class _Encoder:

@@ -91,12 +91,11 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, giving digests of the ids and of the bytes."""
-    vocabulary = read_vocabulary()
-    return bpe.encode(read_documents(spark, sf_dir), vocabulary).select(
+    return bpe.round_trip(read_documents(spark, sf_dir), read_vocabulary()).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
