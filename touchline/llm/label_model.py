@@ -11,7 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 
 MAX_VOTERS = 18
-PASSES = 30
+MAX_PASSES = 1000
+TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,12 @@ def fit_label_model(patterns: np.ndarray, known: np.ndarray, counts: np.ndarray,
     """
     fired = _bits(patterns, len(votes_for))
     belief = logistic(2.0 * (fired @ (2 * votes_for - 1)) - 1)
-    for _ in range(PASSES):
-        belief = np.where(np.isnan(known), belief, known)
-        model = _likeliest(fired, np.array([counts * (1 - belief), counts * belief]), votes_for)
-        belief = model.posterior(patterns)
+    for _ in range(MAX_PASSES):
+        share = np.where(np.isnan(known), belief, known)
+        model = _likeliest(fired, np.array([counts * (1 - share), counts * share]), votes_for)
+        belief, before = model.posterior(patterns), belief
+        if counts @ np.abs(belief - before) <= TOLERANCE * counts.sum():
+            break
     return model
 
 
