@@ -5,8 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.support import data_dir, table, with_clashes
-from tests.support.compare import tuples_of
+from tests.llm.support import data_dir, with_clashes
+from tests.support.compare import assert_matches_statement, tuples_of
 from touchline.llm import kd_tree, neighbours, queries
 
 
@@ -63,7 +63,4 @@ def test_quantising_rounds_down_and_refuses_what_is_not_finite(spark):
 
 
 def test_the_given_embeddings(spark):
-    given = table("embeddings", "sf0.01")
-    offered = {key: [math.floor(256 * x) for x in vector] for key, vector in zip(given["vec_id"], given["embedding"])}
-    asked = {key: vector for key, vector in offered.items() if key % 50 == 0}
-    assert tuples_of(queries.nearest_vectors(spark, data_dir("sf0.01"))) == best(asked, offered, 5)
+    assert_matches_statement(queries.nearest_vectors(spark, data_dir("sf0.01")), data_dir("sf0.01"), "nearest_vectors")
