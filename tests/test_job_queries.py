@@ -6,7 +6,7 @@ from operator import itemgetter
 import pytest
 
 from tests.support.brute_force import MATCH_PREFIX, first_per_id, grouped, is_loadable, pick
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_matches_statement, assert_rows
 from touchline import schemas
 from touchline.plans import queries as jobs
 from touchline.steps import storing as steps
@@ -192,3 +192,23 @@ def test_stream_page_ingest(spark, folder):
 
 def test_stream_weekly_ingest(spark, folder):
     assert_rows(streaming.stream_weekly_ingest(spark, folder.path), streamed_games(folder, folder.weekly_calendar()))
+
+
+def test_the_archive_holds_every_capture_once(spark, folder):
+    assert_matches_statement(jobs.archive_pages(spark, folder.path), folder.path, "archive_pages")
+
+
+def test_struck_games_lose_all_their_rows(spark, folder):
+    listed = [fixture for page in folder.schedules if not page.faults for fixture in reversed(page.fixtures)]
+    notes = {fixture["id"]: fixture["note"] for fixture in listed if fixture["id"]}
+    stored = {
+        "games": Counter(row["id"] for row in folder.table("games")),
+        "reports": Counter(row["game_id"] for row in folder.table("game_reports")),
+    }
+    expected = [
+        {"game_id": key, "note": notes.get(key)}
+        | {f"{name}_kept": 0 if notes.get(key) else rows[key] for name, rows in stored.items()}
+        | {f"{name}_removed": rows[key] if notes.get(key) else 0 for name, rows in stored.items()}
+        for key in stored["games"] | stored["reports"]
+    ]
+    assert_rows(jobs.retract_struck_games(spark, folder.path), expected)

@@ -60,7 +60,7 @@ class Commands:
         """Load the new games of the calendar_rows table."""
         return staged.load(self.store, *self._read(*STAGED_TABLES))
 
-    def ingest(self, progress: str, every: str | None, max_bytes: str) -> None:
+    def ingest(self, progress: str, every: str | None, max_bytes: int) -> None:
         """Load the files that arrive in the two page tables, as a stream."""
         folders = (table_path(self.data_dir, name) for name in PAGE_TABLES)
         feeds = (read_feed(self.spark, folder, schemas.PAGES, max_bytes) for folder in folders)
@@ -150,7 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     argument = command(Commands.ingest)
     argument("progress", help="folder for the stream's progress and for whatever waits")
     argument("--every", help='keep running at this interval, such as "10 minutes" (default: catch up and stop)')
-    argument("--max-bytes", default="16g", help="the most of each table in one batch (default: %(default)s)")
+    argument("--max-bytes", type=int, default=16 * 2**30, help="the most of each table in one batch (default: 16 GiB)")
 
     argument = command(Commands.import_pages)
     argument("folder", help="holds html/ and manifest/")

@@ -18,7 +18,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
 
 
-def read_feed(spark: SparkSession, folder: str, schema: T.StructType, max_bytes: str | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, schema: T.StructType, max_bytes: int | None = None) -> DataFrame:
     """Stream the files that arrive at or below ``folder``, up to ``max_bytes`` per batch."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
