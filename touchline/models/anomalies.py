@@ -37,7 +37,7 @@ IDENTITY = ["id", "game_id", "team_id"]
 SURPRISES = "id string, game_id string, team_id string, surprise double, stat string, value double, expected double"
 
 
-def rank_reports(games: DataFrame, game_reports: DataFrame) -> DataFrame:
+def rank_reports(games: DataFrame, game_reports: DataFrame, trusted_deviations: int = TRUSTED_DEVIATIONS) -> DataFrame:
     """One row per report id, with ``rank`` 1 for the most suspect.
 
     ``stat`` is the most surprising figure, shown with its ``value`` and the ``expected`` one. ``score``
@@ -47,7 +47,7 @@ def rank_reports(games: DataFrame, game_reports: DataFrame) -> DataFrame:
     own_violations = rule_violations(game_reports).where(~F.col("rule").isin(*SHARED_RULES))
     model, broken = concurrently(
         games.sparkSession,
-        lambda: _fit(reports),
+        lambda: _fit(reports, trusted_deviations),
         lambda: materialize(own_violations.groupBy("id").agg(F.count("*").alias("rules_broken"))),
     )
     surprises = reports.mapInArrow(partial(_surprises, *model), SURPRISES)
@@ -81,10 +81,10 @@ def _moments(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return means.round(KEPT_DECIMALS), covariances.round(KEPT_DECIMALS)
 
 
-def _fit(reports: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _fit(reports: DataFrame, trusted_deviations: int) -> tuple[np.ndarray, np.ndarray]:
     """Means and covariances of the stabilised figures, without those that a first pass shows to be far out."""
     rough_means, rough_covariances = _moments(pair_moments(reports, _stabilised))
-    reach = TRUSTED_DEVIATIONS * np.sqrt(rough_covariances.diagonal() + NOISE_FLOOR)
+    reach = trusted_deviations * np.sqrt(rough_covariances.diagonal() + NOISE_FLOOR)
 
     def trusted(figures: np.ndarray) -> np.ndarray:
         values = _stabilised(figures)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import settings
+from touchline.runtime import file_count
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -71,7 +72,7 @@ def from_files_with(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> D
 
     A scan of the key alone finds the files. Spark has listed their names already, so fetching some adds no more.
     """
-    if len(rows.inputFiles()) > 1 and (file := _source_file(rows)) is not None:
+    if file_count(rows) > 1 and (file := _source_file(rows)) is not None:
         located = narrow_to(rows.select(*key, file.alias("_file")), wanted, key)
         holding = seen(located, wanted, key).select("_file").distinct().toArrow()["_file"]
         numbers = "".join(f", {number}L" for number in holding.to_pylist())

@@ -48,8 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and count the rows in the same pass."""
-    observed = Observation()
-    return materialize(rows.observe(observed, F.count("*").alias("rows"))), observed.get["rows"]
+    return _counted(materialize, rows)
 
 
 def written(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -63,6 +62,16 @@ def written(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def written_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``written``, and count the rows in the same pass."""
+    return _counted(written, rows)
+
+
+def _counted(keep: Callable[[DataFrame], DataFrame], rows: DataFrame) -> tuple[DataFrame, int]:
+    observed = Observation()
+    return keep(rows.observe(observed, F.count("*").alias("rows"))), observed.get["rows"]
+
+
 def summary_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     """A job's few lines of counts as a DataFrame, which takes no task to read."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
@@ -73,6 +82,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files that ``rows`` are read from, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of an input whose scan would leave most of them idle.
 

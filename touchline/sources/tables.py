@@ -121,9 +121,11 @@ class AppendOnlyTable:
         writer.partitionBy(*layout, "prefix").parquet(staging.path)
 
         def append() -> int:
-            self._move_in(staging, [*files.matching(self.spark, staging.path, "*/" * len(layout) + "prefix=*/part-*")])
+            parts = list(files.matching(self.spark, staging.path, "*/" * len(layout) + "prefix=*/part-*"))
+            if parts:
+                self._move_in(staging, parts)
             staging.discard()
-            return counted.get["rows"]
+            return counted.get["rows"] if parts else 0
 
         return append
 
@@ -133,8 +135,7 @@ class AppendOnlyTable:
 
     def _move_in(self, staging: files.Staging, parts: list[str]) -> None:
         """Each file goes to its partition of the table, with its prefix before its name."""
-        if parts:
-            self._become_folder()
+        self._become_folder()
         for part in parts:
             *partition, prefix, name = part.split("/")
             folder = "/".join([self.path, *partition])
