@@ -6,29 +6,32 @@ neighbours are all nodes that one batch of links connects it with, which shorten
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline import settings
 from touchline.operators.keys import look_up
-from touchline.runtime import materialize, written
+from touchline.runtime import written, written_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with one node of its ``component``. ``links`` has two columns of one type."""
-    links = links.toDF("a", "b").where("a != b")
+    links, count = written_counted(_distinct(links))
     proposed = "node {0}, leader {0}, rank bigint".format(links.dtypes[0][1])
-    passes = []
-    while True:
-        proposals = materialize(_ranked(links, seed=len(passes)).mapInPandas(_propose_leaders, proposed))
-        leaders = proposals.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("component"))
-        passes.append(leaders)
+    batch_size, passes = settings.max_group_rows(links.sparkSession), []
+    while count or not passes:
+        ranked = links.withColumns({f"rank_{end}": F.xxhash64(F.lit(len(passes)), end) for end in "ab"})
+        batched = ranked.coalesce(count // batch_size + 1)
+        proposals = written(batched.mapInPandas(partial(_propose_leaders, batch_size), proposed))
+        best = F.min(F.struct("rank", "leader"))["leader"].alias("component")
+        passes.append(leaders := written(proposals.groupBy("node").agg(best)))
         halves = proposals.join(leaders.toDF("node", "a"), "node")
-        links = written(look_up(halves, leaders.toDF("leader", "b"), ["leader"]).where("a != b").select("a", "b"))
-        if links.isEmpty():
-            break
+        contracted = look_up(halves, leaders.toDF("leader", "b"), ["leader"])
+        links, count = written_counted(_distinct(contracted.select("a", "b")))
     components = passes.pop()
     for leaders in reversed(passes):
         merged = look_up(leaders, components.toDF("component", "merged_into"), ["component"])
@@ -46,14 +49,25 @@ def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     return leader
 
 
-def _ranked(links: DataFrame, seed: int) -> DataFrame:
-    distinct = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return distinct.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+def _distinct(links: DataFrame) -> DataFrame:
+    return links.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _propose_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _gathered(size: int, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Spark's small batches, joined until they have ``size`` rows."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) >= size:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
+def _propose_leaders(batch_size: int, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For every node in a batch of links, the lowest-ranked node that the batch connects it with."""
-    for links in batches:
+    for links in _gathered(batch_size, parts):
         ends = pd.concat(links[[end, f"rank_{end}"]].set_axis(["node", "rank"], axis=1) for end in "ab")
         nodes = ends.drop_duplicates().sort_values(["rank", "node"], ignore_index=True)
         a, b = pd.Index(nodes["node"]).get_indexer(ends["node"]).reshape(2, -1)
