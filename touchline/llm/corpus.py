@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import bytes_of, portions
@@ -13,6 +13,16 @@ from touchline.runtime import written
 
 # The arrays for a portion of texts take some fifty times its size. A longer text is a portion of its own.
 PORTION_BYTES = 1 << 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few portions at a time, unless the session says otherwise.
+
+    Its default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, 4 * PORTION_BYTES)
 
 
 def readable(text: str | Column) -> Column:

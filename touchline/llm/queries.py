@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import bpe, decontamination, jaccard, language, licenses, neighbours, repeats, secrets, toxicity
+from touchline.llm.corpus import limit_batches
 from touchline.runtime import spread
 from touchline.sources.tables import table_path
 
@@ -20,6 +21,7 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, shared out among the cores if their files are too few for that."""
+    limit_batches(spark)
     return spread(read_corpus_table(spark, folder, "documents"), "doc_id")
 
 
