@@ -98,7 +98,8 @@ def neighbours(profiles: DataFrame, count: int = NEIGHBOURS, leaf_size: int = LE
     heights = {f"height_{level}": _height(level) for level in levels[-LEVELS_IN_TASK:]}
 
     def search(branch: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat(_search_leaf(*part, count) for part in _leaves(branch, branch, [*heights], count))
+        leaves = _leaves(branch, branch, list(branch.filter(like="height_")), count)
+        return pd.concat(_search_leaf(leaf, around, count) for leaf, around in leaves)
 
     by_distance = Window.partitionBy(*TEAM_SEASON_KEY).orderBy("distance", *OTHER_KEY)
     return (
