@@ -24,7 +24,7 @@ from touchline.runtime import written
 
 # A block holds about so many bytes of text, or else so many documents.
 BLOCK_BYTES = 1 << 20
-BLOCK_DOCUMENTS = 256
+BLOCK_DOCUMENTS = 128
 FINGERPRINT = ["high", "low"]
 
 
@@ -56,12 +56,8 @@ def _classes(docs: DataFrame, id_column: str, text: str, forest: Forest) -> Data
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), corpus.readable(text).alias("text"))
     sketch = corpus.per_text(partial(_sketch, forest), "high bigint, low bigint, branches array<bigint>", "text")
     sketches = written(corpus.with_fields(texts.withColumn("bytes", F.octet_length("text")), sketch).drop("text"))
-    sets = sketches.groupBy(FINGERPRINT).agg(
-        F.min("id").alias("id"),
-        F.count("*").alias("copies"),
-        F.max("bytes").alias("bytes"),
-        F.any_value("branches").alias("branches"),
-    )
+    merged = "min(id) AS id", "count(*) AS copies", "max(bytes) AS bytes", "any_value(branches) AS branches"
+    sets = written(sketches.groupBy(FINGERPRINT).agg(*map(F.expr, merged)))
 
     def search(cell: pa.Table) -> pa.Table:
         return _search(forest, cell)
@@ -87,11 +83,10 @@ def _sketch(forest: Forest, texts: pa.Array) -> pa.StructArray:
 
 def _group_members(sets: DataFrame) -> DataFrame:
     """Each set that shares a branch, once per ``leader``, with a bit for the ``trees`` where it has that one."""
-    placed = sets.select("id", F.posexplode("branches").alias("tree", "branch"))
+    placed = sets.select("id", "copies", "bytes", F.posexplode("branches").alias("tree", "branch"))
     shared = placed.groupBy("branch").agg(F.min("id").alias("leader"), F.count("*").alias("sets")).where("sets > 1")
     led = look_up(placed, shared.drop("sets"), ["branch"], "inner")
-    members = led.groupBy("leader", "id").agg(F.expr("bit_or(1L << tree) AS trees"))
-    return members.join(sets.select("id", "copies", "bytes"), "id")
+    return led.groupBy("leader", "id", "copies", "bytes").agg(F.expr("bit_or(1L << tree) AS trees"))
 
 
 def _cells(members: DataFrame, texts: DataFrame) -> DataFrame:
