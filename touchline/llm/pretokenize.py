@@ -44,6 +44,7 @@ class Splitter:
 
     def __init__(self):
         functions = [tuple(_step(state, kind)[0] for state in STATES) for kind in CLASSES]
+        # The list grows as it is gone through, until no character leads to a new function.
         for first in functions:
             for second in functions[: len(CLASSES)]:
                 if (both := _then(first, second)) not in functions:
