@@ -42,6 +42,7 @@ from touchline.llm.suffix_sort import SHALLOW_BYTES, suffix_ranks
 from touchline.operators.keys import look_up
 from touchline.runtime import written
 
+ANCHORS = "anchor bigint, id bigint, ordinal int, stands_for int"
 PIECES = "bucket bigint, id bigint, start int, windows int, lead int, bytes binary"
 DEDUPLICATED = "id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 SORTED_AT_ONCE = 1 << 17
@@ -90,7 +91,8 @@ def remove_repeats(
     texts = corpus.one_per_id(docs, id_column, text).select(
         F.col(id_column).cast("bigint").alias("id"), F.coalesce(text, F.lit("")).cast("binary").alias("text")
     )
-    pieces = texts.join(_recurring_anchors(texts, windows), "id").mapInArrow(partial(_cut, windows), PIECES)
+    marked = texts.join(_recurring_anchors(texts, windows), "id")
+    pieces = _in_fixed_order(marked).mapInArrow(partial(_cut, windows), PIECES)
     in_buckets = pieces.repartition("bucket").sortWithinPartitions("bucket", "id", "start")
     repeats = in_buckets.mapInArrow(partial(_sort_buckets, windows), "id bigint, start int, windows int")
     by_document = repeats.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
@@ -98,13 +100,18 @@ def remove_repeats(
     return cleaned.withColumnRenamed("id", id_column)
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Where a row is sent depends on what else its portion holds, so a task that is run again needs the same ones."""
+    return texts.sortWithinPartitions("id")
+
+
 def _recurring_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
     """For each document that has any, the ``marks`` of its recurring anchors: their ordinals, and totals if crowded.
 
     Only an anchor's first occurrence in a portion goes to be counted, with the number it stands for. The others are
     known to recur and are spread by document, so no anchor floods a task.
     """
-    seen = texts.mapInArrow(partial(_census, windows), "anchor bigint, id bigint, ordinal int, stands_for int")
+    seen = _in_fixed_order(texts).mapInArrow(partial(_census, windows), ANCHORS)
     counted_together = Window.partitionBy("anchor", F.when(F.col("stands_for") == 0, F.col("id")))
     total = F.sum("stands_for").over(counted_together).alias("total")
     recurring = written(seen.select("anchor", "id", "ordinal", total).where("total != 1"))
@@ -182,8 +189,8 @@ def _census(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _cut(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pieces around marked anchors.
 
-    Those of crowded anchors are sorted here first, and lose their bytes if that shows them to be repeats throughout.
-    So a passage that millions of documents share leaves each portion once.
+    Those that share a bucket within a portion are sorted here first, and lose their bytes if that shows them to be
+    repeats throughout. So a passage that millions of documents share leaves each portion once.
     """
     for batch in corpus.in_portions(batches):
         anchors, marks = _Anchors(batch["text"], windows), batch["marks"]
@@ -194,11 +201,11 @@ def _cut(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         anchor, pieces = _pieces_around(anchors, totals[number], windows)
 
         undecided = np.ones(len(anchor), bool)
-        crowded = np.flatnonzero(totals[number[anchor]] > windows.crowded)
-        crowded = crowded[np.argsort(pieces.bucket[crowded], kind="stable")]
-        for first, last in portions(bounds_of(pieces.windows[crowded]), SORTED_AT_ONCE):
-            some = pieces.take(crowded[first:last])
-            undecided[crowded[first:last]] = some.with_news(some.repeated(anchors.data, windows.length))
+        together = np.flatnonzero(pd.Index(pieces.bucket).duplicated(keep=False))
+        together = together[np.argsort(pieces.bucket[together], kind="stable")]
+        for first, last in portions(bounds_of(pieces.windows[together]), SORTED_AT_ONCE):
+            some = pieces.take(together[first:last])
+            undecided[together[first:last]] = some.with_news(some.repeated(anchors.data, windows.length))
         yield _rows(pieces, undecided, anchors, anchors.text[anchor], batch["id"].to_numpy(), windows)
 
 
