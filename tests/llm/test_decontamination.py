@@ -83,6 +83,14 @@ def test_an_answer_confirms_a_looser_paraphrase(spark):
     assert tuples_of(leaks, "doc_id", "item_id", "answer_found") == [(0, "quiz", True)]
 
 
+def test_a_section_of_a_very_long_item_is_a_leak(spark):
+    story = prose(20_000, "story")
+    parts = [" ".join(story.split()[start:end]) for start, end in ((0, None), (5000, 5150), (-80, None), (700, 720))]
+    docs = documents(spark, [around(part, 7) for part in parts])
+    leaks = decontamination.find_leaks(docs, documents(spark, [story], "item_id"))
+    assert tuples_of(leaks, "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_odd_and_repeated_rows_and_clashing_columns(spark):
     long = f"{prose(200_000, 0)} {ITEMS[0]} {prose(99, 1)} {ITEMS[0]}"
     rows = [*enumerate(ODD_TEXTS), (20, long), (21, ITEMS[1]), (21, ITEMS[1]), (22, "too short"), (22, "too short")]
