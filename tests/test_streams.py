@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from tests.support.builders import START, frame, game, staged_row, write_folder
-from tests.support.compare import assert_matches_statement, files_under, tuples_of
+from tests.support.compare import assert_matches_statement, files_under, final_plan, tuples_of
 from touchline.streaming import ledgers, queries
 
 
@@ -47,6 +47,13 @@ def test_a_late_row_with_a_lower_id_only_moves_the_first_sighting(spark, latest_
     assert current == [("a", 30, first_run), ("b", 21, first_run), ("c", 32, first_run)]
 
 
+def test_joins_within_a_batch_can_split_hot_keys(spark, latest_first, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ledgers.FirstSightings, "load", lambda _, rows: plans.append(final_plan(rows.join(rows, "id"))))
+    queries.stream_new_games(spark, latest_first)
+    assert len(plans) == 3 and all("AdaptiveSparkPlan" in plan for plan in plans)
+
+
 def test_a_batch_that_is_loaded_again_adds_nothing(spark, store, tmp_path):
     sightings, batch = ledgers.FirstSightings(store.games, str(tmp_path)), [staged_row(1, "a")] * 2
     sightings.load(frame(spark, "calendar_rows", batch))

@@ -11,7 +11,7 @@ from touchline.functions import addresses
 from touchline.operators import calendars, merging, reports, schedules
 from touchline.operators.keys import look_up, narrow_to, seen, unseen
 from touchline.plans import loading
-from touchline.runtime import concurrently, materialize
+from touchline.runtime import concurrently, materialize, written
 from touchline.schemas import TEXT, struct
 from touchline.sources.store import Store
 from touchline.sources.tables import VersionedTable
@@ -106,7 +106,7 @@ def retract_struck_games(store: Store, schedule_pages: DataFrame) -> list[Versio
     These are tables of their own, since a game taken out of ``games`` would be loaded again. The removed rows go to
     the quarantine first, with their note and their repeats.
     """
-    struck = materialize(schedules.struck_games(schedules.check_keeping_fixtures(schedules.captures(schedule_pages))))
+    struck = written(schedules.struck_games(schedules.check_keeping_fixtures(schedules.captures(schedule_pages))))
 
     def retract(name: str, game: str) -> VersionedTable:
         rows, notes = store.tables()[name].read(), struck.withColumnRenamed("id", game)

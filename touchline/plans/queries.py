@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators import cells, reports, schedules
+from touchline.operators.keys import seen
 from touchline.operators.queries import read_match_captures, read_schedule_captures, read_staged_attempts
 from touchline.operators.requests import DEFAULT_MAX_GAMEWEEK, Scope
 from touchline.plans import loading, maintenance, preflight, staged, update
@@ -187,8 +188,8 @@ def archive_pages(spark: SparkSession, data_dir: str, increments: int = 3) -> Da
         captured = read_table(spark, data_dir, f"{kind}_pages")
         for number in (*range(increments), 0):
             table.append_new(captured.where(F.pmod("page_id", F.lit(increments)) == number))
-        found = table.captures_of(captured.select("url"))
-        return pages.capture_summaries(found).select(F.lit(kind).alias("kind"), "*")
+        found = seen(pages.capture_summaries(table.around(captured.select("url"))), captured, ["url"])
+        return found.select(F.lit(kind).alias("kind"), "*")
 
     tables = pages.archive(spark, scratch_folder(spark, "archive"))
     return reduce(DataFrame.unionByName, concurrently(spark, *(partial(archived, *each) for each in tables.items())))

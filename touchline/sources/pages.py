@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from touchline import schemas
 from touchline.operators.keys import from_files_with, seen
+from touchline.runtime import written
 from touchline.sources.tables import AppendOnlyTable, table_path
 
 # About so much HTML goes into one file, before compression.
@@ -26,6 +27,16 @@ class PageTable(AppendOnlyTable):
 
     WRITE_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024}
 
+    def around(self, keys: DataFrame) -> DataFrame:
+        """Bodies are read only from the files that hold one of ``keys``."""
+        return from_files_with(self.read(), keys, keys.columns)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The repeated ids are found first. If they are few, as is usual, Spark sees that and shuffles no body."""
+        ids = rows.select(*self.key)
+        repeated = written(seen(super().around(ids).select(*self.key), ids, self.key))
+        return rows.join(repeated, list(self.key), "left_anti")
+
     def prepare(self, rows: DataFrame) -> Callable[[], int]:
         fresh = self.unseen(rows.select(*self.schema.names))
         size = fresh.agg(F.sum(F.octet_length("html"))).first()[0]
@@ -36,8 +47,8 @@ class PageTable(AppendOnlyTable):
         return rows.repartitionByRange(max(math.ceil(html_bytes / HTML_BYTES_PER_FILE), 1), *self._row_order())
 
     def captures_of(self, urls: DataFrame) -> DataFrame:
-        """All captures of these addresses. Bodies are read only from the files that hold one."""
-        return seen(from_files_with(self.read(), urls, ["url"]), urls, ["url"])
+        """All captures of these addresses, and no others."""
+        return seen(self.around(urls.select("url")), urls, ["url"])
 
     def _in_files(self, rows: DataFrame) -> DataFrame:
         return rows
