@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from touchline.llm.arrays import list_array, struct_array
 from touchline.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model, logistic
 from touchline.llm.voters import CLEAN, WORDS_PER_HIT, Lexicon, Terms, Voter, seed_voters, toxic_terms, vote_patterns
 from touchline.operators.keys import look_up
+from touchline.runtime import materialize
 
 # A term marks toxicity if it stands out in so many toxic documents.
 LEAST_SUPPORT = 2.5
@@ -70,7 +72,9 @@ def fit_toxicity(
     """Learn from ``docs``, of which ``labels`` may mark any number with 0 or 1.
 
     The label model is fitted to all documents. Lexicons are mined from at most ``max_examples`` labelled ones, and the
-    classifier is trained on as many with posterior labels; each takes its ``max_terms`` best supported terms.
+    classifier is trained on as many with posterior labels, or with their own where they are among the former.
+    Each takes its ``max_terms`` best supported terms.
+
     Null ids and labels count as no label, and of an id's several labels the highest counts. A null text is empty.
     With no documents, only the seed lexicons count.
     """
@@ -81,16 +85,17 @@ def fit_toxicity(
     labels = labels.groupBy("id").agg(F.max("known").alias("known"))
 
     seeds = seed_voters() if voters is None else voters
-    voters = [*seeds, *_mined_lexicons(docs, labels, max_examples, max_terms)]
+    marked = docs.join(F.broadcast(materialize(corpus.sample(labels, max_examples, "id"))), "id", "left")
+    voters = [*seeds, *_mined_lexicons(marked.where("known IS NOT NULL"), max_terms)]
     voters.append(Lexicon("nothing_listed", toxic_terms(voters), CLEAN, by_absence=True))
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"There are {len(voters)} voters with the mined ones; at most {MAX_VOTERS} are possible.")
     label_model = _label_model(docs, labels, voters)
 
-    def beliefs(_: pa.RecordBatch, terms: Terms) -> np.ndarray:
-        return label_model.posterior(vote_patterns(voters, terms))
+    def beliefs(batch: pa.RecordBatch, terms: Terms) -> np.ndarray:
+        return pc.coalesce(batch["known"], label_model.posterior(vote_patterns(voters, terms))).to_numpy()
 
-    examples = docs.where(corpus.chance("id") < max_examples / max(docs.count(), 1))
+    examples = marked.where(corpus.chance("id") < max_examples / max(docs.count(), 1))
     marking = _marking_terms(examples, beliefs, WEIGHED, max_terms)["term"].to_numpy()
     vocabulary = np.union1d(marking, toxic_terms(voters))
     vectors = _example_vectors(examples, beliefs, vocabulary, max_examples)
@@ -111,8 +116,7 @@ def _scale(words: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(words + 20.0)
 
 
-def _mined_lexicons(docs: DataFrame, labels: DataFrame, max_examples: int, max_terms: int) -> list[Lexicon]:
-    examples = docs.join(F.broadcast(corpus.sample(labels, max_examples, "id")), "id")
+def _mined_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     mined = _marking_terms(examples, lambda batch, _: batch["known"].to_numpy(), LIKELY, max_terms)
     term, is_stem, precision = (mined[name].to_numpy() for name in ("term", "is_stem", "precision"))
     sure = precision >= SURE
@@ -166,9 +170,9 @@ def _example_vectors(examples: DataFrame, beliefs: Beliefs, vocabulary: np.ndarr
             columns = [batch["draw"], beliefs(batch, terms), *listed]
             yield pa.record_batch(columns, ["draw", "belief", "terms", "values"])
 
-    drawn = examples.select(corpus.chance("text").alias("draw"), "text")
+    drawn = examples.select(corpus.chance("text").alias("draw"), "text", "known")
     rows = drawn.mapInArrow(vectors, "draw double, belief double, terms array<bigint>, values array<double>")
-    return rows.distinct().orderBy("draw").limit(limit).toArrow()
+    return rows.distinct().orderBy("draw", "belief").limit(limit).toArrow()
 
 
 def _logistic_regression(vectors: pa.Table, prior: np.ndarray) -> tuple[np.ndarray, float]:
