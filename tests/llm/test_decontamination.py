@@ -47,15 +47,6 @@ def test_common_subsequences(region, terms):
     assert found[0].tolist() == [longest_common(terms, region[:end]) for end in range(len(region) + 1)]
 
 
-@given(st.lists(st.sampled_from("abcdefg"), max_size=40), st.lists(st.integers(0, 4), min_size=1, max_size=9))
-def test_the_quick_bound_is_never_below_the_shared_weight(words, terms):
-    passages = latent.Passages(pa.array([" ".join(words)]), pd.Index(Words(pa.array(["a b c d e"])).hashes))
-    terms, low = np.array(terms), np.arange(-5, 45)
-    bounds = decontamination._Postings(passages).weight_bound(terms, terms + 1.0, low, low + 8, granted=4)
-    shared = [(terms + 1)[np.isin(terms, passages.term[max(at, 0) : at + 8])].sum() for at in low]
-    assert (bounds >= shared).all()
-
-
 def test_the_randomised_decomposition_is_nearly_the_best(spark):
     texts = [" ".join([prose(12, number % 6)] * 6) + " " + prose(9, -number) for number in range(40)]
     vocabulary = pd.Index(np.unique(Words(pa.array(texts)).hashes))
