@@ -1,6 +1,8 @@
 """The array helpers and the shared Spark steps."""
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, with_ids, words_of
 from tests.support.compare import final_plan, tuples_of
 from touchline.llm import corpus
-from touchline.llm.arrays import struct_array
+from touchline.llm.arrays import SliceHashes, struct_array
 from touchline.llm.words import Words
 
 
@@ -25,6 +27,15 @@ def test_words_are_those_of_a_regular_expression_and_hash_by_spelling(texts):
     assert [Words(pa.array([word])).hashes[0] for word in found] == list(words.hashes)
 
 
+@pytest.mark.parametrize("length", [5, 2**20 - 1, 2**20, 2**20 + 1, 2**21 + 2])
+def test_a_slice_hashes_alike_in_arrays_of_any_length(length):
+    values = np.random.default_rng(length).integers(0, 256, length, np.uint8)
+    starts = np.array([0, length // 3, length - 3])
+    alone = [SliceHashes(values[start : start + 3]).of(slice(0, 1), slice(3, 4))[0] for start in starts]
+    assert list(SliceHashes(values).of(starts, starts + 3)) == alone
+    assert len(set(alone)) == len(starts)
+
+
 def test_marks_stay_in_their_word_and_ideographs_stand_alone():
     assert spelled(Words(pa.array(["éa ab中文c"]))) == ["éa", "ab", "中", "文", "c"]
 

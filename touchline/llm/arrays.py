@@ -4,11 +4,14 @@ Their ``bounds`` are one longer than there are sequences: sequence ``i`` is ``va
 """
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 _ODD = 0x9E3779B97F4A7C15
+# A process keeps the powers for hashing arrays of up to so many values. A longer array gets its own.
+_KEPT_POWERS = 1 << 20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -72,10 +75,11 @@ class SliceHashes:
     """Polynomial hashes of any slices of an array, each in constant time. Equal slices of any array hash alike."""
 
     def __init__(self, values: np.ndarray):
-        powers = np.cumprod(np.full(len(values) + 1, _ODD, np.uint64))
-        self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(powers[:-1] * values, out=self._sums[1:])
-        powers *= np.uint64(pow(_ODD, -len(values), 2**64))
+        powers = _kept_powers() if len(values) <= _KEPT_POWERS else _powers(len(values))
+        self._sums = np.empty(len(values) + 1, np.uint64)
+        self._sums[0] = 0
+        np.multiply(powers[: len(values)], values, out=self._sums[1:])
+        np.cumsum(self._sums, out=self._sums)
         self._to_origin = powers[::-1]
 
     def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
@@ -83,6 +87,19 @@ class SliceHashes:
         return (self._sums[ends] - self._sums[starts]) * self._to_origin[starts]
 
 
+def _powers(length: int) -> np.ndarray:
+    """More than ``length`` consecutive powers. The nth times the nth last is one constant, whatever the length."""
+    half = (length + 1) // 2
+    factors = np.full(2 * half + 1, _ODD, np.uint64)
+    factors[0] = pow(_ODD, 1 - half, 2**64)
+    return np.cumprod(factors, out=factors)
+
+
+@cache
+def _kept_powers() -> np.ndarray:
+    return _powers(_KEPT_POWERS)
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow string or binary array, uncopied, and their bounds."""
     strings = strings.cast(pa.large_binary())
