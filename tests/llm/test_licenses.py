@@ -30,6 +30,14 @@ NOTICES = {
         "copyleft",
     ),
     "// SPDX-License-Identifier: GPL-2.0-only\nx\n// SPDX-License-Identifier: MIT": (["GPL-2.0", "MIT"], "copyleft"),
+    "SPDX-License-Identifier: LGPL-2.1-or-later": (["LGPL-2.1-or-later"], "copyleft"),
+    "SPDX-License-Identifier: AGPL-3.0-or-later": (["AGPL-3.0-or-later"], "copyleft"),
+    "You can modify it under the terms of the GNU General Public License as published by the Free Software\n"
+    "Foundation, either version 3 of the License, or (at your option) any later version.": (
+        ["GPL-3.0-or-later"],
+        "copyleft",
+    ),
+    "Licensed under the GPL v2, and sooner or later under another.": (["GPL-2.0"], "copyleft"),
     "Subject to the terms of the Mozilla Public Licence, v. 2.0. More.": (["MPL-2.0"], "copyleft"),
     "Under a Creative Commons Attribution-ShareAlike 4.0 International License.": (["CC-BY-SA-4.0"], "copyleft"),
     "Available under the MIT License or the Apache License.": (["MIT OR Apache-2.0"], "permissive"),

@@ -43,6 +43,7 @@ GNU_FAMILIES = {
     "GFDL": ("free documentation license", ("1.3", "1.2")),
     "GPL": ("general public license|gpl", ("3.0", "2.0")),
 }
+OR_LATER = "( 0)?( of the license)? or( at your option)?( any)? later"
 COMMONS_FAMILIES = {
     "CC-BY-NC-SA": ("nc sa", "non ?commercial share ?alike", RESTRICTED),
     "CC-BY-NC-ND": ("nc nd", "non ?commercial no ?deriv(ative)?s", RESTRICTED),
@@ -75,6 +76,7 @@ def _named_licenses() -> dict[str, tuple[str, str]]:
         for version in versions:
             number = version.removesuffix(".0").replace(".", " ")
             versioned = rf"({name})( ?v? ?| .{{0,80}}version ){number}|version {number}( 0)? of the gnu ({name})"
+            named[f"{family}-{version}-or-later"] = f"({versioned}){OR_LATER}", COPYLEFT
             named[f"{family}-{version}"] = versioned, COPYLEFT
         named[family] = name, COPYLEFT
     for family, (short, long, terms) in COMMONS_FAMILIES.items():

@@ -31,7 +31,8 @@ def scan_licenses(
 
     - ``license_sentences``: the identifiers of the text's known ``sentences``, in order.
     - ``licenses``: the different licences that ``rules`` find in that sequence, sorted. They have SPDX names, without
-      a version where the text gives none. Of rules that want the same sentence, the earlier one gets it.
+      a version where the text gives none, and with ``-or-later`` where it allows later ones. Of rules that want the
+      same sentence, the earlier one gets it.
     - ``license_terms``: the strictest of their terms, ``unknown`` if known sentences fit no rule, or else ``none``.
 
     A null text counts as empty, and texts of any length are read whole. Repeated rows stay, and no other column is
