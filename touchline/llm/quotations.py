@@ -17,6 +17,8 @@ QUOTE_MARKS = r"^ {0,3}>[> \t]*"
 # The line that introduces a quote, as mail programs write it in four languages.
 ATTRIBUTION = r"\b(wrote|writes|schrieb[^:]{0,120}|a écrit|escribió)\s?:\s*$"
 SENTENCE_END = r"[.!?]\s"
+# What stands between two words, unless it is a single space already.
+UNEVEN_GAP = r"[^\p{L}\p{N}](?:[^\p{L}\p{N}]+|(?<! ))"
 # A sentence with fewer letters, digits and spaces is too common to point to a message, unless it is a whole block.
 SHORTEST_SENTENCE = 16
 
@@ -88,15 +90,21 @@ def _blocks(text: Column) -> Column:
         edges = F.filter(F.sequence(F.lit(0), F.size(lines)), lambda at: ~level(at).eqNullSafe(level(at - 1)))
         return corpus.once(edges, lambda at: F.zip_with(at, F.slice(at, 2, F.size(at)), block))
 
-    lines = corpus.once(F.transform(F.split(text, r"\r\n?|\n"), parsed), without_attributions)
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    lines = corpus.once(F.transform(F.split(text, "\n"), parsed), without_attributions)
     return F.filter(corpus.once(lines, grouped), lambda block: block["text"] != "")
 
 
 def _passages(messages: DataFrame, order: list[str]) -> DataFrame:
-    """The ``level``, hash and length of each block and of each of its longer sentences."""
+    """The ``level``, hash and length of each block and of each of its longer sentences.
+
+    The blocks pass through an outer generator. Ahead of an inner one, Spark would parse each message twice more to
+    see whether it has any.
+    """
 
     def normalised(sentence: Column) -> Column:
-        return F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
+        return F.trim(F.regexp_replace(sentence, UNEVEN_GAP, " "))
 
     def with_whole(sentences: Column) -> Column:
         telling = F.filter(sentences, lambda sentence: F.length(sentence) >= SHORTEST_SENTENCE)
@@ -104,7 +112,7 @@ def _passages(messages: DataFrame, order: list[str]) -> DataFrame:
 
     sentences = F.transform(F.split(F.lower("text"), SENTENCE_END), normalised)
     return (
-        messages.select(*order, F.inline("blocks"))
+        messages.select(*order, F.inline_outer("blocks"))
         .select(*order, "level", F.explode(corpus.once(sentences, with_whole)).alias("words"))
         .select(*order, "level", F.xxhash64("words").alias("passage"), F.length("words").alias("weight"))
     )
