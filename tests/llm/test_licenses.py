@@ -2,6 +2,9 @@
 
 import re
 
+from hypothesis import given
+from hypothesis import strategies as st
+
 from tests.llm.support import ODD_TEXTS, by_id, data_dir, documents, prose, table, with_clashes, with_ids
 from tests.support.compare import final_plan
 from touchline.llm import licenses, queries
@@ -54,6 +57,34 @@ def test_notices(spark):
     assert dict(zip(NOTICES, found)) == NOTICES
 
 
+def test_short_notices_are_found_with_and_without_keywords(spark):
+    notices = {
+        "Released under MIT.": (["MIT"], "permissive"),
+        "Distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+        "Available under BSD-3-Clause.": (["BSD-3-Clause"], "permissive"),
+        "This file is covered by MPL 2.0.": (["MPL-2.0"], "copyleft"),
+        "Published under EPL-2.0.": (["EPL-2.0"], "copyleft"),
+        "Available under CC\nBY-NC 4.0.": (["CC-BY-NC-4.0"], "restricted"),
+        "You may use it\n# by MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    } | NOTICES
+    for options in ({}, {"keywords": [""]}):
+        found = by_id(licenses.scan_licenses(documents(spark, notices), **options), "licenses", "license_terms")
+        assert dict(zip(notices, found)) == notices
+
+
+@given(st.data())
+def test_every_known_sentence_holds_a_keyword(data):
+    patterns = data.draw(st.sampled_from(list(SENTENCES.values())))
+    words = " ".join(data.draw(st.from_regex(pattern, fullmatch=True)) for pattern in patterns).split()
+    assert any(keyword in word for word in words for keyword in KEYWORDS)
+
+
+def test_other_sentences_need_none_of_the_usual_keywords(spark):
+    rules = [Rule("Free", "permissive", ("free",))]
+    found = licenses.scan_licenses(documents(spark, ["Free for all."]), "text", {"free": ("free for all",)}, rules)
+    assert by_id(found, "licenses") == [["Free"]]
+
+
 def test_odd_and_repeated_rows_and_clashing_columns(spark):
     long = ". ".join([prose(9, 0)] * 30_000 + ["Licensed under CC BY-NC 4.0"] * 2)
     docs = with_clashes(with_ids(spark, [*enumerate(ODD_TEXTS), (None, long), (None, long)]), "licenses")

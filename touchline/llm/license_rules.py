@@ -19,21 +19,9 @@ class Rule(NamedTuple):
 TERMS = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
 PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = TERMS
 
-# Every known sentence holds one of these.
-KEYWORDS = (
-    "licen",
-    "copyright",
-    "reserved",
-    "redistribut",
-    "permission",
-    "warrant",
-    "commons",
-    "domain",
-    "gpl",
-    "cc by",
-    "cc-by",
-    "cc0",
-)
+# Every known sentence holds one of these; the first three cover ``GRANT``. They are sought before a sentence is
+# normalised, so each must lie within one word.
+KEYWORDS = ("licen", "under", "by", "received", "reserved", "redistribut", "permission", "warrant", "domain")
 
 GRANT = r"(licensed|released|distributed|published|available|provided|covered|governed|it) (under|by)|\blicense\b"
 

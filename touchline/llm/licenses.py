@@ -25,7 +25,7 @@ def scan_licenses(
     text: str = "text",
     sentences: Mapping[str, Sequence[str]] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    keywords: Sequence[str] = KEYWORDS,
+    keywords: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add to every row, in place of columns with the same names:
 
@@ -36,8 +36,11 @@ def scan_licenses(
     - ``license_terms``: the strictest of their terms, ``unknown`` if known sentences fit no rule, or else ``none``.
 
     A null text counts as empty, and texts of any length are read whole. Repeated rows stay, and no other column is
-    looked at. Only sentences with one of the ``keywords`` are compared with the patterns.
+    looked at. Sentences without any of the ``keywords`` are spared the patterns, so whatever fits a pattern must hold
+    one. The built-in sentences come with such keywords; for others, every sentence is compared unless some are given.
     """
+    if keywords is None:
+        keywords = KEYWORDS if sentences == SENTENCES else [""]
 
     def identifiers(lowered: Column) -> Column:
         cut = F.split(F.regexp_replace(lowered, TAG_LINE, "$1\n"), SENTENCE_END)
