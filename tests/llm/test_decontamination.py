@@ -85,10 +85,24 @@ def test_an_answer_confirms_a_looser_paraphrase(spark):
 
 def test_a_section_of_a_very_long_item_is_a_leak(spark):
     story = prose(20_000, "story")
-    parts = [" ".join(story.split()[start:end]) for start, end in ((0, None), (5000, 5150), (-80, None), (700, 720))]
+    cuts = (0, None), (5000, 5150), (-80, None), (700, 720), (700, 712)
+    parts = [" ".join(story.split()[start:end]) for start, end in cuts]
     docs = documents(spark, [around(part, 7) for part in parts])
     leaks = decontamination.find_leaks(docs, documents(spark, [story], "item_id"))
-    assert tuples_of(leaks, "doc_id") == [(0,), (1,), (2,)]
+    assert tuples_of(leaks, "doc_id") == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_copied_run_is_a_leak_whatever_its_share(spark):
+    items = [prose(1000, "story"), *(item for item in ITEMS if len(item.split()) >= 16)]
+    cuts = [(number, 0, len(item.split()) // 2) for number, item in enumerate(items)]
+    cuts += [(0, start, start + length) for start in range(100, 164) for length in (13, 50, 80)]
+    parts = [" ".join(items[number].split()[start:end]) for number, start, end in cuts]
+    texts = [f"{'before ' * (number % 50)}{part}{' after' * (number % 37)}" for number, part in enumerate(parts)]
+    leaks = decontamination.find_leaks(documents(spark, texts), documents(spark, items, "item_id"))
+    found = {(row.doc_id, row.item_id): texts[row.doc_id][row.start : row.end] for row in leaks.collect()}
+    assert len(found) == len(cuts)
+    assert set(found) == {(doc_id, cut[0]) for doc_id, cut in enumerate(cuts)}
+    assert all(span == parts[doc_id] if item else span in parts[doc_id] for (doc_id, item), span in found.items())
 
 
 def test_odd_and_repeated_rows_and_clashing_columns(spark):

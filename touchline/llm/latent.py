@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.llm import corpus
-from touchline.llm.arrays import bounds_of, list_array, owners, ranges
+from touchline.llm.arrays import SliceHashes, bounds_of, list_array, owners, ranges
 from touchline.llm.words import Words
 
 # A passage is two strides of words long, and one starts at every stride.
@@ -37,13 +37,22 @@ class Passages:
         self.term = vocabulary.get_indexer(self.words.hashes)
         lengths = np.diff(self.words.bounds)
         counts = np.maximum(-(-lengths // STRIDE), 2) - 1
-        self.text, self.start = owners(bounds_of(counts)), ranges(0, counts) * STRIDE
+        self._bounds = bounds_of(counts)
+        self.text, self.start = owners(self._bounds), ranges(0, counts) * STRIDE
         stride_bounds = bounds_of(counts + 1)
         self._first = ranges(stride_bounds[:-1], counts)
         columns = np.full(stride_bounds[-1] * STRIDE, -1)
         columns[ranges(stride_bounds[:-1] * STRIDE, lengths)] = np.fmod(self.term, MAX_COLUMNS)
         self._strides = columns.reshape(-1, STRIDE)
 
+    def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """In order, the hash of every ``length`` consecutive words of a text, and the last passage they start in."""
+        counts = np.maximum(np.diff(self.words.bounds) - length + 1, 0)
+        text, start = owners(bounds_of(counts)), ranges(0, counts)
+        passage = np.minimum(self._bounds[text] + start // STRIDE, self._bounds[text + 1] - 1)
+        start += self.words.bounds[text]
+        return SliceHashes(self.words.hashes).of(start, start + length), passage
+
     def frequencies(self, columns: int) -> np.ndarray:
         """The number of passages that hold each column's term."""
         ordered = np.sort(np.hstack([self._strides[self._first], self._strides[self._first + 1]]).astype(np.int32))
