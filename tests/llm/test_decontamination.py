@@ -73,6 +73,18 @@ def test_recall_of_copies_and_paraphrases_against_aligning_everywhere(spark, sea
     assert len(found) - len(copies) >= 0.95 * sum(share >= search.min_overlap for share in shares)
 
 
+def test_recall_among_thousands_of_short_items(spark):
+    items = [prose(8 + number % 12, ("short", number)) for number in range(4000)]
+    parts = [*items, *(edited(item, 4, number) for number, item in enumerate(items))]
+    docs = documents(spark, [around(part, number) for number, part in enumerate(parts)])
+    found = set(tuples_of(decontamination.find_leaks(docs, documents(spark, items, "item_id")), "doc_id", "item_id"))
+    assert sum((number, number) not in found for number in range(len(items))) == 0
+
+    # With one word in four changed, only items of ten words or more keep the eight that a leak needs.
+    reworded = [number for number, item in enumerate(items) if len(item.split()) >= 10]
+    assert sum((len(items) + number, number) in found for number in reworded) >= 0.99 * len(reworded)
+
+
 def test_an_answer_confirms_a_looser_paraphrase(spark):
     words = [f"question{number}" for number in range(30)]
     loose = " ".join(word if at % 2 else "other" for at, word in enumerate(words))
