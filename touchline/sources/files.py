@@ -61,6 +61,14 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not move {path} to {new_path}")
 
 
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a file to a path that must not exist yet, on any file system."""
+    copier, configuration = spark._jvm.org.apache.hadoop.fs.FileUtil, spark._jsc.hadoopConfiguration()
+    delete_source = overwrite = False
+    if not copier.copy(*_open(spark, path), *_open(spark, new_path), delete_source, overwrite, configuration):
+        raise OSError(f"Could not copy {path} to {new_path}")
+
+
 class Staging:
     """A new hidden folder in ``parent``, for files that are moved elsewhere once they are complete."""
 
