@@ -4,7 +4,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.analytics import strengths
@@ -19,10 +19,9 @@ SCORE = r"\A([0-9]{1,2})–([0-9]{1,2})\z"
 # With so many draws, an estimated chance has a standard error of at most 0.0035.
 DRAWN_SEASONS = 20_000
 DRAWS_AT_ONCE = 1 << 20
-OUTLOOK = (
-    "competition_id bigint, season string, team_id string, played bigint, remaining bigint, points bigint, "
-    "expected_points double, p_first double, p_last double"
-)
+# A season with more results to draw is split into blocks of about so many, each for any task to take.
+DRAWS_PER_BLOCK = 1 << 22
+SHARES = "competition_id bigint, season string, team_id string, firsts double, lasts double"
 
 
 def priced(fixtures: DataFrame, played: DataFrame) -> DataFrame:
@@ -59,8 +58,8 @@ def season_outlooks(remaining: DataFrame, calendar: DataFrame) -> DataFrame:
     """For each team of a season with ``priced`` games left: its points so far and to expect, and its chances.
 
     ``p_first`` and ``p_last`` are those of ending with the most and the fewest points, which level teams share.
-    They are estimated by drawing all remaining results many times, with a seed that the season fixes. A task
-    takes one season, which is no more than one schedule page lists.
+    They are estimated by drawing all remaining results many times. The draws are made in blocks, with seeds that
+    the season and the block fix, so many tasks share a large season and the partitioning changes no draw.
     """
     home_goals, away_goals = (F.regexp_extract("score", SCORE, side).cast("int") for side in (1, 2))
     scored = calendar.where(calendars.is_loadable() & F.col("score").rlike(SCORE))
@@ -70,40 +69,68 @@ def season_outlooks(remaining: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     columns = [*SEASON_KEY, "home_id", "away_id", "p_home", "p_draw"]
     games = results.selectExpr(*columns, "true AS over").unionByName(remaining.selectExpr(*columns, "false AS over"))
-    return games.groupBy(SEASON_KEY).applyInPandas(_outlook, OUTLOOK)
+    games, team_key = materialize(games), [*SEASON_KEY, "team_id"]
+    chances = ((F.sum(f"{place}s") / DRAWN_SEASONS).alias(f"p_{place}") for place in ("first", "last"))
+    return _points(games).join(_drawn_shares(games).groupBy(team_key).agg(*chances), team_key)
 
 
-def _outlook(season: tuple[int, str], games: pd.DataFrame) -> pd.DataFrame:
+def _points(games: DataFrame) -> DataFrame:
+    """Each team's games played and remaining, and its points so far and to expect."""
+
+    def side(name: str, p_win: str) -> Column:
+        worth = WIN_POINTS * F.expr(p_win) + DRAW_POINTS * F.col("p_draw")
+        return F.struct(F.col(f"{name}_id").alias("team_id"), worth.alias("worth"))
+
+    sides = F.array(side("home", "p_home"), side("away", "1 - p_home - p_draw"))
+    return (
+        games.select(*SEASON_KEY, "over", F.inline(sides))
+        .groupBy(*SEASON_KEY, "team_id")
+        .agg(
+            F.count_if("over").alias("played"),
+            F.count_if(~F.col("over")).alias("remaining"),
+            F.sum(F.when(F.col("over"), F.col("worth")).otherwise(0)).cast("bigint").alias("points"),
+            F.sum("worth").alias("expected_points"),
+        )
+    )
+
+
+def _drawn_shares(games: DataFrame) -> DataFrame:
+    """For each block of a season's draws, the first and last places that each team takes in it."""
+    needed = F.ceil(F.count_if(~F.col("over")) * DRAWN_SEASONS / DRAWS_PER_BLOCK)
+    sizes = games.groupBy(SEASON_KEY).agg(F.least(needed, F.lit(DRAWN_SEASONS)).alias("blocks"))
+    dealt = look_up(games, sizes, SEASON_KEY).withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+    # Blocks are small in bytes, so Spark would merge them into one task unless it is given a number of partitions.
+    key, tasks = [*SEASON_KEY, "block", "blocks"], 2 * games.sparkSession.sparkContext.defaultParallelism
+    return dealt.repartition(tasks, *key).groupBy(key).applyInPandas(_draw_block, SHARES)
+
+
+def _draw_block(key: tuple[int, str, int, int], games: pd.DataFrame) -> pd.DataFrame:
+    competition_id, season, block, blocks = key
     games = games.sort_values(["home_id", "away_id", "over"])
     team, team_ids = pd.factorize(pd.concat([games["home_id"], games["away_id"]]), sort=True)
     p_home, p_draw, over = (games[name].to_numpy() for name in ("p_home", "p_draw", "over"))
     worth = WIN_POINTS * np.append(p_home, 1 - p_home - p_draw) + DRAW_POINTS * np.tile(p_draw, 2)
-    played, points = (np.bincount(team, np.tile(over, 2) * each).astype(np.int64) for each in (1, worth))
-    chooser = np.random.default_rng(zlib.crc32(f"{season[0]} {season[1]}".encode()))
-    p_first, p_last = _extremes(points, team[np.tile(~over, 2)], p_home[~over], p_draw[~over], chooser)
-    return pd.DataFrame(
-        {
-            **dict(zip(SEASON_KEY, season)),
-            "team_id": team_ids,
-            "played": played,
-            "remaining": np.bincount(team) - played,
-            "points": points,
-            "expected_points": np.bincount(team, worth),
-            "p_first": p_first,
-            "p_last": p_last,
-        }
-    )
+    points = np.bincount(team, np.tile(over, 2) * worth).astype(np.int64)
+    chooser = np.random.default_rng([zlib.crc32(f"{competition_id} {season}".encode()), block])
+    draws = len(range(block, DRAWN_SEASONS, blocks))
+    firsts, lasts = _extremes(points, team[np.tile(~over, 2)], p_home[~over], p_draw[~over], draws, chooser)
+    return pd.DataFrame({**dict(zip(SEASON_KEY, key)), "team_id": team_ids, "firsts": firsts, "lasts": lasts})
 
 
 def _extremes(
-    points: np.ndarray, team: np.ndarray, p_home: np.ndarray, p_draw: np.ndarray, chooser: np.random.Generator
+    points: np.ndarray,
+    team: np.ndarray,
+    p_home: np.ndarray,
+    p_draw: np.ndarray,
+    draws: int,
+    chooser: np.random.Generator,
 ) -> np.ndarray:
-    """Each team's share of first and of last places. ``team`` lists the games' home sides, then their away sides."""
+    """Each team's first and last places in so many draws. ``team`` lists the games' home, then their away sides."""
     by_team = np.argsort(team, kind="stable")
     active, firsts = np.unique(team[by_team], return_index=True)
     shares, step = np.zeros((2, len(points))), DRAWS_AT_ONCE // max(len(team), len(points)) + 1
-    for done in range(0, DRAWN_SEASONS, step):
-        luck = chooser.random((min(step, DRAWN_SEASONS - done), len(p_home)))
+    for done in range(0, draws, step):
+        luck = chooser.random((min(step, draws - done), len(p_home)))
         home_wins, away_wins = luck < p_home, luck >= p_home + p_draw
         gains = WIN_POINTS * np.hstack([home_wins, away_wins]) + DRAW_POINTS * np.tile(~home_wins & ~away_wins, 2)
         finals = np.tile(points, (len(luck), 1))
@@ -111,4 +138,4 @@ def _extremes(
         for share, extreme in zip(shares, (np.max, np.min)):
             level = finals == extreme(finals, axis=1, keepdims=True)
             share += (level / level.sum(axis=1, keepdims=True)).sum(axis=0)
-    return shares / DRAWN_SEASONS
+    return shares
