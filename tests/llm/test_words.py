@@ -59,3 +59,10 @@ def test_a_sample_is_bounded_and_independent_of_partitions(spark):
     drawn = tuples_of(corpus.sample(rows, 50, "text"))
     assert 30 <= len(drawn) <= 50
     assert drawn == tuples_of(corpus.sample(rows.repartition(7), 50, "text"))
+
+
+def test_an_overflowing_sample_thins_all_groups_alike(spark):
+    rows = spark.range(50_100).selectExpr("string(id) AS text", "id < 100 AS rare", "if(id < 100, 1, 0.006) AS share")
+    drawn = corpus.sample(rows, 200, "text", rows["share"]).collect()
+    assert len(drawn) == 200
+    assert 35 <= sum(row.rare for row in drawn) <= 65

@@ -93,11 +93,12 @@ def chance(*columns: str | Column) -> Column:
 def sample(rows: DataFrame, size: int, key: str, share: Column | None = None) -> DataFrame:
     """At most ``size`` rows with different ``key``, the same however ``rows`` is partitioned.
 
-    About ``share`` of the rows are drawn where they are scanned; by default, as many as give ``size``.
+    About ``share`` of the rows are drawn where they are scanned; by default, as many as give ``size``. If more are
+    drawn, all shares shrink by the same factor.
     """
     share = F.lit(size / max(rows.count(), 1)) if share is None else share
     drawn = first_per_key(rows.where(chance(key) < share), [key], rows.columns)
-    return drawn.orderBy(chance(key), key).limit(size)
+    return drawn.orderBy(chance(key) / share, chance(key), key).limit(size)
 
 
 def excerpt(text: str | Column, length: int) -> Column:
