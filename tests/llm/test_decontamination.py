@@ -58,6 +58,29 @@ def test_the_randomised_decomposition_is_nearly_the_best(spark):
     assert np.linalg.norm(counts @ space.projection, axis=0) == pytest.approx(exact, rel=0.05)
 
 
+@pytest.mark.parametrize("texts", [[""], ["unknown"], [*ITEMS[:9], f"{ITEMS[0]} " * 700, "", prose(900, 1)]])
+def test_the_transposed_product_equals_the_dense_one(texts):
+    vocabulary = pd.Index(np.unique(Words(pa.array(ITEMS[:20])).hashes))
+    passages = latent.Passages(pa.array(texts), vocabulary)
+    matrix = np.random.default_rng(0).standard_normal((len(passages.text), 3))
+    dense = passages.times(np.eye(len(vocabulary))).T @ matrix
+    assert passages.transposed_times(matrix, len(vocabulary)) == pytest.approx(dense)
+
+
+def test_the_basis_is_that_of_all_passages_of_all_documents(spark):
+    items = [" ".join(f"item{number}word{at}" for at in range(15)) for number in range(3)]
+    texts = [f"{'filler ' * 3000}{f'item0word{at} ' * (50 + 20 * at)}" for at in range(6)]
+    texts += [f"filler {number}" for number in range(5000)]
+    block = documents(spark, items, "item_id").select("item_id", "text", F.lit("").alias("answer"))
+    space = decontamination._index(documents(spark, texts), block, Search(rank=9))._space
+
+    passages = latent.Passages(pa.array(items + texts), space.vocabulary)
+    weights = np.where(passages.text < len(items), 1, len("".join(items)) / len("".join(texts)))
+    counts = passages.times(np.eye(len(space.vocabulary))) * np.sqrt(weights)[:, None]
+    exact = np.linalg.svd(counts * space.idf, compute_uv=False)[:9]
+    assert np.linalg.norm(counts @ space.projection, axis=0) == pytest.approx(exact, rel=0.03)
+
+
 @pytest.mark.parametrize("search", [Search(), Search(block_chars=20_000)], ids=["one block", "three blocks"])
 def test_recall_of_copies_and_paraphrases_against_aligning_everywhere(spark, search):
     copies = [around(item.upper(), number) for number, item in enumerate(ITEMS)]

@@ -36,8 +36,8 @@ COSINES_AT_ONCE = 1 << 20
 class Search:
     """The parameters of a search.
 
-    The space has ``rank`` dimensions. Its basis is fitted to the items and to excerpts of ``example_chars``
-    characters of at most ``max_examples`` documents; frequencies come from all documents. Passages with a cosine of
+    The space has ``rank`` dimensions. Its basis and its frequencies come from every passage of the items and of all
+    documents, and in the basis the documents together weigh at most as much as the items. Passages with a cosine of
     ``min_cosine`` are candidates, and so are those that share ``phrase_words`` consecutive words with an item. An
     item that fills only a share of a passage is diluted by the rest, so its bar falls with the root of that share.
 
@@ -48,8 +48,6 @@ class Search:
     """
 
     rank: int = 128
-    max_examples: int = 2000
-    example_chars: int = 1000
     min_cosine: float = 0.55
     min_words: int = 8
     min_overlap: float = 0.6
@@ -107,15 +105,11 @@ def _index(docs: DataFrame, block: DataFrame, search: Search) -> "_Index | None"
     vocabulary = pd.Index(np.union1d(Words(questions).hashes, Words(answers).hashes))
     if vocabulary.empty:
         return None
-    excerpts = docs.select(corpus.excerpt("text", search.example_chars).alias("text"))
-    excerpts = corpus.sample(excerpts, search.max_examples, "text").toArrow()["text"].combine_chunks()
-    # The excerpts together weigh at most as much as the items.
-    weight = questions.nbytes / max(questions.nbytes, excerpts.nbytes)
-    weights = np.repeat([1.0, weight], [len(questions), len(excerpts)])
-    examples = pa.table({"text": pa.concat_arrays([questions, excerpts]), "weight": weights})
-    tasks = math.ceil(2 * examples.nbytes / corpus.PORTION_BYTES)
-    texts = docs.select("text").unionByName(block.select("text"))
-    space = fit_space(vocabulary, texts, docs.sparkSession.createDataFrame(examples).repartition(tasks), search.rank)
+    # The documents together weigh at most as much as the items.
+    corpus_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    weight = F.lit(questions.nbytes / max(questions.nbytes, corpus_bytes))
+    texts = docs.select("text", weight.alias("weight")).unionByName(block.select("text", F.lit(1.0).alias("weight")))
+    space = fit_space(vocabulary, texts, texts, search.rank)
     return _Index(items["item_id"].combine_chunks(), questions, answers, space, search)
 
 

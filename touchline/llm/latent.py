@@ -13,46 +13,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.llm import corpus
-from touchline.llm.arrays import SliceHashes, bounds_of, list_array, owners, ranges
+from touchline.llm.arrays import SliceHashes, binary_array, bounds_of, bytes_of, list_array, owners, ranges
 from touchline.llm.words import Words
+from touchline.runtime import written
 
 # A passage is two strides of words long, and one starts at every stride.
 STRIDE = 16
 # More terms than this share columns, which bounds the size of every matrix that is fetched or sent out.
 MAX_COLUMNS = 1 << 15
+COLUMN = np.min_scalar_type(-MAX_COLUMNS)
 OVERSAMPLING = 8
 STRIDES_AT_ONCE = 96
+BUNDLE = 8
 STRIPE_VALUES = 1 << 12
 
 
-class Passages:
-    """The overlapping passages of a batch of texts.
+class Counts:
+    """The overlapping passages of a batch of texts that are given as the ``column`` of each word, or -1.
 
-    ``term`` is each word's place in the vocabulary, or -1. For each passage, ``text`` tells whose it is and ``start``
-    how many of that text's words precede it.
+    For each passage, ``text`` tells whose it is and ``start`` how many of that text's words precede it.
     """
 
-    def __init__(self, texts: pa.Array, vocabulary: pd.Index):
-        self.words = Words(texts)
-        self.term = vocabulary.get_indexer(self.words.hashes)
-        lengths = np.diff(self.words.bounds)
+    def __init__(self, column: np.ndarray, word_bounds: np.ndarray):
+        lengths = np.diff(word_bounds)
         counts = np.maximum(-(-lengths // STRIDE), 2) - 1
         self._bounds = bounds_of(counts)
         self.text, self.start = owners(self._bounds), ranges(0, counts) * STRIDE
         stride_bounds = bounds_of(counts + 1)
         self._first = ranges(stride_bounds[:-1], counts)
-        columns = np.full(stride_bounds[-1] * STRIDE, -1)
-        columns[ranges(stride_bounds[:-1] * STRIDE, lengths)] = np.fmod(self.term, MAX_COLUMNS)
+        columns = np.full(stride_bounds[-1] * STRIDE, -1, COLUMN)
+        columns[ranges(stride_bounds[:-1] * STRIDE, lengths)] = column
         self._strides = columns.reshape(-1, STRIDE)
 
-    def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """In order, the hash of every ``length`` consecutive words of a text, and the last passage they start in."""
-        counts = np.maximum(np.diff(self.words.bounds) - length + 1, 0)
-        text, start = owners(bounds_of(counts)), ranges(0, counts)
-        passage = np.minimum(self._bounds[text] + start // STRIDE, self._bounds[text + 1] - 1)
-        start += self.words.bounds[text]
-        return SliceHashes(self.words.hashes).of(start, start + length), passage
-
     def frequencies(self, columns: int) -> np.ndarray:
         """The number of passages that hold each column's term."""
         ordered = np.sort(np.hstack([self._strides[self._first], self._strides[self._first + 1]]).astype(np.int32))
@@ -60,18 +52,57 @@ class Passages:
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The matrix of counts, passages by columns, times ``matrix``."""
-        padded = np.vstack([matrix, np.zeros_like(matrix[:1])])
-        pieces = np.split(self._strides, range(STRIDES_AT_ONCE, len(self._strides), STRIDES_AT_ONCE))
-        sums = np.concatenate([padded.take(piece.T, axis=0).sum(axis=0) for piece in pieces])
+        sums = _row_sums(np.vstack([matrix, np.zeros_like(matrix[:1])]), self._strides)
         return sums[self._first] + sums[self._first + 1]
 
     def transposed_times(self, matrix: np.ndarray, columns: int) -> np.ndarray:
-        """The matrix of counts, columns by passages, times ``matrix``."""
-        by_stride = np.zeros((matrix.shape[1], len(self._strides)))
-        by_stride[:, self._first] += matrix.T
-        by_stride[:, self._first + 1] += matrix.T
-        stride, column = np.nonzero(self._strides >= 0)[0], self._strides[self._strides >= 0]
-        return np.column_stack([np.bincount(column, values[stride], columns) for values in by_stride])
+        """The matrix of counts, columns by passages, times ``matrix``.
+
+        Each column's occurrences are added up in bundles of equal size, then those sums, until one is left.
+        """
+        sums = np.zeros((len(self._strides) + 1, matrix.shape[1]), matrix.dtype)
+        sums[self._first] = matrix
+        sums[self._first + 1] += matrix
+        known = np.flatnonzero(self._strides >= 0)
+        column = self._strides.take(known)
+        rows, counts = known[np.argsort(column, kind="stable")] // STRIDE, np.bincount(column, minlength=columns)
+        product = np.zeros((columns, matrix.shape[1]), matrix.dtype)
+        while len(rows):
+            bundles = -(-counts // BUNDLE)
+            bounds = bounds_of(bundles)
+            chosen = np.full(bounds[-1] * BUNDLE, -1)
+            chosen[ranges(bounds[:-1] * BUNDLE, counts)] = rows
+            sums = _row_sums(sums, chosen.reshape(-1, BUNDLE))
+            product[bundles == 1] = sums[bounds[:-1][bundles == 1]]
+            counts = np.where(bundles > 1, bundles, 0)
+            rows = ranges(bounds[:-1], counts)
+        return product
+
+
+class Passages(Counts):
+    """``Counts`` together with the ``words`` of the texts. ``term`` is each word's place in the vocabulary, or -1."""
+
+    def __init__(self, texts: pa.Array, vocabulary: pd.Index):
+        self.words = Words(texts)
+        self.term = vocabulary.get_indexer(self.words.hashes)
+        super().__init__(np.fmod(self.term, MAX_COLUMNS), self.words.bounds)
+
+    def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """In order, the hash of every ``length`` consecutive words of a text, and the last passage they start in."""
+        counts = np.maximum(np.diff(self.words.bounds) - length + 1, 0)
+        text, start = owners(bounds_of(counts)), ranges(0, counts)
+        passage = np.minimum(self._bounds[text] + start // STRIDE, self._bounds[text + 1] - 1)
+        start += self.words.bounds[text]
+        return SliceHashes(self.words.hashes).of(start, start + length), passage
+
+
+def _row_sums(matrix: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The sum of the rows that each row of ``chosen`` names. Both matrix and result end in a row of zeros, for -1."""
+    sums = np.zeros((len(chosen) + 1, matrix.shape[1]), matrix.dtype)
+    for at in range(0, len(chosen), STRIDES_AT_ONCE):
+        piece = chosen[at : at + STRIDES_AT_ONCE]
+        matrix.take(piece.T, axis=0).sum(axis=0, out=sums[at : at + len(piece)])
+    return sums
 
 
 @dataclass(frozen=True)
@@ -94,25 +125,29 @@ class LatentSpace:
 
 
 def fit_space(vocabulary: pd.Index, texts: DataFrame, examples: DataFrame, rank: int, passes: int = 2) -> LatentSpace:
-    """Count frequencies in all ``texts``, and decompose the passages of ``examples``, which also have a ``weight``."""
-    columns = min(len(vocabulary), MAX_COLUMNS)
+    """Count frequencies in all ``texts``, and decompose all passages of ``examples``, which also have a ``weight``.
+
+    Each table is split into words only once, even if it is given as both. The passes then read two bytes a word.
+    """
+    columns, encoded = min(len(vocabulary), MAX_COLUMNS), _encoded(examples, vocabulary)
 
     def counts(batch: pa.RecordBatch) -> np.ndarray:
-        passages = Passages(batch["text"], vocabulary)
+        passages = _decoded(batch["text"])
         return np.append(passages.frequencies(columns), len(passages.text))
 
-    counted = _summed(texts, counts, (columns + 1,))
+    counted = _summed(encoded if texts is examples else _encoded(texts, vocabulary), counts, (columns + 1,))
     idf = np.log((counted[-1] + 2) / (counted[:-1] + 1))[:, None]
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
         weighted = (idf * basis).astype(np.float32)
 
         def product(batch: pa.RecordBatch) -> np.ndarray:
-            passages = Passages(batch["text"], vocabulary)
-            images = passages.times(weighted) * batch["weight"].to_numpy()[passages.text, None]
+            passages = _decoded(batch["text"])
+            images = passages.times(weighted)
+            images *= batch["weight"].to_numpy().astype(np.float32)[passages.text, None]
             return passages.transposed_times(images, columns)
 
-        return idf * _summed(examples, product, basis.shape)
+        return idf * _summed(encoded, product, basis.shape)
 
     sketch = np.random.default_rng(0).standard_normal((columns, rank + OVERSAMPLING))
     for _ in range(passes):
@@ -122,6 +157,22 @@ def fit_space(vocabulary: pd.Index, texts: DataFrame, examples: DataFrame, rank:
     return LatentSpace(vocabulary, idf[:, 0], (idf * (basis @ rotation[:, :rank])).astype(np.float32))
 
 
+def _encoded(texts: DataFrame, vocabulary: pd.Index) -> DataFrame:
+    """The same rows on shared storage, with the columns of its words in place of each ``text``."""
+
+    def encode(portion: pa.Array) -> pa.Array:
+        words = Words(portion)
+        column = np.fmod(vocabulary.get_indexer(words.hashes), MAX_COLUMNS).astype(COLUMN)
+        return binary_array(column.view(np.uint8), words.bounds * COLUMN.itemsize)
+
+    return written(texts.withColumn("text", corpus.per_text(encode, "binary", "text")))
+
+
+def _decoded(encoded: pa.Array) -> Counts:
+    data, bounds = bytes_of(encoded)
+    return Counts(data.view(COLUMN), bounds // COLUMN.itemsize)
+
+
 def _summed(texts: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of ``compute`` over all portions of texts.
 
