@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import bpe, decontamination, jaccard, language, secrets
-from touchline.llm.corpus import limit_batches
 from touchline.llm.queries import read_corpus_table, read_documents, read_vocabulary
-from touchline.runtime import written
+from touchline.runtime import limit_batches, written
 from touchline.settings import build_session
 
 MIN_LANGUAGE_SHARE = 0.5

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import bpe, decontamination, jaccard, language, licenses, neighbours, repeats, secrets, toxicity
-from touchline.llm.corpus import limit_batches
-from touchline.runtime import spread
+from touchline.runtime import limit_batches, spread
 from touchline.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
