@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +70,15 @@ def copy(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not copy {path} to {new_path}")
 
 
+def join_parquet(spark: SparkSession, paths: Sequence[str], new_path: str) -> None:
+    """Make one new Parquet file of several with the same schema. Their row groups are copied without being decoded."""
+    parquet, configuration = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+    sources, target = [_open(spark, path)[1] for path in paths], _open(spark, new_path)[1]
+    options = parquet.rewrite.RewriteOptions.Builder(configuration, sources, target).build()
+    with closing(parquet.rewrite.ParquetRewriter(options)) as joiner:
+        joiner.processBlocks()
+
+
 class Staging:
     """A new hidden folder in ``parent``, for files that are moved elsewhere once they are complete."""
 
