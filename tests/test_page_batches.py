@@ -6,12 +6,14 @@ import pytest
 from tests.support.builders import fixture, match, page_frame, pages, request, schedule, staged_row, write_folder
 from touchline import runtime
 from touchline.operators import queries as operators
+from touchline.plans import queries as jobs
 from touchline.sources import html
 from touchline.steps import storing
 
 READERS = [
     storing.update_counts,
     operators.zip_by_position,
+    jobs.pending_fetches,
 ]
 
 
