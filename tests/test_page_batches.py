@@ -14,6 +14,7 @@ READERS = [
     storing.update_counts,
     operators.zip_by_position,
     jobs.pending_fetches,
+    jobs.upsert_revised_reports,
 ]
 
 
