@@ -3,8 +3,9 @@
 import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support.builders import START, frame, game, staged_row, write_folder
+from tests.support.builders import START, frame, game, match, pages, staged_row, write_folder
 from tests.support.compare import assert_matches_statement, files_under, final_plan, tuples_of
 from touchline.streaming import ledgers, queries
 
@@ -61,3 +62,27 @@ def test_a_batch_that_is_loaded_again_adds_nothing(spark, store, tmp_path):
     sightings.load(frame(spark, "calendar_rows", batch))
     assert files_under(tmp_path) == written
     assert sightings.table.read().count() == 1
+
+
+class Prepared(Exception):
+    """Ends a query once its replays are written, and carries them."""
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.stream_capture_health,
+    ],
+)
+def test_pages_are_cut_into_increments_without_being_sorted(spark, tmp_path, monkeypatch, query):
+    def stop(_, replays):
+        raise Prepared(*replays)
+
+    monkeypatch.setattr(queries, "run_replays", stop)
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("A partitioned write sorts its rows."))
+    with pytest.raises(Prepared) as prepared:
+        query(spark, write_folder(tmp_path, match_pages=pages(*[match()] * 6)))
+    no_schedules, matches = prepared.value.args
+    assert not files_under(no_schedules.folder)
+    due = spark.read.parquet(f"{matches.folder}/due")
+    assert tuples_of(due, "page_id", "increment") == [(1, 0), (2, 0), (3, 1), (4, 1), (5, 2), (6, 2)]
