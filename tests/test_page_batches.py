@@ -8,6 +8,7 @@ from touchline import runtime
 from touchline.operators import queries as operators
 from touchline.plans import queries as jobs
 from touchline.sources import html
+from touchline.steps import reports as report_steps
 from touchline.steps import storing
 
 READERS = [
@@ -15,6 +16,7 @@ READERS = [
     operators.zip_by_position,
     jobs.pending_fetches,
     jobs.upsert_revised_reports,
+    report_steps.summary_stats,
 ]
 
 
