@@ -72,6 +72,7 @@ class Prepared(Exception):
     "query",
     [
         queries.stream_capture_health,
+        queries.stream_weekly_ingest,
     ],
 )
 def test_pages_are_cut_into_increments_without_being_sorted(spark, tmp_path, monkeypatch, query):
