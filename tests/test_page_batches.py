@@ -17,6 +17,7 @@ READERS = [
     jobs.pending_fetches,
     jobs.upsert_revised_reports,
     report_steps.summary_stats,
+    jobs.restart_interrupted_load,
 ]
 
 
