@@ -18,6 +18,7 @@ READERS = [
     jobs.upsert_revised_reports,
     report_steps.summary_stats,
     jobs.restart_interrupted_load,
+    jobs.weekly_update,
 ]
 
 
