@@ -9,6 +9,7 @@ from touchline.operators import queries as operators
 from touchline.plans import queries as jobs
 from touchline.sources import html
 from touchline.steps import reports as report_steps
+from touchline.steps import schedules as schedule_steps
 from touchline.steps import storing
 
 READERS = [
@@ -19,6 +20,7 @@ READERS = [
     report_steps.summary_stats,
     jobs.restart_interrupted_load,
     jobs.weekly_update,
+    schedule_steps.first_n_rows,
 ]
 
 
