@@ -73,6 +73,7 @@ class Prepared(Exception):
     [
         queries.stream_capture_health,
         queries.stream_weekly_ingest,
+        queries.stream_page_ingest,
     ],
 )
 def test_pages_are_cut_into_increments_without_being_sorted(spark, tmp_path, monkeypatch, query):
