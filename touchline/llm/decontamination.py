@@ -109,7 +109,7 @@ def _index(docs: DataFrame, block: DataFrame, search: Search) -> "_Index | None"
     corpus_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     weight = F.lit(questions.nbytes / max(questions.nbytes, corpus_bytes))
     texts = docs.select("text", weight.alias("weight")).unionByName(block.select("text", F.lit(1.0).alias("weight")))
-    space = fit_space(vocabulary, texts, texts, search.rank)
+    space = fit_space(vocabulary, texts.select("text"), texts, search.rank)
     return _Index(items["item_id"].combine_chunks(), questions, answers, space, search)
 
 
