@@ -47,6 +47,61 @@ def test_common_subsequences(region, terms):
     assert found[0].tolist() == [longest_common(terms, region[:end]) for end in range(len(region) + 1)]
 
 
+@given(
+    st.lists(st.lists(st.integers(-1, 3), min_size=23, max_size=23), min_size=1, max_size=5),
+    st.lists(st.integers(0, 3), min_size=1, max_size=30),
+)
+def test_the_cheap_checks_lose_no_subsequence_answer_or_run(rows, terms):
+    regions, wanted = np.array(rows), np.array(terms)
+    assert decontamination.subsequence_lengths(regions, wanted).tolist() == [longest_common(terms, row) for row in rows]
+    answered = decontamination.common_runs(regions, wanted[:3]).max(axis=1) == len(terms[:3])
+    assert decontamination._holds(regions, wanted[:3]).tolist() == answered.tolist()
+    copied = decontamination.common_runs(regions, wanted).max(axis=1)
+    for length in (1, 2, 4):
+        weight, chained = decontamination._shared_words(regions, wanted, np.ones(len(terms)), length)
+        assert weight.tolist() == [sum(term in row for term in terms) for row in rows]
+        assert chained[copied >= length].all()
+
+
+def test_only_candidates_with_enough_words_in_order_are_weighed(spark, monkeypatch):
+    words, weighed, weigh = [f"word{number}" for number in range(30)], [], decontamination.common_subsequences
+    block = documents(spark, [" ".join(words)], "item_id").select("item_id", "text", F.lit("").alias("answer"))
+    texts = [*[" ".join(words[::-1])] * 50, " ".join(words)]
+    index = decontamination._index(documents(spark, texts), block, Search())
+
+    def counted(regions, terms, weights):
+        weighed.append(len(regions))
+        return weigh(regions, terms, weights)
+
+    monkeypatch.setattr(decontamination, "common_subsequences", counted)
+    (leaks,) = index.leaks([pa.record_batch({"doc_id": range(len(texts)), "text": texts})])
+    assert leaks["doc_id"].to_pylist() == [50]
+    assert max(weighed) == 1
+
+
+@pytest.mark.parametrize("texts", [[""], ["unknown"], [*ITEMS[:30], f"{ITEMS[0]} " * 2000, "", prose(900, 1)]])
+def test_products_and_frequencies_equal_those_of_passages_counted_one_by_one(texts):
+    vocabulary, counts = pd.Index(np.unique(Words(pa.array(ITEMS[:20])).hashes)), []
+    for text in texts:
+        terms = vocabulary.get_indexer(Words(pa.array([text])).hashes)
+        for start in range(0, max(len(terms) - latent.STRIDE, 1), latent.STRIDE):
+            counts.append(np.bincount(terms[start : start + 2 * latent.STRIDE] + 1, minlength=len(vocabulary) + 1)[1:])
+    counts, passages, random = np.array(counts), latent.Passages(pa.array(texts), vocabulary), np.random.default_rng(0)
+    matrix, weights = random.standard_normal((len(vocabulary), 3)), random.random(len(counts))
+    assert passages.frequencies(len(vocabulary)).tolist() == (counts > 0).sum(axis=0).tolist()
+    assert passages.times(matrix) == pytest.approx(counts @ matrix)
+    assert passages.gram_times(matrix, weights) == pytest.approx(counts.T @ (weights[:, None] * (counts @ matrix)))
+
+
+def test_the_fit_hands_its_texts_to_python_once(spark, monkeypatch):
+    docs, inputs = documents(spark, ITEMS[:9]), []
+    block = documents(spark, ITEMS[:3], "item_id").select("item_id", "text", F.lit("").alias("answer"))
+    run = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, *rest: inputs.extend(rows.columns) or run(rows, *rest))
+    decontamination._index(docs, block, Search())
+    assert inputs.count("text") == 1
+
+
 def test_the_randomised_decomposition_is_nearly_the_best(spark):
     texts = [" ".join([prose(12, number % 6)] * 6) + " " + prose(9, -number) for number in range(40)]
     vocabulary = pd.Index(np.unique(Words(pa.array(texts)).hashes))

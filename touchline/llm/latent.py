@@ -1,102 +1,182 @@
 """A latent semantic space of passages: TF-IDF weights, reduced by a distributed randomised SVD.
 
-The decomposition is that of Halko, Martinsson and Tropp (SIAM Review 2011). The matrix of passages by terms never
-exists as a whole: tasks multiply by their own rows of it, and Spark adds up the products.
+The decomposition is that of Halko, Martinsson and Tropp (SIAM Review 2011). The matrix of passages by terms is
+kept sparse, on shared storage: tasks multiply by their own rows of it, and Spark adds up the products.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.llm import corpus
-from touchline.llm.arrays import SliceHashes, bounds_of, list_array, owners, ranges
+from touchline.llm.arrays import SliceHashes, bounds_of, bytes_of, changes, list_array, owners, portions, ranges, runs
 from touchline.llm.words import Words
+from touchline.runtime import materialize
 
 # A passage is two strides of words long, and one starts at every stride.
 STRIDE = 16
 # More terms than this share columns, which bounds the size of every matrix that is fetched or sent out.
 MAX_COLUMNS = 1 << 15
 OVERSAMPLING = 8
-STRIDES_AT_ONCE = 96
+# Texts and matrices are worked through in pieces that fit the processor's cache.
+BYTES_AT_ONCE = 1 << 18
+ROWS_AT_ONCE = 512
 BUNDLE = 8
 STRIPE_VALUES = 1 << 12
 
 
-class Passages:
-    """The overlapping passages of a batch of texts.
+class Counts:
+    """A sparse matrix of counts, passages by columns.
 
-    ``term`` is each word's place in the vocabulary, or -1. For each passage, ``text`` tells whose it is and ``start``
-    how many of that text's words precede it.
+    It is given by the ``column`` of every known word, each stride's number of them, and whether it ``opens`` a passage.
     """
 
-    def __init__(self, texts: pa.Array, vocabulary: pd.Index):
-        self.words = Words(texts)
-        self.term = vocabulary.get_indexer(self.words.hashes)
-        lengths = np.diff(self.words.bounds)
-        counts = np.maximum(-(-lengths // STRIDE), 2) - 1
-        self._bounds = bounds_of(counts)
-        self.text, self.start = owners(self._bounds), ranges(0, counts) * STRIDE
-        stride_bounds = bounds_of(counts + 1)
-        self._first = ranges(stride_bounds[:-1], counts)
-        columns = np.full(stride_bounds[-1] * STRIDE, -1)
-        columns[ranges(stride_bounds[:-1] * STRIDE, lengths)] = np.fmod(self.term, MAX_COLUMNS)
-        self._strides = columns.reshape(-1, STRIDE)
+    PARTS = {"column": np.min_scalar_type(MAX_COLUMNS), "sizes": np.uint8, "opens": bool}
 
-    def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """In order, the hash of every ``length`` consecutive words of a text, and the last passage they start in."""
-        counts = np.maximum(np.diff(self.words.bounds) - length + 1, 0)
-        text, start = owners(bounds_of(counts)), ranges(0, counts)
-        passage = np.minimum(self._bounds[text] + start // STRIDE, self._bounds[text + 1] - 1)
-        start += self.words.bounds[text]
-        return SliceHashes(self.words.hashes).of(start, start + length), passage
+    def __init__(self, column: np.ndarray, sizes: np.ndarray, opens: np.ndarray):
+        self._column, self._sizes, self._opens = map(np.asarray, (column, sizes, opens), self.PARTS.values())
+        self._stride, self._first = owners(bounds_of(sizes)), np.flatnonzero(opens)
+
+    def __len__(self) -> int:
+        return len(self._first)
+
+    def packed(self) -> dict[str, bytes]:
+        """The ``PARTS``, as binary values of a row."""
+        return {name: part.tobytes() for name, part in zip(self.PARTS, (self._column, self._sizes, self._opens))}
+
+    @staticmethod
+    def unpacked(row: dict[str, bytes]) -> "Counts":
+        """The reverse of ``packed``."""
+        return Counts(*(np.frombuffer(row[name], kind) for name, kind in Counts.PARTS.items()))
 
     def frequencies(self, columns: int) -> np.ndarray:
         """The number of passages that hold each column's term."""
-        ordered = np.sort(np.hstack([self._strides[self._first], self._strides[self._first + 1]]).astype(np.int32))
-        return np.bincount(ordered[np.diff(ordered, prepend=-1) > 0], minlength=columns)
+        order = np.argsort(self._column, kind="stable")
+        column, stride = self._column.take(order), self._stride.take(order)
+        # A word counts for the passages that its stride opens and closes, unless the same word before it has.
+        gap = np.where(changes(column), 2, np.diff(stride, prepend=0))
+        opened, closed = (gap > 0) & self._opens.take(stride), (gap > 1) & self._opens.take(stride - 1)
+        return np.bincount(column[opened], minlength=columns) + np.bincount(column[closed], minlength=columns)
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The matrix of counts, passages by columns, times ``matrix``."""
-        sums = _row_sums(np.vstack([matrix, np.zeros_like(matrix[:1])]), self._strides)
-        return sums[self._first] + sums[self._first + 1]
+        return self._by_opening_stride(matrix).take(self._first, axis=0)
 
     def transposed_times(self, matrix: np.ndarray, columns: int) -> np.ndarray:
-        """The matrix of counts, columns by passages, times ``matrix``.
-
-        Each column's occurrences are added up in bundles of equal size, then those sums, until one is left.
+        """The matrix of counts, columns by passages, times ``matrix``."""
+        opened = np.zeros((len(self._opens), matrix.shape[1]), matrix.dtype)
+        opened[self._first] = matrix
+        return self._by_column(opened, columns)
+
+    def gram_times(self, matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """``transposed_times`` of ``times``, with each passage scaled by its weight in between."""
+        scale = np.zeros((len(self._opens), 1), matrix.dtype)
+        scale[self._first, 0] = weights
+        opened = self._by_opening_stride(matrix)
+        opened *= scale
+        return self._by_column(opened, len(matrix))
+
+    def _by_opening_stride(self, matrix: np.ndarray) -> np.ndarray:
+        """For each stride, the sum of the rows of its words and of the next stride's."""
+        return _add_next(_row_sums(matrix, self._column, self._sizes))
+
+    def _by_column(self, opened: np.ndarray, columns: int) -> np.ndarray:
+        """The transposed product, from a row for the passage that each stride opens, or zeros. It overwrites them.
+
+        Each column's occurrences are added up in bundles of bounded size, then those sums, until one is left.
         """
-        sums = np.zeros((len(self._strides) + 1, matrix.shape[1]), matrix.dtype)
-        sums[self._first] = matrix
-        sums[self._first + 1] += matrix
-        known = np.flatnonzero(self._strides >= 0)
-        column = self._strides.take(known)
-        rows, counts = known[np.argsort(column, kind="stable")] // STRIDE, np.bincount(column, minlength=columns)
-        product = np.zeros((columns, matrix.shape[1]), matrix.dtype)
+        sums = _add_next(opened[::-1])[::-1]
+        rows = self._stride.take(np.argsort(self._column, kind="stable"))
+        counts = np.bincount(self._column, minlength=columns)
+        product = np.zeros((columns, sums.shape[1]), sums.dtype)
         while len(rows):
             bundles = -(-counts // BUNDLE)
             bounds = bounds_of(bundles)
-            chosen = np.full(bounds[-1] * BUNDLE, -1)
-            chosen[ranges(bounds[:-1] * BUNDLE, counts)] = rows
-            sums = _row_sums(sums, chosen.reshape(-1, BUNDLE))
+            sums = _row_sums(sums, rows, np.minimum(np.repeat(counts, bundles) - ranges(0, bundles) * BUNDLE, BUNDLE))
             product[bundles == 1] = sums[bounds[:-1][bundles == 1]]
             counts = np.where(bundles > 1, bundles, 0)
             rows = ranges(bounds[:-1], counts)
         return product
 
 
-def _row_sums(matrix: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The sum of the rows that each row of ``chosen`` names. Both matrix and result end in a row of zeros, for -1."""
-    sums = np.zeros((len(chosen) + 1, matrix.shape[1]), matrix.dtype)
-    for at in range(0, len(chosen), STRIDES_AT_ONCE):
-        piece = chosen[at : at + STRIDES_AT_ONCE]
-        matrix.take(piece.T, axis=0).sum(axis=0, out=sums[at : at + len(piece)])
+class Passages(Counts):
+    """The overlapping passages of a batch of texts.
+
+    ``term`` is each word's place in the vocabulary, or -1, and ``word_bounds`` divides the words among the texts. For
+    each passage, ``text`` tells whose it is and ``start`` how many of that text's words precede it.
+    """
+
+    def __init__(self, texts: pa.Array, vocabulary: pd.Index):
+        self.term, lengths = _terms(texts, vocabulary)
+        self.word_bounds, self._hashes = bounds_of(lengths), vocabulary.to_numpy()
+        counts = np.maximum(-(-lengths // STRIDE), 2) - 1
+        self._bounds = bounds_of(counts)
+        self.text, self.start = owners(self._bounds), ranges(0, counts) * STRIDE
+        stride_bounds = bounds_of(counts + 1)
+        opens = np.ones(stride_bounds[-1], bool)
+        opens[stride_bounds[1:] - 1] = False
+        self._known = np.flatnonzero(self.term >= 0)
+        shifts = stride_bounds[:-1] * STRIDE - self.word_bounds[:-1]
+        stride = (self._known + np.repeat(shifts, np.diff(np.searchsorted(self._known, self.word_bounds)))) // STRIDE
+        super().__init__(self.term.take(self._known) % MAX_COLUMNS, np.bincount(stride, minlength=len(opens)), opens)
+
+    def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """In order, the hash of every ``length`` known words in a row of a text, and the last passage they start in."""
+        last = self._known[length - 1 :]
+        first = np.flatnonzero(last - self._known[: len(last)] == length - 1)
+        text = owners(np.searchsorted(self._known[first], self.word_bounds))
+        within = last[first] < self.word_bounds[text + 1]
+        first, text = first[within], text[within]
+        passage = self._bounds[text] + (self._known[first] - self.word_bounds[text]) // STRIDE
+        hashes = SliceHashes(self._hashes.take(self.term.take(self._known))).of(first, first + length)
+        return hashes, np.minimum(passage, self._bounds[text + 1] - 1)
+
+    def regions(self, text: np.ndarray, start: np.ndarray, width: int) -> np.ndarray:
+        """For each text a row with the terms of ``width`` words from ``start`` on, and -1 beyond the text's ends."""
+        offsets, lengths = np.arange(width), self.word_bounds[text + 1] - self.word_bounds[text]
+        regions = self.term.take((self.word_bounds[text] + start)[:, None] + offsets, mode="clip")
+        cut = np.flatnonzero((start < 0) | (start + width > lengths))
+        outside = (offsets < -start[cut, None]) | (offsets >= (lengths - start)[cut, None])
+        regions[cut] = np.where(outside, -1, regions[cut])
+        return regions
+
+
+def _terms(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's place in the vocabulary, or -1, and each text's number of words."""
+    terms, lengths = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+    for first, last in portions(bytes_of(texts)[1], BYTES_AT_ONCE):
+        words = Words(texts[first:last])
+        terms.append(vocabulary.get_indexer(words.hashes).astype(np.int32))
+        lengths[first:last] = np.diff(words.bounds)
+    return np.concatenate(terms), lengths
+
+
+def _row_sums(matrix: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sums of the ``rows`` of a matrix, in consecutive groups of ``sizes`` below 256. Equal sizes go together."""
+    sums = np.empty((len(sizes), matrix.shape[1]), matrix.dtype)
+    starts, order = bounds_of(sizes), np.argsort(sizes.astype(np.uint8), kind="stable")
+    for first, last in pairwise(runs(sizes[order]).tolist()):
+        groups, size = order[first:last], int(sizes[order[first]])
+        chosen, step = rows.take(starts[groups] + np.arange(size)[:, None]), ROWS_AT_ONCE // max(size, 1)
+        for at in range(0, len(groups), step):
+            sums[groups[at : at + step]] = np.add.reduce(matrix.take(chosen[:, at : at + step], axis=0))
     return sums
 
 
+def _add_next(matrix: np.ndarray) -> np.ndarray:
+    """Add to each row the one after it, in place and a few rows at a time, which spares a copy of the matrix."""
+    for at in range(0, len(matrix), ROWS_AT_ONCE):
+        piece = matrix[at : at + ROWS_AT_ONCE + 1]
+        piece[:-1] = piece[:-1] + piece[1:]
+    return matrix
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """Hashes of words, each column's inverse document frequency, and its weighted row of right singular vectors."""
@@ -117,26 +197,23 @@ class LatentSpace:
 
 
 def fit_space(vocabulary: pd.Index, texts: DataFrame, examples: DataFrame, rank: int, passes: int = 2) -> LatentSpace:
-    """Count frequencies in all ``texts``, and decompose the passages of ``examples``, which also have a ``weight``."""
+    """Count frequencies in all ``texts``, and decompose the passages of ``examples``, which also have a ``weight``.
+
+    The examples are split into words once for all passes, and for the frequencies too if both are the same table.
+    """
     columns = min(len(vocabulary), MAX_COLUMNS)
+    matrix = materialize(_counted(examples, vocabulary))
+    everything = matrix if texts is examples else _counted(texts.withColumn("weight", F.lit(1.0)), vocabulary)
 
-    def counts(batch: pa.RecordBatch) -> np.ndarray:
-        passages = Passages(batch["text"], vocabulary)
-        return np.append(passages.frequencies(columns), len(passages.text))
+    def frequencies(counts: Counts, _: np.ndarray) -> np.ndarray:
+        return np.append(counts.frequencies(columns), len(counts))
 
-    counted = _summed(texts, counts, (columns + 1,))
+    counted = _summed(everything, frequencies, (columns + 1,))
     idf = np.log((counted[-1] + 2) / (counted[:-1] + 1))[:, None]
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
         weighted = (idf * basis).astype(np.float32)
-
-        def product(batch: pa.RecordBatch) -> np.ndarray:
-            passages = Passages(batch["text"], vocabulary)
-            images = passages.times(weighted)
-            images *= batch["weight"].to_numpy().astype(np.float32)[passages.text, None]
-            return passages.transposed_times(images, columns)
-
-        return idf * _summed(examples, product, basis.shape)
+        return idf * _summed(matrix, lambda counts, weights: counts.gram_times(weighted, weights), basis.shape)
 
     sketch = np.random.default_rng(0).standard_normal((columns, rank + OVERSAMPLING))
     for _ in range(passes):
@@ -146,8 +223,21 @@ def fit_space(vocabulary: pd.Index, texts: DataFrame, examples: DataFrame, rank:
     return LatentSpace(vocabulary, idf[:, 0], (idf * (basis @ rotation[:, :rank])).astype(np.float32))
 
 
-def _summed(texts: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of ``compute`` over all portions of texts.
+def _counted(texts: DataFrame, vocabulary: pd.Index) -> DataFrame:
+    """A row for each portion of texts: its packed ``Counts``, and the ``weights`` of its passages."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in corpus.in_portions(batches):
+            passages = Passages(batch["text"], vocabulary)
+            weights = batch["weight"].to_numpy().astype(np.float32)[passages.text]
+            yield pa.RecordBatch.from_pylist([passages.packed() | {"weights": weights.tobytes()}])
+
+    schema = ", ".join(f"`{name}` binary" for name in (*Counts.PARTS, "weights"))
+    return texts.select("text", "weight").mapInArrow(count, schema)
+
+
+def _summed(matrix: DataFrame, compute: Callable[[Counts, np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
+    """The sum of ``compute`` over all rows of ``_counted``.
 
     Each task adds up its own. These sums are cut into stripes, and each stripe is added up as it streams by.
     """
@@ -155,7 +245,9 @@ def _summed(texts: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray], s
     stripe_bounds = np.append(np.arange(0, size, STRIPE_VALUES), size)
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(compute, corpus.in_portions(batches)), np.zeros(shape))
+        total = np.zeros(shape)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            total += compute(Counts.unpacked(row), np.frombuffer(row["weights"], np.float32))
         stripes = np.arange(len(stripe_bounds) - 1)
         yield pa.record_batch({"stripe": stripes, "values": list_array(total.ravel(), stripe_bounds)})
 
@@ -166,7 +258,7 @@ def _summed(texts: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray], s
         yield pa.record_batch({"stripe": batch["stripe"][:1], "values": list_array(total, np.array([0, len(total)]))})
 
     schema = "stripe bigint, values array<double>"
-    stripes = texts.mapInArrow(task_sum, schema).groupBy("stripe").applyInArrow(stripe_sum, schema).toArrow()
+    stripes = matrix.mapInArrow(task_sum, schema).groupBy("stripe").applyInArrow(stripe_sum, schema).toArrow()
     if not stripes.num_rows:
         return np.zeros(shape)
     return stripes.sort_by("stripe")["values"].combine_chunks().flatten().to_numpy().reshape(shape)
