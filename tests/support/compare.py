@@ -8,7 +8,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.statements import statement
 
@@ -81,3 +83,10 @@ def rows_joined(frame: DataFrame) -> list[int]:
             counts.append(node.metrics().apply("numOutputRows").value())
         nodes += map(node.children().apply, range(node.children().size()))
     return counts
+
+
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that goes up whenever Spark reads one of them."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+    note = F.udf(lambda _: reads.add(1) or True, "boolean").asNondeterministic()
+    return frame.where(note(frame.columns[0])), reads

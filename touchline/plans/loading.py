load_into_existing_store: stop rereading tables in a load

Symptom: A staged load read the calendar, games and teams twice, and all report ids even when no report was new; the column sums scanned the reports four times.
Evidence: On 0.01 GB it read 2,883,996 rows in 84 scanning stages (274 in all) and shuffled 34 MB; the largest task took 52 MB.
Fix: Find the unstored calendar rows once for teams and games, skip lookups whose answer is already known, and sum the reports in two scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2674 -> 2577 s, shuffle 10.31 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 5.82 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 278 -> 243 MB; at 6 GB of input CPU 11868 -> 9134 s, shuffle 52.09 -> 32.79 GB, spill 0.00 -> 0.00 GB, read 39.43 -> 34.77 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 445 -> 273 MB; with hot keys, at 1 GB of input CPU 2721 -> 2363 s, shuffle 10.38 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.84 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 278 -> 243 MB.

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchline.operators import calendars, matches, players, reports, schedules, teams
@@ -127,13 +127,15 @@ def load_games(
     if not found:
         log.info("No new games")
         return LoadCounts()
-    attempts = materialize(reports.read_attempts(new_games, match_pages))
+    counted, usable = Observation(), F.count_if(reports.is_usable()).alias("usable")
+    attempts = materialize(reports.read_attempts(new_games, match_pages).observe(counted, usable))
     appended = append_in_order(
         store,
         reported_games(attempts) | ({"teams": teams_of(new_games)} if with_teams else {}),
         lambda: quarantine_attempts(store, attempts),
         lambda: store.quarantine("waiting_games").append_new(reports.waiting(new_games, attempts)),
-        unseen=["games"],
+        # While all new games wait, there is no report to look for among the stored ones.
+        unseen=["games"] if counted.get["usable"] else ["games", "game_reports"],
         listener=listener,
     )
     counts = LoadCounts(found, **appended)
