compact_store: compare only rows that may share an id

Symptom: Compaction shuffled about 17 times what it read, although few ids are repeated.
Evidence: On 0.03 GB it wrote and read 452 MB of shuffle; every whole report row went through two joins, a distinct and a rebalance.
Fix: Count ids first and use the fixed-size key filter to compare only rows that may repeat. Other reports and teams go from scan to write without a shuffle or sort; games keep their one shuffle by season.
Effect: at 1 GB of input CPU 885 -> 572 s, shuffle 4.41 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.62 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 252 -> 84 MB; at 6 GB of input CPU 2695 -> 1436 s, shuffle 27.24 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.68 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 975 -> 624 s, shuffle 4.42 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.62 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 254 -> 84 MB.

@@ -60,11 +60,20 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     Each wanted key sets three bits in one word of a filter. The filter has at most ``settings.key_filter_words``
     rows however many keys there are, so it can always be broadcast; a fuller one only lets more rows pass.
     """
+    return _join_key_filter(rows, wanted, key, "left_semi")
+
+
+def clear_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` that ``narrow_to`` drops. None of them has its key in ``others``."""
+    return _join_key_filter(rows, others, key, "left_anti")
+
+
+def _join_key_filter(rows: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     hashed = f"xxhash64({', '.join(key)})"
     word = f"pmod({hashed} >> 18, {settings.key_filter_words(rows.sparkSession)})"
     bits = " | ".join(f"shiftleft(1L, int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12))
     words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), how)
 
 
 def from_files_with(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

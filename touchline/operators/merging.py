@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions.values import fingerprint
-from touchline.operators.keys import first_per_key, seen, unseen
+from touchline.operators.keys import clear_of, first_per_key, narrow_to, seen, unseen
+from touchline.runtime import materialize, written
 
 TOLERANCE = 1e-9
 
@@ -43,6 +44,15 @@ def versions(table: DataFrame, *kept: str) -> DataFrame:
     return table.groupBy("id", *kept, fingerprint(table.columns).alias("mark")).agg(F.count("*").alias("copies"))
 
 
+def split_repeats(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly alone with their id, and the rest. Only ids are shuffled to tell them apart.
+
+    The rest has all rows of every repeated id and few others. It is written aside, so it is cheap to read again.
+    """
+    repeated = materialize(table.groupBy("id").count().where("count > 1"))
+    return clear_of(table, repeated, ["id"]), written(narrow_to(table, repeated, ["id"]))
+
+
 def split_conflicts(
     table: DataFrame, conflicting_ids: DataFrame, prefer_smallest: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -51,8 +61,13 @@ def split_conflicts(
     Of the rows of a conflicting id, the one with the smallest value in ``prefer_smallest`` stands for it.
     Without such a column nothing tells which is right, so none does.
     """
-    agreed, rivals = unseen(table, conflicting_ids).distinct(), seen(table, conflicting_ids).distinct()
+    agreed, rivals = _distinct(unseen(table, conflicting_ids)), _distinct(seen(table, conflicting_ids))
     if prefer_smallest is None:
         return agreed, rivals
     winners = first_per_key(rivals, ["id"], [prefer_smallest])
     return agreed.unionByName(winners), unseen(rivals, winners, table.columns)
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Rows are dealt out evenly first, so that no task holds all those of a scanned file or of a hot id."""
+    return rows.withColumn("_mark", fingerprint(rows.columns)).hint("rebalance", "_mark").drop("_mark").distinct()

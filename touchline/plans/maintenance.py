@@ -1,6 +1,6 @@
 """Jobs that make good what an insert-only store accumulates: gaps, repeats and outdated values."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -70,16 +70,20 @@ def compact(source: Store, target: Store) -> list[Compaction]:
 
 
 def _compact_table(source: Store, target: Store, name: str) -> Compaction:
-    table, compacted = source.tables()[name].read(), target.tables()[name]
+    """Only rows that may share their id are compared. The others go from the scan straight to the append."""
+    table, compacted = source.tables()[name].read(), replace(target.tables()[name], resizes_parts=False)
     set_aside = target.quarantine(f"conflicting_{name}")
-    by_id = merging.versions(table).groupBy("id").agg(F.count("*").alias("versions"), F.sum("copies").alias("copies"))
+    alone, rest = merging.split_repeats(table)
+    by_id = merging.versions(rest).groupBy("id").agg(F.count("*").alias("versions"), F.sum("copies").alias("copies"))
     repeated = materialize(by_id.where("copies > 1"))
-    survivors, rivals = merging.split_conflicts(table, repeated.where("versions > 1"), TIE_BREAKS.get(name))
+    # Spark knows the true size of a written table, and shuffles rows by id only if the conflicts are many.
+    conflicting = written(repeated.where("versions > 1").select("id"))
+    survivors, rivals = merging.split_conflicts(rest, conflicting, TIE_BREAKS.get(name))
     rows_before, repeats, *_ = concurrently(
         source.spark,
         table.count,
         lambda: repeated.selectExpr("sum(copies - versions)").first()[0] or 0,
-        lambda: compacted.append_new(survivors),
+        lambda: compacted.append_new(alone.unionByName(survivors)),
         lambda: set_aside.append_new(rivals),
     )
     return Compaction(name, rows_before, repeats, set_aside.read().count(), compacted.read().count())

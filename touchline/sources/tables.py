@@ -67,7 +67,8 @@ class AppendOnlyTable:
 
     With an ``origin`` it is a copy of that table. Stored rows never change, so the copy shares the
     origin's files and keeps its own appends under ``path``. ``may_repeat_keys`` is for tables that other
-    loaders have written to.
+    loaders have written to. Turn ``resizes_parts`` off to append rows that come in parts of a good size
+    already, as from the scan of a whole table; they are then shuffled only if the layout needs it.
     """
 
     spark: SparkSession
@@ -76,6 +77,7 @@ class AppendOnlyTable:
     key: Sequence[str] = ("id",)
     origin: str | None = None
     may_repeat_keys: bool = False
+    resizes_parts: bool = True
 
     WRITE_OPTIONS = {}
 
@@ -116,8 +118,9 @@ class AppendOnlyTable:
         staging, counted = files.Staging(self.spark, posixpath.dirname(self.path) or "."), Observation()
         layout = _partition_columns(self.spark, self.path)
         added = {name: F.lit(uuid.uuid4().hex) for name in layout if name not in self.schema.names}
-        fresh = self._in_files(rows.select(*self.schema.names)).withColumns(added | {"prefix": self._file_prefix()})
-        fresh = fresh.observe(counted, F.count("*").alias("rows"))
+        fresh = self._in_files(rows.select(*self.schema.names)).observe(counted, F.count("*").alias("rows"))
+        # These columns come last, so that Spark sees which are constant and does not sort by them.
+        fresh = fresh.withColumns(added | {"prefix": self._file_prefix()})
         writer = fresh.sortWithinPartitions(*layout, "prefix", *self._row_order()).write.options(**self.WRITE_OPTIONS)
         writer.partitionBy(*layout, "prefix").parquet(staging.path)
 
@@ -165,7 +168,7 @@ class AppendOnlyTable:
 
     def _in_files(self, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` into files of a good size, however many tasks they came from."""
-        return rows.hint("rebalance")
+        return rows.hint("rebalance") if self.resizes_parts else rows
 
     def _file_prefix(self) -> Column:
         """How the name of a row's file begins, which lets readers pass over files."""
