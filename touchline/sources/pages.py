@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from touchline import schemas
 from touchline.operators.keys import from_files_with, seen
-from touchline.runtime import written
+from touchline.runtime import materialize, written
 from touchline.sources.tables import AppendOnlyTable, table_path
 
 # About so much HTML goes into one file, before compression.
@@ -28,18 +28,25 @@ class PageTable(AppendOnlyTable):
     WRITE_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024}
 
     def around(self, keys: DataFrame) -> DataFrame:
-        """Bodies are read only from the files that hold one of ``keys``."""
-        return from_files_with(self.read(), keys, keys.columns)
+        """Bodies are read only from the files that hold one of ``keys``, which are computed once."""
+        return from_files_with(self.read(), materialize(keys), keys.columns)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The repeated ids are found first. If they are few, as is usual, Spark sees that and shuffles no body."""
-        ids = rows.select(*self.key)
-        repeated = written(seen(super().around(ids).select(*self.key), ids, self.key))
-        return rows.join(repeated, list(self.key), "left_anti")
+    def unseen(self, rows: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+        """The ``repeated`` ids are found first, unless they are given.
+
+        If they are few, as is usual, Spark sees that and shuffles no body.
+        """
+        return rows.join(self._repeated_ids(rows) if repeated is None else repeated, list(self.key), "left_anti")
 
     def prepare(self, rows: DataFrame) -> Callable[[], int]:
-        fresh = self.unseen(rows.select(*self.schema.names))
-        size = fresh.agg(F.sum(F.octet_length("html"))).first()[0]
+        """One pass notes each capture's id and size. ``rows`` are read again only if some of them are new."""
+        rows = rows.select(*self.schema.names)
+        sizes = materialize(rows.select(*self.key, F.octet_length("html").alias("n_bytes")))
+        repeated = self._repeated_ids(sizes)
+        count, size = self.unseen(sizes, repeated).agg(F.count("*"), F.sum("n_bytes")).first()
+        if not count:
+            return lambda: 0
+        fresh = self.unseen(rows, repeated)
         return self.prepare_unseen(self.clustered(fresh, size or 0).dropDuplicates(self._row_order()))
 
     def clustered(self, rows: DataFrame, html_bytes: int) -> DataFrame:
@@ -50,6 +57,10 @@ class PageTable(AppendOnlyTable):
         """All captures of these addresses, and no others."""
         return seen(self.around(urls.select("url")), urls, ["url"])
 
+    def _repeated_ids(self, rows: DataFrame) -> DataFrame:
+        ids = rows.select(*self.key)
+        return written(seen(super().around(ids).select(*self.key), ids, self.key))
+
     def _in_files(self, rows: DataFrame) -> DataFrame:
         return rows
 
